@@ -6,58 +6,69 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from laurelmart import schemas
 from laurelmart.catalog import jobs
+from laurelmart.functions.times import utc_now
 from laurelmart.plans.facts.daily import DailyLoad
+from laurelmart.plans.facts.merge import merge_facts
+from laurelmart.plans.facts.tables import FACTS
+from laurelmart.plans.harvest.download import download
+from laurelmart.plans.harvest.limits import DOWNLOAD_LIMITS, Limits
+from laurelmart.plans.harvest.store import HarvestStore
 from laurelmart.plans.monitoring.events import TIMEOUT_SECONDS
 from laurelmart.plans.monitoring.step_log import RETRY_DELAY_SECONDS
+from laurelmart.plans.upkeep import layout, repairs
 from laurelmart.reporting import logger
 from laurelmart.session import literal_rows, open_session
 from laurelmart.sources.csv import read_awards_csv
 from laurelmart.sources.inputs import Inputs
-from laurelmart.sources.service import LiveService, RecordedService, http_get
+from laurelmart.sources.service import REQUEST_TIMEOUT_SECONDS, AwardsService, LiveService, RecordedService, http_get
 from laurelmart.sources.warehouse import Warehouse
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="laurelmart", description="Load and check a warehouse of sports awards.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    commands.add_parser("list", help="name the jobs that 'run' can start").set_defaults(command=_list_jobs)
-
-    run = commands.add_parser("run", help="run one job on a folder of input tables")
-    run.set_defaults(command=_run_job)
-    run.add_argument("job", choices=jobs(), metavar="job")
-    run.add_argument("--inputs", required=True, help="folder of the input tables")
-    run.add_argument("--output", help="new folder for the result as Parquet; without it, a few rows are shown")
-
-    load = commands.add_parser("load", help="the scheduled load of the fact table")
-    load.set_defaults(command=_load)
-    load.add_argument("--mode", required=True, choices=["rebuild", "refresh"])
-    load.add_argument("--target", required=True, help="folder of the warehouse; it is created if missing")
-    load.add_argument("--inputs", required=True, help="folder with players, teams and alert_subscriptions")
-    load.add_argument("--awards", help="rebuild: header CSV files of awards (default: the input raw_awards)")
-    load.add_argument("--players", type=int, nargs="+", help="refresh: the ids (default: all in the input api_responses)")
-    load.add_argument("--service-url", help="refresh: ask this URL, with {player_id} in it, instead of api_responses")
-    load.add_argument("--run-time", type=datetime.fromisoformat, help="load time of the new rows (default: now, UTC)")
-    load.add_argument("--slow-after", type=float, default=TIMEOUT_SECONDS, help="seconds that raise a TIMEOUT alert")
-    load.add_argument("--retry-after", type=float, default=RETRY_DELAY_SECONDS, help="seconds before a step's retry")
-    return parser
-
-
-def _conflict(options: argparse.Namespace) -> str | None:
-    """What is wrong with the options of a load, if anything."""
-    if options.mode == "rebuild" and (options.players or options.service_url):
-        return "--players and --service-url belong to a refresh"
-    if options.mode == "refresh" and options.awards:
-        return "--awards belongs to a rebuild"
-    if options.service_url and not (options.players and "{player_id}" in options.service_url):
-        return "--service-url needs --players, and {player_id} in the URL"
-    return None
+from laurelmart.streaming import calls, facts, prices, run_log
+from laurelmart.streaming.runner import arriving
+
+
+class Invocation:
+    """The options of a command that works on a warehouse, with the things that they name."""
+
+    def __init__(self, options: argparse.Namespace):
+        self.options = options
+        self.spark = open_session()
+        self.inputs = Inputs(self.spark, options.inputs)
+        self.target = Warehouse(self.spark, options.target)
+        self.time = options.run_time or utc_now()
+
+    def service(self) -> AwardsService:
+        """The live service if a URL was given, or else the recorded calls among the inputs."""
+        if self.options.service_url:
+            return LiveService(http_get(self.options.service_url), self.options.request_timeout)
+        return RecordedService(self.inputs.api_responses)
+
+
+UPKEEP_TASKS: dict[str, Callable[[Invocation], object]] = {
+    "merge": lambda run: merge_facts(run.target, run.inputs.raw_awards, run.inputs.members, run.time),
+    "members": lambda run: repairs.resync_members(run.target, run.inputs.members, run.time),
+    "ranks": lambda run: repairs.repair_ranks(run.target, run.time),
+    "duplicates": lambda run: repairs.compact_duplicates(run.target),
+    "ids": lambda run: repairs.repair_ids(run.target),
+    "layout": lambda run: layout.lay_out_by_season(run.target),
+}
+
+# Each streaming job with the schema of the files that it reads.
+STREAMS = {
+    "fact-refresh": (facts.refresh_from_stream, schemas.API_RESPONSES),
+    "fact-append": (facts.append_from_stream, schemas.RAW_AWARDS),
+    "landing": (calls.land_responses, schemas.API_RESPONSES),
+    "harvest-states": (calls.track_harvest, schemas.API_RESPONSES),
+    "alert-digest": (run_log.digest_alerts, schemas.RUN_EVENTS),
+    "incidents": (run_log.group_failures, schemas.RUN_EVENTS),
+    "deadlines": (run_log.watch_deadlines, schemas.RUN_EVENTS),
+    "prices": (prices.upsert_bars, schemas.PRICE_BARS),
+}
 
 
 def _list_jobs(options: argparse.Namespace) -> None:
@@ -73,40 +84,121 @@ def _run_job(options: argparse.Namespace) -> None:
         result.show()
 
 
-def _responses(spark: SparkSession, options: argparse.Namespace) -> Callable[[], DataFrame]:
+def _responses(run: Invocation, ids: set[int]) -> Callable[[], DataFrame]:
     """How the extract step of a refresh gets its calls. A missing input raises here, before any step."""
-    recorded = None if options.service_url else Inputs(spark, options.inputs).api_responses
-    if not options.players:
-        return lambda: recorded
-    service = LiveService(http_get(options.service_url)) if options.service_url else RecordedService(recorded)
-    ids = [{"player_id": player_id} for player_id in set(options.players)]
-    players = literal_rows(spark, ids, schemas.schema(player_id=schemas.BIGINT))
+    service = run.service()
+    if not ids:
+        return lambda: run.inputs.api_responses
+    players = literal_rows(run.spark, [{"player_id": number} for number in ids], schemas.PLAYER_IDS)
     return lambda: service.responses_for(players)
 
 
 def _load(options: argparse.Namespace) -> None:
-    spark = open_session()
-    inputs = Inputs(spark, options.inputs)
-    load = DailyLoad(
-        Warehouse(spark, options.target),
-        inputs.members,
-        inputs.alert_subscriptions,
-        options.run_time or datetime.now(UTC).replace(tzinfo=None),
-        options.slow_after,
-        options.retry_after,
-    )
-    if options.mode == "rebuild":
-        load.rebuild(read_awards_csv(spark, options.awards) if options.awards else inputs.raw_awards)
+    run, ids = Invocation(options), set(options.players or [])
+    subscriptions = run.inputs.alert_subscriptions
+    load = DailyLoad(run.target, run.inputs.members, subscriptions, run.time, options.slow_after, options.retry_after)
+    if options.mode == "refresh":
+        load.refresh(_responses(run, ids), player_id=min(ids) if len(ids) == 1 else None)
+    elif options.from_store:
+        load.rebuild(HarvestStore.as_csv(run.target).saved_awards())
     else:
-        only_player = options.players[0] if len(set(options.players or [])) == 1 else None
-        load.refresh(_responses(spark, options), only_player)
+        load.rebuild(read_awards_csv(run.spark, options.awards) if options.awards else run.inputs.raw_awards)
+
+
+def _download(options: argparse.Namespace) -> None:
+    run, limits = Invocation(options), Limits(options.player_limit, options.error_limit)
+    download(HarvestStore.as_csv(run.target), run.service(), run.inputs.players, limits)
+
+
+def _adopt(options: argparse.Namespace) -> None:
+    run = Invocation(options)
+    with run.target.change() as change:
+        if change.has(FACTS):
+            raise FileExistsError(f"{options.target} already has a fact table")
+        change.adopt(FACTS, run.inputs.path("stored_facts"))
+
+
+def _upkeep(options: argparse.Namespace) -> None:
+    run = Invocation(options)
+    if not run.target.change().has(FACTS):
+        raise FileNotFoundError(f"{options.target} has no fact table")
+    for task in options.tasks:
+        UPKEEP_TASKS[task](run)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    run, (job, schema) = Invocation(options), STREAMS[options.job]
+    for_facts = (run.inputs.members, run.time) if options.job.startswith("fact-") else ()
+    job(run.target, arriving(run.spark, options.inbox, schema), *for_facts)
+
+
+def _parser() -> argparse.ArgumentParser:
+    on_target = argparse.ArgumentParser(add_help=False)
+    on_target.add_argument("--target", required=True, help="folder of the warehouse")
+    on_target.add_argument("--inputs", required=True, help="folder of the input tables")
+    on_target.add_argument("--run-time", type=datetime.fromisoformat, help="load time of new rows (default: now, UTC)")
+    asking = argparse.ArgumentParser(add_help=False)
+    asking.add_argument("--service-url", help="ask this URL, with {player_id} in it, instead of api_responses")
+    asking.add_argument("--request-timeout", type=float, default=REQUEST_TIMEOUT_SECONDS, help="in seconds")
+
+    parser = argparse.ArgumentParser(prog="laurelmart", description="Load and check a warehouse of sports awards.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, action: Callable, summary: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=summary, description=summary, parents=shared)
+        subparser.set_defaults(command=action)
+        return subparser
+
+    command("list", _list_jobs, "name the jobs that 'run' can start")
+
+    run = command("run", _run_job, "run one job on its own copy of the input tables")
+    run.add_argument("job", choices=jobs(), metavar="job")
+    run.add_argument("--inputs", required=True, help="folder of the input tables")
+    run.add_argument("--output", help="new folder for the result as Parquet; without it, a few rows are shown")
+
+    load = command("load", _load, "the scheduled load of the fact table", on_target, asking)
+    load.add_argument("--mode", required=True, choices=["rebuild", "refresh"])
+    awards = load.add_mutually_exclusive_group()
+    awards.add_argument("--awards", help="rebuild: header CSV files of awards (default: the input raw_awards)")
+    awards.add_argument("--from-store", action="store_true", help="rebuild: the awards that 'download' has saved")
+    load.add_argument("--players", type=int, nargs="+", help="refresh: the ids (default: all in api_responses)")
+    load.add_argument("--slow-after", type=float, default=TIMEOUT_SECONDS, help="seconds that raise a TIMEOUT alert")
+    load.add_argument("--retry-after", type=float, default=RETRY_DELAY_SECONDS, help="seconds before a step's retry")
+
+    harvest = command("download", _download, "download the awards of players not yet settled", on_target, asking)
+    harvest.add_argument("--player-limit", type=int, default=DOWNLOAD_LIMITS.players, help="-1 for none")
+    harvest.add_argument("--error-limit", type=int, default=DOWNLOAD_LIMITS.errors, help="-1 for none")
+
+    command("adopt", _adopt, "start the fact table as the input stored_facts, without copying it", on_target)
+
+    upkeep = command("upkeep", _upkeep, "repair or lay out the fact table", on_target)
+    upkeep.add_argument("tasks", nargs="+", choices=UPKEEP_TASKS, help="run in the order given")
+
+    stream = command("stream", _stream, "work off the files that have arrived for a streaming job", on_target)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
+    return parser
+
+
+def _conflict(options: argparse.Namespace) -> str | None:
+    """What is wrong with the combination of options, if anything."""
+    url, mode = getattr(options, "service_url", None), getattr(options, "mode", None)
+    if url and "{player_id}" not in url:
+        return "--service-url needs {player_id} in the URL"
+    if mode == "rebuild" and (options.players or url):
+        return "--players and --service-url belong to a refresh"
+    if mode == "refresh" and (options.awards or options.from_store):
+        return "--awards and --from-store belong to a rebuild"
+    if mode == "refresh" and url and not options.players:
+        return "a refresh from --service-url needs --players"
+    return None
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status: 0 on success, 1 if the job failed."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.command is _load and (conflict := _conflict(options)):
+    if conflict := _conflict(options):
         parser.error(conflict)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ MONTH_FIRST_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
 EPOCH = datetime(1970, 1, 1)
 
 
+def utc_now() -> datetime:
+    """The wall-clock time in UTC."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def moment(value: datetime) -> Column:
     """``value`` as a literal without a time zone."""
     return F.lit(value.isoformat()).cast(TIMESTAMP)

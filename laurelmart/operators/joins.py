@@ -1,4 +1,4 @@
-"""An equi-join that stays balanced when a few keys hold most of the rows."""
+"""Equi-joins that stay balanced when a few keys hold most of the rows."""
 
 from __future__ import annotations
 
@@ -25,15 +25,17 @@ def is_small(rows: DataFrame) -> bool:
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` with few rows per key.
 
-    When either side is small, Spark's own choice of join is safe. Otherwise the keys of ``rows``
-    are counted first, so ``rows`` should be cheap to read twice. The rows of each hot key are then
-    dealt out to several tasks, each of which gets a copy of the key's lookup rows.
+    A small lookup is broadcast. Otherwise the keys of ``rows`` are counted first, so ``rows`` should
+    be cheap to read twice. The rows of each hot key are then dealt out to several tasks, each of
+    which gets a copy of the key's lookup rows.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Null keys never match.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
-    salts_by_hash = {} if is_small(lookup) or is_small(rows) else _hot_keys(rows, keys)
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    salts_by_hash = {} if is_small(rows) else _hot_keys(rows, keys)
     if not salts_by_hash:
         return rows.join(lookup, list(keys), how)
 
@@ -49,12 +51,22 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """``rows`` cut down to those that match ``keys``, if that takes no shuffle; else all of them.
+    """``rows`` cut down to those that match the distinct ``keys`` if these are small; else all of them.
 
     It goes before a join or aggregation that would discard the other rows anyway, so that a small
     batch does not cause a large table to be shuffled.
     """
-    return rows.join(keys, keys.columns, "left_semi") if is_small(keys) else rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
+
+
+def unknown_to(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``rows`` that match no row of ``known`` in its columns. Both sides have one row per key.
+
+    Spark would push an anti-join below the aggregation that made the keys of ``rows`` distinct,
+    where a hot key is still hot. It leaves an outer join in place.
+    """
+    marked = rows.join(known.withColumn("_known", F.lit(True)), known.columns, "left")
+    return marked.where(F.col("_known").isNull()).drop("_known")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:

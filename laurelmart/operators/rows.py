@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable) -> DataFrame:
@@ -25,6 +26,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.min_by)
 
 
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, found in ``rows`` by name in any case. A missing one is an error, not null."""
+    if missing := {name.lower() for name in schema.names} - {name.lower() for name in rows.columns}:
+        raise ValueError(f"the rows lack the columns {sorted(missing)}")
+    return rows.to(schema)
+
+
 def stacked(*parts: DataFrame) -> DataFrame:
     """All rows of the ``parts``, matched by column name; a column that a part lacks is null in its rows.
 
@@ -34,10 +42,13 @@ def stacked(*parts: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def absent_from(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key is not in ``known``, nulls equal. Neither side should repeat a key often."""
-    known_keys = known.select(F.struct(*keys).alias("_known"))
-    return rows.join(known_keys, F.struct(*keys) == F.col("_known"), "left_anti")
+def distinct_except(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that ``known`` lacks, nulls equal.
+
+    SQL's EXCEPT joins first and removes copies afterwards, which sends all copies of a row to one task.
+    """
+    marked = stacked(rows, known.select(*rows.columns, F.lit(True).alias("_known")))
+    return marked.groupBy(*rows.columns).agg(F.count("_known").alias("_known")).where("_known = 0").drop("_known")
 
 
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:

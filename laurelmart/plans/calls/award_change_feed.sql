@@ -17,4 +17,5 @@ WITH successions AS (
     UNION ALL
     SELECT 'removed', * FROM (FROM earlier EXCEPT FROM later)
 )
-SELECT player_id, response_id, requested_at, changes.* EXCLUDE (response_id) FROM changes JOIN successions USING (response_id)
+SELECT player_id, response_id, requested_at, changes.* EXCLUDE (response_id)
+FROM changes JOIN successions USING (response_id)

@@ -19,7 +19,9 @@ def award_changes(responses: DataFrame) -> DataFrame:
     """The awards that each good call adds to or removes from the player's previous one."""
     call = ["player_id", "response_id", "requested_at"]
     snapshots = stage(good_calls(responses).drop("award_rows").dropDuplicates(["response_id"]))
-    successions = look_back(snapshots.select(*call), ["player_id"], CALL_ORDER, latest={"previous": F.col("response_id")})
+    successions = look_back(
+        snapshots.select(*call), ["player_id"], CALL_ORDER, latest={"previous": F.col("response_id")}
+    )
     # Each call is compared from two sides: with its own snapshot and with the one before.
     sides = successions.where(F.col("previous").isNotNull()).select(
         *call, F.explode(F.array("previous", "response_id")).alias("snapshot_id")

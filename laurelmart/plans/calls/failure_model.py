@@ -36,7 +36,8 @@ def call_features(calls: DataFrame) -> DataFrame:
         sums={"player_failures": failed.cast("int"), "player_answers": (~failed).cast("int")},
     )
     # Up to three unanswered calls are told apart; one answer clears the player.
-    record = F.when(F.col("player_answers") > 0, "answered").otherwise(F.least("player_failures", F.lit(3)).cast("string"))
+    unanswered = F.least("player_failures", F.lit(3)).cast("string")
+    record = F.when(F.col("player_answers") > 0, "answered").otherwise(unanswered)
     return of_player.select(
         *CALL_ORDER,
         "failed",

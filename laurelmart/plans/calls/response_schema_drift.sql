@@ -6,9 +6,9 @@ WITH good AS (
 )
 SELECT coalesce(array_to_string(headers, ','), '') AS layout, count(*) AS calls,
        min(requested_at) AS first_seen, max(requested_at) AS last_seen,
-       coalesce(min(array_to_string([h FOR h IN standard IF NOT list_contains(headers, h)], ',')), '') AS missing_headers,
-       coalesce(min(array_to_string(list_sort(list_distinct([h FOR h IN headers IF NOT list_contains(standard, h)])), ',')),
-                '') AS extra_headers,
+       coalesce(array_to_string(min([h FOR h IN standard IF h NOT IN headers]), ','), '') AS missing_headers,
+       coalesce(array_to_string(list_sort(list_distinct(min([h FOR h IN headers IF h NOT IN standard]))), ','), '')
+           AS extra_headers,
        sum(len([e FOR e IN entries IF json_array_length(e) < len(headers)]))::BIGINT AS short_entries,
        sum(len([e FOR e IN entries IF json_array_length(e) > len(headers)]))::BIGINT AS long_entries
 FROM good

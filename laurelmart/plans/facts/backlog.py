@@ -61,7 +61,8 @@ def work_off_backlog(
     published = 0
     for month, players in batches:
         change = warehouse.change()
-        counts = replace_players(change, newest.where((F.col("batch_month") == month) & F.col("good")), members, run_time)
+        snapshots = newest.where((F.col("batch_month") == month) & F.col("good"))
+        counts = replace_players(change, snapshots, members, run_time)
         entry = {"batch_month": month, "players_refreshed": players, **counts}
         change.append(LOAD_LOG, literal_rows(warehouse.spark, [entry], LOAD_LOG.schema))
         change.bookmarks[_LAST_MONTH] = month.isoformat()

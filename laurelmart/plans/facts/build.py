@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -103,19 +104,33 @@ def numbered_grains(awards: DataFrame, teams: DataFrame) -> DataFrame:
 
 def with_player_columns(rows: DataFrame, players: DataFrame) -> DataFrame:
     """Add the names and the flag of each row's player, null for an unknown one. ``rows`` is read twice."""
-    if not is_small(players):
+    if is_small(rows) and not is_small(players):
         players = narrowed_to(players, rows.select(F.col("player_id").alias("id")).distinct())
     return lookup_join(rows, player_members(players), ["player_id"], "left")
 
 
-def describe(grains: DataFrame, members: Members) -> DataFrame:
-    """Complete staged ``grains`` to the 16 business columns."""
-    return lookup_join(with_player_columns(grains, members.players), team_members(members.teams), ["team_id"], "left")
+def describe(grains: DataFrame, members: Members, clustered: bool = False) -> DataFrame:
+    """Complete staged ``grains`` to the 16 business columns, cut :func:`by_season` if ``clustered``.
 
-
-def new_facts(numbered: DataFrame, members: Members, run_time: datetime, after_id: int = 0) -> DataFrame:
+    The cut follows the last join that shuffles, so that it moves the rows as narrow as it can.
+    """
+    teams = team_members(members.teams)
+    steps = [
+        lambda rows: with_player_columns(rows, members.players),
+        lambda rows: lookup_join(rows, teams, ["team_id"], "left"),
+    ]
+    if clustered:
+        shuffling_steps = 2 if not is_small(teams) else 1 if not is_small(members.players) else 0
+        steps.insert(shuffling_steps, by_season)
+    return reduce(lambda rows, step: step(rows), steps, grains)
+
+
+def new_facts(
+    numbered: DataFrame, members: Members, run_time: datetime, after_id: int = 0, clustered: bool = False
+) -> DataFrame:
     """Fact rows for grains numbered from 1: their ids follow ``after_id``, and they carry ``run_time``."""
-    return describe(numbered, members).withColumns({"id": F.col("id") + after_id, "fh_proceso": moment(run_time)})
+    stamps = {"id": F.col("id") + after_id, "fh_proceso": moment(run_time)}
+    return describe(numbered, members, clustered).withColumns(stamps)
 
 
 def by_season(facts: DataFrame) -> DataFrame:

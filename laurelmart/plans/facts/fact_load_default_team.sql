@@ -2,7 +2,8 @@
 WITH first_teams AS (
     SELECT * FROM teams QUALIFY row_number() OVER (PARTITION BY lower(full_name) ORDER BY id) = 1
 ), candidates AS (
-    SELECT row_number() OVER (ORDER BY a.player_id, entry_no) AS id, a.player_id, p.first_name, p.last_name, p.is_active,
+    SELECT row_number() OVER (ORDER BY a.player_id, entry_no) AS id,
+           a.player_id, p.first_name, p.last_name, p.is_active,
            coalesce(t.id, 0) AS team_id,
            if(t.id IS NULL, '-', t.full_name) AS team,
            if(t.id IS NULL, '-', t.abbreviation) AS team_abb,

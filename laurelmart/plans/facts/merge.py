@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from laurelmart.functions.aggregates import total
 from laurelmart.functions.times import moment
 from laurelmart.operators.ordering import number_rows
-from laurelmart.operators.rows import observed
+from laurelmart.operators.rows import observed, stacked
 from laurelmart.plans.facts import build
 from laurelmart.plans.facts.tables import FACTS, copy_of_stored_facts
 from laurelmart.reporting import Report, report
@@ -24,15 +24,13 @@ def _by_grain(stored: DataFrame, awards: DataFrame, members: Members, *aggregate
     """One row per grain on either side: whether it is ``expected``, its ``stored_rows`` and the ``aggregates``.
 
     These see ``id``, ``fh_proceso`` and ``current``, which tells whether a stored row has today's
-    player and team columns; all are null for an award. Stacking the sides instead of joining them
-    takes one shuffle, and lets each task combine repeated rows before it.
+    player and team columns; all are null for an award.
     """
     as_stored = stored.select(*GRAIN, "id", "fh_proceso", F.struct(*MEMBER_COLUMNS).alias("_as_stored"))
     current = (F.col("_as_stored") == F.struct(*MEMBER_COLUMNS)).alias("current")
+    judged = build.describe(as_stored, members).select(*GRAIN, "id", "fh_proceso", current)
     return (
-        build.describe(as_stored, members)
-        .select(*GRAIN, "id", "fh_proceso", current)
-        .unionByName(build.grains_of(build.identified(awards), members.teams), allowMissingColumns=True)
+        stacked(judged, build.grains_of(build.identified(awards), members.teams))
         .groupBy(*GRAIN)
         .agg(F.bool_or(F.col("id").isNull()).alias("expected"), F.count("id").alias("stored_rows"), *aggregates)
     )
@@ -87,11 +85,12 @@ def merge_facts(
 
     inserted = number_rows(decided.where(F.col("previous_id").isNull()), "id", after=highest_id)
     matched = decided.where(F.col("previous_id").isNotNull()).withColumn("id", F.col("previous_id"))
-    merged = build.describe(matched.unionByName(inserted), members).select(*FACT_COLUMNS, "previous_id", "merge_action")
+    merged = matched.unionByName(inserted)
     if counts["inserted"] or counts["updated"] or counts["deleted"]:
-        change.replace(FACTS, build.by_season(merged))
+        change.replace(FACTS, build.describe(merged, members, clustered=True))
         change.publish()
-    return merged, report("merge", **counts)
+    described = build.describe(merged, members).select(*FACT_COLUMNS, "previous_id", "merge_action")
+    return described, report("merge", **counts)
 
 
 def fact_source_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,22 +35,22 @@ def rebuild_facts(warehouse: Warehouse, awards: DataFrame, members: Members, run
     """Replace the facts with one row per distinct award that has a known team. Ids start at 1."""
 
     def load(change: Change) -> Report:
-        facts = build.new_facts(build.numbered_grains(build.identified(awards), members.teams), members, run_time)
-        return {"rows_loaded": change.replace(FACTS, build.by_season(facts))}
+        numbered = build.numbered_grains(build.identified(awards), members.teams)
+        return {"rows_loaded": change.replace(FACTS, build.new_facts(numbered, members, run_time, clustered=True))}
 
     figures = _rebuild(warehouse, awards, members, load)
     return report("rebuild", **figures, duplicates_removed=figures["candidates"] - figures["rows_loaded"])
 
 
-def rebuild_facts_within_limits(warehouse: Warehouse, awards: DataFrame, members: Members, run_time: datetime) -> Report:
+def rebuild_within_limits(warehouse: Warehouse, awards: DataFrame, members: Members, run_time: datetime) -> Report:
     """Rebuild as :func:`rebuild_facts` does, but refuse the rows that an SQL warehouse would.
 
     Rows are numbered before the check, so each gap in the ids can be found in the reject table.
     """
 
     def load(change: Change) -> Report:
-        facts = build.new_facts(build.numbered_grains(build.identified(awards), members.teams), members, run_time)
-        return build.replace_within_limits(change, FACTS, facts)
+        numbered = build.numbered_grains(build.identified(awards), members.teams)
+        return build.replace_within_limits(change, FACTS, build.new_facts(numbered, members, run_time))
 
     return report("rebuild within limits", **_rebuild(warehouse, awards, members, load))
 
@@ -84,7 +84,7 @@ def fact_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rebuilt fact rows that are too long for the warehouse's columns, with the reasons."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
-    rebuild_facts_within_limits(warehouse, inputs.raw_awards, inputs.members, DEFAULT_RUN_TIME)
+    rebuild_within_limits(warehouse, inputs.raw_awards, inputs.members, DEFAULT_RUN_TIME)
     return warehouse.read(rejects_of(FACTS)).select(*BUSINESS_COLUMNS, "reasons")
 
 

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laurelmart import schemas
 from laurelmart.plans.facts import build
+from laurelmart.plans.facts.refresh import take_snapshots
 from laurelmart.plans.facts.tables import FACTS, rejects_of
 from laurelmart.reporting import Report, report
 from laurelmart.scratch import stage
 from laurelmart.session import together
+from laurelmart.sources.answers import awards_of
 from laurelmart.sources.database import Database, embedded_database
-from laurelmart.sources.inputs import Inputs
+from laurelmart.sources.inputs import Inputs, Members
 from laurelmart.sources.warehouse import Warehouse
 
 # The session setting with the JDBC URL for jobs that are started on a folder alone.
@@ -60,6 +63,25 @@ def append_facts(database: Database, table_name: str, facts: DataFrame, rejects:
     )
 
 
+def refresh_facts(
+    database: Database, table_name: str, responses: DataFrame, members: Members, run_time: datetime, rejects: Warehouse
+) -> Report:
+    """Replace the rows of each player who has a good call with the newest one's, in one transaction.
+
+    New ids follow the highest in the table before the removal. Overlong rows go to ``rejects``.
+    """
+    table = replace(FACTS, name=table_name)
+    database.create(table)
+    with rejects.change() as change:
+        snapshots, intake = take_snapshots(change, responses)
+        numbered = build.numbered_grains(awards_of(snapshots), members.teams)
+        facts = build.new_facts(numbered, members, run_time, highest_id(database, table_name))
+        accepted, refused = build.split_by_limits(facts, table)
+        set_aside = change.append(rejects_of(table), refused)
+        deleted, added = database.upsert(table, accepted, snapshots.select("player_id"))
+    return report("database refresh", **intake, rows_deleted=deleted, rows_added=added, rows_refused=set_aside)
+
+
 def _session_database(spark: SparkSession) -> AbstractContextManager[Database]:
     """The database that the session names, or else an embedded one."""
     url = spark.conf.get(DATABASE_URL, None)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructField, StructType
-
 from laurelmart import schemas
 from laurelmart.sources.inputs import Inputs
 from laurelmart.sources.warehouse import Table, Warehouse
@@ -28,9 +26,7 @@ PLAYER_LIST_NAMES = {"player_fst_name": "first_name", "player_lst_name": "last_n
 # One row per entry of an answer, with or without a known team.
 DEFAULT_TEAM_FACTS = Table(
     "default_team_facts",
-    StructType(
-        [StructField(PLAYER_LIST_NAMES.get(field.name, field.name), field.dataType) for field in OCCURRENCE_FACTS.schema]
-    ),
+    schemas.renamed(OCCURRENCE_FACTS.schema, PLAYER_LIST_NAMES),
     STORAGE_ORDER,
     byte_limits={PLAYER_LIST_NAMES.get(name, name): limit for name, limit in schemas.BYTE_LIMITS.items()},
 )

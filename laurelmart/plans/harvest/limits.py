@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from laurelmart.functions.aggregates import total
 from laurelmart.operators.ordering import look_back, number_rows
 from laurelmart.operators.rows import stacked
+from laurelmart.scratch import stage
 from laurelmart.sources.service import AwardsService
 
 UNLIMITED = -1
@@ -61,7 +62,8 @@ def ask_within_limits(
     size = last if limits.errors == UNLIMITED else service.first_wave
     waves, asked, errors = [], 0, 0
     while not waves or asked < last:
-        wave = queue.where(F.col("ask_no").between(asked + 1, min(asked + size, last)))
+        # Staged, a wave is known to be small however long the queue is.
+        wave = stage(queue.where(F.col("ask_no").between(asked + 1, min(asked + size, last))))
         waves.append(service.ask(wave).join(wave, "player_id"))
         asked, size = asked + size, 2 * size
         if limits.errors > 0:

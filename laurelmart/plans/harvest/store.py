@@ -69,6 +69,13 @@ class HarvestStore:
         paths = {AWARDS: inputs.path("raw_awards"), CACHE: inputs.path("no_award_players")}
         return cls(Warehouse.starting_with(inputs.spark, paths))
 
+    def saved_awards(self) -> DataFrame:
+        """The awards downloaded so far; raises FileNotFoundError if no download has been saved here."""
+        saved = self.warehouse.change()
+        if not saved.has(self.awards):
+            raise FileNotFoundError(f"{self.warehouse.root} has no award store")
+        return saved.read(self.awards)
+
     def standings(self, players: DataFrame) -> DataFrame:
         """The :func:`standings` of ``players`` and of everybody else in the saved tables."""
         saved = self.warehouse.change()

@@ -1,2 +1,2 @@
--- The round trip through CSV changes nothing.
+-- Writing CSV and reading it back changes nothing.
 SELECT * FROM raw_awards

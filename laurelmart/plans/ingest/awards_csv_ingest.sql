@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT *,
-           translate(regexp_replace(line_text, '^\x{FEFF}', ''), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+           translate(regexp_replace(line_text, '^\x{FEFF}', ''),
+                     'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
                = 'PERSON_ID,FIRST_NAME,LAST_NAME,TEAM,DESCRIPTION,ALL_NBA_TEAM_NUMBER,SEASON,MONTH,WEEK,CONFERENCE,'
                  || 'TYPE,SUBTYPE1,SUBTYPE2,SUBTYPE3' AS is_header
     FROM award_csv_lines

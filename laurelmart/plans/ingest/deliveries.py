@@ -17,7 +17,8 @@ from laurelmart.sources.inputs import Inputs
 from laurelmart.sources.warehouse import Table, Warehouse
 
 DELIVERED_AWARDS = Table(
-    "delivered_awards", schemas.schema(schemas.schema(file_name=schemas.STRING, line_no=schemas.INT), schemas.RAW_AWARDS)
+    "delivered_awards",
+    schemas.schema(schemas.subset(schemas.AWARD_CSV_LINES, ["file_name", "line_no"]), schemas.RAW_AWARDS),
 )
 QUARANTINED_LINES = Table("quarantined_lines", schemas.schema(schemas.AWARD_CSV_LINES, reason=schemas.STRING))
 DELIVERY_REPORT = Table(
@@ -32,7 +33,7 @@ DELIVERY_REPORT = Table(
 )
 
 # The standard header after an optional byte order mark. In Java, (?i) folds ASCII letters only.
-HEADER_LINE = rf"(?i)\A﻿?{','.join(STANDARD_HEADER)}\z"
+HEADER_LINE = rf"(?i)\A\x{{FEFF}}?{','.join(STANDARD_HEADER)}\z"
 
 QUARANTINE_REASONS = ("file_without_header", "malformed_line")
 
@@ -51,7 +52,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     verdict = (
         F.when(F.col("accepted").isNull(), "file_without_header")
         .when((text == "") | text.rlike(HEADER_LINE), "skipped")
-        .when(csv.is_record(text, len(AWARD_COLUMNS)), "record")
+        .when(F.array_size(csv.split_record(text)) == len(AWARD_COLUMNS), "record")
         .otherwise("malformed_line")
     )
     marked = lookup_join(lines, accepted.withColumn("accepted", F.lit(True)), ["file_name"], "left")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laurelmart import schemas
+from laurelmart.operators.joins import unknown_to
 from laurelmart.plans.facts.build import identified
 from laurelmart.reporting import Report, report
 from laurelmart.sources.inputs import Inputs
@@ -30,14 +31,15 @@ def stand_ins(awards: DataFrame, players: DataFrame) -> DataFrame:
     """A player for each id that has awards but is not in ``players``, under the full name printed most often."""
     named = F.col("first_name").isNotNull() & F.col("last_name").isNotNull()
     preference = F.struct((-F.col("count")).alias("rarity"), "last_name", "first_name")
-    return (
+    printed = (
         identified(awards)
         .groupBy(F.col("player_id").alias("id"), "first_name", "last_name")
         .count()
         .groupBy("id")
         .agg(F.min(F.when(named, preference)).alias("name"))
-        .join(players.select("id").distinct(), "id", "left_anti")
-        .select("id", "name.first_name", "name.last_name", F.lit(None).cast("boolean").alias("is_active"))
+    )
+    return unknown_to(printed, players.select("id").distinct()).select(
+        "id", "name.first_name", "name.last_name", F.lit(None).cast("boolean").alias("is_active")
     )
 
 

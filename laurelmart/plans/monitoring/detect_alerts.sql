@@ -1,8 +1,10 @@
 -- uses: timed_events
 WITH candidates AS (
     SELECT 'ERROR' AS alert_type,
-           CASE step WHEN 'extract' THEN 'Error en la API' WHEN 'transform' THEN 'Error con los DFs'
-                     WHEN 'read_id' THEN 'Error al leer de la BD' WHEN 'load' THEN 'Error al cargar en la BD' END AS title,
+           CASE step WHEN 'extract' THEN 'Error en la API'
+                     WHEN 'transform' THEN 'Error con los DFs'
+                     WHEN 'read_id' THEN 'Error al leer de la BD'
+                     WHEN 'load' THEN 'Error al cargar en la BD' END AS title,
            *
     FROM timed_events WHERE failed
     UNION ALL

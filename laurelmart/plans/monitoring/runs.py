@@ -37,7 +37,8 @@ def summarize_runs(events: DataFrame) -> DataFrame:
 def lost_players(events: DataFrame) -> DataFrame:
     """The players whose facts a refresh deleted after the last refresh that loaded them."""
     refreshes = events.where(succeeded() & (F.col("run_mode") == "refresh") & F.col("player_id").isNotNull())
-    last_loads = refreshes.where(F.col("step") == "load").groupBy("player_id").agg(F.max("started").alias("last_load_at"))
+    loads = refreshes.where(F.col("step") == "load")
+    last_loads = loads.groupBy("player_id").agg(F.max("started").alias("last_load_at"))
     deletes = refreshes.where(F.col("step") == "delete").select("player_id", "started", "event_id", "run_id")
     earliest = F.min(F.struct("started", "event_id", "run_id"))
     return (

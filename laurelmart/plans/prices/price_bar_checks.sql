@@ -3,7 +3,8 @@ WITH judged AS (
     SELECT *, volume IS NULL OR open_price IS NULL OR high_price IS NULL OR low_price IS NULL OR close_price IS NULL
               OR isnan(open_price) OR isnan(high_price) OR isnan(low_price) OR isnan(close_price) AS incomplete
     FROM current_bars
-    JOIN (SELECT symbol, bar_date, count(DISTINCT fetched_at) AS fetches FROM price_bars GROUP BY ALL) USING (symbol, bar_date)
+    JOIN (SELECT symbol, bar_date, count(DISTINCT fetched_at) AS fetches FROM price_bars GROUP BY ALL)
+        USING (symbol, bar_date)
 ), symbols AS (
     SELECT symbol, count(*) AS bars, min(bar_date) AS first_date, max(bar_date) AS last_date,
            count(*) FILTER (fetches > 1) AS refetched_bars, count(*) FILTER (incomplete) AS incomplete_bars,

@@ -23,20 +23,19 @@ def _differ(printed: str, listed: str) -> Column:
 
 def name_conflicts(awards: DataFrame, players: DataFrame) -> DataFrame:
     """The names printed on a listed player's awards that disagree with the player list."""
+    on_award = {"first_name": "award_first_name", "last_name": "award_last_name"}
+    in_list = {"first_name": "listed_first_name", "last_name": "listed_last_name"}
     printed = stage(
         identified(awards)
-        .groupBy("player_id", F.col("first_name").alias("award_first_name"), F.col("last_name").alias("award_last_name"))
+        .withColumnsRenamed(on_award)
+        .groupBy("player_id", *on_award.values())
         .agg(F.count("*").alias("award_rows"))
     )
-    listed = players.select(
-        F.col("id").alias("player_id"),
-        F.col("first_name").alias("listed_first_name"),
-        F.col("last_name").alias("listed_last_name"),
-    ).distinct()
+    listed = players.select(F.col("id").alias("player_id"), *in_list).withColumnsRenamed(in_list).distinct()
     return (
         lookup_join(printed, listed, ["player_id"])
         .where(_differ("award_first_name", "listed_first_name") | _differ("award_last_name", "listed_last_name"))
-        .select("player_id", "award_first_name", "award_last_name", "listed_first_name", "listed_last_name", "award_rows")
+        .select("player_id", *on_award.values(), *in_list.values(), "award_rows")
     )
 
 

@@ -25,7 +25,8 @@ HOT_SHARE = 0.015
 def players_per_season(awards: DataFrame) -> DataFrame:
     """The rows and the estimated distinct players of each season, and of the whole table."""
     seasons = awards.groupBy("season").agg(
-        F.count("*").alias("award_rows"), F.hll_sketch_agg(integer_or_null(F.col("person_id")), HLL_BITS).alias("sketch")
+        F.count("*").alias("award_rows"),
+        F.hll_sketch_agg(integer_or_null(F.col("person_id")), HLL_BITS).alias("sketch"),
     )
     overall = seasons.agg(total("award_rows").alias("award_rows"), F.hll_union_agg("sketch").alias("sketch"))
     return stacked(seasons.withColumn("is_total", F.lit(False)), overall.withColumn("is_total", F.lit(True))).select(

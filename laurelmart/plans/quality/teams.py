@@ -46,7 +46,8 @@ def suggest_teams(awards: DataFrame, teams: DataFrame, max_edits: int = MAX_EDIT
         .agg(F.count("*").alias("award_rows"), F.count_distinct(integer_or_null(F.col("person_id"))).alias("players"))
     )
     close = near_matches(unmatched.select("team_text"), "team_text", names, "name", max_edits).drop("name")
-    return unmatched.join(first_per_key(close, ["team_text"], ["edit_distance", "suggested_team_id"]), "team_text", "left")
+    closest = first_per_key(close, ["team_text"], ["edit_distance", "suggested_team_id"])
+    return unmatched.join(closest, "team_text", "left")
 
 
 def spelling_families(awards: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ WITH years AS (
 )
 SELECT player_id, awards, teams, main_team_id, first_year, last_year,
        coalesce(honoured, 0)::BIGINT AS honoured_years, coalesce(longest, 0) AS longest_streak
-FROM (SELECT player_id, count(*) AS awards, count(DISTINCT nullif(team_id, 0)) AS teams FROM distinct_grains GROUP BY ALL)
+FROM (SELECT player_id, count(*) AS awards, count(DISTINCT nullif(team_id, 0)) AS teams
+      FROM distinct_grains GROUP BY ALL)
 LEFT JOIN main USING (player_id)
 LEFT JOIN spans USING (player_id)

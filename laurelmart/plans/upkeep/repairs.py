@@ -41,7 +41,10 @@ def repair_ranks(warehouse: Warehouse, run_time: datetime) -> Report:
     """Turn the ranks 10, 20 and 30 into 1, 2 and 3. Rows that become equal are not merged."""
     rank = F.col("all_nba_team_number")
     inflated = rank.isin(*INFLATED_RANKS)
-    corrections = {"all_nba_team_number": F.when(inflated, (rank / 10).cast("int")).otherwise(rank), "changed": inflated}
+    corrections = {
+        "all_nba_team_number": F.when(inflated, (rank / 10).cast("int")).otherwise(rank),
+        "changed": inflated,
+    }
     with warehouse.change() as change:
         corrected = change.rewrite(
             FACTS,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import types as T
 
@@ -27,6 +27,11 @@ def subset(source: T.StructType, names: Iterable[str]) -> T.StructType:
     return T.StructType([source[name] for name in names])
 
 
+def renamed(source: T.StructType, names: Mapping[str, str]) -> T.StructType:
+    """``source`` with some of its fields under new ``names``."""
+    return schema(**{names.get(field.name, field.name): field.dataType for field in source})
+
+
 TEAMS = schema(id=BIGINT, full_name=STRING, abbreviation=STRING, city=STRING, state=STRING, year_founded=INT)
 
 PLAYERS = schema(id=BIGINT, first_name=STRING, last_name=STRING, is_active=BOOLEAN)
@@ -57,6 +62,8 @@ AWARD_CSV_LINES = schema(file_name=STRING, line_no=INT, line_text=STRING)
 
 NO_AWARD_PLAYERS = schema(id=BIGINT)
 
+PLAYER_IDS = schema(player_id=BIGINT)
+
 API_RESPONSES = schema(
     response_id=BIGINT,
     session_id=BIGINT,

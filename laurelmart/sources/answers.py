@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +30,6 @@ def _parse(payload: Column, element_type: str) -> Column:
     return F.from_json(nested, f"body struct<resultSets: array<{element_type}>>, complete boolean", _STRICT_JSON)
 
 
-def _once(value: Column) -> Column:
-    """``value`` as a generated column, which the optimizer does not copy into every later use."""
-    return F.explode(F.array(value))
-
-
 def read_calls(responses: DataFrame) -> DataFrame:
     """Add ``failed`` and the answer's ``headers``, ``entries`` and ``award_rows``, null if it failed.
 
@@ -41,31 +37,26 @@ def read_calls(responses: DataFrame) -> DataFrame:
     of texts as headers and a list of lists as rows. No payload can make this raise an error.
     """
     payload = F.when(F.col("http_status") == 200, F.col("payload"))
-    result_sets = F.col("_parsed.body.resultSets")
-    # A later result set that is not an object spoils the typed list; the first is then read alone.
-    first_as_text = F.get(_parse(payload, "string")["body"]["resultSets"], 0)
-    first = F.when(result_sets.isNotNull(), F.get(result_sets, 0)).otherwise(
-        F.from_json(first_as_text, _RESULT_SET, _STRICT_JSON)
-    )
-    headers, entries = F.col("_first.headers").try_cast("array<string>"), F.col("_first.rowSet")
-    well_formed = (
-        F.schema_of_variant(F.col("_first.headers")).isin("ARRAY<STRING>", "ARRAY<VOID>")
-        & F.forall(headers, lambda header: header.isNotNull())
-        & F.forall(entries, lambda entry: entry.isNotNull())
-    )
-    answer = F.when(well_formed, F.struct(headers.alias("headers"), entries.alias("entries")))
-    return (
-        responses.withColumn("_parsed", _once(_parse(payload, _RESULT_SET)))
-        .withColumn("_first", _once(F.when(F.col("_parsed.complete"), first)))
-        .withColumn("_answer", _once(answer))
-        .select(
-            *responses.columns,
-            F.col("_answer").isNull().alias("failed"),
-            "_answer.headers",
-            "_answer.entries",
-            F.array_size("_answer.entries").cast("bigint").alias("award_rows"),
-        )
-    )
+
+    def first_result_set(parsed: Column) -> Column:
+        result_sets = parsed["body"]["resultSets"]
+        # A later result set that is not an object spoils the typed list; the first is then read alone.
+        alone = F.from_json(F.get(_parse(payload, "string")["body"]["resultSets"], 0), _RESULT_SET, _STRICT_JSON)
+        return F.when(parsed["complete"], F.when(result_sets.isNull(), alone).otherwise(F.get(result_sets, 0)))
+
+    def typed(result_set: Column) -> Column:
+        headers = result_set["headers"]
+        texts = F.when(F.schema_of_variant(headers).isin("ARRAY<STRING>", "ARRAY<VOID>"), headers.cast("array<string>"))
+        return F.struct(texts.alias("headers"), result_set["rowSet"].alias("entries"))
+
+    def without_nulls(answer: Column) -> Column:
+        return F.when(F.forall(answer["headers"], F.isnotnull) & F.forall(answer["entries"], F.isnotnull), answer)
+
+    # As the one element of a generator, a payload is parsed once. The optimizer would copy a plain
+    # column's expression into every filter on it.
+    answer = reduce(F.transform, (first_result_set, typed, without_nulls), F.array(_parse(payload, _RESULT_SET)))
+    answers = responses.select("*", F.inline(answer))
+    return answers.withColumns({"failed": F.isnull("entries"), "award_rows": F.array_size("entries").cast("bigint")})
 
 
 def call_summaries(responses: DataFrame) -> DataFrame:
@@ -90,14 +81,13 @@ def awards_of(calls: DataFrame, keep: Sequence[str] = ("player_id",)) -> DataFra
     A cell is found by the last header with the column's name, and is null if the name or the cell
     is missing. The headers are searched once per call, not once per entry.
     """
-    backwards = F.reverse("headers")
     # A missing name has position 0, which makes the place null.
-    places = {
-        column: (F.size("headers") - F.nullif(F.array_position(backwards, header), F.lit(0))).cast("int")
+    places = [
+        f"int(size(headers) - nullif(array_position(reverse(headers), '{header}'), 0)) AS {column}"
         for column, header in AWARD_HEADER.items()
-    }
+    ]
     return (
-        calls.select(*keep, "entries", *(place.alias(column) for column, place in places.items()))
-        .select(*keep, *places, F.posexplode("entries").alias("entry_no", "_entry"))
-        .select(*keep, "entry_no", *(F.get("_entry", F.col(column)).alias(column) for column in places))
+        calls.selectExpr(*keep, "entries", *places)
+        .selectExpr("*", "posexplode(entries) AS (entry_no, entry)")
+        .selectExpr(*keep, "entry_no", *(f"get(entry, {column}) AS {column}" for column in AWARD_HEADER))
     )

@@ -23,5 +23,6 @@ SELECT response_id, entry_no, player_id, requested_at,
        cell[list_position(names, 'SUBTYPE1')] AS subtype1,
        cell[list_position(names, 'SUBTYPE2')] AS subtype2,
        cell[list_position(names, 'SUBTYPE3')] AS subtype3,
-       coalesce(TRY_CAST(regexp_extract(all_nba_team_number, '^ *([+-]?[0-9]+)(\.0+)? *$', 1) AS INT), 0) AS cleaned_rank
+       coalesce(TRY_CAST(regexp_extract(all_nba_team_number, '^ *([+-]?[0-9]+)(\.0+)? *$', 1) AS INT), 0)
+           AS cleaned_rank
 FROM cells

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from laurelmart import schemas
 
@@ -31,26 +31,25 @@ def write_csv(rows: DataFrame, folder: str, header: Sequence[str]) -> None:
     rows.toDF(*header).write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
-def read_csv(
-    spark: SparkSession, paths: str | Sequence[str], schema: StructType, header: Sequence[str], line_end: str = "\n"
-) -> DataFrame:
+def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType, header: Sequence[str]) -> DataFrame:
     """Read files that start with ``header`` into ``schema``. Another header fails the read."""
-    in_file = StructType([StructField(name, field.dataType) for name, field in zip(header, schema, strict=True)])
+    in_file = schemas.renamed(schema, dict(zip(schema.names, header, strict=True)))
     reader = spark.read.schema(in_file).options(
         **_DIALECT,
-        lineSep=line_end,
         multiLine=True,
         enforceSchema=False,
         mode="FAILFAST",
         # Spark reads "" as null too, unless the marker for null is some other text.
         nullValue=uuid.uuid4().hex,
+        # Left unset, this is the NUL character, which then vanishes from quoted fields.
+        charToEscapeQuoteEscaping='"',
     )
     return reader.csv(paths if isinstance(paths, str) else list(paths)).toDF(*schema.names)
 
 
-def read_awards_csv(spark: SparkSession, paths: str | Sequence[str], line_end: str = "\n") -> DataFrame:
+def read_awards_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read award files with the standard header as 14 text columns."""
-    return read_csv(spark, paths, schemas.RAW_AWARDS, schemas.STANDARD_HEADER, line_end)
+    return read_csv(spark, paths, schemas.RAW_AWARDS, schemas.STANDARD_HEADER)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -58,14 +57,12 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_DIALECT, multiLine=True, inferSchema=True, enforceSchema=False).csv(path)
 
 
-def is_record(line: Column, width: int) -> Column:
-    """Whether ``line`` consists of exactly ``width`` fields with sound quoting."""
-    return line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{width - 1}}}\z")
-
-
 def split_record(line: Column) -> Column:
-    """The fields of a line that passed :func:`is_record`, still quoted."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    """The fields of ``line``, still quoted; null if its quoting is unsound. Most lines need no pattern."""
+    terminated = F.concat(line, F.lit(","))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        terminated.rlike(rf"\A(?:(?:{_FIELD}),)++\z"), F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"), 1)
+    )
 
 
 def field_value(field: Column) -> Column:

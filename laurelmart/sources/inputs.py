@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from laurelmart import schemas
+from laurelmart import filesystem, schemas
+from laurelmart.sources.csv import read_awards_csv
 
 # The run time of jobs that are started on a folder alone, so that their results can be repeated.
 DEFAULT_RUN_TIME = datetime(2024, 7, 1)
@@ -38,7 +39,6 @@ class Inputs:
 
     teams = _table("teams", schemas.TEAMS)
     players = _table("players", schemas.PLAYERS)
-    raw_awards = _table("raw_awards", schemas.RAW_AWARDS)
     award_csv_lines = _table("award_csv_lines", schemas.AWARD_CSV_LINES)
     no_award_players = _table("no_award_players", schemas.NO_AWARD_PLAYERS)
     api_responses = _table("api_responses", schemas.API_RESPONSES)
@@ -47,6 +47,14 @@ class Inputs:
     alert_subscriptions = _table("alert_subscriptions", schemas.ALERT_SUBSCRIPTIONS)
     price_bars = _table("price_bars", schemas.PRICE_BARS)
 
+    @property
+    def raw_awards(self) -> DataFrame:
+        """The raw awards, which may also come as header CSV in ``raw_awards.csv``."""
+        as_csv = f"{self.folder}/raw_awards.csv"
+        if filesystem.exists(self.spark, as_csv):
+            return read_awards_csv(self.spark, as_csv)
+        return self.spark.read.schema(schemas.RAW_AWARDS).parquet(self.path("raw_awards"))
+
     @property
     def members(self) -> Members:
         """The players and the teams."""

@@ -26,6 +26,8 @@ from laurelmart.sources.answers import CALL_ORDER, good_calls, read_calls
 # Takes a player's id and a timeout in seconds; returns the HTTP status and the body, or raises.
 Request = Callable[[int, float], tuple[int, str]]
 
+REQUEST_TIMEOUT_SECONDS = 50.0
+
 _ANSWER_COLUMNS = ("player_id", "response_id", "failed", "headers", "entries", "award_rows")
 
 
@@ -89,7 +91,7 @@ class LiveService:
     """Calls ``request`` on the executors, with at most ``tasks * threads`` requests open at a time."""
 
     request: Request
-    timeout: float = 50.0
+    timeout: float = REQUEST_TIMEOUT_SECONDS
     tasks: int = 8
     threads: int = 4
     max_attempts: int = 5

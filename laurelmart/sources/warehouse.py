@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from laurelmart import filesystem, scratch
 from laurelmart.operators.joins import lookup_join
-from laurelmart.operators.rows import observed
+from laurelmart.operators.rows import conformed, observed
 from laurelmart.session import literal_rows
 from laurelmart.sources.csv import read_csv, write_csv
 
@@ -170,7 +170,7 @@ class Change:
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
         """Remove the rows that match the distinct ``keys`` and add ``rows``, in one write."""
         others = _matching(keys, "left_anti")
-        rows = rows.select(*table.schema.names)
+        rows = conformed(rows, table.schema)
         self.merge(table, _matching(keys, "left_semi"), lambda stored: others(stored).unionByName(rows))
 
     def merge(self, table: Table, affected: Transform, revise: Transform) -> None:
@@ -203,7 +203,7 @@ class Change:
 
     def _write(self, table: Table, rows: DataFrame, folder_by: Column | None = None) -> tuple[str, int]:
         folder = f"{self._warehouse.root}/{table.name}/{self._version + 1:010d}-{uuid.uuid4().hex}"
-        rows = rows.select(*table.schema.names).to(table.schema)
+        rows = conformed(rows, table.schema)
         subfolders = [] if folder_by is None else ["part"]
         if subfolders:
             rows = rows.withColumn("part", folder_by)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laurelmart import schemas
-from laurelmart.operators.joins import lookup_join, narrowed_to
+from laurelmart.operators.joins import lookup_join, narrowed_to, unknown_to
 from laurelmart.plans.calls.outcomes import ANSWERED_AWARDS, FAILED_CALLS, answered_awards, sorted_calls
 from laurelmart.plans.harvest.store import harvest_state
 from laurelmart.scratch import stage
@@ -24,7 +24,9 @@ LANDED_CALLS = Table("landed_calls", schemas.schema(response_id=schemas.BIGINT))
 CALL_LEDGER = Table(
     "call_ledger",
     schemas.schema(
-        schemas.subset(schemas.API_RESPONSES, ["player_id", *CALL_ORDER]), failed=schemas.BOOLEAN, award_rows=schemas.BIGINT
+        schemas.subset(schemas.API_RESPONSES, ["player_id", *CALL_ORDER]),
+        failed=schemas.BOOLEAN,
+        award_rows=schemas.BIGINT,
     ),
 )
 
@@ -44,8 +46,8 @@ HARVEST_STATES = Table(
 
 def _unseen(calls: DataFrame, batch: DataFrame, seen: DataFrame) -> DataFrame:
     """Stage the distinct ``calls`` of ``batch`` that are not in ``seen``."""
-    seen_again = narrowed_to(seen.select("response_id"), batch.select("response_id"))
-    return stage(calls.join(seen_again, "response_id", "left_anti"))
+    seen_again = narrowed_to(seen.select("response_id"), batch.select("response_id").distinct())
+    return stage(unknown_to(calls, seen_again))
 
 
 def land_responses(warehouse: Warehouse, responses: DataFrame) -> None:

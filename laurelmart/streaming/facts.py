@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from laurelmart import schemas
 from laurelmart.operators.joins import narrowed_to
 from laurelmart.operators.ordering import number_rows
-from laurelmart.operators.rows import absent_from
+from laurelmart.operators.rows import distinct_except
 from laurelmart.plans.facts import build
 from laurelmart.plans.facts.refresh import replace_players
 from laurelmart.plans.facts.tables import FACTS, QUARANTINED_AWARDS, copy_of_stored_facts
@@ -51,7 +51,7 @@ def append_from_stream(warehouse: Warehouse, awards: DataFrame, members: Members
     def load(change: Change, batch: DataFrame) -> None:
         arrived = build.identified(batch)
         stored = narrowed_to(change.read(FACTS), arrived.select("player_id").distinct())
-        unseen = absent_from(build.grains_of(arrived, members.teams).distinct(), stored, schemas.GRAIN)
+        unseen = distinct_except(build.grains_of(arrived, members.teams), stored)
         numbered, before = together(
             change.spark, lambda: number_rows(unseen, "id"), lambda: build.totals(change.read(FACTS))
         )
@@ -59,7 +59,9 @@ def append_from_stream(warehouse: Warehouse, awards: DataFrame, members: Members
 
     def apply(change: Change, batch: DataFrame) -> None:
         together(
-            change.spark, lambda: load(change, batch), lambda: change.append(QUARANTINED_AWARDS, build.unidentified(batch))
+            change.spark,
+            lambda: load(change, batch),
+            lambda: change.append(QUARANTINED_AWARDS, build.unidentified(batch)),
         )
 
     run_available(warehouse, "fact_append", awards, apply)
@@ -69,12 +71,12 @@ def fact_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after all recorded answers have been applied as a stream, across restarts."""
     inputs = Inputs(spark, data_dir)
     warehouse = copy_of_stored_facts(inputs)
-    replay(inputs.api_responses, lambda stream: refresh_from_stream(warehouse, stream, inputs.members, DEFAULT_RUN_TIME))
+    replay(inputs.api_responses, lambda calls: refresh_from_stream(warehouse, calls, inputs.members, DEFAULT_RUN_TIME))
     return warehouse.read(FACTS)
 
 
 def fact_append_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after all raw awards have been appended as a stream, each business row once."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
-    replay(inputs.raw_awards, lambda stream: append_from_stream(warehouse, stream, inputs.members, DEFAULT_RUN_TIME))
+    replay(inputs.raw_awards, lambda awards: append_from_stream(warehouse, awards, inputs.members, DEFAULT_RUN_TIME))
     return warehouse.read(FACTS)

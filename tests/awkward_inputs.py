@@ -24,6 +24,7 @@ TEAMS = [
     (8, "Blue Heroes", "ééééé", "Marsh", "East", 1971),
     (9, "🦉 Night Owls", "NO", "Dusk", "West", 1999),
 ]
+UNLISTED_TEAMS = [(0, "-", "-", "-", "-", 0), (77, "Folded", "F", None, None, None)]
 PLAYER_IDS = [-(2**63), -5, 0, *range(1, 60), 2**53 + 1, 2**63 - 1]
 HOT_PLAYER = 7
 
@@ -34,14 +35,15 @@ TEAM_TEXTS = [
 ]
 RANKS = [None, None, "", "1", "2.0", "02", "+3 ", "-1", "10", "1.05", "1.", "(null)", "(a) 1\n(b)", "1\n", "\t1", "٣"]
 RANKS += ["2147483647", "2147483648", "1.0.0", "1e1"]
-SEASONS = [None, "", "1997-98", "1997", "1997/98", "1998-99", "1999-00", "2001-02", "2022-23", "0042", "97", "2023 (short)"]
-SEASONS += ["__HIVE_DEFAULT_PARTITION__", "a=b%2F"]
+SEASONS = [None, "", "1997-98", "1997", "1997/98", "1998-99", "1999-00", "2001-02", "2022-23", "0042"]
+SEASONS += ["97", "2023 (short)", "__HIVE_DEFAULT_PARTITION__", "a=b%2F"]
 DATES = [None, None, "", "2011-02-27", "2011-02-27T00:00:00", "2011-02-27 00:00:00", "2/27/2011", "02/07/2011"]
 DATES += ["2/30/2011", "0000-01-01", "0001-01-01", "1582-10-10", "9999-12-31 23:59:59", "2024-03-10 02:30:00"]
 DATES += ["2011-02-27T24:00:00", "2011-02-27 23:59:60", "2011-2-27", " 2011-02-27", "2011-02-27\n", "2011", "week 14"]
 TITLES = [None, "", "MVP", "MVP", "All-Star", " padded ", 'a "b", c\\', "two\nlines", "two\r\nlines", "cr\r", "x" * 256]
 TITLES += ["é" * 129, "#hash", "NULL"]
 LABELS = [None, None, None, "", "Award", "Award", "NULL", "y" * 26]
+ODD_PRICES = [None, float("nan"), float("inf"), 0.0, 9.0]
 UNREADABLE_IDS = [None, "", "n/a", "7.0", "9223372036854775808", "7\n", "\t7", "+", "1 2", "٧"]
 
 # Around the change to summer time in the zone that the test session uses.
@@ -72,7 +74,7 @@ BAD_PAYLOADS = [
     "{'resultSets':[{'headers':['TEAM'],'rowSet':[['Ox']]}]}",
     '{"ResultSets":[{"headers":["TEAM"],"rowSet":[["Ox"]]}]}',
 ]
-LATER_RESULT_SETS = [[], [], [{"headers": ["TEAM"], "rowSet": [["Ox"]]}], [{"headers": 5, "rowSet": [5, {}]}], [5], [[1]]]
+LATER_SETS = [[], [], [{"headers": ["TEAM"], "rowSet": [["Ox"]]}], [{"headers": 5, "rowSet": [5, {}]}], [5], [[1]]]
 
 
 class _Maker:
@@ -91,15 +93,17 @@ class _Maker:
     def award(self, player_id: int) -> tuple:
         pick = self.pick
         spelled = pick([str(player_id)] * 5 + [f" {player_id} ", f"{player_id:+025}", pick(UNREADABLE_IDS)])
-        plain = self.random.random() < 0.5
-        details = ("MVP", pick(["1", "1.0"]), pick(SEASONS[:4])) if plain else (pick(TITLES), pick(RANKS), pick(SEASONS))
-        labels = ("Award", None, "") if plain else (pick(LABELS), pick(LABELS), pick(LABELS))
+        if self.random.random() < 0.5:
+            details, labels = ("MVP", pick(["1", "1.0"]), pick(SEASONS[:4])), ("Award", None, "")
+        else:
+            details, labels = (pick(TITLES), pick(RANKS), pick(SEASONS)), (pick(LABELS), pick(LABELS), pick(LABELS))
         dates = (pick(DATES), pick(DATES))
         return (spelled, pick(NAMES), pick(NAMES), pick(TEAM_TEXTS), *details, *dates, pick(LABELS), *labels, None)
 
     def csv_lines(self) -> list[tuple]:
         header = ",".join(STANDARD_HEADER)
-        openings = [header, "﻿" + header, header.lower(), header.replace("S", "ſ"), header + ",", header[10:], ""]
+        openings = [header, "\N{BYTE ORDER MARK}" + header, header.lower()]
+        openings += [header.replace("S", "ſ"), header + ",", header[10:], ""]
 
         def field(value: str | None) -> str:
             bare = value is None or (value and not set(value) & set('",') and self.random.random() < 0.8)
@@ -110,7 +114,7 @@ class _Maker:
             spoiled = [record + ",", record + '"', '"' + record, ' "x"' + record, record.partition(",")[2]]
             return self.pick([record] * 12 + spoiled + openings + [" ", "," * 13, '"' + '""x' * 9000 + '"' + "," * 13])
 
-        files = {f"{n}.csv": [first, *(line() for _ in range(120 if n == 0 else 3))] for n, first in enumerate(openings)}
+        files = {f"{n}.csv": [first, *(line() for _ in range(3 if n else 120))] for n, first in enumerate(openings)}
         files["typed.csv"] = [header, "1,2.5,99999999999999999999, +7 ,1.,.5,1e3" + "," * 7, '-2,3,1,""' + "," * 10]
         files["bare.csv"] = [header]
         return [(name, number, text) for name, lines in files.items() for number, text in enumerate(lines, 1)]
@@ -125,8 +129,9 @@ class _Maker:
             cells |= self.pick([{}, {}, {"PERSON_ID": 2**70, "ALL_NBA_TEAM_NUMBER": 2}])
             entry = [cells.get(name, "Ox") for name in headers]
             entries.append(self.pick([entry] * 6 + [entry[:5], entry[:15], [*entry, "spare"], []]))
-        body = {"resultSets": [{"name": "awards", "headers": headers, "rowSet": entries}, *self.pick(LATER_RESULT_SETS)]}
-        return json.dumps(body, indent=self.pick([None, 1]), ensure_ascii=self.pick([True, False])) + self.pick(["", "\n"])
+        body = {"resultSets": [{"name": "awards", "headers": headers, "rowSet": entries}, *self.pick(LATER_SETS)]}
+        text = json.dumps(body, indent=self.pick([None, 1]), ensure_ascii=self.pick([True, False]))
+        return text + self.pick(["", "\n"])
 
     def responses(self) -> list[tuple]:
         rows, careers = [], {player: [self.award(player) for _ in range(6)] for player in [*PLAYER_IDS, 999]}
@@ -147,7 +152,7 @@ class _Maker:
         loads = [None, datetime(2023, 1, 1), datetime(2023, 1, 1, 0, 0, 0, 1), datetime(2024, 7, 1, 0, 0, 1), START]
         for _ in range(500):
             player = self.often(players[PLAYER_IDS.index(HOT_PLAYER)], [*players[:30], (888, "Gone", None, True)])
-            team_id, name, *place, year = pick([*TEAMS, (0, "-", "-", "-", "-", 0), (77, "Folded", "F", None, None, None)])
+            team_id, name, *place, year = pick(TEAMS + UNLISTED_TEAMS)
             team = (team_id, pick([name and name.upper()] * 4 + [name]), *place, pick([year or 0] * 4 + [year]))
             usual = ("MVP", 1, pick(SEASONS[:4]), "Award", None, "")
             odd = (pick(TITLES), pick([None, 0, 2, 10, 20, 30, 40]), pick(SEASONS), pick(LABELS), pick(LABELS), None)
@@ -165,15 +170,17 @@ class _Maker:
             run = (self.often(1, range(2, 150)), pick(steps), pick(["refresh"] * 4 + ["rebuild", "Refresh"]))
             error = pick([None] * 12 + ["", "falló\nañ😀 100%s"])
             handled = pick([None, 0, 5, 70, 10**6])
-            rows.append((event_id, *run, self.often(7, [None, *range(20)]), pick([1, 1, 2]), started, ended, handled, error))
+            player, attempt = self.often(7, [None, *range(20)]), pick([1, 1, 2])
+            rows.append((event_id, *run, player, attempt, started, ended, handled, error))
         return rows
 
     def price_bars(self) -> list[tuple]:
         pick, bars = self.pick, {}
         days = [datetime(year, 6, day) for year in (2023, 2024) for day in range(10, 19)]
         for _ in range(260):
-            key = (self.often("AA", ["aa", "", "B B", "Ç", "D", "E", "F"]), pick(days), START + timedelta(pick([0, 1, 2])))
-            prices = [pick([usual] * 14 + [None, float("nan"), float("inf"), 0.0, 9.0]) for usual in (2.0, 3.0, 1.0, 2.5)]
+            symbol = self.often("AA", ["aa", "", "B B", "Ç", "D", "E", "F"])
+            key = (symbol, pick(days), START + timedelta(pick([0, 1, 2])))
+            prices = [pick([usual] * 14 + ODD_PRICES) for usual in (2.0, 3.0, 1.0, 2.5)]
             bars[key] = (*key[:2], *prices, pick([10, 10, 10, 0, -1, None]), pick([0.0, None]), 0.0, key[2])
         return [*bars.values(), ("OLD", datetime(2023, 1, 2), 1.0, 1.0, 1.0, 1.0, 1, 0.0, 0.0, START)]
 
@@ -181,7 +188,8 @@ class _Maker:
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     """The rows of each input table."""
     make = _Maker(seed)
-    players = [(number, make.pick(NAMES), make.pick(NAMES), make.pick([True, True, False, None])) for number in PLAYER_IDS]
+    flags = [True, True, False, None]
+    players = [(number, make.pick(NAMES), make.pick(NAMES), make.pick(flags)) for number in PLAYER_IDS]
     awarded = [*PLAYER_IDS[:30], *PLAYER_IDS[-2:], 777, 888]
     awards = [make.award(make.often(HOT_PLAYER, awarded)) for _ in range(700)]
     return {

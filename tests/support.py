@@ -14,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -103,7 +104,7 @@ def values(table: DataFrame | pa.Table, column: str) -> list:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both tables have the same columns, types and rows, in any row order."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     surplus, missing = bag(actual) - bag(expected), bag(expected) - bag(actual)
     assert not surplus and not missing, f"surplus: {surplus.most_common(3)}\nmissing: {missing.most_common(3)}"
 
@@ -138,6 +139,31 @@ def call(response_id: int, player_id: int, payload: str | None, days: float = 0,
     }
 
 
+def calls(spark: SparkSession, *recorded: dict) -> DataFrame:
+    """A table of recorded calls."""
+    return frame(spark, schemas.API_RESPONSES, recorded)
+
+
+def awards(spark: SparkSession, *listed: tuple[str, str, str]) -> DataFrame:
+    """Raw awards given as (person_id, team, description)."""
+    return frame(spark, schemas.RAW_AWARDS, [dict(zip(("person_id", "team", "description"), row)) for row in listed])
+
+
+def facts(spark: SparkSession, *listed: tuple[int, int, int]) -> DataFrame:
+    """Fact rows given as (id, player_id, team_id)."""
+    return frame(spark, schemas.STORED_FACTS, [dict(zip(("id", "player_id", "team_id"), row)) for row in listed])
+
+
+def breaking(table: DataFrame) -> DataFrame:
+    """``table``, except that any task that reads it fails."""
+    return table.repartition(1).where(F.assert_true(F.spark_partition_id() < 0, "broken on purpose").isNull())
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text."""
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 def edit_distance(left: str, right: str) -> int:
     """The Levenshtein distance, by the textbook table."""
     costs = list(range(len(right) + 1))
