@@ -15,16 +15,19 @@ from laurelmart.catalog import jobs
 from laurelmart.functions.times import utc_now
 from laurelmart.plans.facts.daily import DailyLoad
 from laurelmart.plans.facts.merge import merge_facts
+from laurelmart.plans.facts.sql_warehouse import DATABASE_URL, append_facts, refresh_facts
 from laurelmart.plans.facts.tables import FACTS
 from laurelmart.plans.harvest.download import download
 from laurelmart.plans.harvest.limits import DOWNLOAD_LIMITS, Limits
 from laurelmart.plans.harvest.store import HarvestStore
 from laurelmart.plans.monitoring.events import TIMEOUT_SECONDS
 from laurelmart.plans.monitoring.step_log import RETRY_DELAY_SECONDS
+from laurelmart.plans.quality.readings import cast_violations
 from laurelmart.plans.upkeep import layout, repairs
 from laurelmart.reporting import logger
 from laurelmart.session import literal_rows, open_session
 from laurelmart.sources.csv import read_awards_csv
+from laurelmart.sources.database import Database
 from laurelmart.sources.inputs import Inputs
 from laurelmart.sources.service import REQUEST_TIMEOUT_SECONDS, AwardsService, LiveService, RecordedService, http_get
 from laurelmart.sources.warehouse import Warehouse
@@ -93,16 +96,25 @@ def _responses(run: Invocation, ids: set[int]) -> Callable[[], DataFrame]:
     return lambda: service.responses_for(players)
 
 
+def _awards(run: Invocation) -> DataFrame:
+    """The raw awards of a rebuild, checked first if it is to be strict."""
+    if run.options.from_store:
+        awards = HarvestStore.as_csv(run.target).saved_awards()
+    else:
+        awards = read_awards_csv(run.spark, run.options.awards) if run.options.awards else run.inputs.raw_awards
+    if run.options.strict:
+        cast_violations(awards, strict=True)
+    return awards
+
+
 def _load(options: argparse.Namespace) -> None:
     run, ids = Invocation(options), set(options.players or [])
     subscriptions = run.inputs.alert_subscriptions
     load = DailyLoad(run.target, run.inputs.members, subscriptions, run.time, options.slow_after, options.retry_after)
     if options.mode == "refresh":
         load.refresh(_responses(run, ids), player_id=min(ids) if len(ids) == 1 else None)
-    elif options.from_store:
-        load.rebuild(HarvestStore.as_csv(run.target).saved_awards())
     else:
-        load.rebuild(read_awards_csv(run.spark, options.awards) if options.awards else run.inputs.raw_awards)
+        load.rebuild(_awards(run))
 
 
 def _download(options: argparse.Namespace) -> None:
@@ -126,6 +138,15 @@ def _upkeep(options: argparse.Namespace) -> None:
         UPKEEP_TASKS[task](run)
 
 
+def _database(options: argparse.Namespace) -> None:
+    run = Invocation(options)
+    database = Database(run.spark, run.spark.conf.get(DATABASE_URL))
+    if options.action == "append":
+        append_facts(database, options.table, run.target.read(FACTS), run.target)
+    else:
+        refresh_facts(database, options.table, run.inputs.api_responses, run.inputs.members, run.time, run.target)
+
+
 def _stream(options: argparse.Namespace) -> None:
     run, (job, schema) = Invocation(options), STREAMS[options.job]
     for_facts = (run.inputs.members, run.time) if options.job.startswith("fact-") else ()
@@ -161,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     awards = load.add_mutually_exclusive_group()
     awards.add_argument("--awards", help="rebuild: header CSV files of awards (default: the input raw_awards)")
     awards.add_argument("--from-store", action="store_true", help="rebuild: the awards that 'download' has saved")
+    load.add_argument("--strict", action="store_true", help="rebuild: stop if any id, rank or date is unreadable")
     load.add_argument("--players", type=int, nargs="+", help="refresh: the ids (default: all in api_responses)")
     load.add_argument("--slow-after", type=float, default=TIMEOUT_SECONDS, help="seconds that raise a TIMEOUT alert")
     load.add_argument("--retry-after", type=float, default=RETRY_DELAY_SECONDS, help="seconds before a step's retry")
@@ -174,6 +196,10 @@ def _parser() -> argparse.ArgumentParser:
     upkeep = command("upkeep", _upkeep, "repair or lay out the fact table", on_target)
     upkeep.add_argument("tasks", nargs="+", choices=UPKEEP_TASKS, help="run in the order given")
 
+    database = command("database", _database, f"load the SQL database at the setting {DATABASE_URL}", on_target)
+    database.add_argument("action", choices=["append", "refresh"], help="with the target's facts, or api_responses")
+    database.add_argument("--table", required=True, help="name of the fact table; refused rows stay in the target")
+
     stream = command("stream", _stream, "work off the files that have arrived for a streaming job", on_target)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
@@ -187,8 +213,8 @@ def _conflict(options: argparse.Namespace) -> str | None:
         return "--service-url needs {player_id} in the URL"
     if mode == "rebuild" and (options.players or url):
         return "--players and --service-url belong to a refresh"
-    if mode == "refresh" and (options.awards or options.from_store):
-        return "--awards and --from-store belong to a rebuild"
+    if mode == "refresh" and (options.awards or options.from_store or options.strict):
+        return "--awards, --from-store and --strict belong to a rebuild"
     if mode == "refresh" and url and not options.players:
         return "a refresh from --service-url needs --players"
     return None

@@ -21,7 +21,7 @@ from laurelmart.sources.database import Database, embedded_database
 from laurelmart.sources.inputs import Inputs, Members
 from laurelmart.sources.warehouse import Warehouse
 
-# The session setting with the JDBC URL for jobs that are started on a folder alone.
+# The session setting with the JDBC URL. A setting keeps the password off the command line.
 DATABASE_URL = "spark.laurelmart.database.url"
 
 CONTROL_TOTALS = schemas.schema(

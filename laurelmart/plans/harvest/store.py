@@ -50,6 +50,16 @@ def harvest_state(award_rows: Column) -> Column:
     return F.when(award_rows > 0, "awards").when(award_rows == 0, "no_awards").otherwise("pending")
 
 
+def awards_to_store(answers: DataFrame) -> DataFrame:
+    """The awards of ``answers``, filed under the ids that were asked for."""
+    return awards_of(answers).withColumn("person_id", F.col("player_id").cast("string"))
+
+
+def players_to_cache(answers: DataFrame) -> DataFrame:
+    """The ``id`` of each player whose answer lists no awards."""
+    return answers.where(F.col("award_rows") == 0).select(F.col("player_id").alias("id"))
+
+
 @dataclass(frozen=True)
 class HarvestStore:
     """The two tables in ``warehouse``. They are always published together, so a stop never splits them."""
@@ -90,8 +100,5 @@ class HarvestStore:
         return {"awards_saved": awards_saved, "players_cached": players_cached}
 
     def save(self, answers: DataFrame) -> Report:
-        """File the awards of ``answers`` under the ids asked for, and cache the players who have none."""
-        return self.add(
-            awards_of(answers).withColumn("person_id", F.col("player_id").cast("string")),
-            answers.where(F.col("award_rows") == 0).select(F.col("player_id").alias("id")),
-        )
+        """Store the awards of ``answers``, and cache the players who have none."""
+        return self.add(awards_to_store(answers), players_to_cache(answers))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,20 +13,40 @@ from laurelmart.schemas import AWARD_HEADER
 # What makes one call earlier than another.
 CALL_ORDER = ("requested_at", "response_id")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 
 # The headers are read as a variant because a list of strings would silently accept numbers.
 _RESULT_SET = "struct<headers: variant, rowSet: array<array<string>>>"
 
 
-def _parse(payload: Column, element_type: str) -> Column:
-    """A struct of the ``body`` with its result sets, and of ``complete``, true if the JSON is whole.
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _first_result_set(payload: Column, kind: str) -> Column:
+    """The first result set; null unless the JSON is flawless and all its result sets are of type ``kind``.
 
     Spark stops reading at the end of the first value. Nesting the payload in front of a marker
     makes it notice anything that follows.
     """
-    nested = F.concat(F.lit('{"body":'), payload, F.lit(',"complete":true}'))
-    return F.from_json(nested, f"body struct<resultSets: array<{element_type}>>, complete boolean", _STRICT_JSON)
+    nested = F.concat(F.lit('{"body":'), payload, F.lit(',"whole":true}'))
+    return _using(
+        F.from_json(nested, f"body struct<resultSets: array<{kind}>>, whole boolean, flawed string", _STRICT_JSON),
+        lambda parsed: F.when(parsed["whole"] & parsed["flawed"].isNull(), F.get(parsed["body"]["resultSets"], 0)),
+    )
+
+
+def _answer(result_set: Column) -> Column:
+    """A struct of ``headers`` and ``entries``; null unless these are a list of texts and a list of lists."""
+    listed, entries = result_set["headers"], result_set["rowSet"]
+    return _using(
+        F.when(F.schema_of_variant(listed).isin("ARRAY<STRING>", "ARRAY<VOID>"), listed.cast("array<string>")),
+        lambda headers: F.when(
+            F.forall(headers, F.isnotnull) & F.forall(entries, F.isnotnull),
+            F.struct(headers.alias("headers"), entries.alias("entries")),
+        ),
+    )
 
 
 def read_calls(responses: DataFrame) -> DataFrame:
@@ -37,25 +56,14 @@ def read_calls(responses: DataFrame) -> DataFrame:
     of texts as headers and a list of lists as rows. No payload can make this raise an error.
     """
     payload = F.when(F.col("http_status") == 200, F.col("payload"))
-
-    def first_result_set(parsed: Column) -> Column:
-        result_sets = parsed["body"]["resultSets"]
-        # A later result set that is not an object spoils the typed list; the first is then read alone.
-        alone = F.from_json(F.get(_parse(payload, "string")["body"]["resultSets"], 0), _RESULT_SET, _STRICT_JSON)
-        return F.when(parsed["complete"], F.when(result_sets.isNull(), alone).otherwise(F.get(result_sets, 0)))
-
-    def typed(result_set: Column) -> Column:
-        headers = result_set["headers"]
-        texts = F.when(F.schema_of_variant(headers).isin("ARRAY<STRING>", "ARRAY<VOID>"), headers.cast("array<string>"))
-        return F.struct(texts.alias("headers"), result_set["rowSet"].alias("entries"))
-
-    def without_nulls(answer: Column) -> Column:
-        return F.when(F.forall(answer["headers"], F.isnotnull) & F.forall(answer["entries"], F.isnotnull), answer)
-
-    # As the one element of a generator, a payload is parsed once. The optimizer would copy a plain
-    # column's expression into every filter on it.
-    answer = reduce(F.transform, (first_result_set, typed, without_nulls), F.array(_parse(payload, _RESULT_SET)))
-    answers = responses.select("*", F.inline(answer))
+    # Later result sets may have any shape. If one spoils the typed read, the first is read alone.
+    first = F.coalesce(
+        _first_result_set(payload, _RESULT_SET),
+        F.from_json(F.to_json(_first_result_set(payload, "variant")), _RESULT_SET),
+    )
+    # Inside a generator, a payload is parsed once. The optimizer would copy a plain column's
+    # expression into every filter on it.
+    answers = responses.select("*", F.inline(F.array(_using(first, _answer))))
     return answers.withColumns({"failed": F.isnull("entries"), "award_rows": F.array_size("entries").cast("bigint")})
 
 

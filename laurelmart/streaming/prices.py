@@ -16,14 +16,18 @@ CURRENT_BARS = Table("current_bars", schemas.PRICE_BARS, sort_by=BAR_KEY)
 
 
 def upsert_bars(warehouse: Warehouse, bars: DataFrame) -> None:
-    """Keep the last fetched bar of each symbol and date. Only files that hold a corrected bar are rewritten."""
+    """Keep the last fetched bar of each symbol and date.
+
+    Only files that hold a corrected bar are rewritten. They are cut by date, so old bars, which are
+    rarely corrected, settle in files of their own.
+    """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        keys = batch.select(*BAR_KEY).distinct()
+        keys, fetched = batch.select(*BAR_KEY).distinct(), current_bars(batch).drop("refetched")
         change.merge(
             CURRENT_BARS,
             affected=lambda stored: lookup_join(stored, keys, BAR_KEY, "left_semi"),
-            revise=lambda stored: current_bars(stored.unionByName(batch)),
+            revise=lambda stored: current_bars(stored.unionByName(fetched).repartitionByRange("bar_date", "symbol")),
         )
 
     run_available(warehouse, "current_bars", bars, apply)

@@ -165,9 +165,13 @@ def watch_deadlines(warehouse: Warehouse, events: DataFrame, patience: timedelta
         arrived = batch.where(F.col("step") == "delete").withColumns(
             {"deleted_at": F.col("ended"), "deadline": F.col("ended") + F.lit(patience)}
         )
-        deletes = stacked(arrived.select(*UNANSWERED_DELETES.schema.names), change.read(UNANSWERED_DELETES))
-        loads = narrowed_to(change.read(FINISHED_LOADS), deletes.select("run_id").distinct())
-        change.replace(UNANSWERED_DELETES, unanswered(deletes, loads, patience))
+        runs = batch.select("run_id").distinct()
+        loads = narrowed_to(change.read(FINISHED_LOADS), runs)
+        change.merge(
+            UNANSWERED_DELETES,
+            affected=lambda listed: lookup_join(listed, runs, ["run_id"], "left_semi"),
+            revise=lambda listed: unanswered(stacked(listed, arrived.select(*listed.columns)), loads, patience),
+        )
 
     run_available(warehouse, "load_deadlines", events.where(succeeded() & F.col("step").isin("delete", "load")), apply)
 

@@ -57,6 +57,7 @@ BAD_PAYLOADS = [
     '{"message":"try again"}',
     '{"resultSets":[]}',
     '{"resultSets":[null]}',
+    json.dumps({"resultSets": ['{"headers":[],"rowSet":[]}']}),
     '{"resultSets":{"headers":[],"rowSet":[]}}',
     '[{"resultSets":[{"headers":[],"rowSet":[]}]}]',
     '{"resultSets":[{"headers":["TEAM"]}]}',

@@ -9,14 +9,16 @@ import pytest
 from laurelmart import schemas
 from laurelmart.cli import main
 from laurelmart.plans.facts.daily import DailyLoad
+from laurelmart.plans.facts.sql_warehouse import DATABASE_URL
 from laurelmart.plans.facts.tables import FACTS
 from laurelmart.plans.monitoring.alerts import MESSAGE_KEY, OUTBOX, post_alerts
 from laurelmart.plans.monitoring.runs import summarize_runs
 from laurelmart.plans.monitoring.step_log import RUN_LOG
 from laurelmart.sources.csv import write_csv
+from laurelmart.sources.database import embedded_database
 from laurelmart.sources.inputs import Inputs
 from laurelmart.sources.warehouse import Change
-from tests.support import NOON, answer, awards, bag, call, rows, values, write_inputs
+from tests.support import NOON, answer, awards, bag, call, rows, settings, values, write_inputs
 
 
 @pytest.fixture
@@ -82,12 +84,14 @@ def test_a_load_whose_publication_fails_once_loads_its_rows_once(warehouse, inpu
     assert (retried_at - failed_at).total_seconds() >= 0.3
 
 
-def test_bad_arguments_and_missing_inputs_leave_the_target_untouched(run, warehouse, tmp_path):
+def test_bad_arguments_and_missing_inputs_leave_the_target_untouched(spark, run, warehouse, tmp_path):
     for words in (["--mode", "rebuild", "--players", "7"], ["--mode", "refresh", "--service-url", "x/{player_id}"]):
         with pytest.raises(SystemExit, match="2"):
             run("load", *words)
     assert run("load", "--mode", "rebuild", "--awards", str(tmp_path / "missing")) == 1
     assert run("load", "--mode", "rebuild", "--from-store") == 1
+    write_csv(awards(spark, ("7.0", "Owls", "MVP")), str(tmp_path / "csv"), schemas.STANDARD_HEADER)
+    assert run("load", "--mode", "rebuild", "--awards", str(tmp_path / "csv"), "--strict") == 1
     assert run("upkeep", "ranks") == 1
     assert not Path(warehouse.root.removeprefix("file:")).exists()
 
@@ -105,6 +109,13 @@ def test_an_adopted_table_is_repaired_and_kept_current(run, warehouse, inputs):
     assert rows(warehouse.read(FACTS), "id", "description") == [(2, None), (3, "recorded")]
 
 
+def test_the_facts_go_on_to_the_database_that_the_session_names(spark, run):
+    with embedded_database(spark) as database, settings(spark, {DATABASE_URL: database.url}):
+        assert run("adopt") == run("database", "append", "--table", "f") == 0
+        assert run("database", "refresh", "--table", "f") == 0
+        assert rows(database.query("SELECT player_id, description FROM f")) == [(7, "recorded"), (8, None)]
+
+
 def test_jobs_can_be_listed_and_run(spark, inputs, tmp_path, capsys):
     assert main(["list"]) == 0 and "rank_text_readings" in capsys.readouterr().out
     assert main(["run", "rank_text_readings", "--inputs", inputs.folder, "--output", str(tmp_path / "out")]) == 0

@@ -12,6 +12,7 @@ import pytest
 from laurelmart import schemas
 from laurelmart.plans.calls import outcomes
 from laurelmart.plans.harvest.cache import evict_stale_players
+from laurelmart.plans.harvest.catch_up import catch_up
 from laurelmart.plans.harvest.download import Sweeps, download, download_until_done
 from laurelmart.plans.harvest.limits import Limits
 from laurelmart.plans.harvest.store import HarvestStore
@@ -135,6 +136,13 @@ def test_eviction_saves_each_remaining_id_once(spark, store):
     assert report == {"players_evicted": 2, "players_kept": 1}
 
 
+def test_catching_up_moves_players_between_store_and_cache(spark, store):
+    store.add(awards(spark, ("n/a", "Owls", "kept")), frame(spark, "id bigint", []))
+    for _ in range(2):
+        report = catch_up(store, calls(spark, call(1, 1, answer()), call(2, 2, MVP)))
+        assert saved(store) == (["2", "n/a"], [1]) and report == {"awards_removed": 1, "awards_added": 1}
+
+
 def test_each_fetched_url_reaches_exactly_one_output(spark, warehouse, tmp_path):
     for player_id, body in {1: MVP, 2: answer(), 3: "<html>"}.items():
         (tmp_path / f"{player_id}.json").write_text(body)
