@@ -8,18 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laurelmart.functions.literals import constant
+from laurelmart.session import shuffle_partitions
 
-# A key is spread over one more task for each this many of its rows.
-ROWS_PER_SALT = 10_000
+# A table of this size, such as the team list, is broadcast even where automatic broadcasts are off.
+TINY_BYTES = 16 * 1024
+
+# A hot key is cut into portions, each with a salt of its own. They are hashed to tasks, so it takes
+# many per task to fill these evenly; but a portion is never smaller than ROWS_PER_SALT.
+SALTS_PER_TASK = 24
+ROWS_PER_SALT = 200
 
 # How many of the heaviest keys are spread. Any other key holds under a thousandth of the rows.
 HOT_KEY_COUNT = 1_000
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``, or tiny."""
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= max(TINY_BYTES, rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,23 +45,43 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     if not salts_by_hash:
         return rows.join(lookup, list(keys), how)
 
-    hot = constant(salts_by_hash, "map<string,int>")
     key_hash = F.xxhash64(*keys)
-    salts = F.when(key_hash.isin(*salts_by_hash), hot[key_hash.cast("string")]).otherwise(1)
-    # The partition number, unlike a random one, is the same when a lost task is run again, and
-    # unlike a hash of the row it also separates exact copies.
-    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    is_hot, salts = key_hash.isin(*salts_by_hash), constant(salts_by_hash, "map<string,int>")[key_hash.cast("string")]
+    # Unlike a random salt, this one is the same when a lost task is run again. The partition
+    # number in it separates even exact copies.
+    dice = F.xxhash64(F.spark_partition_id(), "*")
+    dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(dice, salts).cast("int")).otherwise(0))
     typed = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    copied = typed.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    copied = typed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def told_apart(scanned: DataFrame) -> DataFrame:
+    """Add ``_place`` to the rows of a plain scan, so that a hash of all columns separates any two.
+
+    Only for a scan: after a shuffle, a row's place can differ between attempts of a task.
+    """
+    return scanned.withColumn("_place", F.monotonically_increasing_id())
+
+
+def within_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Large ``rows`` cut down to the range that ``keys`` span in their first column, a number or a text.
+
+    The filter reaches the scan, which then skips the row groups of other players or older calls.
+    """
+    if is_small(rows):
+        return rows
+    key = keys.columns[0]
+    return rows.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+
+
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """``rows`` cut down to those that match the distinct ``keys`` if these are small; else all of them.
+    """Those ``rows`` that match the distinct ``keys``, and as few others as is possible without a shuffle.
 
     It goes before a join or aggregation that would discard the other rows anyway, so that a small
     batch does not cause a large table to be shuffled.
     """
+    rows = within_range_of(rows, keys)
     return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
 
 
@@ -70,13 +96,9 @@ def unknown_to(rows: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys worth spreading, each with the number of tasks it should get."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    heaviest = (
-        rows.groupBy(F.xxhash64(*keys))
-        .count()
-        .where(F.col("count") >= 2 * ROWS_PER_SALT)
-        .orderBy(F.desc("count"))
-        .take(HOT_KEY_COUNT)
-    )
-    return {key_hash: min(count // ROWS_PER_SALT, 4 * tasks) for key_hash, count in heaviest}
+    """The hashes of the keys worth spreading, each with its number of salts."""
+    counts = rows.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
+    heaviest = dict(counts.orderBy(F.desc("count")).take(HOT_KEY_COUNT + 1))
+    all_rows = heaviest.pop(None, 0)
+    portion = max(all_rows // (SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)), ROWS_PER_SALT)
+    return {key_hash: count // portion for key_hash, count in heaviest.items() if count >= 2 * portion}

@@ -6,7 +6,6 @@ depend on the ids alone, so they are joined on last, after duplicates are gone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
@@ -23,7 +22,7 @@ from laurelmart.operators.ordering import number_rows
 from laurelmart.operators.rows import observed
 from laurelmart.plans.facts.tables import PLAYER_LIST_NAMES, QUARANTINED_AWARDS, STORAGE_ORDER, rejects_of
 from laurelmart.reporting import Report
-from laurelmart.schemas import GRAIN
+from laurelmart.schemas import AWARD_DETAILS, GRAIN, MEMBER_COLUMNS
 from laurelmart.session import together
 from laurelmart.sources.inputs import Members
 from laurelmart.sources.warehouse import Change, Table
@@ -83,18 +82,17 @@ def teams_per_name(teams: DataFrame) -> DataFrame:
     )
 
 
-def match_teams(awards: DataFrame, teams: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def match_teams(awards: DataFrame, teams: DataFrame) -> DataFrame:
     """The grain of each award with a numeric rank, once for every team of its name in any case."""
-    named = awards.withColumn("team", F.upper("team"))
-    matched = lookup_join(named, team_members(teams).select("team", "team_id"), ["team"])
-    renamed = matched.withColumnsRenamed({"subtype1": "award_subtype1", "subtype2": "award_subtype2"})
-    return renamed.select(*keep, *GRAIN)
+    renamed = awards.withColumnsRenamed({"subtype1": "award_subtype1", "subtype2": "award_subtype2"})
+    named = renamed.select("player_id", F.upper("team").alias("team"), *AWARD_DETAILS)
+    return lookup_join(named, team_members(teams).select("team", "team_id"), ["team"]).select(*GRAIN)
 
 
-def grains_of(awards: DataFrame, teams: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def grains_of(awards: DataFrame, teams: DataFrame) -> DataFrame:
     """The grains of ``awards`` that have a ``player_id`` but are otherwise raw text, repeats included."""
     ranked = awards.withColumn("all_nba_team_number", cleaned_rank(F.col("all_nba_team_number")))
-    return match_teams(ranked, teams, keep)
+    return match_teams(ranked, teams)
 
 
 def numbered_grains(awards: DataFrame, teams: DataFrame) -> DataFrame:
@@ -136,9 +134,10 @@ def new_facts(
 def by_season(facts: DataFrame) -> DataFrame:
     """Cut ``facts`` into even ranges of season and player, so that readers can skip most files.
 
-    The number of the task that a row comes from lets a hot player span several ranges.
+    A hash of the row, and for copies of the task it comes from, lets a hot player span several ranges.
     """
-    return facts.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*STORAGE_ORDER, "_origin")
+    tie_breaker = F.xxhash64(F.spark_partition_id(), *(name for name in facts.columns if name not in MEMBER_COLUMNS))
+    return facts.withColumn("_tie", tie_breaker).repartitionByRange(*STORAGE_ORDER, "_tie").drop("_tie")
 
 
 def screen_awards(change: Change, awards: DataFrame, teams: DataFrame) -> Report:

@@ -26,7 +26,7 @@ def funnel(awards: DataFrame, members: Members) -> DataFrame:
             integer_or_null(F.col("person_id")).alias("player_id"),
             F.upper("team").alias("team"),
             "description",
-            cleaned_rank(F.col("all_nba_team_number")),
+            cleaned_rank(F.col("all_nba_team_number")).alias("rank"),
             "award_type",
             "subtype1",
             "subtype2",

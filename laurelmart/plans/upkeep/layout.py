@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from laurelmart.operators.joins import told_apart
 from laurelmart.plans.facts import build
 from laurelmart.plans.facts.tables import FACTS, copy_of_stored_facts
 from laurelmart.reporting import Report, report
@@ -21,7 +22,8 @@ def season_folder(season: Column) -> Column:
 def lay_out_by_season(warehouse: Warehouse) -> Report:
     """Rewrite the facts so that each file holds one season, ordered by player. A large season gets many files."""
     with warehouse.change() as change:
-        rows = change.replace(FACTS, build.by_season(change.read(FACTS)), folder_by=season_folder(F.col("season")))
+        facts = build.by_season(told_apart(change.read(FACTS)))
+        rows = change.replace(FACTS, facts, folder_by=season_folder(F.col("season")))
     return report("season layout", rows_written=rows)
 
 

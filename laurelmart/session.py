@@ -1,4 +1,4 @@
-"""The Spark session, and two things that every job does with it."""
+"""The Spark session, and a few things that every job does with it."""
 
 from __future__ import annotations
 
@@ -32,6 +32,11 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The most tasks that a shuffle feeds in this session."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType) -> DataFrame:
     """A few rows, such as log entries, as a DataFrame that needs no Python worker."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

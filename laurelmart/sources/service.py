@@ -120,7 +120,8 @@ class LiveService:
                         ids = batch["player_id"].slice(start, bodies_in_memory).to_pylist()
                         yield pa.RecordBatch.from_pylist(list(pool.map(call, ids)), arrow_columns)
 
-        calls = players.select("player_id").repartition(self.tasks, "player_id").mapInArrow(call_all, columns)
+        queues = players.select("player_id").repartitionByRange(self.tasks, "player_id")
+        calls = queues.sortWithinPartitions("player_id").mapInArrow(call_all, columns)
         identity = {"response_id": F.xxhash64("player_id", "requested_at"), "session_id": F.lit(time.time_ns())}
         return stage(calls.withColumns(identity).select(*schemas.API_RESPONSES.names))
 

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from laurelmart import filesystem, scratch
-from laurelmart.operators.joins import lookup_join
+from laurelmart.operators.joins import lookup_join, told_apart, within_range_of
 from laurelmart.operators.rows import conformed, observed
+from laurelmart.reporting import logger
 from laurelmart.session import literal_rows
 from laurelmart.sources.csv import read_csv, write_csv
 
@@ -53,7 +54,9 @@ class Warehouse:
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch.new_folder(spark, "warehouse"))
+        folder = scratch.new_folder(spark, "warehouse")
+        logger.info("tables are written to %s", folder)
+        return cls(spark, folder)
 
     @classmethod
     def starting_with(cls, spark: SparkSession, paths: Mapping[Table, str]) -> Warehouse:
@@ -165,17 +168,15 @@ class Change:
 
     def delete(self, table: Table, keys: DataFrame) -> int:
         """Remove the rows that equal one of the distinct ``keys`` in its columns; return their number."""
-        return self.rewrite(table, _matching(keys, "left_semi"), _matching(keys, "left_anti"))
+        return self.rewrite(table, _matching(keys), lambda rows: _without(rows, keys))
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
         """Remove the rows that match the distinct ``keys`` and add ``rows``, in one write."""
-        others = _matching(keys, "left_anti")
-        rows = conformed(rows, table.schema)
-        self.merge(table, _matching(keys, "left_semi"), lambda stored: others(stored).unionByName(rows))
+        self.merge(table, keys, lambda stored: _without(stored, keys).unionByName(conformed(rows, table.schema)))
 
-    def merge(self, table: Table, affected: Transform, revise: Transform) -> None:
-        """Like :meth:`rewrite`, for a ``revise`` that also adds rows: it runs even if no file is affected."""
-        if not self.rewrite(table, affected, revise):
+    def merge(self, table: Table, keys: DataFrame, revise: Transform) -> None:
+        """Pass the files that hold one of the distinct ``keys`` through ``revise``, or no rows if none does."""
+        if not self.rewrite(table, _matching(keys), revise):
             self.append(table, revise(self._scan(table, [])))
 
     def rewrite(self, table: Table, affected: Transform, revise: Transform) -> int:
@@ -189,9 +190,11 @@ class Change:
         found = affected(stored.withColumn("_file", F.col("_metadata.file_path"))).groupBy("_file").count()
         counts = {_plain_path(file): count for file, count in found.collect()}
         if counts:
+            files = {_plain_path(file) for file in stored.inputFiles()}
+            if strays := counts.keys() - files:
+                raise RuntimeError(f"rows of {table.name} come from a file that it does not list: {min(strays)}")
             folder, _ = self._write(table, revise(self._scan(table, sorted(counts))))
-            untouched = {_plain_path(file) for file in stored.inputFiles()} - counts.keys()
-            self._paths[table.name] = [*sorted(untouched), folder]
+            self._paths[table.name] = [*sorted(files - counts.keys()), folder]
         return sum(counts.values())
 
     def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
@@ -217,8 +220,16 @@ class Change:
         return folder, written.get["count"]
 
 
-def _matching(keys: DataFrame, how: str) -> Transform:
-    return lambda rows: lookup_join(rows, keys, keys.columns, how)
+def _matching(keys: DataFrame) -> Transform:
+    def matching(scanned: DataFrame) -> DataFrame:
+        candidates = within_range_of(scanned, keys).select(*keys.columns, "_file")
+        return lookup_join(told_apart(candidates), keys, keys.columns, "left_semi")
+
+    return matching
+
+
+def _without(scanned: DataFrame, keys: DataFrame) -> DataFrame:
+    return lookup_join(told_apart(scanned), keys, keys.columns, "left_anti").drop("_place")
 
 
 def _plain_path(uri: str) -> str:

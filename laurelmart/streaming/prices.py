@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laurelmart import schemas
-from laurelmart.operators.joins import lookup_join
 from laurelmart.plans.prices.history import BAR_KEY, current_bars
 from laurelmart.sources.inputs import Inputs
 from laurelmart.sources.warehouse import Change, Table, Warehouse
@@ -23,11 +22,11 @@ def upsert_bars(warehouse: Warehouse, bars: DataFrame) -> None:
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        keys, fetched = batch.select(*BAR_KEY).distinct(), current_bars(batch).drop("refetched")
+        fetched = current_bars(batch).drop("refetched")
         change.merge(
             CURRENT_BARS,
-            affected=lambda stored: lookup_join(stored, keys, BAR_KEY, "left_semi"),
-            revise=lambda stored: current_bars(stored.unionByName(fetched).repartitionByRange("bar_date", "symbol")),
+            batch.select(*BAR_KEY).distinct(),
+            lambda stored: current_bars(stored.unionByName(fetched).repartitionByRange("bar_date", "symbol")),
         )
 
     run_available(warehouse, "current_bars", bars, apply)

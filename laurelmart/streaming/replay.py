@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laurelmart import filesystem, scratch
+from laurelmart.operators.joins import is_small
+from laurelmart.session import shuffle_partitions
 from laurelmart.streaming.runner import arriving
 
 
@@ -22,7 +24,19 @@ def replay(rows: DataFrame, job: Callable[[DataFrame], None], deliveries: int =
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
     rows.withColumn("delivery", F.floor(F.rand(seed=1) * deliveries)).write.partitionBy("delivery").parquet(waiting)
     filesystem.make_folder(spark, inbox)
+    reader = _with_one_partition_per_core(spark) if is_small(rows) else spark
     for delivery in range(deliveries):
         if filesystem.exists(spark, f"{waiting}/delivery={delivery}"):
             filesystem.move(spark, f"{waiting}/delivery={delivery}", f"{inbox}/{delivery}")
-            job(arriving(spark, inbox, rows.schema))
+            job(arriving(reader, inbox, rows.schema))
+
+
+def _with_one_partition_per_core(spark: SparkSession) -> SparkSession:
+    """A like session for a small stream. Spark cannot merge partitions that hold state, and each costs files."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session

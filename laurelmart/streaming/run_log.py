@@ -169,8 +169,8 @@ def watch_deadlines(warehouse: Warehouse, events: DataFrame, patience: timedelta
         loads = narrowed_to(change.read(FINISHED_LOADS), runs)
         change.merge(
             UNANSWERED_DELETES,
-            affected=lambda listed: lookup_join(listed, runs, ["run_id"], "left_semi"),
-            revise=lambda listed: unanswered(stacked(listed, arrived.select(*listed.columns)), loads, patience),
+            runs,
+            lambda listed: unanswered(stacked(listed, arrived.select(*listed.columns)), loads, patience),
         )
 
     run_available(warehouse, "load_deadlines", events.where(succeeded() & F.col("step").isin("delete", "load")), apply)

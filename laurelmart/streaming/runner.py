@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from laurelmart import filesystem
 from laurelmart.sources.warehouse import Change, Warehouse
 
 
@@ -49,6 +50,9 @@ def run_available(
     The batch's number is published with its rows. If Spark replays a batch, because it was stopped
     between the publication and its own checkpoint, the batch is therefore recognized and skipped.
     """
+    checkpoint = f"{warehouse.root}/_streams/{name}"
+    if name in warehouse.change().bookmarks and not filesystem.exists(warehouse.spark, checkpoint):
+        raise FileNotFoundError(f"without {checkpoint}, new batches would be taken for published ones")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         change = warehouse.change()
@@ -63,7 +67,7 @@ def run_available(
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(handle)
-        .option("checkpointLocation", progress_folder(warehouse, name))
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
@@ -71,8 +75,3 @@ def run_available(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def progress_folder(warehouse: Warehouse, name: str) -> str:
-    """Where the stream ``name`` keeps its checkpoint: beside the tables, whose fate it should share."""
-    return f"{warehouse.root}/_streams/{name}"

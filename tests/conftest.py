@@ -7,12 +7,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from laurelmart import schemas
-from laurelmart.operators import joins
 from laurelmart.session import open_session
 from laurelmart.sources.inputs import Members
 from laurelmart.sources.warehouse import Warehouse
 from tests.awkward_inputs import awkward_tables
-from tests.support import AS_IF_LARGE, frame, settings, write_inputs
+from tests.support import frame, treated_as_large, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +24,8 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            # The tests run the same plans again and again.
+            "spark.sql.codegen.cache.maxEntries": "5000",
             # A zone with summer time, which would show if any result depended on it.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -44,10 +45,8 @@ def folders(tmp_path_factory) -> dict[str, str]:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: no broadcasts, many tasks, and hot keys salted."""
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
-    with settings(spark, AS_IF_LARGE):
+def as_if_large(spark) -> Iterator[None]:
+    with treated_as_large(spark):
         yield
 
 

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from laurelmart import schemas
+from laurelmart.operators import joins
 from laurelmart.session import literal_rows
 
 INPUT_SCHEMAS = {
@@ -34,8 +36,6 @@ INPUT_SCHEMAS = {
     "price_bars": schemas.PRICE_BARS,
 }
 
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
 NOON = datetime(2024, 1, 15, 12)
 
 Record = Mapping | Sequence
@@ -125,6 +125,14 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def treated_as_large(spark: SparkSession) -> Iterator[None]:
+    """Make small inputs take the paths of large ones: no broadcasts, many tasks, and hot keys salted."""
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, large), patch.multiple(joins, TINY_BYTES=-1, ROWS_PER_SALT=10):
+        yield
+
+
 def answer(*awards: tuple[str, str]) -> str:
     """The body of a good answer that lists awards as (team, description)."""
     return json.dumps({"resultSets": [{"headers": ["TEAM", "DESCRIPTION"], "rowSet": awards}]})

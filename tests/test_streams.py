@@ -70,6 +70,13 @@ def test_a_replayed_batch_adds_no_fact_and_uses_no_id(warehouse, deliver, member
     assert values(warehouse.read(QUARANTINED_AWARDS), "person_id") == ["n/a"]
 
 
+def test_a_stream_that_lost_its_checkpoint_refuses_to_run(warehouse, deliver):
+    with warehouse.change() as change:
+        change.bookmarks["incidents"] = 0
+    with pytest.raises(FileNotFoundError, match="_streams/incidents"):
+        deliver(run_log.group_failures, schemas.RUN_EVENTS, event(1, "load", 0, ""))
+
+
 def test_an_older_call_does_not_bring_back_what_an_empty_one_removed(warehouse, deliver, members):
     feed = partial(deliver, partial(facts.refresh_from_stream, members=members, run_time=NOON), schemas.API_RESPONSES)
     feed(call(1, 7, answer(("Owls", "first"))))
