@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_partitioned(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` has subfolders like ``season=1997``, whose column the files themselves lack."""
+    system, pattern = _locate(spark, f"{path}/*=*")
+    return bool(system.globStatus(pattern))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents, unless it exists."""
     system, location = _locate(spark, path)

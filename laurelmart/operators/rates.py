@@ -45,6 +45,10 @@ class RateModel:
         finest_first = [rates[F.concat_ws("/", *labels[:depth])] for depth in range(len(labels), 0, -1)]
         return F.coalesce(*finest_first, F.lit(self.rates[""]))
 
+    def baseline(self) -> RateModel:
+        """The model as it would be with its first feature alone."""
+        return RateModel(self.features[:1], self.rates)
+
     def save(self, warehouse: Warehouse, name: str) -> None:
         """Publish the model as the table ``name``."""
         features = "/".join(self.features)
@@ -81,22 +85,20 @@ class OutcomeCounts:
                 positives[tuple(values[:depth])] += positive_count
         return cls(tuple(features), rows, positives)
 
-    def model(self, pull: float = 20.0) -> RateModel:
+    def model(self, pull: float = 20.0, unseen: float | None = None) -> RateModel:
         """A model in which the surrounding cell's rate weighs as much as ``pull`` rows of a cell's own.
 
-        The cells of the first feature are not pulled, so the model refines :meth:`baseline`.
+        The cells of the first feature are not pulled. A new value of that feature gets ``unseen``,
+        or else the overall rate.
         """
         rates = {(): UNINFORMED}
         for cell in sorted(self.rows, key=len):
             weight = pull if len(cell) > 1 else 0.0
             rates[cell] = (self.positives[cell] + weight * rates[cell[:-1]]) / (self.rows[cell] + weight)
+        if unseen is not None:
+            rates[()] = unseen
         return RateModel(self.features, {"/".join(cell): rate for cell, rate in rates.items()})
 
-    def baseline(self, unseen: float | None = None) -> RateModel:
-        """The plain rates by the first feature. A new value gets ``unseen``, or else the overall rate."""
-        rates = {cell: rate for cell, rate in self.model().rates.items() if "/" not in cell}
-        return RateModel(self.features[:1], rates if unseen is None else rates | {"": unseen})
-
 
 def squared_error(probability: Column, label: str) -> Column:
     """The mean squared difference between ``probability`` and the boolean ``label``, as an aggregate."""

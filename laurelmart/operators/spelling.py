@@ -9,20 +9,35 @@ from laurelmart.operators.clusters import shared_key_links
 from laurelmart.operators.joins import lookup_join
 from laurelmart.scratch import stage
 
+# What lies outside a block of this many gaps is digested once for all of them, which keeps long texts cheap.
+BLOCK_LENGTH = 256
+
 
 def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
     """Links that connect the nodes whose texts are one insertion, deletion or substitution apart.
 
     Two such texts have the same beginning and the same end around a gap of at most one character,
-    so each text is filed under the digests of both sides of each of its gaps.
+    so each text is filed under a digest of both sides of each of its gaps.
     """
-    cut, width = F.col("cut"), F.col("width")
-    sides = F.concat(cut.cast("string"), F.lit(":"), F.left(F.col(text), cut), F.substr(F.col(text), cut + width + 1))
-    gaps = (
+    width, start, cut = F.col("width"), F.col("start"), F.col("cut")
+
+    def both_sides(source: Column, gap_start: Column, gap_width: Column) -> Column:
+        return F.concat_ws(":", gap_start, F.left(source, gap_start), F.substr(source, gap_start + gap_width + 1))
+
+    blocks = (
         texts.withColumn("width", F.explode(F.array(F.lit(0), F.lit(1))))
         .where(F.length(text) >= width)
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text) - width)))
-        .select(node, F.unhex(F.sha2(sides, 256)).alias("gap"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text) - width, F.lit(BLOCK_LENGTH))))
+        .select(
+            node,
+            width,
+            F.substr(F.col(text), start + 1, width + BLOCK_LENGTH).alias("block"),
+            F.sha2(both_sides(F.col(text), start, width + BLOCK_LENGTH), 256).alias("outside"),
+        )
+    )
+    cuts = F.sequence(F.lit(0), F.least(F.length("block") - width, F.lit(BLOCK_LENGTH - 1)))
+    gaps = blocks.withColumn("cut", F.explode(cuts)).select(
+        node, F.unhex(F.sha2(F.concat("outside", both_sides(F.col("block"), cut, width)), 256)).alias("gap")
     )
     return shared_key_links(stage(gaps), node, ["gap"])
 

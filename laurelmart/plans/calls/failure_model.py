@@ -55,12 +55,12 @@ def predict_failures(warehouse: Warehouse, calls: DataFrame, train_until: dateti
     """
     features = stage(call_features(calls))
     training = F.col("requested_at") < moment(train_until)
-    counts = OutcomeCounts.of(features.where(training), "failed", FEATURES)
-    model, unseen = counts.model(), features.where(~training)
+    model = OutcomeCounts.of(features.where(training), "failed", FEATURES).model()
     model.save(warehouse, MODEL_NAME)
+    unseen = features.where(~training)
     errors = unseen.agg(
         squared_error(model.probability(), "failed").alias("model_error"),
-        squared_error(counts.baseline().probability(), "failed").alias("baseline_error"),
+        squared_error(model.baseline().probability(), "failed").alias("baseline_error"),
     )
     scored = unseen.select("response_id", "failed", model.probability().alias("fail_probability"))
     return scored, report("fetch failure model", **errors.first().asDict())

@@ -48,11 +48,11 @@ def predict_activity(warehouse: Warehouse, awards: DataFrame, players: DataFrame
         .withColumn("held_out", flagged & (F.col("player_id") % HOLD_OUT_EVERY == 0))
     )
     counts = OutcomeCounts.of(features.where(flagged & ~F.col("held_out")), "is_active", FEATURES)
-    model = counts.model()
+    model = counts.model(unseen=UNINFORMED)
     model.save(warehouse, MODEL_NAME)
     errors = features.where("held_out").agg(
         squared_error(model.probability(), "is_active").alias("model_error"),
-        squared_error(counts.baseline(unseen=UNINFORMED).probability(), "is_active").alias("baseline_error"),
+        squared_error(model.baseline().probability(), "is_active").alias("baseline_error"),
     )
     scored = features.select("player_id", "is_active", "held_out", model.probability().alias("active_probability"))
     return scored, report("player activity model", **errors.first().asDict())

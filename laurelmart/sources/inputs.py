@@ -49,11 +49,11 @@ class Inputs:
 
     @property
     def raw_awards(self) -> DataFrame:
-        """The raw awards, which may also come as header CSV in ``raw_awards.csv``."""
-        as_csv = f"{self.folder}/raw_awards.csv"
-        if filesystem.exists(self.spark, as_csv):
+        """The raw awards. In place of Parquet, they may come as header CSV in ``raw_awards.csv``."""
+        as_parquet, as_csv = self.path("raw_awards"), f"{self.folder}/raw_awards.csv"
+        if not filesystem.exists(self.spark, as_parquet) and filesystem.exists(self.spark, as_csv):
             return read_awards_csv(self.spark, as_csv)
-        return self.spark.read.schema(schemas.RAW_AWARDS).parquet(self.path("raw_awards"))
+        return self.spark.read.schema(schemas.RAW_AWARDS).parquet(as_parquet)
 
     @property
     def members(self) -> Members:

@@ -60,7 +60,7 @@ class Warehouse:
 
     @classmethod
     def starting_with(cls, spark: SparkSession, paths: Mapping[Table, str]) -> Warehouse:
-        """A fresh warehouse whose tables start as the files at ``paths``, which are neither copied nor changed."""
+        """A fresh warehouse whose tables start as the files at ``paths``, which are never changed."""
         warehouse = cls.fresh(spark)
         with warehouse.change() as change:
             for table, path in paths.items():
@@ -149,10 +149,13 @@ class Change:
         self._paths[table.name] = []
 
     def adopt(self, table: Table, path: str) -> None:
-        """Start ``table`` as the files at ``path``, which are neither copied nor ever changed."""
+        """Start ``table`` as the files at ``path``, which are never changed, and copied only if partitioned."""
         if not filesystem.exists(self.spark, path):
             raise FileNotFoundError(path)
-        self._paths[table.name] = [filesystem.qualified(self.spark, path)]
+        if filesystem.is_partitioned(self.spark, path):
+            self.replace(table, self.spark.read.schema(table.schema).parquet(path))
+        else:
+            self._paths[table.name] = [filesystem.qualified(self.spark, path)]
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add ``rows``, matching columns by name, and return their number."""

@@ -106,12 +106,12 @@ def track_harvest(warehouse: Warehouse, responses: DataFrame) -> None:
 def land_responses_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named award rows of all recorded answers, unpacked as a stream and each landed once."""
     warehouse = Warehouse.fresh(spark)
-    replay(Inputs(spark, data_dir).api_responses, lambda stream: land_responses(warehouse, stream))
+    replay(Inputs(spark, data_dir), "api_responses", lambda stream: land_responses(warehouse, stream))
     return warehouse.read(ANSWERED_AWARDS)
 
 
 def harvest_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's download state after all recorded calls have arrived as a stream."""
     warehouse = Warehouse.fresh(spark)
-    replay(Inputs(spark, data_dir).api_responses, lambda stream: track_harvest(warehouse, stream))
+    replay(Inputs(spark, data_dir), "api_responses", lambda stream: track_harvest(warehouse, stream))
     return warehouse.read(HARVEST_STATES)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,12 +72,14 @@ def fact_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after all recorded answers have been applied as a stream, across restarts."""
     inputs = Inputs(spark, data_dir)
     warehouse = copy_of_stored_facts(inputs)
-    replay(inputs.api_responses, lambda calls: refresh_from_stream(warehouse, calls, inputs.members, DEFAULT_RUN_TIME))
+    job = partial(refresh_from_stream, warehouse, members=inputs.members, run_time=DEFAULT_RUN_TIME)
+    replay(inputs, "api_responses", job)
     return warehouse.read(FACTS)
 
 
 def fact_append_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after all raw awards have been appended as a stream, each business row once."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
-    replay(inputs.raw_awards, lambda awards: append_from_stream(warehouse, awards, inputs.members, DEFAULT_RUN_TIME))
+    job = partial(append_from_stream, warehouse, members=inputs.members, run_time=DEFAULT_RUN_TIME)
+    replay(inputs, "raw_awards", job)
     return warehouse.read(FACTS)

@@ -35,5 +35,5 @@ def upsert_bars(warehouse: Warehouse, bars: DataFrame) -> None:
 def price_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history after all fetched bars have been merged in as a stream."""
     warehouse = Warehouse.fresh(spark)
-    replay(Inputs(spark, data_dir).price_bars, lambda stream: upsert_bars(warehouse, stream))
+    replay(Inputs(spark, data_dir), "price_bars", lambda stream: upsert_bars(warehouse, stream))
     return warehouse.read(CURRENT_BARS)

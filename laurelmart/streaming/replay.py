@@ -10,22 +10,29 @@ from pyspark.sql import functions as F
 from laurelmart import filesystem, scratch
 from laurelmart.operators.joins import is_small
 from laurelmart.session import shuffle_partitions
-from laurelmart.streaming.runner import arriving
+from laurelmart.sources.inputs import Inputs
+from laurelmart.streaming.runner import FILES_PER_BATCH, arriving
 
 
-def replay(rows: DataFrame, job: Callable[[DataFrame], None], deliveries: int = 3) -> None:
-    """Hand all ``rows``, unchanged, to ``job`` in several deliveries, starting it anew after each.
+def replay(inputs: Inputs, table: str, job: Callable[[DataFrame], None], batches: int = 3) -> None:
+    """Hand all rows of an input ``table``, unchanged, to ``job`` as a stream of several ``batches``.
 
-    Rows are dealt to the deliveries at random. The job thus meets late rows, copies that arrive
+    A table of many files is streamed from where it lies. One of too few is dealt at random into
+    deliveries, and the job is started anew after each. It thus meets late rows, copies that arrive
     apart and restarts from its checkpoint, as it does in service.
     """
-    spark = rows.sparkSession
+    spark, path, rows = inputs.spark, inputs.path(table), getattr(inputs, table)
+    reader = _with_one_partition_per_core(spark) if is_small(rows) else spark
+    files_per_batch = min(len(rows.inputFiles()) // batches, FILES_PER_BATCH)
+    if files_per_batch and filesystem.exists(spark, path) and not filesystem.is_partitioned(spark, path):
+        job(arriving(reader, path, rows.schema, files_per_batch))
+        return
+
     folder = scratch.temporary_folder(spark)
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    rows.withColumn("delivery", F.floor(F.rand(seed=1) * deliveries)).write.partitionBy("delivery").parquet(waiting)
+    rows.withColumn("delivery", F.floor(F.rand(seed=1) * batches)).write.partitionBy("delivery").parquet(waiting)
     filesystem.make_folder(spark, inbox)
-    reader = _with_one_partition_per_core(spark) if is_small(rows) else spark
-    for delivery in range(deliveries):
+    for delivery in range(batches):
         if filesystem.exists(spark, f"{waiting}/delivery={delivery}"):
             filesystem.move(spark, f"{waiting}/delivery={delivery}", f"{inbox}/{delivery}")
             job(arriving(reader, inbox, rows.schema))

@@ -179,19 +179,19 @@ def watch_deadlines(warehouse: Warehouse, events: DataFrame, patience: timedelta
 def alert_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly digest of alerts after the whole run log has arrived as a stream."""
     warehouse = Warehouse.fresh(spark)
-    replay(Inputs(spark, data_dir).run_events, lambda stream: digest_alerts(warehouse, stream))
+    replay(Inputs(spark, data_dir), "run_events", lambda stream: digest_alerts(warehouse, stream))
     return warehouse.read(ALERT_DIGEST)
 
 
 def error_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each step's failures grouped into incidents, after the whole run log has arrived as a stream."""
     warehouse = Warehouse.fresh(spark)
-    replay(Inputs(spark, data_dir).run_events, lambda stream: group_failures(warehouse, stream))
+    replay(Inputs(spark, data_dir), "run_events", lambda stream: group_failures(warehouse, stream))
     return warehouse.read(INCIDENTS)
 
 
 def refresh_deadline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deletes that no load followed within ten minutes, after the whole run log has arrived as a stream."""
     warehouse = Warehouse.fresh(spark)
-    replay(Inputs(spark, data_dir).run_events, lambda stream: watch_deadlines(warehouse, stream))
+    replay(Inputs(spark, data_dir), "run_events", lambda stream: watch_deadlines(warehouse, stream))
     return warehouse.read(UNANSWERED_DELETES)

@@ -15,8 +15,11 @@ from pyspark.sql.types import StructType
 from laurelmart import filesystem
 from laurelmart.sources.warehouse import Change, Warehouse
 
+# A backlog is worked off in batches of at most this many files.
+FILES_PER_BATCH = 10_000
 
-def arriving(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = 10_000) -> DataFrame:
+
+def arriving(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive anywhere under ``inbox``, as a stream."""
     return (
         spark.readStream.schema(schema)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from laurelmart.operators import rates
+from laurelmart.operators import rates, spelling
 from laurelmart.operators.clusters import label_clusters, shared_key_links
 from laurelmart.operators.joins import lookup_join, narrowed_to, unknown_to
 from laurelmart.operators.ordering import look_back, number_rows
@@ -122,7 +122,9 @@ def short_texts(count: int, longest: int, seed: int) -> list[str]:
     return sorted({"".join(random.choices("a1:é😀", k=random.randint(0, longest))) for _ in range(count)})
 
 
-def test_one_edit_links_connect_what_all_pairs_would(spark):
+@pytest.mark.parametrize("block_length", [2, spelling.BLOCK_LENGTH])
+def test_one_edit_links_connect_what_all_pairs_would(spark, monkeypatch, block_length):
+    monkeypatch.setattr(spelling, "BLOCK_LENGTH", block_length)
     texts = short_texts(170, 6, seed=1)
     links = rows(one_edit_links(frame(spark, "node bigint, text string", enumerate(texts)), "node", "text"))
     close = {(b, a) for a, b in combinations(range(len(texts)), 2) if edit_distance(texts[a], texts[b]) == 1}
@@ -130,6 +132,13 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
     assert clusters(range(len(texts)), links) == clusters(range(len(texts)), close)
 
 
+def test_long_texts_are_compared_whole(spark):
+    long = "".join(Random(6).choices("abé", k=60_000))
+    texts = [long, long[:-1], long[:30_000] + "x" + long[30_000:], long[:-2] + "xx"]
+    links = one_edit_links(frame(spark, "node bigint, text string", enumerate(texts)), "node", "text")
+    assert set(rows(links)) == {(1, 0), (2, 0)}
+
+
 @pytest.mark.parametrize("max_edits", [0, 1, 3])
 def test_near_matches_miss_no_pair(spark, max_edits):
     texts, names = short_texts(250, 12, seed=2), short_texts(80, 12, seed=3)

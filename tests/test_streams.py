@@ -11,10 +11,12 @@ from pyspark.errors import StreamingQueryException
 from laurelmart import schemas
 from laurelmart.plans.calls.outcomes import ANSWERED_AWARDS, FAILED_CALLS
 from laurelmart.plans.facts.tables import FACTS, QUARANTINED_AWARDS
+from laurelmart.sources.inputs import Inputs
 from laurelmart.sources.warehouse import Change
 from laurelmart.streaming import calls, facts, prices, run_log
-from laurelmart.streaming.runner import arriving
-from tests.support import NOON, answer, call, rows, values, write_parquet
+from laurelmart.streaming.replay import replay
+from laurelmart.streaming.runner import arriving, run_available
+from tests.support import NOON, answer, call, rows, values, write_inputs, write_parquet
 
 
 @pytest.fixture
@@ -77,6 +79,20 @@ def test_a_stream_that_lost_its_checkpoint_refuses_to_run(warehouse, deliver):
         deliver(run_log.group_failures, schemas.RUN_EVENTS, event(1, "load", 0, ""))
 
 
+@pytest.mark.parametrize(("files", "starts"), [(1, 3), (6, 1)])
+def test_a_replay_hands_over_every_row_in_several_batches(spark, warehouse, tmp_path, files, starts):
+    inputs = Inputs(spark, write_inputs(tmp_path / "inputs", {"no_award_players": list(zip(range(60)))}, files))
+    streams, batches = [], []
+
+    def job(stream):
+        streams.append(stream)
+        run_available(warehouse, "ids", stream, lambda change, batch: batches.append(values(batch, "id")))
+
+    replay(inputs, "no_award_players", job)
+    assert (len(streams), len(batches)) == (starts, 3)
+    assert sorted(number for batch in batches for number in batch) == list(range(60))
+
+
 def test_an_older_call_does_not_bring_back_what_an_empty_one_removed(warehouse, deliver, members):
     feed = partial(deliver, partial(facts.refresh_from_stream, members=members, run_time=NOON), schemas.API_RESPONSES)
     feed(call(1, 7, answer(("Owls", "first"))))

@@ -117,6 +117,11 @@ def test_adopted_files_are_never_changed(spark, tmp_path):
         Warehouse.starting_with(spark, {NOTES: str(tmp_path / "missing")})
 
 
+def test_a_partitioned_folder_is_adopted_with_its_partition_column(spark, tmp_path):
+    notes(spark, 1, 2).write.partitionBy("id").parquet(str(tmp_path / "notes"))
+    assert rows(Warehouse.starting_with(spark, {NOTES: str(tmp_path / "notes")}).read(NOTES), "id") == [(1,), (2,)]
+
+
 def test_staged_rows_lie_in_the_shared_folder(spark):
     (file,) = scratch.stage(notes(spark, 1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
