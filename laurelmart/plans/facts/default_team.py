@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from laurelmart.functions.numbers import strict_rank
 from laurelmart.functions.text import overlong_columns
 from laurelmart.operators.joins import lookup_join
-from laurelmart.operators.ordering import number_rows
+from laurelmart.operators.ordering import look_back, number_rows
 from laurelmart.operators.rows import first_per_key
 from laurelmart.plans.facts import build
-from laurelmart.plans.facts.tables import DEFAULT_TEAM_FACTS, NO_TEAM
-from laurelmart.plans.harvest.limits import NO_LIMITS, Limits, ask_within_limits, failed_requests
+from laurelmart.plans.facts.tables import DEFAULT_TEAM_FACTS, NO_TEAM, PLAYER_LIST_NAMES
+from laurelmart.plans.harvest.limits import NO_LIMITS, Limits, ask_within_limits
 from laurelmart.reporting import Report, report
 from laurelmart.session import together
 from laurelmart.sources.answers import awards_of
@@ -44,16 +44,36 @@ def with_team_or_default(awards: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
+def _listed_ids(members: Members) -> DataFrame:
+    return members.players.select(F.col("id").alias("player_id")).distinct()
+
+
 def _candidates(answers: DataFrame, members: Members) -> DataFrame:
     """One fact row without an id for each award in ``answers``. Players are joined before the fan-out."""
     listed = members.players.distinct().select(F.col("id").alias("player_id"), F.struct("*").alias("_player"))
-    awards = awards_of(answers.join(listed, "player_id"), keep=["player_id", "ask_no", "_player"])
+    awards = awards_of(answers.join(listed, "player_id"), keep=["player_id", "_player"])
     return (
         with_team_or_default(awards, members.teams)
-        .withColumns({name: F.col("_player")[name] for name in ("first_name", "last_name", "is_active")})
+        .withColumns({name: F.col("_player")[name] for name in PLAYER_LIST_NAMES.values()})
         .withColumn("all_nba_team_number", strict_rank(F.col("all_nba_team_number")))
         .withColumnsRenamed({"subtype1": "award_subtype1", "subtype2": "award_subtype2"})
-        .select(*DEFAULT_TEAM_FACTS.schema.names[1:], "ask_no", "entry_no", "defaulted")
+        .select(*DEFAULT_TEAM_FACTS.schema.names[1:], "entry_no", "defaulted")
+    )
+
+
+def with_error_counts(answers: DataFrame, members: Members) -> DataFrame:
+    """Add to each answer its failed request, default teams and refused rows, and their sum as ``errors``."""
+    refused = overlong_columns(DEFAULT_TEAM_FACTS.byte_limits).isNotNull()
+    per_player = (
+        _candidates(answers, members)
+        .groupBy("player_id")
+        .agg(F.count_if("defaulted").alias("default_teams"), F.count_if(refused).alias("refused_rows"))
+    )
+    return (
+        answers.withColumn("failed_requests", F.col("failed").cast("bigint"))
+        .join(per_player, "player_id", "left")
+        .fillna(0, ["default_teams", "refused_rows"])
+        .withColumn("errors", F.col("failed_requests") + F.col("default_teams") + F.col("refused_rows"))
     )
 
 
@@ -65,14 +85,9 @@ def load_with_default_team(
     Ids follow the player and the position in the answer. A failed request, an award under the
     default team and a refused row each count as one error towards ``limits``.
     """
-
-    def count_errors(answers: DataFrame) -> DataFrame:
-        refused = overlong_columns(DEFAULT_TEAM_FACTS.byte_limits).isNotNull()
-        errors = (F.col("defaulted").cast("int") + refused.cast("int")).alias("errors")
-        return _candidates(answers, members).select("ask_no", errors).unionByName(failed_requests(answers))
-
-    players = members.players.select(F.col("id").alias("player_id")).distinct()
-    answers, stop_reason = ask_within_limits(service, players, limits, count_errors)
+    answers, stop_reason = ask_within_limits(
+        service, _listed_ids(members), limits, count_errors=lambda wave: with_error_counts(wave, members)
+    )
     rows = number_rows(_candidates(answers, members), "id", order=["player_id", "entry_no"])
     with warehouse.change() as change:
         loaded, (processed, failed), default_teams = together(
@@ -92,8 +107,30 @@ def load_with_default_team(
     )
 
 
+def trace_errors(service: AwardsService, members: Members) -> DataFrame:
+    """Each listed player's errors in a load without limits, with their running sum in the order of asking."""
+    kinds = ("failed_requests", "default_teams", "refused_rows")
+    counted = with_error_counts(service.ask(_listed_ids(members)), members).select(
+        "player_id", F.zeroifnull("award_rows").alias("awards"), *kinds, "errors"
+    )
+    running = look_back(counted, [], ["player_id"], sums={"asked_before": F.lit(1), "errors_before": F.col("errors")})
+    return running.select(
+        "player_id",
+        "awards",
+        *kinds,
+        (F.col("asked_before") + 1).alias("ask_no"),
+        (F.col("errors_before") + F.col("errors")).alias("errors_so_far"),
+    )
+
+
 def fact_load_default_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of each listed player's earliest answer, with awards of unknown teams under a default team."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
     load_with_default_team(warehouse, RecordedService(inputs.api_responses), inputs.members)
     return warehouse.read(DEFAULT_TEAM_FACTS)
+
+
+def default_team_error_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the default-team load's errors add up player by player, which shows where any limit would stop it."""
+    inputs = Inputs(spark, data_dir)
+    return trace_errors(RecordedService(inputs.api_responses), inputs.members)

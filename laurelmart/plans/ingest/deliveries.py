@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from laurelmart import schemas
 from laurelmart.functions.numbers import DECIMAL_TEXT, integer_or_null
 from laurelmart.operators.joins import lookup_join
+from laurelmart.operators.rows import stacked
 from laurelmart.reporting import Report, report
 from laurelmart.schemas import AWARD_COLUMNS, STANDARD_HEADER
 from laurelmart.scratch import stage
@@ -72,23 +73,29 @@ def records_of(judged: DataFrame) -> DataFrame:
     )
 
 
+def _lines_per_file(lines: DataFrame, kept: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """The delivery report, from the file names alone of what was read and what was written."""
+    tables = {"lines_read": lines, "lines_kept": kept, "lines_quarantined": quarantined}
+    return (
+        stacked(*(table.select("file_name", F.lit(1).alias(name)) for name, table in tables.items()))
+        .groupBy("file_name")
+        .agg(*(F.count(name).alias(name) for name in tables))
+        .withColumn("lines_skipped", F.col("lines_read") - F.col("lines_kept") - F.col("lines_quarantined"))
+    )
+
+
 def ingest_deliveries(warehouse: Warehouse, lines: DataFrame) -> Report:
     """Publish the records of the delivered ``lines``, the quarantined lines and a count per file."""
-    judged, verdict = judge_lines(lines), F.col("verdict")
-    quarantined = judged.where(verdict.isin(*QUARANTINE_REASONS)).withColumnRenamed("verdict", "reason")
-    per_file = judged.groupBy("file_name").agg(
-        F.count("*").alias("lines_read"),
-        F.count_if(verdict == "record").alias("lines_kept"),
-        F.count_if(verdict == "skipped").alias("lines_skipped"),
-        F.count_if(verdict.isin(*QUARANTINE_REASONS)).alias("lines_quarantined"),
-    )
+    judged = judge_lines(lines)
+    quarantined = judged.where(F.col("verdict").isin(*QUARANTINE_REASONS)).withColumnRenamed("verdict", "reason")
     with warehouse.change() as change:
-        kept, set_aside, files = together(
+        kept, set_aside = together(
             warehouse.spark,
             lambda: change.replace(DELIVERED_AWARDS, records_of(judged)),
             lambda: change.replace(QUARANTINED_LINES, quarantined),
-            lambda: change.replace(DELIVERY_REPORT, per_file),
         )
+        per_file = _lines_per_file(lines, change.read(DELIVERED_AWARDS), change.read(QUARANTINED_LINES))
+        files = change.replace(DELIVERY_REPORT, per_file)
     return report("delivery ingest", files=files, lines_kept=kept, lines_quarantined=set_aside)
 
 

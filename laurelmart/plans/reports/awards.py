@@ -49,13 +49,13 @@ def roll_up(facts: DataFrame) -> DataFrame:
     )
 
 
-def leaders(facts: DataFrame, players: DataFrame, places: int = 3) -> DataFrame:
-    """The most decorated players of each team and season; ties go to the lower id.
+def podiums(facts: DataFrame, places: int) -> DataFrame:
+    """The ids of the most decorated players of each team and season; ties go to the lower id.
 
     Spark applies the limit on the rank before the shuffle too, so a task sends on ``places`` rows per group.
     """
     standing = Window.partitionBy("team_id", "season").orderBy(F.desc("awards"), "player_id")
-    podium = stage(
+    return (
         facts.where((F.col("team_id") != NO_TEAM) & F.col("season").isNotNull())
         .select(*GRAIN)
         .distinct()
@@ -64,8 +64,12 @@ def leaders(facts: DataFrame, players: DataFrame, places: int = 3) -> DataFrame:
         .withColumn("place", F.row_number().over(standing))
         .where(F.col("place") <= places)
     )
+
+
+def leaders(facts: DataFrame, players: DataFrame, places: int = 3) -> DataFrame:
+    """The :func:`podiums` with each player's name, null for an unknown one."""
     return (
-        with_player_columns(podium, players)
+        with_player_columns(stage(podiums(facts, places)), players)
         .withColumnsRenamed(PLAYER_LIST_NAMES)
         .select("team_id", "season", "place", "player_id", "first_name", "last_name", "awards")
     )

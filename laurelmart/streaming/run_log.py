@@ -61,7 +61,12 @@ UNANSWERED_DELETES = Table(
 )
 
 
-def digest_alerts(warehouse: Warehouse, events: DataFrame, timeout_seconds: float = TIMEOUT_SECONDS) -> None:
+def digest_alerts(
+    warehouse: Warehouse,
+    events: DataFrame,
+    timeout_seconds: float = TIMEOUT_SECONDS,
+    max_lateness: timedelta | None = None,
+) -> None:
     """Keep a count of the alerts per clock hour, type and title."""
 
     def apply(change: Change, alerts: DataFrame) -> None:
@@ -87,7 +92,7 @@ def digest_alerts(warehouse: Warehouse, events: DataFrame, timeout_seconds: floa
         change.replace(ALERT_DIGEST, digest)
 
     raised = raised_alerts(events, timeout_seconds).select("event_id", "alert_type", "title", "started", "elapsed_s")
-    run_available(warehouse, "alert_digest", first_arrivals(raised), apply)
+    run_available(warehouse, "alert_digest", first_arrivals(raised, "started", max_lateness), apply)
 
 
 def merge_bursts(bursts: DataFrame, gap: timedelta) -> DataFrame:
@@ -115,7 +120,9 @@ def merge_bursts(bursts: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def group_failures(warehouse: Warehouse, events: DataFrame, gap: timedelta = BURST_GAP) -> None:
+def group_failures(
+    warehouse: Warehouse, events: DataFrame, gap: timedelta = BURST_GAP, max_lateness: timedelta | None = None
+) -> None:
     """Keep each step's failures grouped into incidents. A late failure may join two incidents into one."""
 
     def apply(change: Change, failures: DataFrame) -> None:
@@ -129,7 +136,7 @@ def group_failures(warehouse: Warehouse, events: DataFrame, gap: timedelta = BUR
         change.replace(INCIDENTS, merge_bursts(stacked(single_bursts, change.read(INCIDENTS)), gap))
 
     failures = events.where(failed()).select("event_id", "step", "started", "attempt")
-    run_available(warehouse, "incidents", first_arrivals(failures), apply)
+    run_available(warehouse, "incidents", first_arrivals(failures, "started", max_lateness), apply)
 
 
 def unanswered(deletes: DataFrame, loads: DataFrame, patience: timedelta) -> DataFrame:

@@ -30,6 +30,7 @@ def inputs(spark, tmp_path):
         "raw_awards": [{"person_id": "7", "team": "Owls", "description": "listed"}],
         "api_responses": [call(1, 7, answer(("Owls", "recorded"))), call(2, 8, None)],
         "stored_facts": [stored, stored, {**stored, "player_id": 8}],
+        # A made-up address.
         "alert_subscriptions": [(1, "ERROR AVISO", "ops@example.invalid")],
     }
     return Inputs(spark, write_inputs(tmp_path / "inputs", tables, files=1))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from laurelmart.catalog import jobs
 from laurelmart.operators.joins import narrowed_to
 from laurelmart.plans.facts import build
+from laurelmart.plans.reports.awards import podiums
 from laurelmart.sources.answers import call_summaries, good_calls
 from laurelmart.sources.inputs import Inputs
 from tests.support import frame, plan_of, settings
@@ -60,6 +61,11 @@ def test_awards_are_made_distinct_before_any_name_is_joined_on(inputs):
     assert "SortMergeJoin" not in plan
 
 
+def test_each_task_keeps_only_its_own_leaders_before_the_shuffle(inputs):
+    below_the_last_shuffle = plan_of(podiums(inputs.stored_facts, 3)).partition("Exchange")[2]
+    assert re.search(r"WindowGroupLimit .* 3, Partial", below_the_last_shuffle)
+
+
 def test_the_range_of_a_batch_reaches_the_scan_of_a_large_table(spark, inputs, as_if_large):
     plan = plan_of(narrowed_to(inputs.stored_facts, frame(spark, "player_id bigint", [(7,), (9,)])))
     assert "GreaterThanOrEqual(player_id,7), LessThanOrEqual(player_id,9)" in plan

@@ -126,6 +126,14 @@ def test_a_late_failure_joins_two_incidents(warehouse, deliver):
     assert values(warehouse.read(run_log.INCIDENTS), "failures") == [1, 3]
 
 
+def test_a_promised_lateness_bounds_how_far_back_events_count(warehouse, deliver):
+    feed = partial(deliver, partial(run_log.digest_alerts, max_lateness=timedelta(hours=2)), schemas.RUN_EVENTS)
+    feed(event(1, "load", 0, ""), event(2, "load", 300, ""))
+    feed(event(1, "load", 0, ""), event(2, "load", 300, ""), event(3, "load", 200, ""), event(4, "load", 100, ""))
+    counted = [(NOON + timedelta(hours=hours), 1) for hours in (0, 3, 5)]
+    assert rows(warehouse.read(run_log.ALERT_DIGEST), "hour_start", "alerts") == counted
+
+
 def test_a_load_answers_a_delete_whichever_arrives_first(warehouse, deliver):
     feed = partial(deliver, run_log.watch_deadlines, schemas.RUN_EVENTS)
     feed(event(1, "delete", 3), event(2, "load", 3, run_id=2), event(3, "delete", 3, run_id=3))
