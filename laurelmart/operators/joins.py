@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laurelmart.functions.literals import constant
+from laurelmart.operators.sizes import is_small
 from laurelmart.session import shuffle_partitions
 
-# A table of this size, such as the team list, is broadcast even where automatic broadcasts are off.
-TINY_BYTES = 16 * 1024
-
 # A hot key is cut into portions, each with a salt of its own. They are hashed to tasks, so it takes
 # many per task to fill these evenly; but a portion is never smaller than ROWS_PER_SALT.
 SALTS_PER_TASK = 24
@@ -22,12 +20,6 @@ ROWS_PER_SALT = 200
 HOT_KEY_COUNT = 1_000
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``, or tiny."""
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= max(TINY_BYTES, rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
-
-
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` with few rows per key.
 

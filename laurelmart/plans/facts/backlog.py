@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laurelmart import schemas
+from laurelmart.operators.joins import lookup_join, told_apart
 from laurelmart.operators.rows import last_per_key
 from laurelmart.plans.facts.refresh import replace_players
-from laurelmart.plans.facts.tables import copy_of_stored_facts
+from laurelmart.plans.facts.tables import FACTS, copy_of_stored_facts
 from laurelmart.reporting import Report, report
 from laurelmart.scratch import stage
 from laurelmart.session import literal_rows
@@ -33,6 +34,14 @@ LOAD_LOG = Table(
 _LAST_MONTH = "backlog_last_month"
 
 
+def _set_apart(warehouse: Warehouse, players: DataFrame) -> None:
+    """Move the facts of ``players`` into files of their own, so that later batches rewrite no others."""
+    with warehouse.change() as change:
+        theirs = lookup_join(told_apart(change.read(FACTS)), players, ["player_id"], "left_semi")
+        if change.delete(FACTS, players):
+            change.append(FACTS, theirs)
+
+
 def work_off_backlog(
     warehouse: Warehouse,
     responses: DataFrame,
@@ -57,6 +66,8 @@ def work_off_backlog(
         last_per_key(calls, ["batch_month", "player_id"], ["good", *CALL_ORDER]).sortWithinPartitions("batch_month")
     )
     batches = sorted(newest.groupBy("batch_month").agg(F.count_if("good")).collect())
+    if len(batches) > 2:
+        _set_apart(warehouse, newest.where("good").select("player_id").distinct())
 
     published = 0
     for month, players in batches:

@@ -17,9 +17,10 @@ from laurelmart.functions.aggregates import total
 from laurelmart.functions.numbers import cleaned_rank, integer_or_null
 from laurelmart.functions.text import overlong_columns
 from laurelmart.functions.times import moment
-from laurelmart.operators.joins import is_small, lookup_join, narrowed_to
+from laurelmart.operators.joins import lookup_join, narrowed_to
 from laurelmart.operators.ordering import number_rows
 from laurelmart.operators.rows import observed
+from laurelmart.operators.sizes import is_small
 from laurelmart.plans.facts.tables import PLAYER_LIST_NAMES, QUARANTINED_AWARDS, STORAGE_ORDER, rejects_of
 from laurelmart.reporting import Report
 from laurelmart.schemas import AWARD_DETAILS, GRAIN, MEMBER_COLUMNS

@@ -51,7 +51,8 @@ def _listed_ids(members: Members) -> DataFrame:
 def _candidates(answers: DataFrame, members: Members) -> DataFrame:
     """One fact row without an id for each award in ``answers``. Players are joined before the fan-out."""
     listed = members.players.distinct().select(F.col("id").alias("player_id"), F.struct("*").alias("_player"))
-    awards = awards_of(answers.join(listed, "player_id"), keep=["player_id", "_player"])
+    with_awards = answers.where(F.col("award_rows") > 0)
+    awards = awards_of(lookup_join(with_awards, listed, ["player_id"]), keep=["player_id", "_player"])
     return (
         with_team_or_default(awards, members.teams)
         .withColumns({name: F.col("_player")[name] for name in PLAYER_LIST_NAMES.values()})

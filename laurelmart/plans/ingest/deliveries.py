@@ -9,6 +9,7 @@ from laurelmart import schemas
 from laurelmart.functions.numbers import DECIMAL_TEXT, integer_or_null
 from laurelmart.operators.joins import lookup_join
 from laurelmart.operators.rows import stacked
+from laurelmart.operators.sizes import spread_for_parsing
 from laurelmart.reporting import Report, report
 from laurelmart.schemas import AWARD_COLUMNS, STANDARD_HEADER
 from laurelmart.scratch import stage
@@ -56,7 +57,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(F.array_size(csv.split_record(text)) == len(AWARD_COLUMNS), "record")
         .otherwise("malformed_line")
     )
-    marked = lookup_join(lines, accepted.withColumn("accepted", F.lit(True)), ["file_name"], "left")
+    marked = lookup_join(spread_for_parsing(lines), accepted.withColumn("accepted", F.lit(True)), ["file_name"], "left")
     return marked.select(*lines.columns, verdict.alias("verdict"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laurelmart.operators.rows import last_per_key
+from laurelmart.operators.sizes import spread_for_parsing
 from laurelmart.schemas import AWARD_HEADER
 
 # What makes one call earlier than another.
@@ -63,12 +64,12 @@ def read_calls(responses: DataFrame) -> DataFrame:
     )
     # Inside a generator, a payload is parsed once. The optimizer would copy a plain column's
     # expression into every filter on it.
-    answers = responses.select("*", F.inline(F.array(_using(first, _answer))))
+    answers = spread_for_parsing(responses).select("*", F.inline(F.array(_using(first, _answer))))
     return answers.withColumns({"failed": F.isnull("entries"), "award_rows": F.array_size("entries").cast("bigint")})
 
 
 def call_summaries(responses: DataFrame) -> DataFrame:
-    """One narrow row per distinct call. Payloads are read where they lie and never shuffled."""
+    """One narrow row per distinct call. Repeats go after the parse, so that the payloads need no shuffle."""
     return read_calls(responses).select("session_id", "player_id", *CALL_ORDER, "failed", "award_rows").distinct()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laurelmart import filesystem, scratch
-from laurelmart.operators.joins import is_small
+from laurelmart.operators.sizes import is_small
 from laurelmart.session import shuffle_partitions
 from laurelmart.sources.inputs import Inputs
 from laurelmart.streaming.runner import FILES_PER_BATCH, arriving

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from laurelmart import schemas
-from laurelmart.operators import joins
+from laurelmart.operators import joins, sizes
 from laurelmart.session import literal_rows
 
 INPUT_SCHEMAS = {
@@ -129,7 +129,7 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
 def treated_as_large(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths of large ones: no broadcasts, many tasks, and hot keys salted."""
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, large), patch.multiple(joins, TINY_BYTES=-1, ROWS_PER_SALT=10):
+    with settings(spark, large), patch.object(sizes, "TINY_BYTES", -1), patch.object(joins, "ROWS_PER_SALT", 10):
         yield
 
 

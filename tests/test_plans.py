@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from laurelmart.catalog import jobs
 from laurelmart.operators.joins import narrowed_to
+from laurelmart.operators.sizes import spread_for_parsing
 from laurelmart.plans.facts import build
 from laurelmart.plans.reports.awards import podiums
 from laurelmart.sources.answers import call_summaries, good_calls
@@ -55,6 +56,11 @@ def test_a_payload_is_parsed_once_and_before_the_shuffle(inputs):
     assert "Exchange" in above_the_parse and "payload" not in above_the_parse
 
 
+@pytest.mark.parametrize(("size", "spread"), [(100, False), (10**6, True), (10**9, False)])
+def test_only_a_middling_table_is_shuffled_for_parsing(spark, size, spread):
+    assert ("Exchange" in plan_of(spread_for_parsing(spark.range(size)))) == spread
+
+
 def test_awards_are_made_distinct_before_any_name_is_joined_on(inputs):
     plan = plan_of(build.grains_of(build.identified(inputs.raw_awards), inputs.teams).distinct())
     assert not columns_read(plan) & {"first_name", "last_name", "award_month", "award_week"}
