@@ -25,8 +25,8 @@ ANSWERED_AWARDS = Table(
         schemas.RAW_AWARDS,
     ),
 )
-EMPTY_CALLS = Table("empty_calls", _CALL)
-FAILED_CALLS = Table("failed_calls", schemas.schema(schemas.API_RESPONSES, failure=schemas.STRING))
+EMPTY_CALLS = Table("empty_calls", _CALL, sparse=True)
+FAILED_CALLS = Table("failed_calls", schemas.schema(schemas.API_RESPONSES, failure=schemas.STRING), sparse=True)
 
 
 def _failure() -> Column:

@@ -21,7 +21,8 @@ from laurelmart.operators.joins import lookup_join, narrowed_to
 from laurelmart.operators.ordering import number_rows
 from laurelmart.operators.rows import observed
 from laurelmart.operators.sizes import is_small
-from laurelmart.plans.facts.tables import PLAYER_LIST_NAMES, QUARANTINED_AWARDS, STORAGE_ORDER, rejects_of
+from laurelmart.plans.facts.tables import PLAYER_LIST_NAMES, STORAGE_ORDER, rejects_of
+from laurelmart.plans.ingest.cleaning import QUARANTINED_AWARDS
 from laurelmart.reporting import Report
 from laurelmart.schemas import AWARD_DETAILS, GRAIN, MEMBER_COLUMNS
 from laurelmart.session import together
@@ -41,16 +42,6 @@ def totals(facts: DataFrame) -> Totals:
     return Totals(*facts.agg(F.count("*"), F.zeroifnull(F.max("id"))).first())
 
 
-def identified(awards: DataFrame) -> DataFrame:
-    """The raw awards whose person_id is readable, with that number as ``player_id``."""
-    return awards.withColumn("player_id", integer_or_null(F.col("person_id"))).where(F.col("player_id").isNotNull())
-
-
-def unidentified(awards: DataFrame) -> DataFrame:
-    """The raw awards whose person_id is not a 64-bit integer."""
-    return awards.where(integer_or_null(F.col("person_id")).isNull())
-
-
 def player_members(players: DataFrame) -> DataFrame:
     """One row per player, under the fact table's column names."""
     columns = [F.col(listed).alias(name) for name, listed in PLAYER_LIST_NAMES.items()]

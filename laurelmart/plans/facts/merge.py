@@ -13,6 +13,7 @@ from laurelmart.operators.ordering import number_rows
 from laurelmart.operators.rows import observed, stacked
 from laurelmart.plans.facts import build
 from laurelmart.plans.facts.tables import FACTS, copy_of_stored_facts
+from laurelmart.plans.ingest.cleaning import identified
 from laurelmart.reporting import Report, report
 from laurelmart.schemas import FACT_COLUMNS, GRAIN, MEMBER_COLUMNS
 from laurelmart.scratch import stage
@@ -30,7 +31,7 @@ def _by_grain(stored: DataFrame, awards: DataFrame, members: Members, *aggregate
     current = (F.col("_as_stored") == F.struct(*MEMBER_COLUMNS)).alias("current")
     judged = build.describe(as_stored, members).select(*GRAIN, "id", "fh_proceso", current)
     return (
-        stacked(judged, build.grains_of(build.identified(awards), members.teams))
+        stacked(judged, build.grains_of(identified(awards), members.teams))
         .groupBy(*GRAIN)
         .agg(F.bool_or(F.col("id").isNull()).alias("expected"), F.count("id").alias("stored_rows"), *aggregates)
     )

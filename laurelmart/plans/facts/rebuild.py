@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from laurelmart.operators.ordering import number_rows
 from laurelmart.plans.facts import build
 from laurelmart.plans.facts.tables import FACTS, OCCURRENCE_FACTS, rejects_of
-from laurelmart.plans.ingest.cleaning import typed_awards
+from laurelmart.plans.ingest.cleaning import identified, typed_awards
 from laurelmart.reporting import Report, report
 from laurelmart.schemas import BUSINESS_COLUMNS
 from laurelmart.session import together
@@ -35,7 +35,7 @@ def rebuild_facts(warehouse: Warehouse, awards: DataFrame, members: Members, run
     """Replace the facts with one row per distinct award that has a known team. Ids start at 1."""
 
     def load(change: Change) -> Report:
-        numbered = build.numbered_grains(build.identified(awards), members.teams)
+        numbered = build.numbered_grains(identified(awards), members.teams)
         return {"rows_loaded": change.replace(FACTS, build.new_facts(numbered, members, run_time, clustered=True))}
 
     figures = _rebuild(warehouse, awards, members, load)
@@ -49,7 +49,7 @@ def rebuild_within_limits(warehouse: Warehouse, awards: DataFrame, members: Memb
     """
 
     def load(change: Change) -> Report:
-        numbered = build.numbered_grains(build.identified(awards), members.teams)
+        numbered = build.numbered_grains(identified(awards), members.teams)
         return build.replace_within_limits(change, FACTS, build.new_facts(numbered, members, run_time))
 
     return report("rebuild within limits", **_rebuild(warehouse, awards, members, load))

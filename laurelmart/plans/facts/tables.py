@@ -31,16 +31,13 @@ DEFAULT_TEAM_FACTS = Table(
     byte_limits={PLAYER_LIST_NAMES.get(name, name): limit for name, limit in schemas.BYTE_LIMITS.items()},
 )
 
-# Raw awards that name no player, because their person_id is not a 64-bit integer.
-QUARANTINED_AWARDS = Table("quarantined_awards", schemas.RAW_AWARDS)
-
 # The team_id of facts that have no known team.
 NO_TEAM = 0
 
 
 def rejects_of(table: Table) -> Table:
     """Where the rows refused for ``table`` are kept, with the offending columns as ``reasons``."""
-    return Table(f"{table.name}_rejects", schemas.schema(table.schema, reasons=schemas.STRING))
+    return Table(f"{table.name}_rejects", schemas.schema(table.schema, reasons=schemas.STRING), sparse=True)
 
 
 def copy_of_stored_facts(inputs: Inputs, table: Table = FACTS) -> Warehouse:

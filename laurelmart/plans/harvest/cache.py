@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from laurelmart.operators.joins import narrowed_to
 from laurelmart.operators.rows import observed
-from laurelmart.plans.facts.build import identified
 from laurelmart.plans.harvest.store import HarvestStore
+from laurelmart.plans.ingest.cleaning import identified
 from laurelmart.reporting import Report, report
 from laurelmart.scratch import stage
 from laurelmart.sources.answers import good_calls, newest_per_player

@@ -9,12 +9,14 @@ from laurelmart import schemas
 from laurelmart.functions.numbers import cleaned_rank, integer_or_null
 from laurelmart.functions.times import date_or_null
 from laurelmart.operators.rows import observed
-from laurelmart.plans.facts.tables import QUARANTINED_AWARDS
 from laurelmart.reporting import Report, report
 from laurelmart.session import together
 from laurelmart.sources.inputs import Inputs
 from laurelmart.sources.warehouse import Table, Warehouse
 
+# Raw awards that name no player, because their person_id is not a 64-bit integer.
+QUARANTINED_AWARDS = Table("quarantined_awards", schemas.RAW_AWARDS, sparse=True)
+
 _TYPES = {
     "person_id": schemas.BIGINT,
     "all_nba_team_number": schemas.INT,
@@ -27,6 +29,16 @@ TYPED_AWARDS = Table(
 )
 
 
+def identified(awards: DataFrame) -> DataFrame:
+    """The raw awards whose person_id is readable, with that number as ``player_id``."""
+    return awards.withColumn("player_id", integer_or_null(F.col("person_id"))).where(F.col("player_id").isNotNull())
+
+
+def unidentified(awards: DataFrame) -> DataFrame:
+    """The raw awards whose person_id is not a 64-bit integer."""
+    return awards.where(integer_or_null(F.col("person_id")).isNull())
+
+
 def is_unparsable_date(text: Column) -> Column:
     """Whether ``text`` says something, but not a date."""
     return (text != "") & date_or_null(text).isNull()

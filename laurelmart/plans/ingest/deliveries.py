@@ -22,7 +22,9 @@ DELIVERED_AWARDS = Table(
     "delivered_awards",
     schemas.schema(schemas.subset(schemas.AWARD_CSV_LINES, ["file_name", "line_no"]), schemas.RAW_AWARDS),
 )
-QUARANTINED_LINES = Table("quarantined_lines", schemas.schema(schemas.AWARD_CSV_LINES, reason=schemas.STRING))
+QUARANTINED_LINES = Table(
+    "quarantined_lines", schemas.schema(schemas.AWARD_CSV_LINES, reason=schemas.STRING), sparse=True
+)
 DELIVERY_REPORT = Table(
     "delivery_report",
     schemas.schema(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from laurelmart import schemas
 from laurelmart.operators.joins import unknown_to
-from laurelmart.plans.facts.build import identified
+from laurelmart.plans.ingest.cleaning import identified
 from laurelmart.reporting import Report, report
 from laurelmart.sources.inputs import Inputs
 from laurelmart.sources.records import read_records_inferred

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from laurelmart.operators.clusters import label_clusters, shared_key_links
 from laurelmart.operators.joins import lookup_join
-from laurelmart.plans.facts.build import identified
+from laurelmart.plans.ingest.cleaning import identified
 from laurelmart.scratch import stage
 from laurelmart.sources.inputs import Inputs
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from laurelmart.functions.numbers import start_year
 from laurelmart.operators.rates import UNINFORMED, OutcomeCounts, squared_error
-from laurelmart.plans.facts.build import identified
+from laurelmart.plans.ingest.cleaning import identified
 from laurelmart.reporting import Report, report
 from laurelmart.scratch import stage
 from laurelmart.sources.inputs import Inputs

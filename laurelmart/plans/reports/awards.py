@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from laurelmart.functions.aggregates import total
 from laurelmart.operators.ordering import number_rows
 from laurelmart.operators.rows import stacked
-from laurelmart.plans.facts.build import identified, with_player_columns
+from laurelmart.plans.facts.build import with_player_columns
 from laurelmart.plans.facts.tables import NO_TEAM, PLAYER_LIST_NAMES
+from laurelmart.plans.ingest.cleaning import identified
 from laurelmart.schemas import GRAIN
 from laurelmart.scratch import stage
 from laurelmart.sources.inputs import Inputs

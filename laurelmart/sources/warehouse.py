@@ -23,7 +23,7 @@ from laurelmart import filesystem, scratch
 from laurelmart.operators.joins import lookup_join, told_apart, within_range_of
 from laurelmart.operators.rows import conformed, observed
 from laurelmart.reporting import logger
-from laurelmart.session import literal_rows
+from laurelmart.session import literal_rows, shuffle_partitions
 from laurelmart.sources.csv import read_csv, write_csv
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -34,7 +34,8 @@ class Table:
     """A declared table: Parquet, or CSV if it has a header.
 
     Every file is sorted by ``sort_by``. ``byte_limits`` are the widths of its text columns in an
-    SQL database; files hold text of any length.
+    SQL database; files hold text of any length. A ``sparse`` table gets a few rows out of a large
+    scan, and is written by fewer tasks so that it does not fall into countless tiny files.
     """
 
     name: str
@@ -42,6 +43,7 @@ class Table:
     sort_by: tuple[str, ...] = ()
     csv_header: tuple[str, ...] = ()
     byte_limits: Mapping[str, int] = field(default_factory=dict, hash=False)
+    sparse: bool = False
 
 
 class Warehouse:
@@ -210,6 +212,8 @@ class Change:
     def _write(self, table: Table, rows: DataFrame, folder_by: Column | None = None) -> tuple[str, int]:
         folder = f"{self._warehouse.root}/{table.name}/{self._version + 1:010d}-{uuid.uuid4().hex}"
         rows = conformed(rows, table.schema)
+        if table.sparse:
+            rows = rows.coalesce(max(shuffle_partitions(self.spark), 2 * self.spark.sparkContext.defaultParallelism))
         subfolders = [] if folder_by is None else ["part"]
         if subfolders:
             rows = rows.withColumn("part", folder_by)

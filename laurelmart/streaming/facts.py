@@ -14,7 +14,8 @@ from laurelmart.operators.ordering import number_rows
 from laurelmart.operators.rows import distinct_except
 from laurelmart.plans.facts import build
 from laurelmart.plans.facts.refresh import replace_players
-from laurelmart.plans.facts.tables import FACTS, QUARANTINED_AWARDS, copy_of_stored_facts
+from laurelmart.plans.facts.tables import FACTS, copy_of_stored_facts
+from laurelmart.plans.ingest.cleaning import QUARANTINED_AWARDS, identified, unidentified
 from laurelmart.scratch import stage
 from laurelmart.session import together
 from laurelmart.sources.answers import CALL_ORDER, good_calls, newest_per_player
@@ -50,7 +51,7 @@ def append_from_stream(warehouse: Warehouse, awards: DataFrame, members: Members
     """Append each award the first time that it arrives. The fact table itself is the memory of what came."""
 
     def load(change: Change, batch: DataFrame) -> None:
-        arrived = build.identified(batch)
+        arrived = identified(batch)
         stored = narrowed_to(change.read(FACTS), arrived.select("player_id").distinct())
         unseen = distinct_except(build.grains_of(arrived, members.teams), stored)
         numbered, before = together(
@@ -62,7 +63,7 @@ def append_from_stream(warehouse: Warehouse, awards: DataFrame, members: Members
         together(
             change.spark,
             lambda: load(change, batch),
-            lambda: change.append(QUARANTINED_AWARDS, build.unidentified(batch)),
+            lambda: change.append(QUARANTINED_AWARDS, unidentified(batch)),
         )
 
     run_available(warehouse, "fact_append", awards, apply)

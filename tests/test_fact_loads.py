@@ -12,8 +12,9 @@ from laurelmart import schemas
 from laurelmart.plans.facts import backlog, rebuild, refresh
 from laurelmart.plans.facts.default_team import load_with_default_team
 from laurelmart.plans.facts.merge import merge_facts, reconcile
-from laurelmart.plans.facts.tables import DEFAULT_TEAM_FACTS, FACTS, OCCURRENCE_FACTS, QUARANTINED_AWARDS, rejects_of
+from laurelmart.plans.facts.tables import DEFAULT_TEAM_FACTS, FACTS, OCCURRENCE_FACTS, rejects_of
 from laurelmart.plans.harvest.limits import Limits
+from laurelmart.plans.ingest.cleaning import QUARANTINED_AWARDS
 from laurelmart.sources.csv import write_csv
 from laurelmart.sources.inputs import Inputs
 from laurelmart.sources.service import RecordedService

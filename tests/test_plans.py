@@ -11,6 +11,7 @@ from laurelmart.catalog import jobs
 from laurelmart.operators.joins import narrowed_to
 from laurelmart.operators.sizes import spread_for_parsing
 from laurelmart.plans.facts import build
+from laurelmart.plans.ingest.cleaning import identified
 from laurelmart.plans.reports.awards import podiums
 from laurelmart.sources.answers import call_summaries, good_calls
 from laurelmart.sources.inputs import Inputs
@@ -62,7 +63,7 @@ def test_only_a_middling_table_is_shuffled_for_parsing(spark, size, spread):
 
 
 def test_awards_are_made_distinct_before_any_name_is_joined_on(inputs):
-    plan = plan_of(build.grains_of(build.identified(inputs.raw_awards), inputs.teams).distinct())
+    plan = plan_of(build.grains_of(identified(inputs.raw_awards), inputs.teams).distinct())
     assert not columns_read(plan) & {"first_name", "last_name", "award_month", "award_week"}
     assert "SortMergeJoin" not in plan
 

@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from laurelmart import schemas
 from laurelmart.plans.calls.outcomes import ANSWERED_AWARDS, FAILED_CALLS
-from laurelmart.plans.facts.tables import FACTS, QUARANTINED_AWARDS
+from laurelmart.plans.facts.tables import FACTS
+from laurelmart.plans.ingest.cleaning import QUARANTINED_AWARDS
 from laurelmart.sources.inputs import Inputs
 from laurelmart.sources.warehouse import Change
 from laurelmart.streaming import calls, facts, prices, run_log
