@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -10,20 +10,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable) -> DataFrame:
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], greatest: bool) -> DataFrame:
+    choose, towards_winner = (F.max_by, F.asc) if greatest else (F.min_by, F.desc)
+    # The aggregate sorts by key anyway, and copies its best row so far at every step. With the
+    # winner last, a huge row is copied once instead of once for each row that follows it.
+    arranged = rows.sortWithinPartitions(*keys, *map(towards_winner, order))
     rest = F.struct(*(name for name in rows.columns if name not in keys))
-    chosen = rows.groupBy(*keys).agg(choose(rest, F.struct(*order)).alias("_chosen"))
+    chosen = arranged.groupBy(*keys).agg(choose(rest, F.struct(*order)).alias("_chosen"))
     return chosen.select(*keys, "_chosen.*").select(*rows.columns)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by ``order``. A task sends on one row per key, however hot the key."""
-    return _one_per_key(rows, keys, order, F.max_by)
+    return _one_per_key(rows, keys, order, greatest=True)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's least row by ``order``, nulls first. A task sends on one row per key."""
-    return _one_per_key(rows, keys, order, F.min_by)
+    return _one_per_key(rows, keys, order, greatest=False)
 
 
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:

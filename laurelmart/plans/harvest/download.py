@@ -80,8 +80,7 @@ def download_until_done(store: HarvestStore, service: AwardsService, players: Da
     for answers in service.keep_asking(pending):
         store.save(answers)
         progress.append(answers.select("player_id", "attempts", "response_id", "award_rows"))
-    final = progress[0] if len(progress) == 1 else last_per_key(stacked(*progress), ["player_id"], ["attempts"])
-    outcomes = final.select(
+    outcomes = last_per_key(stacked(*progress), ["player_id"], ["attempts"]).select(
         "player_id",
         "attempts",
         harvest_state(F.col("award_rows")).alias("harvest_state"),

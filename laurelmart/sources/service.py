@@ -67,8 +67,14 @@ class RecordedService:
         return stage(read_calls(players.join(earliest, "player_id", "left")).select(*_ANSWER_COLUMNS))
 
     def keep_asking(self, players: DataFrame) -> Iterator[DataFrame]:
-        """All attempts in one step, so that a player with a million failed calls costs no extra pass."""
-        players = players.select("player_id")
+        """The first attempts, which settle most players, and then all later ones in a single step."""
+        was_called = F.col("response_id").isNotNull()
+        first = self.ask(players)
+        yield first.withColumn("attempts", was_called.cast("bigint"))
+        yield self._until_answered(stage(first.where(F.col("failed") & was_called).select("player_id")))
+
+    def _until_answered(self, players: DataFrame) -> DataFrame:
+        """Each player's first good call and its place, so that a million failed calls cost no extra pass."""
         responses = narrowed_to(self.responses, players)
         answered = stage(first_per_key(good_calls(responses), ["player_id"], CALL_ORDER))
         last_attempt = answered.select("player_id", F.struct(*CALL_ORDER).alias("last"))
@@ -78,7 +84,7 @@ class RecordedService:
             .groupBy("player_id")
             .agg(F.count("*").alias("attempts"))
         )
-        yield stage(
+        return stage(
             players.join(answered, "player_id", "left")
             .join(attempts, "player_id", "left")
             .withColumn("failed", F.col("response_id").isNull())

@@ -122,7 +122,7 @@ def test_a_stop_between_sweeps_loses_nothing(store, players, tmp_path):
     assert saved(store) == (["01", "3", "4"], [2]) and script.requests() == {3: 1, 4: 2}
 
 
-def test_thousands_of_recorded_failures_take_one_step(spark, store, players):
+def test_thousands_of_recorded_failures_are_counted_without_a_pass_each(spark, store, players):
     responses = calls(spark, *(call(number, 3, None) for number in range(5000)), call(5000, 3, MVP), call(5001, 4, MVP))
     _, report = download_until_done(store, RecordedService(responses), players)
     assert report["sweeps"] == [Sweeps(1, 1, 2, 1, 1), Sweeps(2, 5000, 1, 0, 1), Sweeps(5001, 5001, 1, 1, 0)]
