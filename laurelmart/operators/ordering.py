@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from laurelmart.functions.literals import constant
 from laurelmart.scratch import stage
-from laurelmart.session import shuffle_partitions
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 PLACE_BITS = 33
@@ -81,8 +80,8 @@ def look_back(
         .where(F.col("_nth") > 1)
         .select(part.alias("_part"), F.struct(*sums, *latest).alias("_carried"))
     )
-    # One task per slice; by hash, some tasks would get several slices of a large group.
-    apart = sliced.repartitionById(shuffle_partitions(rows.sparkSession), F.col("_slice"))
+    # Each slice is a file, and gets a task. By hash, some tasks would get several slices of a large group.
+    apart = sliced.repartitionById(max(len(sliced.inputFiles()), 2), F.col("_slice"))
     within_slice = apart.withColumns(over_earlier(Window.partitionBy("_slice", *group).orderBy("_place")))
     return (
         within_slice.join(F.broadcast(carried), part == F.col("_part"), "left")
