@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from laurelmart.operators.joins import lookup_join
 from laurelmart.scratch import stage
 
+# A task contracts its links in portions of this many, which bounds its memory at about 150 MB.
+LINKS_AT_ONCE = 2**20
+
 
 def shared_key_links(members: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
     """Link each node to the lowest one with the same key: n - 1 links for a key with n nodes."""
@@ -49,13 +52,10 @@ def label_clusters(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
 def _contract(links: DataFrame) -> DataFrame:
     """Turn the links within each task into stars, bring each node's links together, and do it again.
 
-    The first step leaves one link per node and task, so no node can flood a task in the second.
+    The first step leaves one link per node and portion, so no node can flood a task in the second.
     """
 
-    def local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([batch["high"].to_numpy(), batch["low"].to_numpy()]) for batch in batches]
-        if not pairs:
-            return
+    def stars_of(pairs: list[np.ndarray]) -> np.ndarray:
         nodes, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
         ends = ends.reshape(2, -1)
         root = np.arange(len(nodes))
@@ -65,11 +65,22 @@ def _contract(links: DataFrame) -> DataFrame:
                 root = root[root]
             ends = root[ends]
             ends = ends[:, ends[0] != ends[1]]
-        linked = nodes != nodes[root]
-        yield pa.record_batch({"high": nodes[linked], "low": nodes[root][linked]})
+        return np.stack([nodes, nodes[root]])[:, nodes != nodes[root]]
+
+    def local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, held = [], 0
+        for batch in batches:
+            pairs.append(np.stack([batch["high"].to_numpy(), batch["low"].to_numpy()]))
+            held += batch.num_rows
+            if held >= LINKS_AT_ONCE:
+                yield pa.record_batch(list(stars_of(pairs)), ["high", "low"])
+                pairs, held = [], 0
+        if pairs:
+            yield pa.record_batch(list(stars_of(pairs)), ["high", "low"])
 
     shape = "high bigint, low bigint"
-    return stage(links.mapInArrow(local_stars, shape).repartition("high").mapInArrow(local_stars, shape))
+    by_node = links.mapInArrow(local_stars, shape).repartition("high").sortWithinPartitions("high")
+    return stage(by_node.mapInArrow(local_stars, shape))
 
 
 def _skip_ahead(links: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 # A table of this size, such as the team list, is broadcast even where automatic broadcasts are off.
 TINY_BYTES = 16 * 2**10
 
-# Sizes at which a table is read by a task or two, although parsing it would keep many cores busy.
-WORTH_SPREADING = range(2**19, 2**27)
+# Parsing less than this takes no longer than starting a task for it.
+LEAST_BYTES_PER_TASK = 128 * 2**10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -24,6 +24,9 @@ def is_small(rows: DataFrame) -> bool:
 
 def spread_for_parsing(rows: DataFrame) -> DataFrame:
     """Deal a table of less than one input split out to several tasks. A larger one is parsed where it lies."""
-    if rows.isStreaming or (size := estimated_bytes(rows)) not in WORTH_SPREADING:
+    if rows.isStreaming:
         return rows
-    return rows.repartition(min(4 * size // WORTH_SPREADING.start, rows.sparkSession.sparkContext.defaultParallelism))
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    tasks = min(size // LEAST_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return rows.repartition(tasks) if tasks > 1 and size < split_bytes else rows

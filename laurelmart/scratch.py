@@ -4,12 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from laurelmart import filesystem
 from laurelmart.session import is_local
 
+# With this setting, Spark drops the shuffle files of a statement as soon as the statement ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_made_in_scope: ContextVar[list[filesystem.TemporaryFolder] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors see. Only a local session may leave it unset."""
@@ -29,12 +37,42 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def temporary_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder, which is removed when the application ends."""
-    return filesystem.make_temporary_folder(spark, f"{shared_folder(spark)}/temporary")
+    """A new, empty folder in the shared folder. It goes when the ``scratch_scope``, or else the application, ends."""
+    folder = filesystem.TemporaryFolder(spark, f"{shared_folder(spark)}/temporary")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what the block stages when it ends, so that a job of many batches does not pile up files."""
+    made: list[filesystem.TemporaryFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Free the disk that each statement of the block shuffles to at once, not at some later garbage collection.
+
+    It suits steps whose results are staged, because nothing reads their shuffles again.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into Parquet files that last until the application ends.
+    """Compute ``rows`` once, into Parquet files in a ``temporary_folder``.
 
     The returned frame has no lineage, survives the loss of executors, can be read column by
     column, and has a size that Spark knows when it chooses a join strategy.
