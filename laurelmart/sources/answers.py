@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,10 @@ CALL_ORDER = ("requested_at", "response_id")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 
 # The headers are read as a variant because a list of strings would silently accept numbers.
-_RESULT_SET = "struct<headers: variant, rowSet: array<array<string>>>"
+_RESULT_SET = "headers: variant, rowSet: array<array<string>>"
+
+# A field name that no payload can know, and so none can imitate the frame that it is read in.
+_FRAME = f"frame_{uuid.uuid4().hex}"
 
 
 def _using(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -28,14 +32,30 @@ def _using(value: Column, use: Callable[[Column], Column]) -> Column:
 def _first_result_set(payload: Column, kind: str) -> Column:
     """The first result set; null unless the JSON is flawless and all its result sets are of type ``kind``.
 
-    Spark stops reading at the end of the first value. Nesting the payload in front of a marker
-    makes it notice anything that follows.
+    Spark stops reading at the end of the first value. In a list with an end mark, a payload that is
+    anything but exactly one value gives a flaw or another length.
     """
-    nested = F.concat(F.lit('{"body":'), payload, F.lit(',"whole":true}'))
-    return _using(
-        F.from_json(nested, f"body struct<resultSets: array<{kind}>>, whole boolean, flawed string", _STRICT_JSON),
-        lambda parsed: F.when(parsed["whole"] & parsed["flawed"].isNull(), F.get(parsed["body"]["resultSets"], 0)),
-    )
+    framed = F.concat(F.lit(f'{{"{_FRAME}":['), payload, F.lit(f',{{"{_FRAME}":true}}]}}'))
+
+    def first(parsed: Column) -> Column:
+        values = parsed[_FRAME]
+        is_whole = parsed["flawed"].isNull() & (F.array_size(values) == 2) & F.get(values, 1)[_FRAME]
+        return F.when(is_whole, F.get(F.get(values, 0)["resultSets"], 0))
+
+    schema = f"{_FRAME} array<struct<resultSets: array<{kind}>, {_FRAME}: boolean>>, flawed string"
+    return _using(F.from_json(framed, schema, _STRICT_JSON), first)
+
+
+def _first_among_odd_sets(payload: Column) -> Column:
+    """The first result set where later ones have other shapes: all are cut out as text, and it alone is typed."""
+
+    def typed(parsed: Column) -> Column:
+        # As text, an object cannot be told from a JSON string that spells one.
+        is_object = F.get_json_object(payload, "$.resultSets[0].headers").isNotNull()
+        return F.when(parsed["flawed"].isNull() & parsed["rowSet"].isNotNull() & is_object, parsed.dropFields("flawed"))
+
+    text = _first_result_set(payload, "string")
+    return _using(F.from_json(text, f"struct<{_RESULT_SET}, flawed: string>", _STRICT_JSON), typed)
 
 
 def _answer(result_set: Column) -> Column:
@@ -57,11 +77,7 @@ def read_calls(responses: DataFrame) -> DataFrame:
     of texts as headers and a list of lists as rows. No payload can make this raise an error.
     """
     payload = F.when(F.col("http_status") == 200, F.col("payload"))
-    # Later result sets may have any shape. If one spoils the typed read, the first is read alone.
-    first = F.coalesce(
-        _first_result_set(payload, _RESULT_SET),
-        F.from_json(F.to_json(_first_result_set(payload, "variant")), _RESULT_SET),
-    )
+    first = F.coalesce(_first_result_set(payload, f"struct<{_RESULT_SET}>"), _first_among_odd_sets(payload))
     # Inside a generator, a payload is parsed once. The optimizer would copy a plain column's
     # expression into every filter on it.
     answers = spread_for_parsing(responses).select("*", F.inline(F.array(_using(first, _answer))))

@@ -5,24 +5,39 @@ from __future__ import annotations
 import json
 from random import Random
 
+import pytest
+
 from laurelmart.sources.answers import awards_of, read_calls
 from tests.awkward_inputs import BAD_PAYLOADS
 from tests.support import call, calls, rows
 
-BODY = '{"a":1,"resultSets":[{"headers":["TEAM","\\u00e9"],"rowSet":[["x",12],[],[null]]},{"rowSet":[[]]}],"z":[]}'
+BODY = '{"a":1,"resultSets":[{"headers":["TEAM","\\u00e9"],"rowSet":[["x",12,2.0],[],[null]]},{"rowSet":[[]]}],"z":[]}'
+LATER_SETS = ['{"rowSet":5}', '{"rowSet":5,"a":1,"a":2}', '{"headers":[{"a":1,"a":2}]}', "7", '"text"', "[[]]", "null"]
+
+
+def with_later_set(later: str) -> str:
+    return BODY.replace('{"rowSet":[[]]}', later)
 
 
-def entries_in(payload: str | None) -> int | None:
+def entries_in(payload: str | None) -> list[list] | None:
     try:
         first = json.loads(payload)["resultSets"][0]
         lists = {str: first["headers"], list: first["rowSet"]}
     except (ValueError, TypeError, LookupError, RecursionError):
         return None
-    sound = all(type(items) is list and all(type(item) is kind for item in items) for kind, items in lists.items())
-    return len(first["rowSet"]) if sound else None
+    if not all(type(items) is list and all(type(item) is kind for item in items) for kind, items in lists.items()):
+        return None
+    as_text = json.JSONEncoder(separators=(",", ":")).encode
+    return [[cell if cell is None or type(cell) is str else as_text(cell) for cell in row] for row in first["rowSet"]]
+
+
+def parsed(spark, bodies: list[str | None]) -> list[tuple]:
+    responses = calls(spark, *({**call(number, 7, body), "http_status": 200} for number, body in enumerate(bodies)))
+    found = read_calls(responses).select("payload", "entries").toArrow()
+    return list(zip(found["payload"].to_pylist(), found["entries"].to_pylist()))
 
 
-def test_a_call_is_good_just_if_its_body_is_sound(spark):
+def test_a_call_is_good_just_if_its_body_is_sound_and_its_cells_keep_their_text(spark):
     random = Random(8)
 
     def corrupted(body: str) -> str:
@@ -30,12 +45,24 @@ def test_a_call_is_good_just_if_its_body_is_sound(spark):
         filler = random.choice(["", "", *'[]{}",: 1\n\\', "null", "[]", "{}", '""', ",1", "1,", ",[1]"])
         return body[:start] + filler + body[start + random.choice([0, 0, 1, 1, 2, 6, 8]) :]
 
-    bodies = [BODY[:length] for length in range(len(BODY) + 1)] + [corrupted(BODY) for _ in range(8000)]
-    bodies += [corrupted(corrupted(BODY)) for _ in range(8000)] + BAD_PAYLOADS
+    sound = [BODY] * 4 + [with_later_set(later) for later in LATER_SETS]
+    bodies = [BODY[:length] for length in range(len(BODY) + 1)] + BAD_PAYLOADS
+    bodies += [corrupted(random.choice(sound)) for _ in range(8000)]
+    bodies += [corrupted(corrupted(random.choice(sound))) for _ in range(8000)]
     bodies += ["[" * 100_000, '{"resultSets":[{"headers":' + "[" * 100_000, BODY.replace('"TEAM"', '{"a":1,"a":2}')]
-    responses = calls(spark, *({**call(number, 7, body), "http_status": 200} for number, body in enumerate(bodies)))
-    found = rows(read_calls(responses), "payload", "award_rows")
-    assert [(body, count) for body, count in found if count != entries_in(body)] == []
+    assert [(body, entries) for body, entries in parsed(spark, bodies) if entries != entries_in(body)] == []
+
+
+def test_a_body_must_be_exactly_one_object(spark):
+    around = ['{},"x":1', '{},"whole":true}}<html>', 'null,"body":{}', "{0},{0}", "{}]}}", '{}],"x":[1', "[{}]"]
+    spelled = json.dumps({"resultSets": [json.dumps({"headers": [], "rowSet": []}), 5]})
+    assert {entries for _, entries in parsed(spark, [spelled, *(form.format(BODY) for form in around)])} == {None}
+
+
+@pytest.mark.parametrize("later", LATER_SETS)
+def test_a_later_result_set_changes_nothing(spark, later):
+    ((_, entries),) = parsed(spark, [with_later_set(later)])
+    assert entries == [["x", "12", "2.0"], [], [None]]
 
 
 def test_a_cell_is_found_at_the_last_header_with_its_exact_name(spark):
