@@ -7,29 +7,40 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from laurelmart import schemas
+from laurelmart import filesystem, schemas
 from laurelmart.catalog import jobs
 from laurelmart.functions.times import utc_now
 from laurelmart.plans.facts.daily import DailyLoad
+from laurelmart.plans.facts.default_team import load_with_default_team
+from laurelmart.plans.facts.first_load import first_load
 from laurelmart.plans.facts.merge import merge_facts
-from laurelmart.plans.facts.sql_warehouse import DATABASE_URL, append_facts, refresh_facts
+from laurelmart.plans.facts.rebuild import rebuild_occurrences
+from laurelmart.plans.facts.recovery import recover_awards
+from laurelmart.plans.facts.refresh import refresh_player_teams
+from laurelmart.plans.facts.sql_warehouse import DATABASE_URL, append_facts
 from laurelmart.plans.facts.tables import FACTS
-from laurelmart.plans.harvest.download import download
-from laurelmart.plans.harvest.limits import DOWNLOAD_LIMITS, Limits
-from laurelmart.plans.harvest.store import HarvestStore
+from laurelmart.plans.facts.targets import DatabaseTarget, FileTarget
+from laurelmart.plans.harvest.download import download, download_until_done
+from laurelmart.plans.harvest.limits import DOWNLOAD_LIMITS, NO_LIMITS, Limits
+from laurelmart.plans.harvest.store import CACHE_AS_CSV, HarvestStore
+from laurelmart.plans.ingest.export import export_awards
+from laurelmart.plans.ingest.landing import land_source
 from laurelmart.plans.monitoring.events import TIMEOUT_SECONDS
-from laurelmart.plans.monitoring.step_log import RETRY_DELAY_SECONDS
+from laurelmart.plans.monitoring.runs import summarize_runs
+from laurelmart.plans.monitoring.step_log import RETRY_DELAY_SECONDS, read_run_log
+from laurelmart.plans.prices.history import load_history
 from laurelmart.plans.quality.readings import cast_violations
 from laurelmart.plans.upkeep import layout, repairs
 from laurelmart.reporting import logger
 from laurelmart.session import literal_rows, open_session
-from laurelmart.sources.csv import read_awards_csv
+from laurelmart.sources.csv import parsed_once, read_awards_csv, read_csv
 from laurelmart.sources.database import Database
 from laurelmart.sources.inputs import Inputs
-from laurelmart.sources.service import REQUEST_TIMEOUT_SECONDS, AwardsService, LiveService, RecordedService, http_get
+from laurelmart.sources.service import AwardsService, LiveService, RecordedService, http_get
 from laurelmart.sources.warehouse import Warehouse
 from laurelmart.streaming import calls, facts, prices, run_log
 from laurelmart.streaming.runner import arriving
@@ -47,9 +58,44 @@ class Invocation:
 
     def service(self) -> AwardsService:
         """The live service if a URL was given, or else the recorded calls among the inputs."""
-        if self.options.service_url:
-            return LiveService(http_get(self.options.service_url), self.options.request_timeout)
-        return RecordedService(self.inputs.api_responses)
+        options = self.options
+        if not options.service_url:
+            return RecordedService(self.inputs.api_responses)
+        concurrency = (options.tasks, options.threads, options.players_per_task)
+        return LiveService(http_get(options.service_url), options.request_timeout, *concurrency)
+
+    def database(self) -> Database:
+        """The SQL database that the options name, or else the session."""
+        url = self.options.database_url or self.spark.conf.get(DATABASE_URL)
+        return Database(self.spark, url, {"driver": self.options.driver} if self.options.driver else {})
+
+    def earlier_downloads(self) -> tuple[DataFrame, DataFrame]:
+        """The award store and the cache to start from: the CSV files named, or else the inputs, or else none."""
+
+        def given(name: str) -> bool:
+            stem = f"{self.inputs.folder}/{name}"
+            return filesystem.exists(self.spark, f"{stem}.parquet") or filesystem.exists(self.spark, f"{stem}.csv")
+
+        awards, cache = (literal_rows(self.spark, [], empty) for empty in (schemas.RAW_AWARDS, CACHE_AS_CSV.schema))
+        if self.options.store:
+            awards = read_awards_csv(self.spark, self.options.store)
+        elif given("raw_awards"):
+            awards = self.inputs.raw_awards
+        if self.options.cache:
+            cache = read_csv(self.spark, self.options.cache, CACHE_AS_CSV.schema, CACHE_AS_CSV.csv_header)
+        elif given("no_award_players"):
+            cache = self.inputs.no_award_players
+        return awards, cache
+
+
+# The tables in which the streams replace rows, and which so gather deletes and small files.
+STREAM_STATES = (facts.APPLIED_CALLS, calls.HARVEST_STATES, run_log.UNANSWERED_DELETES, prices.CURRENT_BARS)
+
+
+def _compact_stream_states(run: Invocation) -> None:
+    with run.target.change() as change:
+        for table in filter(change.has, STREAM_STATES):
+            change.compact(table)
 
 
 UPKEEP_TASKS: dict[str, Callable[[Invocation], object]] = {
@@ -58,7 +104,9 @@ UPKEEP_TASKS: dict[str, Callable[[Invocation], object]] = {
     "ranks": lambda run: repairs.repair_ranks(run.target, run.time),
     "duplicates": lambda run: repairs.compact_duplicates(run.target),
     "ids": lambda run: repairs.repair_ids(run.target),
+    "recover": lambda run: recover_awards(run.target, run.inputs.raw_awards, run.inputs.members, run.time),
     "layout": lambda run: layout.lay_out_by_season(run.target),
+    "streams": _compact_stream_states,
 }
 
 # Each streaming job with the schema of the files that it reads.
@@ -98,28 +146,77 @@ def _responses(run: Invocation, ids: set[int]) -> Callable[[], DataFrame]:
 
 def _awards(run: Invocation) -> DataFrame:
     """The raw awards of a rebuild, checked first if it is to be strict."""
-    if run.options.from_store:
+    options = run.options
+    if options.from_store:
         awards = HarvestStore.as_csv(run.target).saved_awards()
+    elif options.awards:
+        awards = read_awards_csv(run.spark, options.awards, options.single_line)
     else:
-        awards = read_awards_csv(run.spark, run.options.awards) if run.options.awards else run.inputs.raw_awards
-    if run.options.strict:
-        cast_violations(awards, strict=True)
+        awards = run.inputs.raw_awards
+    if options.strict:
+        cast_violations(awards := parsed_once(awards), strict=True)
     return awards
 
 
 def _load(options: argparse.Namespace) -> None:
     run, ids = Invocation(options), set(options.players or [])
-    subscriptions = run.inputs.alert_subscriptions
-    load = DailyLoad(run.target, run.inputs.members, subscriptions, run.time, options.slow_after, options.retry_after)
+    target = partial(DatabaseTarget, run.database(), options.table) if options.table else FileTarget
+    timing = (run.time, options.slow_after, options.retry_after)
+    load = DailyLoad(run.target, run.inputs.members, run.inputs.alert_subscriptions, *timing, target)
     if options.mode == "refresh":
         load.refresh(_responses(run, ids), player_id=min(ids) if len(ids) == 1 else None)
     else:
         load.rebuild(_awards(run))
 
 
+def _load_occurrences(options: argparse.Namespace) -> None:
+    run = Invocation(options)
+    if options.mode == "refresh":
+        refresh_player_teams(run.target, _responses(run, set(options.players or []))(), run.inputs.members)
+    else:
+        rebuild_occurrences(run.target, _awards(run), run.inputs.members)
+
+
+def _load_default_team(options: argparse.Namespace) -> None:
+    run, limits = Invocation(options), Limits(options.player_limit, options.error_limit)
+    load_with_default_team(run.target, run.service(), run.inputs.members, limits)
+
+
+def _first_load(options: argparse.Namespace) -> None:
+    run = Invocation(options)
+    first_load(HarvestStore.as_csv(run.target), *run.earlier_downloads(), run.service(), run.inputs.members, run.time)
+
+
 def _download(options: argparse.Namespace) -> None:
     run, limits = Invocation(options), Limits(options.player_limit, options.error_limit)
-    download(HarvestStore.as_csv(run.target), run.service(), run.inputs.players, limits)
+    store, service, players = HarvestStore.as_csv(run.target), run.service(), run.inputs.players
+    store.take_over(*run.earlier_downloads())
+    if options.until_done:
+        download_until_done(store, service, players)
+    else:
+        download(store, service, players, limits)
+
+
+def _land(options: argparse.Namespace) -> None:
+    run = Invocation(options)
+    land_source(run.target, run.service(), run.inputs.members, [run.database()] if options.mirror_teams else [])
+
+
+def _load_prices(options: argparse.Namespace) -> None:
+    run = Invocation(options)
+    as_of = options.as_of or run.time
+    load_history(run.target, run.inputs.price_bars, as_of, run.time, options.months, options.symbols)
+
+
+def _export(options: argparse.Namespace) -> None:
+    run = Invocation(options)
+    store = HarvestStore.as_csv(run.target)
+    export_awards(store.saved_awards() if options.from_store else run.inputs.raw_awards, options.folder)
+
+
+def _show_runs(options: argparse.Namespace) -> None:
+    runs = summarize_runs(read_run_log(Warehouse(open_session(), options.target)))
+    runs.orderBy("run_id", ascending=False).show(truncate=False)
 
 
 def _adopt(options: argparse.Namespace) -> None:
@@ -132,7 +229,7 @@ def _adopt(options: argparse.Namespace) -> None:
 
 def _upkeep(options: argparse.Namespace) -> None:
     run = Invocation(options)
-    if not run.target.change().has(FACTS):
+    if options.tasks != ["streams"] and not run.target.change().has(FACTS):
         raise FileNotFoundError(f"{options.target} has no fact table")
     for task in options.tasks:
         UPKEEP_TASKS[task](run)
@@ -140,11 +237,7 @@ def _upkeep(options: argparse.Namespace) -> None:
 
 def _database(options: argparse.Namespace) -> None:
     run = Invocation(options)
-    database = Database(run.spark, run.spark.conf.get(DATABASE_URL))
-    if options.action == "append":
-        append_facts(database, options.table, run.target.read(FACTS), run.target)
-    else:
-        refresh_facts(database, options.table, run.inputs.api_responses, run.inputs.members, run.time, run.target)
+    append_facts(run.database(), options.table, run.target.read(FACTS), run.target, options.action == "replace")
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -153,15 +246,42 @@ def _stream(options: argparse.Namespace) -> None:
     job(run.target, arriving(run.spark, options.inbox, schema), *for_facts)
 
 
-def _parser() -> argparse.ArgumentParser:
-    on_target = argparse.ArgumentParser(add_help=False)
+def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
+    """The options for a warehouse, the service, a database, earlier downloads and the two modes of a load."""
+    on_target, asking, in_database, earlier, modes = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     on_target.add_argument("--target", required=True, help="folder of the warehouse")
     on_target.add_argument("--inputs", required=True, help="folder of the input tables")
     on_target.add_argument("--run-time", type=datetime.fromisoformat, help="load time of new rows (default: now, UTC)")
-    asking = argparse.ArgumentParser(add_help=False)
+
     asking.add_argument("--service-url", help="ask this URL, with {player_id} in it, instead of api_responses")
-    asking.add_argument("--request-timeout", type=float, default=REQUEST_TIMEOUT_SECONDS, help="in seconds")
+    asking.add_argument("--request-timeout", type=float, default=LiveService.timeout, help="in seconds")
+    asking.add_argument("--tasks", type=int, default=LiveService.tasks, help="tasks that ask at the same time")
+    asking.add_argument("--threads", type=int, default=LiveService.threads, help="open requests per task")
+    asking.add_argument("--players-per-task", type=int, default=LiveService.players_per_task, help="most in one task")
+
+    in_database.add_argument("--database-url", help=f"JDBC URL; one with a password belongs in {DATABASE_URL}")
+    in_database.add_argument("--driver", help="class of the JDBC client, if the URL alone does not find it")
 
+    earlier.add_argument("--store", help="header CSV of awards to start from (default: the input raw_awards)")
+    earlier.add_argument("--cache", help="CSV with the column ID to start from (default: the input no_award_players)")
+
+    modes.add_argument("--mode", required=True, choices=["rebuild", "refresh"])
+    awards = modes.add_mutually_exclusive_group()
+    awards.add_argument("--awards", help="rebuild: header CSV files of awards (default: the input raw_awards)")
+    awards.add_argument("--from-store", action="store_true", help="rebuild: the awards that 'download' has saved")
+    modes.add_argument("--single-line", action="store_true", help="rebuild: no field of --awards has a line break")
+    modes.add_argument("--strict", action="store_true", help="rebuild: stop if any id, rank or date is unreadable")
+    modes.add_argument("--players", type=int, nargs="+", help="refresh: the ids (default: all in api_responses)")
+    return on_target, asking, in_database, earlier, modes
+
+
+def _add_limits(command: argparse.ArgumentParser, defaults: Limits) -> None:
+    command.add_argument("--player-limit", type=int, default=defaults.players, help="-1 for none")
+    command.add_argument("--error-limit", type=int, default=defaults.errors, help="-1 for none")
+
+
+def _parser() -> argparse.ArgumentParser:
+    on_target, asking, in_database, earlier, modes = _shared_options()
     parser = argparse.ArgumentParser(prog="laurelmart", description="Load and check a warehouse of sports awards.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -177,27 +297,42 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--inputs", required=True, help="folder of the input tables")
     run.add_argument("--output", help="new folder for the result as Parquet; without it, a few rows are shown")
 
-    load = command("load", _load, "the scheduled load of the fact table", on_target, asking)
-    load.add_argument("--mode", required=True, choices=["rebuild", "refresh"])
-    awards = load.add_mutually_exclusive_group()
-    awards.add_argument("--awards", help="rebuild: header CSV files of awards (default: the input raw_awards)")
-    awards.add_argument("--from-store", action="store_true", help="rebuild: the awards that 'download' has saved")
-    load.add_argument("--strict", action="store_true", help="rebuild: stop if any id, rank or date is unreadable")
-    load.add_argument("--players", type=int, nargs="+", help="refresh: the ids (default: all in api_responses)")
+    load = command("load", _load, "the scheduled load of the fact table", on_target, modes, asking, in_database)
+    load.add_argument("--table", help="load this table of the SQL database; logs and refused rows stay in the target")
     load.add_argument("--slow-after", type=float, default=TIMEOUT_SECONDS, help="seconds that raise a TIMEOUT alert")
     load.add_argument("--retry-after", type=float, default=RETRY_DELAY_SECONDS, help="seconds before a step's retry")
 
-    harvest = command("download", _download, "download the awards of players not yet settled", on_target, asking)
-    harvest.add_argument("--player-limit", type=int, default=DOWNLOAD_LIMITS.players, help="-1 for none")
-    harvest.add_argument("--error-limit", type=int, default=DOWNLOAD_LIMITS.errors, help="-1 for none")
+    runs = command("runs", _show_runs, "show how the latest scheduled loads ended")
+    runs.add_argument("--target", required=True, help="folder of the warehouse")
+
+    command("load-occurrences", _load_occurrences, "load one row per award occurrence", on_target, modes, asking)
+    direct = command("load-default-team", _load_default_team, "load straight from the service", on_target, asking)
+    _add_limits(direct, NO_LIMITS)
+
+    command("first-load", _first_load, "complete earlier downloads and load the facts", on_target, asking, earlier)
+    harvest = command("download", _download, "download the awards of unsettled players", on_target, asking, earlier)
+    harvest.add_argument("--until-done", action="store_true", help="no limits; repeat while anybody gets settled")
+    _add_limits(harvest, DOWNLOAD_LIMITS)
+
+    land = command("land", _land, "land teams, players and raw awards as they are", on_target, asking, in_database)
+    land.add_argument("--mirror-teams", action="store_true", help="also replace the table teams in the SQL database")
+
+    history = command("prices", _load_prices, "replace the price history from the input price_bars", on_target)
+    history.add_argument("--symbols", nargs="+", help="default: all")
+    history.add_argument("--months", type=int, default=12, help="length of the history")
+    history.add_argument("--as-of", type=datetime.fromisoformat, help="its last day (default: the run time)")
+
+    export = command("export", _export, "write the awards as header CSV", on_target)
+    export.add_argument("--folder", required=True, help="an earlier export there is set aside")
+    export.add_argument("--from-store", action="store_true", help="the awards that 'download' has saved")
 
     command("adopt", _adopt, "start the fact table as the input stored_facts, without copying it", on_target)
 
-    upkeep = command("upkeep", _upkeep, "repair or lay out the fact table", on_target)
+    upkeep = command("upkeep", _upkeep, "repair or lay out the facts, or compact the streams' tables", on_target)
     upkeep.add_argument("tasks", nargs="+", choices=UPKEEP_TASKS, help="run in the order given")
 
-    database = command("database", _database, f"load the SQL database at the setting {DATABASE_URL}", on_target)
-    database.add_argument("action", choices=["append", "refresh"], help="with the target's facts, or api_responses")
+    database = command("database", _database, "copy the target's facts to the SQL database", on_target, in_database)
+    database.add_argument("action", choices=["replace", "append"], help="only 'replace' can safely be repeated")
     database.add_argument("--table", required=True, help="name of the fact table; refused rows stay in the target")
 
     stream = command("stream", _stream, "work off the files that have arrived for a streaming job", on_target)
@@ -215,6 +350,8 @@ def _conflict(options: argparse.Namespace) -> str | None:
         return "--players and --service-url belong to a refresh"
     if mode == "refresh" and (options.awards or options.from_store or options.strict):
         return "--awards, --from-store and --strict belong to a rebuild"
+    if mode and options.single_line and not options.awards:
+        return "--single-line describes the files of --awards"
     if mode == "refresh" and url and not options.players:
         return "a refresh from --service-url needs --players"
     return None

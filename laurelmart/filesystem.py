@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -71,7 +72,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all; raises FileExistsError if it is there."""
+    """Create a small file that appears whole or not at all; raises FileExistsError if it is there.
+
+    Of two who try at the same moment, just one succeeds on a local disk and on HDFS. An object store
+    whose rename overwrites cannot promise that.
+    """
     folder, name = path.rsplit("/", 1)
     draft = f"{folder}/_{name}.{uuid.uuid4().hex}.draft"
     system, location = _locate(spark, draft)
@@ -80,4 +85,10 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    move(spark, draft, path)
+    if system.getUri().getScheme() != "file":
+        return move(spark, draft, path)
+    # A local rename would replace the other's file, whereas a link fails.
+    try:
+        os.link(location.toUri().getPath(), _locate(spark, path)[1].toUri().getPath())
+    finally:
+        system.delete(location, False)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ ROWS_PER_SALT = 200
 # How many of the heaviest keys are spread. Any other key holds under a thousandth of the rows.
 HOT_KEY_COUNT = 1_000
 
+# The 64-bit words of a Bloom filter: 8 MB, which lets through under 1 % of other rows for five million keys.
+FILTER_WORDS = 2**20
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` with few rows per key.
@@ -48,33 +52,37 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def told_apart(scanned: DataFrame) -> DataFrame:
-    """Add ``_place`` to the rows of a plain scan, so that a hash of all columns separates any two.
-
-    Only for a scan: after a shuffle, a row's place can differ between attempts of a task.
-    """
-    return scanned.withColumn("_place", F.monotonically_increasing_id())
-
-
 def within_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Large ``rows`` cut down to the range that ``keys`` span in their first column, a number or a text.
+    """Large ``rows`` cut down to the range that ``keys`` span in their first column.
 
     The filter reaches the scan, which then skips the row groups of other players or older calls.
     """
     if is_small(rows):
         return rows
     key = keys.columns[0]
-    return rows.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+    # As text, the bounds of a time without a zone pass through Python unchanged.
+    bounds = keys.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    return rows.where(F.col(key).between(*(F.lit(bound).cast(keys.schema[key].dataType) for bound in bounds)))
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Those ``rows`` that match the distinct ``keys``, and as few others as is possible without a shuffle.
 
-    It goes before a join or aggregation that would discard the other rows anyway, so that a small
-    batch does not cause a large table to be shuffled.
+    It goes before a join or aggregation that would discard the other rows anyway, so that a batch
+    does not cause a large table to be shuffled. Keys too many to broadcast travel as a Bloom filter.
     """
     rows = within_range_of(rows, keys)
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
+    if is_small(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys.columns))
+    word = F.pmod(key_hash, F.lit(FILTER_WORDS))
+    # A shift uses only the low six bits of its distance, so these are four independent bits of the word.
+    distances = (F.shiftright(key_hash, place).cast("int") for place in (34, 40, 46, 52))
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), distance) for distance in distances)
+    bits = reduce(lambda some, bit: some.bitwiseOR(bit), single_bits)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), may_match, "left_semi")
 
 
 def unknown_to(rows: DataFrame, known: DataFrame) -> DataFrame:

@@ -39,11 +39,18 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str] = (),
     They follow ``order``, which should tell all rows apart. Without one, nothing is shuffled and
     it is open which row gets which number.
     """
+    return number_and_count(rows, name, order, after)[0]
+
+
+def number_and_count(
+    rows: DataFrame, name: str, order: Sequence[Column | str] = (), after: int = 0
+) -> tuple[DataFrame, int]:
+    """The result of :func:`number_rows`, and how many rows there are."""
     sliced = _sliced(rows, order)
     sizes = dict(sliced.groupBy("_slice").count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
     first_of_slice = constant(list(firsts), "array<bigint>")[F.col("_slice")]
-    return sliced.withColumn(name, first_of_slice + F.col("_place")).drop("_slice", "_place")
+    return sliced.withColumn(name, first_of_slice + F.col("_place")).drop("_slice", "_place"), sum(sizes.values())
 
 
 def look_back(

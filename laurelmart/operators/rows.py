@@ -55,7 +55,7 @@ def distinct_except(rows: DataFrame, known: DataFrame) -> DataFrame:
     return marked.groupBy(*rows.columns).agg(F.count("_known").alias("_known")).where("_known = 0").drop("_known")
 
 
-def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Have the next write of ``rows`` compute the aggregates ``metrics`` on its way.
 
     Observe after the last shuffle: only there does Spark count a repeated task once.

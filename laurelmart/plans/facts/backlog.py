@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laurelmart import schemas
-from laurelmart.operators.joins import lookup_join, told_apart
-from laurelmart.operators.rows import last_per_key
+from laurelmart.operators.joins import narrowed_to, unknown_to
+from laurelmart.operators.rows import last_per_key, stacked
 from laurelmart.plans.facts.refresh import replace_players
 from laurelmart.plans.facts.tables import FACTS, copy_of_stored_facts
 from laurelmart.reporting import Report, report
-from laurelmart.scratch import stage
-from laurelmart.session import literal_rows
-from laurelmart.sources.answers import CALL_ORDER, read_calls
+from laurelmart.scratch import scratch_scope, stage
+from laurelmart.session import literal_rows, together
+from laurelmart.sources.answers import CALL_ORDER, good_calls
 from laurelmart.sources.inputs import DEFAULT_RUN_TIME, Inputs, Members
-from laurelmart.sources.warehouse import Table, Warehouse
+from laurelmart.sources.warehouse import Change, Table, Warehouse
 
 LOAD_LOG = Table(
     "backlog_log",
@@ -31,15 +31,28 @@ LOAD_LOG = Table(
     ),
 )
 
-_LAST_MONTH = "backlog_last_month"
+# Every call that a published batch accounts for. The facts of a player reflect the newest applied one.
+BACKLOG_CALLS = Table(
+    "backlog_calls",
+    schemas.schema(schemas.subset(schemas.API_RESPONSES, ["player_id", *CALL_ORDER]), applied=schemas.BOOLEAN),
+)
+
 
+def _waiting(change: Change, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The calls that no batch accounts for, and of those each month's snapshots that are newer than the applied.
 
-def _set_apart(warehouse: Warehouse, players: DataFrame) -> None:
-    """Move the facts of ``players`` into files of their own, so that later batches rewrite no others."""
-    with warehouse.change() as change:
-        theirs = lookup_join(told_apart(change.read(FACTS)), players, ["player_id"], "left_semi")
-        if change.delete(FACTS, players):
-            change.append(FACTS, theirs)
+    Both are sorted by ``batch_month``, so that each batch skips the others' row groups.
+    """
+    month, order = F.trunc(F.col("requested_at").cast("date"), "month"), F.struct(*CALL_ORDER)
+    known = change.read(BACKLOG_CALLS)
+    unseen = unknown_to(responses.select("player_id", *CALL_ORDER).distinct(), known.select("response_id").distinct())
+    unseen = stage(unseen.withColumn("batch_month", month).sortWithinPartitions("batch_month"))
+
+    good = good_calls(narrowed_to(responses, unseen.select("response_id"))).withColumn("batch_month", month)
+    applied = known.where("applied").groupBy("player_id").agg(F.max(order).alias("newest_applied"))
+    newest = last_per_key(good, ["batch_month", "player_id"], CALL_ORDER).join(applied, "player_id", "left")
+    newer = newest.where(F.col("newest_applied").isNull() | (order > F.col("newest_applied")))
+    return unseen, stage(newer.sortWithinPartitions("batch_month"))
 
 
 def work_off_backlog(
@@ -49,34 +62,32 @@ def work_off_backlog(
     run_time: datetime,
     should_stop: Callable[[int], bool] = lambda batches_left: False,
 ) -> Report:
-    """Refresh the facts from each calendar month of calls in turn, skipping the months already published.
+    """Refresh the facts from each calendar month of calls in turn, skipping the calls already published.
 
-    A month's rows, its log row and the bookmark are published as one, so the backlog should hold
-    whole months. ``should_stop`` is asked when a batch is written but not yet published, with the
-    number of batches left, that one included; if it agrees, the batch is abandoned as in a crash.
+    A late call of a published month makes a further batch for that month, and takes effect unless
+    a newer one of its player has. A batch's rows, calls and log row are published as one.
+    ``should_stop`` is asked when a batch is written but not yet published, with the number of
+    batches left, that one included; if it agrees, the batch is abandoned as in a crash.
     """
-    waiting = responses.withColumn("batch_month", F.trunc(F.col("requested_at").cast("date"), "month"))
-    if last_month := warehouse.change().bookmarks.get(_LAST_MONTH):
-        waiting = waiting.where(F.col("batch_month") > date.fromisoformat(last_month))
-    calls = read_calls(waiting).select(
-        "batch_month", "player_id", (~F.col("failed")).alias("good"), *CALL_ORDER, "headers", "entries"
-    )
-    # Sorted by month, so that each batch skips the others' row groups.
-    newest = stage(
-        last_per_key(calls, ["batch_month", "player_id"], ["good", *CALL_ORDER]).sortWithinPartitions("batch_month")
-    )
-    batches = sorted(newest.groupBy("batch_month").agg(F.count_if("good")).collect())
-    if len(batches) > 2:
-        _set_apart(warehouse, newest.where("good").select("player_id").distinct())
 
+    def write_batch(change: Change, month: date, players: int) -> None:
+        in_month = F.col("batch_month") == month
+        counts, _ = together(
+            change.spark,
+            lambda: replace_players(change, snapshots.where(in_month), members, run_time),
+            lambda: change.append(BACKLOG_CALLS, calls.where(in_month)),
+        )
+        entry = {"batch_month": month, "players_refreshed": players, **counts}
+        change.append(LOAD_LOG, literal_rows(warehouse.spark, [entry], LOAD_LOG.schema))
+
+    unseen, snapshots = _waiting(warehouse.change(), responses)
+    calls = stacked(unseen, snapshots.withColumn("applied", F.lit(True)))
+    batches = sorted(calls.groupBy("batch_month").agg(F.count("applied")).collect())
     published = 0
     for month, players in batches:
         change = warehouse.change()
-        snapshots = newest.where((F.col("batch_month") == month) & F.col("good"))
-        counts = replace_players(change, snapshots, members, run_time)
-        entry = {"batch_month": month, "players_refreshed": players, **counts}
-        change.append(LOAD_LOG, literal_rows(warehouse.spark, [entry], LOAD_LOG.schema))
-        change.bookmarks[_LAST_MONTH] = month.isoformat()
+        with scratch_scope():
+            write_batch(change, month, players)
         if should_stop(len(batches) - published):
             break
         change.publish()

@@ -18,14 +18,14 @@ from laurelmart.functions.numbers import cleaned_rank, integer_or_null
 from laurelmart.functions.text import overlong_columns
 from laurelmart.functions.times import moment
 from laurelmart.operators.joins import lookup_join, narrowed_to
-from laurelmart.operators.ordering import number_rows
+from laurelmart.operators.ordering import number_and_count
 from laurelmart.operators.rows import observed
 from laurelmart.operators.sizes import is_small
 from laurelmart.plans.facts.tables import PLAYER_LIST_NAMES, STORAGE_ORDER, rejects_of
 from laurelmart.plans.ingest.cleaning import QUARANTINED_AWARDS
 from laurelmart.reporting import Report
 from laurelmart.schemas import AWARD_DETAILS, GRAIN, MEMBER_COLUMNS
-from laurelmart.session import together
+from laurelmart.scratch import stage
 from laurelmart.sources.inputs import Members
 from laurelmart.sources.warehouse import Change, Table
 
@@ -42,6 +42,30 @@ def totals(facts: DataFrame) -> Totals:
     return Totals(*facts.agg(F.count("*"), F.zeroifnull(F.max("id"))).first())
 
 
+def totals_of(change: Change, table: Table) -> Totals:
+    """The totals that the last load noted, or else those that a scan of the ids gives."""
+    if table.name not in change.notes:
+        change.notes[table.name] = list(totals(change.read(table, ["id"]))) if change.paths(table) else [0, 0]
+    return Totals(*change.notes[table.name])
+
+
+def remove_facts(change: Change, table: Table, keys: DataFrame) -> int:
+    """Delete the facts of the distinct ``keys`` and count them. The noted totals hold unless the highest id went."""
+    noted = change.notes.get(table.name)
+    deleted = change.delete(table, keys)
+    if noted and deleted and change.read(table, ["id"], where=F.col("id") == noted[1]).count():
+        change.notes[table.name] = [noted[0] - deleted, noted[1]]
+    return deleted
+
+
+def add_facts(change: Change, table: Table, facts: DataFrame) -> int:
+    """Append ``facts``, whose ids follow the table's highest without a gap, and return their number."""
+    before = totals_of(change, table)
+    added = change.append(table, facts)
+    change.notes[table.name] = [before.rows + added, before.highest_id + added]
+    return added
+
+
 def player_members(players: DataFrame) -> DataFrame:
     """One row per player, under the fact table's column names."""
     columns = [F.col(listed).alias(name) for name, listed in PLAYER_LIST_NAMES.items()]
@@ -87,9 +111,9 @@ def grains_of(awards: DataFrame, teams: DataFrame) -> DataFrame:
     return match_teams(ranked, teams)
 
 
-def numbered_grains(awards: DataFrame, teams: DataFrame) -> DataFrame:
-    """The distinct grains of ``awards``, staged, with an ``id`` from 1."""
-    return number_rows(grains_of(awards, teams).distinct(), "id")
+def numbered_grains(awards: DataFrame, teams: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct grains of ``awards``, staged, with an ``id`` from 1, and their number."""
+    return number_and_count(grains_of(awards, teams).distinct(), "id")
 
 
 def with_player_columns(rows: DataFrame, players: DataFrame) -> DataFrame:
@@ -102,7 +126,8 @@ def with_player_columns(rows: DataFrame, players: DataFrame) -> DataFrame:
 def describe(grains: DataFrame, members: Members, clustered: bool = False) -> DataFrame:
     """Complete staged ``grains`` to the 16 business columns, cut :func:`by_season` if ``clustered``.
 
-    The cut follows the last join that shuffles, so that it moves the rows as narrow as it can.
+    The cut follows the last join that shuffles, so that it moves the rows as narrow as it can. It
+    reads them twice, first for a sample, so the result of such a join is staged.
     """
     teams = team_members(members.teams)
     steps = [
@@ -111,7 +136,7 @@ def describe(grains: DataFrame, members: Members, clustered: bool = False) -> Da
     ]
     if clustered:
         shuffling_steps = 2 if not is_small(teams) else 1 if not is_small(members.players) else 0
-        steps.insert(shuffling_steps, by_season)
+        steps[shuffling_steps:shuffling_steps] = [stage, by_season] if shuffling_steps else [by_season]
     return reduce(lambda rows, step: step(rows), steps, grains)
 
 
@@ -153,15 +178,15 @@ def split_by_limits(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame
 
 
 def append_within_limits(change: Change, table: Table, rows: DataFrame) -> Report:
-    """Append the numbered ``rows`` that fit ``table``; keep the others, uncut, in its reject table."""
-    accepted, refused = split_by_limits(rows, table)
-    rows_stored, rows_refused = together(
-        change.spark,
-        lambda: change.append(table, by_season(accepted)),
-        lambda: change.append(rejects_of(table), refused),
+    """Append the numbered ``rows`` that fit ``table``, and in the same pass the others, uncut, to its rejects."""
+    before, refused = totals_of(change, table), F.col("reasons").isNotNull()
+    checked, figures = observed(
+        rows.withColumn("reasons", overlong_columns(table.byte_limits)),
+        highest_id=F.coalesce(F.max(F.when(~refused, F.col("id"))), F.lit(before.highest_id)),
     )
-    highest_id = totals(change.read(table)).highest_id
-    return {"rows_stored": rows_stored, "rows_refused": rows_refused, "highest_id": highest_id}
+    rows_stored, rows_refused = change.append_apart(table, rejects_of(table), checked, aside=refused)
+    change.notes[table.name] = [before.rows + rows_stored, figures.get["highest_id"]]
+    return {"rows_stored": rows_stored, "rows_refused": rows_refused, **figures.get}
 
 
 def replace_within_limits(change: Change, table: Table, rows: DataFrame) -> Report:

@@ -10,7 +10,9 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from laurelmart.operators.joins import lookup_join
 from laurelmart.operators.ordering import number_rows
 from laurelmart.plans.facts import build
 from laurelmart.plans.facts.tables import FACTS, OCCURRENCE_FACTS, rejects_of
@@ -18,25 +20,34 @@ from laurelmart.plans.ingest.cleaning import identified, typed_awards
 from laurelmart.reporting import Report, report
 from laurelmart.schemas import BUSINESS_COLUMNS
 from laurelmart.session import together
+from laurelmart.sources.csv import parsed_once
 from laurelmart.sources.inputs import DEFAULT_RUN_TIME, Inputs, Members
 from laurelmart.sources.warehouse import Change, Warehouse
 
 
-def _rebuild(warehouse: Warehouse, awards: DataFrame, members: Members, load: Callable[[Change], Report]) -> Report:
-    """Publish what ``load`` writes together with the quarantined awards."""
+def _rebuild(
+    warehouse: Warehouse, awards: DataFrame, members: Members, load: Callable[[Change, DataFrame], Report]
+) -> Report:
+    """Publish what ``load`` makes of the awards together with the quarantined ones."""
+    awards = parsed_once(awards)
     with warehouse.change() as change:
         intake, loaded = together(
-            warehouse.spark, lambda: build.screen_awards(change, awards, members.teams), lambda: load(change)
+            warehouse.spark, lambda: build.screen_awards(change, awards, members.teams), lambda: load(change, awards)
         )
     return intake | loaded
 
 
+def _distinct_facts(awards: DataFrame, members: Members, run_time: datetime) -> DataFrame:
+    numbered, _ = build.numbered_grains(identified(awards), members.teams)
+    return build.new_facts(numbered, members, run_time, clustered=True)
+
+
 def rebuild_facts(warehouse: Warehouse, awards: DataFrame, members: Members, run_time: datetime) -> Report:
     """Replace the facts with one row per distinct award that has a known team. Ids start at 1."""
 
-    def load(change: Change) -> Report:
-        numbered = build.numbered_grains(identified(awards), members.teams)
-        return {"rows_loaded": change.replace(FACTS, build.new_facts(numbered, members, run_time, clustered=True))}
+    def load(change: Change, parsed: DataFrame) -> Report:
+        change.recreate(FACTS)
+        return {"rows_loaded": build.add_facts(change, FACTS, _distinct_facts(parsed, members, run_time))}
 
     figures = _rebuild(warehouse, awards, members, load)
     return report("rebuild", **figures, duplicates_removed=figures["candidates"] - figures["rows_loaded"])
@@ -48,9 +59,8 @@ def rebuild_within_limits(warehouse: Warehouse, awards: DataFrame, members: Memb
     Rows are numbered before the check, so each gap in the ids can be found in the reject table.
     """
 
-    def load(change: Change) -> Report:
-        numbered = build.numbered_grains(identified(awards), members.teams)
-        return build.replace_within_limits(change, FACTS, build.new_facts(numbered, members, run_time))
+    def load(change: Change, parsed: DataFrame) -> Report:
+        return build.replace_within_limits(change, FACTS, _distinct_facts(parsed, members, run_time))
 
     return report("rebuild within limits", **_rebuild(warehouse, awards, members, load))
 
@@ -59,16 +69,19 @@ def numbered_occurrences(awards: DataFrame, teams: DataFrame) -> DataFrame:
     """The grain of each distinct typed award and matching team, staged, with an ``id`` from 1.
 
     Awards that differ only in their week, month or printed name give equal grains, and all stay.
+    Those without a team are dropped before they are typed or shuffled.
     """
-    occurrences = typed_awards(awards).distinct().withColumnRenamed("person_id", "player_id")
+    names = teams.select(F.upper("full_name").alias("_team"))
+    with_team = lookup_join(awards.withColumn("_team", F.upper("team")), names, ["_team"], "left_semi")
+    occurrences = typed_awards(with_team).distinct().withColumnRenamed("person_id", "player_id")
     return number_rows(build.match_teams(occurrences, teams), "id")
 
 
 def rebuild_occurrences(warehouse: Warehouse, awards: DataFrame, members: Members) -> Report:
     """Replace the occurrence facts, refusing the rows that an SQL warehouse would."""
 
-    def load(change: Change) -> Report:
-        rows = build.describe(numbered_occurrences(awards, members.teams), members)
+    def load(change: Change, parsed: DataFrame) -> Report:
+        rows = build.describe(numbered_occurrences(parsed, members.teams), members, clustered=True)
         return build.replace_within_limits(change, OCCURRENCE_FACTS, rows)
 
     return report("rebuild per occurrence", **_rebuild(warehouse, awards, members, load))

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import replace
-from datetime import datetime
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laurelmart import schemas
 from laurelmart.plans.facts import build
-from laurelmart.plans.facts.refresh import take_snapshots
+from laurelmart.plans.facts.daily import DailyLoad
 from laurelmart.plans.facts.tables import FACTS, rejects_of
+from laurelmart.plans.facts.targets import DatabaseTarget
 from laurelmart.reporting import Report, report
 from laurelmart.scratch import stage
 from laurelmart.session import together
-from laurelmart.sources.answers import awards_of
 from laurelmart.sources.database import Database, embedded_database
-from laurelmart.sources.inputs import Inputs, Members
+from laurelmart.sources.inputs import DEFAULT_RUN_TIME, Inputs
 from laurelmart.sources.warehouse import Warehouse
 
 # The session setting with the JDBC URL. A setting keeps the password off the command line.
@@ -50,38 +51,23 @@ def control_totals(database: Database, table_name: str) -> DataFrame:
     return database.query(sql).to(CONTROL_TOTALS)
 
 
-def append_facts(database: Database, table_name: str, facts: DataFrame, rejects: Warehouse) -> Report:
-    """Append ``facts`` to the table, which is created if missing. Overlong rows go to ``rejects``."""
-    table = replace(FACTS, name=table_name)
+def append_facts(
+    database: Database, table_name: str, facts: DataFrame, rejects: Warehouse, replacing: bool = False
+) -> Report:
+    """Add ``facts`` to the table, or have them replace its rows. Overlong rows go to ``rejects``."""
+    table, write = replace(FACTS, name=table_name), database.replace if replacing else database.append
     accepted, refused = build.split_by_limits(facts, table)
     with rejects.change() as change:
+        if replacing:
+            change.recreate(rejects_of(table))
         appended, set_aside = together(
-            database.spark, lambda: database.append(table, accepted), lambda: change.append(rejects_of(table), refused)
+            database.spark, lambda: write(table, accepted), lambda: change.append(rejects_of(table), refused)
         )
     return report(
         "database append", rows_appended=appended, rows_refused=set_aside, highest_id=highest_id(database, table_name)
     )
 
 
-def refresh_facts(
-    database: Database, table_name: str, responses: DataFrame, members: Members, run_time: datetime, rejects: Warehouse
-) -> Report:
-    """Replace the rows of each player who has a good call with the newest one's, in one transaction.
-
-    New ids follow the highest in the table before the removal. Overlong rows go to ``rejects``.
-    """
-    table = replace(FACTS, name=table_name)
-    database.create(table)
-    with rejects.change() as change:
-        snapshots, intake = take_snapshots(change, responses)
-        numbered = build.numbered_grains(awards_of(snapshots), members.teams)
-        facts = build.new_facts(numbered, members, run_time, highest_id(database, table_name))
-        accepted, refused = build.split_by_limits(facts, table)
-        set_aside = change.append(rejects_of(table), refused)
-        deleted, added = database.upsert(table, accepted, snapshots.select("player_id"))
-    return report("database refresh", **intake, rows_deleted=deleted, rows_added=added, rows_refused=set_aside)
-
-
 def _session_database(spark: SparkSession) -> AbstractContextManager[Database]:
     """The database that the session names, or else an embedded one."""
     url = spark.conf.get(DATABASE_URL, None)
@@ -94,3 +80,15 @@ def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
     with _session_database(spark) as database:
         append_facts(database, "award_facts", facts, Warehouse.fresh(spark))
         return stage(control_totals(database, "award_facts"))
+
+
+def warehouse_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table of an SQL database after two scheduled runs: a rebuild, and a refresh on the next day."""
+    inputs = Inputs(spark, data_dir)
+    with _session_database(spark) as database:
+        target = partial(DatabaseTarget, database, "daily_facts")
+        logs = Warehouse.fresh(spark)
+        load = DailyLoad(logs, inputs.members, inputs.alert_subscriptions, DEFAULT_RUN_TIME, target=target)
+        load.rebuild(inputs.raw_awards)
+        replace(load, run_time=DEFAULT_RUN_TIME + timedelta(days=1)).refresh(lambda: inputs.api_responses)
+        return stage(database.read(replace(FACTS, name="daily_facts"), split_by="id"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from laurelmart import schemas
 from laurelmart.sources.inputs import Inputs
 from laurelmart.sources.warehouse import Table, Warehouse
@@ -9,8 +12,15 @@ from laurelmart.sources.warehouse import Table, Warehouse
 # Seasons lie together, and within a season the rows ascend by player.
 STORAGE_ORDER = ("season", "player_id")
 
+
+def season_folder(season: Column | str = "season") -> Column:
+    """A folder name for any season. The season itself stays in the files, so null and empty still differ."""
+    regular = F.nullif(F.regexp_extract(season, r"\A[0-9]{4}(-[0-9]{2})?\z", 0), F.lit(""))
+    return F.coalesce(regular, F.concat(F.lit("other-"), F.md5(season)), F.lit("unknown"))
+
+
 # One row per distinct award of a player with a team, stamped with its load time.
-FACTS = Table("facts", schemas.STORED_FACTS, STORAGE_ORDER, byte_limits=schemas.BYTE_LIMITS)
+FACTS = Table("facts", schemas.STORED_FACTS, STORAGE_ORDER, byte_limits=schemas.BYTE_LIMITS, folder_of=season_folder)
 
 # One row each time an award was given, so that weekly and monthly awards can be counted.
 OCCURRENCE_FACTS = Table(

@@ -23,16 +23,11 @@ def catch_up(store: HarvestStore, responses: DataFrame) -> Report:
     """Make the store and the cache say of each player with a good call what the newest one says."""
     snapshots = stage(newest_per_player(good_calls(responses)))
 
-    def against_snapshots(awards: DataFrame, how: str) -> DataFrame:
-        keyed = awards.withColumn("player_id", integer_or_null(F.col("person_id")))
-        return lookup_join(keyed, snapshots.select("player_id"), ["player_id"], how)
-
     def replace_awards() -> Report:
-        removed = change.rewrite(
-            store.awards,
-            affected=lambda awards: against_snapshots(awards, "left_semi"),
-            revise=lambda awards: against_snapshots(awards, "left_anti"),
-        )
+        spellings = change.read(store.awards, ["person_id"]).distinct()
+        keyed = stage(spellings.withColumn("player_id", integer_or_null(F.col("person_id"))))
+        outdated = lookup_join(keyed, snapshots.select("player_id"), ["player_id"], "left_semi")
+        removed = change.delete(store.awards, stage(outdated.select("person_id")))
         return {"awards_removed": removed, "awards_added": change.append(store.awards, awards_to_store(snapshots))}
 
     answered = snapshots.select(F.col("player_id").alias("id"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -29,27 +30,44 @@ class Sweeps(NamedTuple):
     failed: int
 
 
-def _pending(store: HarvestStore, players: DataFrame) -> tuple[DataFrame, int]:
-    """The pending players, staged, and the number of players who have awards in the store."""
-    standing, figures = observed(store.standings(players), with_awards=F.count_if(F.col("award_rows") > 0))
-    return stage(pending_in(standing)), figures.get["with_awards"]
+def _standing(store: HarvestStore, players: DataFrame) -> tuple[DataFrame, Report]:
+    """The staged standings, and how many players have awards, are settled and are pending."""
+    has_awards = F.col("award_rows") > 0
+    is_settled = has_awards | F.col("cached")
+    standing, figures = observed(
+        store.standings(players),
+        with_awards=F.count_if(has_awards),
+        settled=F.count_if(is_settled),
+        pending=F.count_if(~is_settled),
+    )
+    return stage(standing), figures.get
 
 
 def download(
     store: HarvestStore, service: AwardsService, players: DataFrame, limits: Limits = NO_LIMITS
 ) -> tuple[DataFrame, Report]:
-    """Ask once for each pending player, within ``limits``, and save what was settled.
+    """Ask once for each pending player, within ``limits``, and save what was settled wave by wave.
 
     Returns each pending player's ``outcome``, ``ask_no`` and ``award_rows``, and the counts. A
     player whose request failed or who was not reached stays pending for the next run.
     """
-    pending, players_before = _pending(store, players)
-    answers, stop_reason = ask_within_limits(service, pending, limits)
-    saved, (asked, failed, with_awards) = together(
-        pending.sparkSession,
-        lambda: store.save(answers),
-        answers.agg(F.count("*"), F.count_if("failed"), F.count_if(F.col("award_rows") > 0)).first,
-    )
+    return _download(store, service, *_standing(store, players), limits)
+
+
+def _download(
+    store: HarvestStore, service: AwardsService, standing: DataFrame, before: Report, limits: Limits
+) -> tuple[DataFrame, Report]:
+    def save(wave: DataFrame) -> None:
+        tally = wave.agg(
+            F.count("*").alias("players_asked"),
+            F.count_if("failed").alias("failed_requests"),
+            F.count_if(F.col("award_rows") > 0).alias("players_in_store"),
+        )
+        saved, asked = together(wave.sparkSession, lambda: store.save(wave), tally.first)
+        counts.update(saved | asked.asDict())
+
+    pending, counts = pending_in(standing), Counter(players_in_store=before["with_awards"])
+    answers, stop_reason = ask_within_limits(service, pending, limits, save=save)
     outcome = (
         F.when(F.col("award_rows") > 0, "awards")
         .when(F.col("award_rows") == 0, "empty")
@@ -59,14 +77,7 @@ def download(
     outcomes = pending.join(answers, "player_id", "left").select(
         "player_id", outcome.alias("outcome"), "ask_no", F.zeroifnull("award_rows").alias("award_rows")
     )
-    return outcomes, report(
-        "download",
-        players_asked=asked,
-        failed_requests=failed,
-        **saved,
-        players_in_store=players_before + with_awards,
-        stop_reason=stop_reason,
-    )
+    return outcomes, report("download", **counts, stop_reason=stop_reason)
 
 
 def download_until_done(store: HarvestStore, service: AwardsService, players: DataFrame) -> tuple[DataFrame, Report]:
@@ -75,9 +86,9 @@ def download_until_done(store: HarvestStore, service: AwardsService, players: Da
     Answers are saved as soon as the service hands them over, so a stop between sweeps loses none.
     Returns how each player who was pending fared, and the counts per sweep.
     """
-    pending, _ = _pending(store, players)
+    standing, before = _standing(store, players)
     progress = []
-    for answers in service.keep_asking(pending):
+    for answers in service.keep_asking(pending_in(standing)):
         store.save(answers)
         progress.append(answers.select("player_id", "attempts", "response_id", "award_rows"))
     outcomes = last_per_key(stacked(*progress), ["player_id"], ["attempts"]).select(
@@ -87,7 +98,8 @@ def download_until_done(store: HarvestStore, service: AwardsService, players: Da
         F.when(F.col("award_rows").isNotNull(), F.col("response_id")).alias("response_id"),
         F.zeroifnull("award_rows").alias("award_rows"),
     )
-    return outcomes, report("download until done", sweeps=_sweeps(outcomes))
+    counts = {"settled_before": before["settled"], "pending_before": before["pending"]}
+    return outcomes, report("download until done", **counts, sweeps=_sweeps(outcomes))
 
 
 def _sweeps(outcomes: DataFrame) -> list[Sweeps]:
@@ -107,16 +119,17 @@ def _sweeps(outcomes: DataFrame) -> list[Sweeps]:
 def harvest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's saved download state after asking once for all pending players, with the store kept as CSV."""
     inputs, store = Inputs(spark, data_dir), HarvestStore.as_csv(Warehouse.fresh(spark))
-    store.add(inputs.raw_awards, inputs.no_award_players)
-    outcomes, _ = download(store, RecordedService(inputs.api_responses), inputs.players)
+    store.take_over(inputs.raw_awards, inputs.no_award_players)
+    earlier, (standing, before) = store.warehouse.change(), _standing(store, inputs.players)
+    _download(store, RecordedService(inputs.api_responses), standing, before, NO_LIMITS)
     known_rows = F.when((F.col("award_rows") > 0) | F.col("cached"), F.col("award_rows"))
     return (
-        store.standings(inputs.players)
+        store.standings_since(earlier, standing)
         .where("listed")
-        .join(outcomes.select("player_id", "outcome"), "player_id", "left")
+        .join(pending_in(standing).withColumn("asked", F.lit(True)), "player_id", "left")
         .select(
             "player_id",
-            F.col("outcome").isNotNull().alias("asked"),
+            F.col("asked").isNotNull().alias("asked"),
             "award_rows",
             harvest_state(known_rows).alias("harvest_state"),
         )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laurelmart.functions.aggregates import total
-from laurelmart.operators.ordering import look_back, number_rows
+from laurelmart.operators.ordering import look_back, number_and_count
 from laurelmart.operators.rows import stacked
 from laurelmart.scratch import stage
 from laurelmart.sources.service import AwardsService
@@ -45,38 +45,48 @@ def ask_within_limits(
     players: DataFrame,
     limits: Limits,
     count_errors: Callable[[DataFrame], DataFrame] = failed_requests,
+    save: Callable[[DataFrame], object] = lambda answers: None,
 ) -> tuple[DataFrame, str]:
     """The answers of the players reached, each with its ``ask_no`` from 1, and the reason for the stop.
 
     The result is that of asking one player after another, but they are asked in parallel, in waves
-    that double in size. Answers past the stop are discarded. Without limits everybody is asked at
-    once and ``ask_no`` is null. The reason is ``finished``, ``player_limit`` or ``error_limit``.
+    of the service's choosing, and each wave's answers go to ``save`` before the next begins. If one
+    answer can bring several errors, those past the stop are discarded. Without limits the order is
+    open and ``ask_no`` is null. The reason is ``finished``, ``player_limit`` or ``error_limit``.
     """
+    waves: list[DataFrame] = []
     if limits == NO_LIMITS:
-        return service.ask(players).withColumn("ask_no", F.lit(None).cast("bigint")), "finished"
-
-    queue = number_rows(players, "ask_no", order=["player_id"])
-    waiting = queue.count()
+        count = players.count() // service.wave_size(None) + 1
+        for number in range(count):
+            wave = players.where(F.pmod(F.xxhash64("player_id"), F.lit(count)) == number)
+            waves.append(service.ask(wave).withColumn("ask_no", F.lit(None).cast("bigint")))
+            save(waves[-1])
+        return stacked(*waves), "finished"
+
+    queue, waiting = number_and_count(players, "ask_no", order=["player_id"])
     last = waiting if limits.players == UNLIMITED else min(waiting, limits.players)
-    last = 0 if limits.errors == 0 else last
-    size = last if limits.errors == UNLIMITED else service.first_wave
-    waves, asked, errors = [], 0, 0
+    asked, errors_left = 0, None if limits.errors == UNLIMITED else limits.errors
+    last = 0 if errors_left == 0 else last
     while not waves or asked < last:
+        first, asked = asked + 1, min(asked + service.wave_size(errors_left), last)
         # Staged, a wave is known to be small however long the queue is.
-        wave = stage(queue.where(F.col("ask_no").between(asked + 1, min(asked + size, last))))
-        waves.append(service.ask(wave).join(wave, "player_id"))
-        asked, size = asked + size, 2 * size
-        if limits.errors > 0:
-            found, spent_at = _spend(count_errors(waves[-1]), limits.errors - errors)
-            errors, last = errors + found, spent_at or last
+        wave = stage(queue.where(F.col("ask_no").between(first, asked)))
+        answers = service.ask(wave).join(wave, "player_id")
+        if errors_left:
+            found, spent_at = _spend(count_errors(answers), errors_left)
+            errors_left, last = errors_left - found, spent_at or last
+        waves.append(answers.where(F.col("ask_no") <= last))
+        save(waves[-1])
 
     reason = "finished" if last == waiting else "player_limit" if last == limits.players else "error_limit"
-    return stacked(*waves).where(F.col("ask_no") <= last), reason
+    return stacked(*waves), reason
 
 
 def _spend(errors: DataFrame, budget: int) -> tuple[int, int | None]:
     """The sum of ``errors``, and the ``ask_no`` at which it reaches ``budget``, if it does."""
     per_player = errors.where(F.col("errors") > 0).groupBy("ask_no").agg(F.sum("errors").alias("errors"))
+    if (found := per_player.agg(total("errors")).first()[0]) < budget:
+        return found, None
     running = look_back(per_player, [], ["ask_no"], sums={"earlier": F.col("errors")})
     spent = F.col("earlier") + F.col("errors") >= budget
-    return tuple(running.agg(total("errors"), F.min(F.when(spent, F.col("ask_no")))).first())
+    return found, running.where(spent).agg(F.min("ask_no")).first()[0]

@@ -14,7 +14,7 @@ from laurelmart.reporting import Report
 from laurelmart.session import together
 from laurelmart.sources.answers import awards_of
 from laurelmart.sources.inputs import Inputs
-from laurelmart.sources.warehouse import Table, Warehouse
+from laurelmart.sources.warehouse import Change, Table, Warehouse
 
 AWARDS = Table("award_store", schemas.RAW_AWARDS)
 CACHE = Table("no_award_cache", schemas.NO_AWARD_PLAYERS)
@@ -91,6 +91,21 @@ class HarvestStore:
         saved = self.warehouse.change()
         return standings(players, saved.read(self.awards), saved.read(self.cache))
 
+    def standings_since(self, earlier: Change, standing: DataFrame) -> DataFrame:
+        """The ``standing`` of an ``earlier`` version, brought up to date from just the files saved since."""
+        saved = self.warehouse.change()
+        awards, cache = (saved.appended_since(earlier, table) for table in (self.awards, self.cache))
+        return (
+            stacked(standing, standings(cache.limit(0), awards, cache))
+            .groupBy("player_id")
+            .agg(*(F.max(name).alias(name) for name in ("listed", "cached")), F.sum("award_rows").alias("award_rows"))
+        )
+
+    def take_over(self, awards: DataFrame, cached: DataFrame) -> None:
+        """Start as the ``awards`` and ``cached`` ids of earlier downloads, unless something has been saved here."""
+        if not self.warehouse.change().has(self.awards):
+            self.add(awards, cached)
+
     def add(self, awards: DataFrame, cached: DataFrame) -> Report:
         """Append raw ``awards`` to the store and the ids of ``cached`` to the cache."""
         with self.warehouse.change() as change:

@@ -11,6 +11,7 @@ from laurelmart.functions.times import date_or_null
 from laurelmart.operators.rows import observed
 from laurelmart.reporting import Report, report
 from laurelmart.session import together
+from laurelmart.sources.csv import parsed_once
 from laurelmart.sources.inputs import Inputs
 from laurelmart.sources.warehouse import Table, Warehouse
 
@@ -59,7 +60,7 @@ def typed_awards(awards: DataFrame) -> DataFrame:
 
 def clean_awards(warehouse: Warehouse, awards: DataFrame) -> Report:
     """Replace the staging table with the distinct typed awards, and quarantine those without a player."""
-    readable = integer_or_null(F.col("person_id")).isNotNull()
+    awards, readable = parsed_once(awards), integer_or_null(F.col("person_id")).isNotNull()
     counted, figures = observed(
         awards,
         awards_read=F.count("*"),

@@ -2,26 +2,43 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from laurelmart import schemas
+from laurelmart import filesystem, schemas, scratch
+from laurelmart.operators.rows import conformed, observed
 from laurelmart.reporting import Report, report
-from laurelmart.sources.csv import read_awards_csv
+from laurelmart.sources.csv import read_awards_csv, write_csv
 from laurelmart.sources.inputs import Inputs
-from laurelmart.sources.warehouse import Table, Warehouse
 
-AWARD_EXPORT = Table("award_export", schemas.RAW_AWARDS, csv_header=schemas.STANDARD_HEADER)
+# An empty file that marks a folder as an export, and so as one that the next export may take the place of.
+EXPORT_MARK = "_AWARD_EXPORT"
+
 
+def export_awards(awards: DataFrame, folder: str) -> Report:
+    """Make ``folder`` hold all ``awards`` and nothing else, so that a scheduled load can always name it.
 
-def export_awards(warehouse: Warehouse, awards: DataFrame) -> Report:
-    """Replace the earlier export with all ``awards``, and report the ``folder`` that holds the new files."""
-    with warehouse.change() as change:
-        rows = change.replace(AWARD_EXPORT, awards)
-    (folder,) = change.paths(AWARD_EXPORT)
-    return report("award export", rows_written=rows, folder=folder)
+    The files are written beside it and take its place when they are complete. The earlier export is
+    kept, under the name reported as ``earlier``. A folder that is not an export is refused.
+    """
+    spark = awards.sparkSession
+    folder, tag = filesystem.qualified(spark, folder), uuid.uuid4().hex
+    earlier = f"{folder}.before-{tag}" if filesystem.exists(spark, folder) else None
+    if earlier and not filesystem.exists(spark, f"{folder}/{EXPORT_MARK}"):
+        raise FileExistsError(f"{folder} is there, and is not an earlier export")
+    draft = f"{folder}.draft-{tag}"
+    rows, figures = observed(conformed(awards, schemas.RAW_AWARDS), rows_written=F.count("*"))
+    write_csv(rows, draft, schemas.STANDARD_HEADER)
+    filesystem.create_text(spark, f"{draft}/{EXPORT_MARK}", "")
+    if earlier:
+        filesystem.move(spark, folder, earlier)
+    filesystem.move(spark, draft, folder)
+    return report("award export", **figures.get, folder=folder, earlier=earlier)
 
 
 def awards_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw awards as they come back from an export to header CSV."""
-    exported = export_awards(Warehouse.fresh(spark), Inputs(spark, data_dir).raw_awards)
+    exported = export_awards(Inputs(spark, data_dir).raw_awards, scratch.new_folder(spark, "export"))
     return read_awards_csv(spark, exported["folder"])

@@ -1,29 +1,25 @@
-"""Laying the fact table out in one folder per season. This also merges the small files of many refreshes."""
+"""Laying the fact table out in one folder per season. This also folds in the deletes and small files of refreshes."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from laurelmart.operators.joins import told_apart
 from laurelmart.plans.facts import build
-from laurelmart.plans.facts.tables import FACTS, copy_of_stored_facts
+from laurelmart.plans.facts.tables import FACTS, copy_of_stored_facts, season_folder
 from laurelmart.reporting import Report, report
 from laurelmart.sources.inputs import Inputs
 from laurelmart.sources.warehouse import Warehouse
 
 
-def season_folder(season: Column) -> Column:
-    """A folder name for any season. The season itself stays in the files, so null and empty still differ."""
-    regular = season.rlike(r"\A[0-9]{4}(-[0-9]{2})?\z")
-    return F.when(season.isNull(), "unknown").when(regular, season).otherwise(F.concat(F.lit("other-"), F.md5(season)))
-
-
 def lay_out_by_season(warehouse: Warehouse) -> Report:
-    """Rewrite the facts so that each file holds one season, ordered by player. A large season gets many files."""
+    """Rewrite the facts so that each file holds one season, ordered by player, and keep later writes so.
+
+    A large season gets many files.
+    """
     with warehouse.change() as change:
-        facts = build.by_season(told_apart(change.read(FACTS)))
-        rows = change.replace(FACTS, facts, folder_by=season_folder(F.col("season")))
+        change.lay_out(FACTS)
+        rows = change.replace(FACTS, build.by_season(change.read(FACTS)))
     return report("season layout", rows_written=rows)
 
 
@@ -31,7 +27,8 @@ def read_season(warehouse: Warehouse, season: str | None) -> DataFrame:
     """The facts of one season. The files in other seasons' folders are not opened."""
     wanted = F.lit(season).cast("string")
     folder = F.regexp_extract("_metadata.file_path", r"/part=([^/]+)/[^/]+\z", 1)
-    return warehouse.read(FACTS).where(folder.isin(season_folder(wanted), "") & F.col("season").eqNullSafe(wanted))
+    in_folder = warehouse.change().read(FACTS, where=folder.isin(season_folder(wanted), ""))
+    return in_folder.where(F.col("season").eqNullSafe(wanted))
 
 
 def season_spread(facts: DataFrame, all_rows: int) -> DataFrame:

@@ -23,7 +23,7 @@ from laurelmart.schemas import BUSINESS_COLUMNS, FACT_COLUMNS
 from laurelmart.scratch import stage
 from laurelmart.session import together
 from laurelmart.sources.inputs import DEFAULT_RUN_TIME, Inputs, Members
-from laurelmart.sources.warehouse import Table, Warehouse
+from laurelmart.sources.warehouse import Table, Transform, Warehouse
 
 # The first, second and third selections as a faulty loader stored them: ten times too high.
 INFLATED_RANKS = (10, 20, 30)
@@ -37,6 +37,17 @@ def _stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
     return rows.withColumn("fh_proceso", F.when(F.col("changed"), moment(run_time)).otherwise(F.col("fh_proceso")))
 
 
+def _correct(warehouse: Warehouse, corrected: Transform) -> int:
+    """Write anew the facts of the players who have a row that ``corrected`` marks as ``changed``; count those rows."""
+    with warehouse.change() as change:
+        affected = corrected(change.read(FACTS)).where("changed").groupBy("player_id").count()
+        affected, figures = observed(affected, rows=total("count"))
+        players = stage(affected).select("player_id")
+        if figures.get["rows"]:
+            change.merge(FACTS, players, lambda rows: build.by_season(corrected(rows)))
+    return figures.get["rows"]
+
+
 def repair_ranks(warehouse: Warehouse, run_time: datetime) -> Report:
     """Turn the ranks 10, 20 and 30 into 1, 2 and 3. Rows that become equal are not merged."""
     rank = F.col("all_nba_team_number")
@@ -45,12 +56,7 @@ def repair_ranks(warehouse: Warehouse, run_time: datetime) -> Report:
         "all_nba_team_number": F.when(inflated, (rank / 10).cast("int")).otherwise(rank),
         "changed": inflated,
     }
-    with warehouse.change() as change:
-        corrected = change.rewrite(
-            FACTS,
-            affected=lambda rows: rows.where(inflated),
-            revise=lambda rows: _stamped(rows.withColumns(corrections), run_time),
-        )
+    corrected = _correct(warehouse, lambda rows: _stamped(rows.withColumns(corrections), run_time))
     return report("rank repair", rows_corrected=corrected)
 
 
@@ -75,9 +81,7 @@ def resync_members(warehouse: Warehouse, members: Members, run_time: datetime) -
         with_players = _take_over(rows.withColumn("changed", F.lit(False)), players, "player_id")
         return _stamped(_take_over(with_players, teams, "team_id"), run_time)
 
-    with warehouse.change() as change:
-        changed = change.rewrite(FACTS, affected=lambda rows: resynced(rows).where("changed"), revise=resynced)
-    return report("member resync", rows_changed=changed)
+    return report("member resync", rows_changed=_correct(warehouse, resynced))
 
 
 def compact_duplicates(warehouse: Warehouse) -> tuple[DataFrame, Report]:

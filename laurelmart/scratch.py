@@ -5,13 +5,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from laurelmart import filesystem
-from laurelmart.session import is_local
+from laurelmart.session import configured, is_local
 
 # With this setting, Spark drops the shuffle files of a statement as soon as the statement ends.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -57,18 +57,12 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Free the disk that each statement of the block shuffles to at once, not at some later garbage collection.
 
     It suits steps whose results are staged, because nothing reads their shuffles again.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return configured(spark, SHUFFLE_CLEANUP, "true")
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from laurelmart import schemas
+from laurelmart.scratch import stage
 
 # Fields may hold line breaks, so one task reads a whole file. This keeps the files moderate.
 ROWS_PER_FILE = 500_000
@@ -31,12 +32,17 @@ def write_csv(rows: DataFrame, folder: str, header: Sequence[str]) -> None:
     rows.toDF(*header).write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
-def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType, header: Sequence[str]) -> DataFrame:
-    """Read files that start with ``header`` into ``schema``. Another header fails the read."""
+def read_csv(
+    spark: SparkSession, paths: str | Sequence[str], schema: StructType, header: Sequence[str], single_line: bool = False
+) -> DataFrame:
+    """Read files that start with ``header`` into ``schema``. Another header fails the read.
+
+    If the feed promises ``single_line`` records, with no line break in a field, many tasks share a file.
+    """
     in_file = schemas.renamed(schema, dict(zip(schema.names, header, strict=True)))
     reader = spark.read.schema(in_file).options(
         **_DIALECT,
-        multiLine=True,
+        multiLine=not single_line,
         enforceSchema=False,
         mode="FAILFAST",
         # Spark reads "" as null too, unless the marker for null is some other text.
@@ -47,9 +53,15 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType
     return reader.csv(paths if isinstance(paths, str) else list(paths)).toDF(*schema.names)
 
 
-def read_awards_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_awards_csv(spark: SparkSession, paths: str | Sequence[str], single_line: bool = False) -> DataFrame:
     """Read award files with the standard header as 14 text columns."""
-    return read_csv(spark, paths, schemas.RAW_AWARDS, schemas.STANDARD_HEADER)
+    return read_csv(spark, paths, schemas.RAW_AWARDS, schemas.STANDARD_HEADER, single_line)
+
+
+def parsed_once(rows: DataFrame) -> DataFrame:
+    """``rows`` made cheap to read again: staged as Parquet if they come from CSV, and else as they are."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves().mkString("").splitlines()
+    return stage(rows) if any(source.endswith(" csv") for source in sources) else rows
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

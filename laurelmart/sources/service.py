@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import sys
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import count
 from typing import Protocol
 from urllib.error import HTTPError
 from urllib.request import urlopen
@@ -19,7 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from laurelmart import schemas
 from laurelmart.operators.joins import lookup_join, narrowed_to
-from laurelmart.operators.rows import first_per_key
+from laurelmart.operators.ordering import number_and_count
+from laurelmart.operators.rows import first_per_key, stacked
 from laurelmart.scratch import stage
 from laurelmart.sources.answers import CALL_ORDER, good_calls, read_calls
 
@@ -34,8 +35,8 @@ _ANSWER_COLUMNS = ("player_id", "response_id", "failed", "headers", "entries", "
 class AwardsService(Protocol):
     """What the download jobs need from the service. ``players`` always has distinct ``player_id``s."""
 
-    # How many players to ask at once before the first look at an error limit.
-    first_wave: int
+    def wave_size(self, errors_left: int | None) -> int:
+        """How many players to ask before their answers are saved, without a request past an error limit."""
 
     def responses_for(self, players: DataFrame) -> DataFrame:
         """The raw calls for ``players``, in the layout of ``api_responses``."""
@@ -44,7 +45,7 @@ class AwardsService(Protocol):
         """One parsed answer per player, staged, so that reading it again asks nobody."""
 
     def keep_asking(self, players: DataFrame) -> Iterator[DataFrame]:
-        """Ask each player again until an answer comes or the service has no further attempt for them.
+        """Ask each player again until an answer comes or there is no more hope of one.
 
         Each step yields answers as :meth:`ask` does, with each player's ``attempts`` so far.
         """
@@ -55,16 +56,24 @@ class RecordedService:
     """Answers from a table of calls: a player's k-th attempt gets their k-th call, or fails without one."""
 
     responses: DataFrame
-    first_wave: int = sys.maxsize
+    players_per_wave: int = 50_000_000
+
+    def wave_size(self, errors_left: int | None) -> int:
+        """Looking up a recorded call sends no request, so an error limit does not make the waves smaller."""
+        return self.players_per_wave
 
     def responses_for(self, players: DataFrame) -> DataFrame:
         return lookup_join(self.responses, players.select("player_id"), ["player_id"], "left_semi")
 
     def ask(self, players: DataFrame) -> DataFrame:
+        """The earliest calls are chosen on narrow columns, so that only their payloads are parsed and moved."""
         players = players.select("player_id")
-        calls = narrowed_to(self.responses, players).select("player_id", *CALL_ORDER, "http_status", "payload")
-        earliest = first_per_key(calls, ["player_id"], CALL_ORDER)
-        return stage(read_calls(players.join(earliest, "player_id", "left")).select(*_ANSWER_COLUMNS))
+        calls = narrowed_to(self.responses.select("player_id", *CALL_ORDER), players)
+        earliest = calls.groupBy("player_id").agg(F.min(F.struct(*CALL_ORDER)).response_id.alias("response_id"))
+        chosen = stage(players.join(earliest, "player_id", "left"))
+        bodies = narrowed_to(self.responses.select(*chosen.columns, "http_status", "payload"), chosen)
+        answers = read_calls(bodies).drop("payload").dropDuplicates(chosen.columns)
+        return stage(chosen.join(answers, chosen.columns, "left").fillna({"failed": True}).select(*_ANSWER_COLUMNS))
 
     def keep_asking(self, players: DataFrame) -> Iterator[DataFrame]:
         """The first attempts, which settle most players, and then all later ones in a single step."""
@@ -94,14 +103,21 @@ class RecordedService:
 
 @dataclass(frozen=True)
 class LiveService:
-    """Calls ``request`` on the executors, with at most ``tasks * threads`` requests open at a time."""
+    """Calls ``request`` on the executors, with at most ``tasks * threads`` requests open at a time.
+
+    A task asks for at most ``players_per_task``, which is all that the loss of an executor repeats.
+    """
 
     request: Request
     timeout: float = REQUEST_TIMEOUT_SECONDS
     tasks: int = 8
     threads: int = 4
-    max_attempts: int = 5
-    first_wave: int = 64
+    players_per_task: int = 2_000
+
+    def wave_size(self, errors_left: int | None) -> int:
+        """Every request of a wave may fail, so a wave is no larger than the errors that are left."""
+        full = self.tasks * self.players_per_task
+        return full if errors_left is None else min(full, errors_left)
 
     def responses_for(self, players: DataFrame) -> DataFrame:
         """Call once per player and stage what came back. An error marks only its own call."""
@@ -126,21 +142,32 @@ class LiveService:
                         ids = batch["player_id"].slice(start, bodies_in_memory).to_pylist()
                         yield pa.RecordBatch.from_pylist(list(pool.map(call, ids)), arrow_columns)
 
-        queues = players.select("player_id").repartitionByRange(self.tasks, "player_id")
-        calls = queues.sortWithinPartitions("player_id").mapInArrow(call_all, columns)
         identity = {"response_id": F.xxhash64("player_id", "requested_at"), "session_id": F.lit(time.time_ns())}
-        return stage(calls.withColumns(identity).select(*schemas.API_RESPONSES.names))
+        calls = (wave.mapInArrow(call_all, columns).withColumns(identity) for wave in self._waves(players))
+        return stacked(*(stage(wave.select(*schemas.API_RESPONSES.names)) for wave in calls))
 
     def ask(self, players: DataFrame) -> DataFrame:
         return stage(read_calls(self.responses_for(players)).select(*_ANSWER_COLUMNS))
 
     def keep_asking(self, players: DataFrame) -> Iterator[DataFrame]:
-        for attempt in range(1, self.max_attempts + 1):
-            answers = self.ask(players)
-            yield answers.withColumn("attempts", F.lit(attempt).cast("bigint"))
-            players = answers.where("failed")
-            if players.isEmpty():
+        """Sweep after sweep, for as long as each settles somebody."""
+        for attempt in count(1):
+            waves = []
+            for wave in self._waves(players):
+                waves.append(self.ask(wave))
+                yield waves[-1].withColumn("attempts", F.lit(attempt).cast("bigint"))
+            if stacked(*waves).select("failed").distinct().count() < 2:
                 return
+            players = stacked(*waves).where("failed")
+
+    def _waves(self, players: DataFrame) -> Iterator[DataFrame]:
+        """The ``players`` in rising order, a wave at a time and in equal runs for its tasks."""
+        queue, waiting = number_and_count(players.select("player_id"), "place", order=["player_id"], after=-1)
+        size = self.wave_size(None)
+        for first in range(0, max(waiting, 1), size):
+            task = ((F.col("place") - first) * self.tasks / max(min(size, waiting - first), 1)).cast("int")
+            wave = queue.where(F.col("place").between(first, first + size - 1)).repartitionById(self.tasks, task)
+            yield wave.sortWithinPartitions("player_id").select("player_id")
 
 
 def http_get(url_template: str) -> Request:

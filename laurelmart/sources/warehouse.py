@@ -1,9 +1,9 @@
 """Tables of files whose changes are published together or not at all.
 
 Spark writes each change to a new folder. Publishing adds one small numbered JSON file that lists
-the paths of every table, and readers follow the newest list. So a failed job leaves the tables as
-they were, and a delete or update rewrites only the files that hold an affected row. Files are
-never altered or removed. One job at a time writes to a warehouse; a second one fails to publish.
+the folders of every table, and readers follow the newest list. So a failed job leaves the tables as
+they were. Files are never altered or removed: a delete writes the removed keys to a side table, which
+reads anti-join until the table is next replaced. One job at a time writes to a warehouse.
 """
 
 from __future__ import annotations
@@ -12,15 +12,15 @@ import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from copy import deepcopy
-from dataclasses import dataclass, field
-from urllib.parse import unquote, urlsplit
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from laurelmart import filesystem, scratch
-from laurelmart.operators.joins import lookup_join, told_apart, within_range_of
+from laurelmart.functions.aggregates import total
+from laurelmart.operators.joins import lookup_join, narrowed_to
 from laurelmart.operators.rows import conformed, observed
 from laurelmart.reporting import logger
 from laurelmart.session import literal_rows, shuffle_partitions
@@ -28,6 +28,9 @@ from laurelmart.sources.csv import read_csv, write_csv
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# In the name of a folder, this precedes the 32 digits that tell its write from every other.
+_WRITE_MARK = "-write-"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -36,6 +39,7 @@ class Table:
     Every file is sorted by ``sort_by``. ``byte_limits`` are the widths of its text columns in an
     SQL database; files hold text of any length. A ``sparse`` table gets a few rows out of a large
     scan, and is written by fewer tasks so that it does not fall into countless tiny files.
+    ``folder_of`` gives the subfolder of a row once the table has been laid out.
     """
 
     name: str
@@ -44,6 +48,11 @@ class Table:
     csv_header: tuple[str, ...] = ()
     byte_limits: Mapping[str, int] = field(default_factory=dict, hash=False)
     sparse: bool = False
+    folder_of: Callable[[], Column] | None = None
+
+    def removed_by(self, keys: Sequence[str]) -> Table:
+        """The side table of the ``keys`` whose rows have been deleted, each with the write that brought them."""
+        return Table(f"{self.name}_removed", StructType([self.schema[key] for key in keys]).add("_write", "string"))
 
 
 class Warehouse:
@@ -82,7 +91,7 @@ class Warehouse:
         """Begin a change. As a context manager, it is published if the block ends without an error."""
         version = self._newest_version()
         if not version:
-            return Change(self, version, {"tables": {}, "bookmarks": {}})
+            return Change(self, version, {})
         return Change(self, version, json.loads(filesystem.read_text(self.spark, self.version_path(version))))
 
     def version_path(self, version: int) -> str:
@@ -111,8 +120,12 @@ class Change:
         self._warehouse = warehouse
         self._version = version
         self._contents = contents
-        self._paths: dict[str, list[str]] = contents["tables"]
-        self.bookmarks: dict[str, int | str] = contents["bookmarks"]
+        self._paths: dict[str, list[str]] = contents.setdefault("tables", {})
+        self._removals: dict[str, dict[str, list[str]]] = contents.setdefault("removals", {})
+        self._laid_out: list[str] = contents.setdefault("laid_out", [])
+        self.bookmarks: dict[str, int | str] = contents.setdefault("bookmarks", {})
+        # Figures that a job has noted about a table. Any write to the table voids them.
+        self.notes: dict[str, list[int]] = contents.setdefault("notes", {})
 
     def __enter__(self) -> Change:
         return self
@@ -134,13 +147,32 @@ class Change:
         """Whether ``table`` has been created."""
         return table.name in self._paths
 
+    def is_laid_out(self, table: Table) -> bool:
+        """Whether the rows of ``table`` are written to subfolders."""
+        return table.name in self._laid_out
+
     def paths(self, table: Table) -> list[str]:
-        """The files and folders that make up ``table``, for readers other than this library."""
+        """The folders that hold the rows of ``table``, deleted ones included."""
         return list(self._paths.get(table.name, []))
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of ``table`` with the writes so far."""
-        return self._scan(table, self.paths(table))
+    def paths_in_use(self) -> list[str]:
+        """All folders that this version needs. A retention policy may remove the others."""
+        removed = (paths for by_keys in self._removals.values() for paths in by_keys.values())
+        return [path for paths in (*self._paths.values(), *removed) for path in paths]
+
+    def read(self, table: Table, columns: Sequence[str] = (), where: Column | None = None) -> DataFrame:
+        """The rows of ``table`` with the writes so far. ``where`` applies to the scan, so it may use ``_metadata``."""
+        condition = F.lit(True) if where is None else where
+        return self._live(table, columns or table.schema.names, lambda rows: rows.where(condition))
+
+    def matching(self, table: Table, keys: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+        """The rows that equal one of the distinct ``keys`` in its columns. Hardly any others are shuffled."""
+        candidates = self._live(table, columns or table.schema.names, lambda rows: narrowed_to(rows, keys))
+        return lookup_join(candidates, keys, keys.columns, "left_semi")
+
+    def appended_since(self, earlier: Change, table: Table) -> DataFrame:
+        """The rows that a table without deletes has gained since the ``earlier`` version."""
+        return self._scan(table, self.paths(table)[len(earlier.paths(table)) :])
 
     def create(self, table: Table) -> None:
         """Create ``table`` if it is missing, keeping any rows."""
@@ -148,7 +180,7 @@ class Change:
 
     def recreate(self, table: Table) -> None:
         """Start ``table`` afresh, without rows."""
-        self._paths[table.name] = []
+        self._start_as(table, [])
 
     def adopt(self, table: Table, path: str) -> None:
         """Start ``table`` as the files at ``path``, which are never changed, and copied only if partitioned."""
@@ -157,50 +189,83 @@ class Change:
         if filesystem.is_partitioned(self.spark, path):
             self.replace(table, self.spark.read.schema(table.schema).parquet(path))
         else:
-            self._paths[table.name] = [filesystem.qualified(self.spark, path)]
+            self._start_as(table, [filesystem.qualified(self.spark, path)])
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add ``rows``, matching columns by name, and return their number."""
-        folder, count = self._write(table, rows)
-        self._paths.setdefault(table.name, []).extend([folder] if count else [])
-        return count
+        folder, figures = self._write(table, rows)
+        return self._extend(table, folder, figures["count"])
 
-    def replace(self, table: Table, rows: DataFrame, folder_by: Column | None = None) -> int:
-        """Make ``rows`` the whole table, with a subfolder per value of ``folder_by``; return their number."""
-        folder, count = self._write(table, rows, folder_by)
-        self._paths[table.name] = [folder]
-        return count
+    def append_apart(self, table: Table, wider: Table, rows: DataFrame, aside: Column) -> tuple[int, int]:
+        """In one pass, add the ``rows`` to be set ``aside`` to ``wider`` and the rest to ``table``; count both."""
+        folder, figures = self._write(replace(table, schema=wider.schema), rows, aside)
+        kept = self._extend(table, f"{folder}/aside=false", figures["count"] - figures["aside"])
+        return kept, self._extend(wider, f"{folder}/aside=true", figures["aside"])
+
+    def replace(self, table: Table, rows: DataFrame) -> int:
+        """Make ``rows`` the whole table and return their number."""
+        folder, figures = self._write(table, rows)
+        self._start_as(table, [folder])
+        return figures["count"]
+
+    def lay_out(self, table: Table) -> None:
+        """Have every later write to ``table`` put each row into its ``folder_of``."""
+        if not self.is_laid_out(table):
+            self._laid_out.append(table.name)
+
+    def compact(self, table: Table) -> int:
+        """Rewrite ``table`` as few files, without its deleted rows, and return the number of rows."""
+        return self.replace(table, self.read(table).hint("rebalance"))
 
     def delete(self, table: Table, keys: DataFrame) -> int:
         """Remove the rows that equal one of the distinct ``keys`` in its columns; return their number."""
-        return self.rewrite(table, _matching(keys), lambda rows: _without(rows, keys))
+        return self._remove(table, self.matching(table, keys, [*keys.columns, "_write"]), keys.columns)
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
-        """Remove the rows that match the distinct ``keys`` and add ``rows``, in one write."""
-        self.merge(table, keys, lambda stored: _without(stored, keys).unionByName(conformed(rows, table.schema)))
+        """Remove the rows that match the distinct ``keys`` and add ``rows``."""
+        folder, figures = self._write(table, rows)
+        self.delete(table, keys)
+        self._extend(table, folder, figures["count"])
 
     def merge(self, table: Table, keys: DataFrame, revise: Transform) -> None:
-        """Pass the files that hold one of the distinct ``keys`` through ``revise``, or no rows if none does."""
-        if not self.rewrite(table, _matching(keys), revise):
-            self.append(table, revise(self._scan(table, [])))
-
-    def rewrite(self, table: Table, affected: Transform, revise: Transform) -> int:
-        """Pass the files that hold an affected row through ``revise``; return the number of such rows.
+        """Swap the rows that match the distinct ``keys`` for what ``revise`` makes of them, even of none."""
+        stored = scratch.stage(self.matching(table, keys, [*table.schema.names, "_write"]))
+        folder, figures = self._write(table, revise(stored.select(*table.schema.names)))
+        self._remove(table, stored, keys.columns)
+        self._extend(table, folder, figures["count"])
+
+    def _start_as(self, table: Table, paths: list[str]) -> None:
+        self._paths[table.name] = paths
+        self._removals.pop(table.name, None)
+        self.notes.pop(table.name, None)
+
+    def _extend(self, table: Table, folder: str, count: int) -> int:
+        self._paths.setdefault(table.name, []).extend([folder] if count else [])
+        self.notes.pop(table.name, None)
+        return count
 
-        ``affected`` filters the table's rows and keeps any extra column that they have.
-        """
+    def _remove(self, table: Table, doomed: DataFrame, keys: Sequence[str]) -> int:
         if not self.paths(table):
             return 0
-        stored = self.read(table)
-        found = affected(stored.withColumn("_file", F.col("_metadata.file_path"))).groupBy("_file").count()
-        counts = {_plain_path(file): count for file, count in found.collect()}
-        if counts:
-            files = {_plain_path(file) for file in stored.inputFiles()}
-            if strays := counts.keys() - files:
-                raise RuntimeError(f"rows of {table.name} come from a file that it does not list: {min(strays)}")
-            folder, _ = self._write(table, revise(self._scan(table, sorted(counts))))
-            self._paths[table.name] = [*sorted(files - counts.keys()), folder]
-        return sum(counts.values())
+        counted, figures = observed(doomed.groupBy(*keys, "_write").count(), rows=total("count"))
+        folder, _ = self._write(table.removed_by(keys), counted)
+        if figures.get["rows"]:
+            self._removals.setdefault(table.name, {}).setdefault(",".join(keys), []).append(folder)
+            self.notes.pop(table.name, None)
+        return figures.get["rows"]
+
+    def _live(self, table: Table, columns: Sequence[str], narrow: Transform) -> DataFrame:
+        """The ``columns`` of those rows of the narrowed scan that have not been deleted."""
+        removals = [(keys.split(","), paths) for keys, paths in self._removals.get(table.name, {}).items()]
+        rows, write = self._scan(table, self.paths(table)), F.substring_index("_metadata.file_path", _WRITE_MARK, -1)
+        if self.paths(table):
+            rows = narrow(rows.withColumn("_write", F.substring(write, 1, 32)))
+        else:
+            rows = rows.withColumn("_write", F.lit(""))
+        rows = rows.select(*dict.fromkeys([*columns, *(name for keys, _ in removals for name in (*keys, "_write"))]))
+        for keys, paths in removals:
+            rows = lookup_join(rows, self._scan(table.removed_by(keys), paths), [*keys, "_write"], "left_anti")
+        return rows.select(*columns)
 
     def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
         if not paths:
@@ -209,37 +274,21 @@ class Change:
             return read_csv(self.spark, paths, table.schema, table.csv_header)
         return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _write(self, table: Table, rows: DataFrame, folder_by: Column | None = None) -> tuple[str, int]:
-        folder = f"{self._warehouse.root}/{table.name}/{self._version + 1:010d}-{uuid.uuid4().hex}"
-        rows = conformed(rows, table.schema)
+    def _write(self, table: Table, rows: DataFrame, aside: Column | None = None) -> tuple[str, dict[str, int]]:
+        folder = f"{self._warehouse.root}/{table.name}/{self._version + 1:010d}{_WRITE_MARK}{uuid.uuid4().hex}"
+        subfolders, counts = {}, {"count": F.count("*")}
+        if aside is not None:
+            subfolders["aside"], counts["aside"] = aside, F.count_if("aside")
+        if self.is_laid_out(table):
+            subfolders["part"] = table.folder_of()
+        rows = conformed(rows, table.schema).withColumns(subfolders)
         if table.sparse:
             rows = rows.coalesce(max(shuffle_partitions(self.spark), 2 * self.spark.sparkContext.defaultParallelism))
-        subfolders = [] if folder_by is None else ["part"]
-        if subfolders:
-            rows = rows.withColumn("part", folder_by)
-        if table.sort_by:
+        if subfolders or table.sort_by:
             rows = rows.sortWithinPartitions(*subfolders, *table.sort_by)
-        rows, written = observed(rows, count=F.count("*"))
+        rows, written = observed(rows, **counts)
         if table.csv_header:
             write_csv(rows, folder, table.csv_header)
         else:
             rows.write.partitionBy(*subfolders).parquet(folder)
-        return folder, written.get["count"]
-
-
-def _matching(keys: DataFrame) -> Transform:
-    def matching(scanned: DataFrame) -> DataFrame:
-        candidates = within_range_of(scanned, keys).select(*keys.columns, "_file")
-        return lookup_join(told_apart(candidates), keys, keys.columns, "left_semi")
-
-    return matching
-
-
-def _without(scanned: DataFrame, keys: DataFrame) -> DataFrame:
-    return lookup_join(told_apart(scanned), keys, keys.columns, "left_anti").drop("_place")
-
-
-def _plain_path(uri: str) -> str:
-    """One spelling for a file, which Spark reports as an escaped URI in more than one form."""
-    parts = urlsplit(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+        return folder, written.get

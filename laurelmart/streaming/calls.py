@@ -97,7 +97,7 @@ def track_harvest(warehouse: Warehouse, responses: DataFrame) -> None:
         calls = _unseen(call_summaries(batch), batch, change.read(CALL_LEDGER))
         change.append(CALL_LEDGER, calls)
         players = calls.select("player_id").distinct()
-        history = lookup_join(change.read(CALL_LEDGER), players, ["player_id"], "left_semi")
+        history = stage(change.matching(CALL_LEDGER, players))
         change.upsert(HARVEST_STATES, player_states(history), players)
 
     run_available(warehouse, "harvest_states", responses, apply)

@@ -48,16 +48,19 @@ def refresh_from_stream(warehouse: Warehouse, responses: DataFrame, members: Mem
 
 
 def append_from_stream(warehouse: Warehouse, awards: DataFrame, members: Members, run_time: datetime) -> None:
-    """Append each award the first time that it arrives. The fact table itself is the memory of what came."""
+    """Append each award the first time that it arrives.
+
+    The fact table itself is the memory of what came. Of its rows, only those that the batch repeats
+    are shuffled, and its highest id is noted from batch to batch.
+    """
 
     def load(change: Change, batch: DataFrame) -> None:
-        arrived = identified(batch)
-        stored = narrowed_to(change.read(FACTS), arrived.select("player_id").distinct())
-        unseen = distinct_except(build.grains_of(arrived, members.teams), stored)
-        numbered, before = together(
-            change.spark, lambda: number_rows(unseen, "id"), lambda: build.totals(change.read(FACTS))
-        )
-        change.append(FACTS, build.new_facts(numbered, members, run_time, before.highest_id))
+        grains = stage(build.grains_of(identified(batch), members.teams).distinct())
+        digest = F.xxhash64(*schemas.GRAIN).alias("digest")
+        stored = narrowed_to(change.read(FACTS, schemas.GRAIN).select("*", digest), grains.select("player_id", digest))
+        numbered = number_rows(distinct_except(grains, stored), "id")
+        facts = build.new_facts(numbered, members, run_time, build.totals_of(change, FACTS).highest_id)
+        build.add_facts(change, FACTS, facts)
 
     def apply(change: Change, batch: DataFrame) -> None:
         together(

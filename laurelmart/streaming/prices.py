@@ -17,15 +17,15 @@ CURRENT_BARS = Table("current_bars", schemas.PRICE_BARS, sort_by=BAR_KEY)
 def upsert_bars(warehouse: Warehouse, bars: DataFrame) -> None:
     """Keep the last fetched bar of each symbol and date.
 
-    Only files that hold a corrected bar are rewritten. They are cut by date, so old bars, which are
-    rarely corrected, settle in files of their own.
+    Only the bars of a batch are written. Its files are cut by date, so later batches, which rarely
+    correct an old bar, skip them.
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
         fetched = current_bars(batch).drop("refetched")
         change.merge(
             CURRENT_BARS,
-            batch.select(*BAR_KEY).distinct(),
+            batch.select("bar_date", "symbol").distinct(),
             lambda stored: current_bars(stored.unionByName(fetched).repartitionByRange("bar_date", "symbol")),
         )
 

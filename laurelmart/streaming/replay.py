@@ -4,46 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laurelmart import filesystem, scratch
-from laurelmart.operators.sizes import is_small
-from laurelmart.session import shuffle_partitions
 from laurelmart.sources.inputs import Inputs
-from laurelmart.streaming.runner import FILES_PER_BATCH, arriving
+from laurelmart.streaming.runner import arriving
 
 
-def replay(inputs: Inputs, table: str, job: Callable[[DataFrame], None], batches: int = 3) -> None:
-    """Hand all rows of an input ``table``, unchanged, to ``job`` as a stream of several ``batches``.
+def replay(inputs: Inputs, table: str, job: Callable[[DataFrame], None], deliveries: int = 3) -> None:
+    """Hand all rows of an input ``table``, unchanged, to ``job`` as a stream of several ``deliveries``.
 
-    A table of many files is streamed from where it lies. One of too few is dealt at random into
-    deliveries, and the job is started anew after each. It thus meets late rows, copies that arrive
-    apart and restarts from its checkpoint, as it does in service.
+    The rows are dealt to them at random, and the job is stopped after each and started anew. It thus
+    meets late rows, copies that arrive apart and restarts from its checkpoint, as it does in service.
     """
-    spark, path, rows = inputs.spark, inputs.path(table), getattr(inputs, table)
-    reader = _with_one_partition_per_core(spark) if is_small(rows) else spark
-    files_per_batch = min(len(rows.inputFiles()) // batches, FILES_PER_BATCH)
-    if files_per_batch and filesystem.exists(spark, path) and not filesystem.is_partitioned(spark, path):
-        job(arriving(reader, path, rows.schema, files_per_batch))
-        return
-
-    folder = scratch.temporary_folder(spark)
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    rows.withColumn("delivery", F.floor(F.rand(seed=1) * batches)).write.partitionBy("delivery").parquet(waiting)
-    filesystem.make_folder(spark, inbox)
-    for delivery in range(batches):
-        if filesystem.exists(spark, f"{waiting}/delivery={delivery}"):
-            filesystem.move(spark, f"{waiting}/delivery={delivery}", f"{inbox}/{delivery}")
-            job(arriving(reader, inbox, rows.schema))
-
-
-def _with_one_partition_per_core(spark: SparkSession) -> SparkSession:
-    """A like session for a small stream. Spark cannot merge partitions that hold state, and each costs files."""
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(name):
-            session.conf.set(name, value)
-    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    session.conf.set("spark.sql.shuffle.partitions", partitions)
-    return session
+    spark, rows = inputs.spark, getattr(inputs, table)
+    with scratch.scratch_scope():
+        folder = scratch.temporary_folder(spark)
+        waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+        rows.withColumn("delivery", F.floor(F.rand(seed=1) * deliveries)).write.partitionBy("delivery").parquet(waiting)
+        filesystem.make_folder(spark, inbox)
+        for delivery in range(deliveries):
+            if filesystem.exists(spark, f"{waiting}/delivery={delivery}"):
+                filesystem.move(spark, f"{waiting}/delivery={delivery}", f"{inbox}/{delivery}")
+                job(arriving(spark, inbox, rows.schema))

@@ -1,20 +1,19 @@
 """Running a stream into a warehouse, so that each batch takes effect exactly once.
 
 A run handles the files that have arrived and then stops; the next run goes on from its checkpoint.
-Unless it is told how late a row can be, no job sets a watermark, so none drops a row for being late.
+No job sets a watermark, so none drops a row for being late.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from laurelmart import filesystem
-from laurelmart.functions.times import EPOCH, moment, seconds_between
+from laurelmart.scratch import scratch_scope
 from laurelmart.sources.warehouse import Change, Warehouse
 
 # A backlog is worked off in batches of at most this many files.
@@ -31,23 +30,16 @@ def arriving(spark: SparkSession, inbox: str, schema: StructType, files_per_batc
     )
 
 
-def first_arrivals(stream: DataFrame, event_time: str, max_lateness: timedelta | None = None) -> DataFrame:
+def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of ``stream`` once, in the batch that first brings it.
 
     Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a row that is
     delivered a billion times does not land on one task. The state holds the first and the last
     batch time of each row, and the row is new while the two agree.
-
-    Rows are remembered for good, unless the source guarantees a ``max_lateness``. Then those whose
-    ``event_time`` is further than that behind the newest leave the state, and are not let in again.
     """
-    keyed = stream
-    if max_lateness is not None:
-        instant = F.timestamp_seconds(seconds_between(moment(EPOCH), F.col(event_time)))
-        keyed = stream.withColumn("_at", instant).withWatermark("_at", f"{max_lateness.total_seconds():f} seconds")
     return (
-        keyed.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*keyed.columns)
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
         .agg(F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last"))
         .where(F.col("_first") == F.col("_last"))
         .select(*stream.columns)
@@ -61,6 +53,7 @@ def run_available(
 
     The batch's number is published with its rows. If Spark replays a batch, because it was stopped
     between the publication and its own checkpoint, the batch is therefore recognized and skipped.
+    Whatever a batch stages is removed when it has been written.
     """
     checkpoint = f"{warehouse.root}/_streams/{name}"
     if name in warehouse.change().bookmarks and not filesystem.exists(warehouse.spark, checkpoint):
@@ -72,7 +65,8 @@ def run_available(
             # The batch must still pass through the stream's operators to bring their state up to date.
             batch.write.format("noop").mode("append").save()
             return
-        apply(change, batch)
+        with scratch_scope():
+            apply(change, batch)
         change.bookmarks[name] = batch_id
         change.publish()
 

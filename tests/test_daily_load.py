@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pytest
@@ -10,15 +11,18 @@ from laurelmart import schemas
 from laurelmart.cli import main
 from laurelmart.plans.facts.daily import DailyLoad
 from laurelmart.plans.facts.sql_warehouse import DATABASE_URL
-from laurelmart.plans.facts.tables import FACTS
+from laurelmart.plans.facts.tables import DEFAULT_TEAM_FACTS, FACTS, OCCURRENCE_FACTS
+from laurelmart.plans.harvest.store import HarvestStore
+from laurelmart.plans.ingest.landing import LANDED_AWARDS
 from laurelmart.plans.monitoring.alerts import MESSAGE_KEY, OUTBOX, post_alerts
-from laurelmart.plans.monitoring.runs import summarize_runs
-from laurelmart.plans.monitoring.step_log import RUN_LOG
+from laurelmart.plans.monitoring.runs import lost_players, summarize_runs
+from laurelmart.plans.monitoring.step_log import RUN_LOG, StepLog, read_run_log
+from laurelmart.plans.prices.history import PRICE_HISTORY
 from laurelmart.sources.csv import write_csv
 from laurelmart.sources.database import embedded_database
 from laurelmart.sources.inputs import Inputs
 from laurelmart.sources.warehouse import Change
-from tests.support import NOON, answer, awards, bag, call, rows, settings, values, write_inputs
+from tests.support import NOON, answer, awards, bag, breaking, call, calls, rows, settings, values, write_inputs
 
 
 @pytest.fixture
@@ -30,6 +34,7 @@ def inputs(spark, tmp_path):
         "raw_awards": [{"person_id": "7", "team": "Owls", "description": "listed"}],
         "api_responses": [call(1, 7, answer(("Owls", "recorded"))), call(2, 8, None)],
         "stored_facts": [stored, stored, {**stored, "player_id": 8}],
+        "price_bars": [{"symbol": symbol, "bar_date": NOON, "fetched_at": NOON} for symbol in ("AA", "BB")],
         # A made-up address.
         "alert_subscriptions": [(1, "ERROR AVISO", "ops@example.invalid")],
     }
@@ -97,9 +102,65 @@ def test_bad_arguments_and_missing_inputs_leave_the_target_untouched(spark, run,
     assert not Path(warehouse.root.removeprefix("file:")).exists()
 
 
-def test_a_download_feeds_a_rebuild(run, warehouse):
-    assert run("download") == run("load", "--mode", "rebuild", "--from-store") == 0
-    assert rows(warehouse.read(FACTS), "player_fst_name", "description") == [("Ann", "recorded")]
+def test_a_killed_run_shows_in_the_log_and_the_next_run_posts_its_alerts(warehouse, inputs, run):
+    errors = iter([OSError("first attempt"), SystemExit()])
+
+    def failing():
+        raise next(errors)
+
+    # The block is entered and never left, as when the process dies.
+    steps = StepLog(warehouse, inputs.alert_subscriptions, "refresh", 7, retry_delay_seconds=0).__enter__()
+    steps.run("delete", lambda: 1, provisional=True)
+    with pytest.raises(SystemExit):
+        steps.run("load", failing)
+    assert rows(summarize_runs(read_run_log(warehouse)), "last_step", "outcome") == [("load", "killed")]
+    assert lost_players(read_run_log(warehouse)).isEmpty() and main(["runs", "--target", warehouse.root]) == 0
+
+    assert run("load", "--mode", "rebuild") == 0
+    assert rows(summarize_runs(warehouse.read(RUN_LOG)), "run_id", "outcome") == [(1, "killed"), (2, "loaded")]
+    assert values(read_run_log(warehouse), "event_id") == list(range(1, 9))
+    assert "OSError: first attempt" in values(warehouse.read(OUTBOX), "detail")
+
+
+def test_a_refresh_that_fails_after_its_delete_reports_nobody_as_lost(warehouse, inputs, run):
+    assert run("adopt") == 0
+    broken = inputs.members._replace(players=breaking(inputs.players))
+    load = DailyLoad(warehouse, broken, inputs.alert_subscriptions, NOON, retry_delay_seconds=0)
+    with pytest.raises(Exception, match="broken on purpose"):
+        load.refresh(lambda: inputs.api_responses, player_id=7)
+    assert bag(warehouse.read(FACTS)) == bag(inputs.stored_facts) and lost_players(warehouse.read(RUN_LOG)).isEmpty()
+
+
+def test_the_notice_of_a_refresh_names_the_player(spark, warehouse, inputs):
+    named = json.dumps({"resultSets": [{"headers": ["FIRST_NAME", "LAST_NAME"], "rowSet": [["Zoë", "Lee"]]}]})
+    load = DailyLoad(warehouse, inputs.members, inputs.alert_subscriptions, NOON)
+    load.refresh(lambda: calls(spark, call(1, 7, named)), player_id=7)
+    (mail,) = values(warehouse.read(OUTBOX), "message")
+    assert mail.endswith("player 7.\nSe actualizara la informacion asociada al jugador: Zo Lee")
+
+
+def test_a_download_starts_from_the_awards_at_hand_and_feeds_a_rebuild(run, warehouse, tmp_path):
+    assert run("download") == run("export", "--from-store", "--folder", str(tmp_path / "export")) == 0
+    for source in (["--from-store"], ["--awards", str(tmp_path / "export"), "--single-line"]):
+        assert run("load", "--mode", "rebuild", *source) == 0
+        assert rows(warehouse.read(FACTS), "player_fst_name", "description") == [("Ann", "listed")]
+
+
+def test_a_first_load_takes_over_csv_files_and_can_be_repeated(spark, run, warehouse, tmp_path):
+    write_csv(awards(spark, ("9", "Owls", "earlier")), str(tmp_path / "store"), schemas.STANDARD_HEADER)
+    (tmp_path / "cache.csv").write_text("ID\n8\n")
+    for _ in range(2):
+        assert run("first-load", "--store", str(tmp_path / "store"), "--cache", str(tmp_path / "cache.csv")) == 0
+        assert rows(warehouse.read(FACTS), "player_id", "description") == [(7, "recorded"), (9, "earlier")]
+    assert HarvestStore.as_csv(warehouse).saved_awards().count() == 2
+
+
+def test_the_other_loads_write_to_the_target(run, warehouse):
+    assert run("load-occurrences", "--mode", "rebuild") == run("load-occurrences", "--mode", "refresh") == 0
+    assert run("load-default-team") == run("land") == run("prices", "--symbols", "BB") == run("upkeep", "streams") == 0
+    for table in (OCCURRENCE_FACTS, DEFAULT_TEAM_FACTS, LANDED_AWARDS):
+        assert rows(warehouse.read(table), "player_id", "description") == [(7, "recorded")]
+    assert values(warehouse.read(PRICE_HISTORY), "symbol") == ["BB", "BB"]
 
 
 def test_an_adopted_table_is_repaired_and_kept_current(run, warehouse, inputs):
@@ -113,7 +174,7 @@ def test_an_adopted_table_is_repaired_and_kept_current(run, warehouse, inputs):
 def test_the_facts_go_on_to_the_database_that_the_session_names(spark, run):
     with embedded_database(spark) as database, settings(spark, {DATABASE_URL: database.url}):
         assert run("adopt") == run("database", "append", "--table", "f") == 0
-        assert run("database", "refresh", "--table", "f") == 0
+        assert run("database", "replace", "--table", "f") == run("load", "--mode", "refresh", "--table", "f") == 0
         assert rows(database.query("SELECT player_id, description FROM f")) == [(7, "recorded"), (8, None)]
 
 

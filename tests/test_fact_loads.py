@@ -12,6 +12,7 @@ from laurelmart import schemas
 from laurelmart.plans.facts import backlog, rebuild, refresh
 from laurelmart.plans.facts.default_team import load_with_default_team
 from laurelmart.plans.facts.merge import merge_facts, reconcile
+from laurelmart.plans.facts.recovery import TEAM_SPELLINGS, recover_awards
 from laurelmart.plans.facts.tables import DEFAULT_TEAM_FACTS, FACTS, OCCURRENCE_FACTS, rejects_of
 from laurelmart.plans.harvest.limits import Limits
 from laurelmart.plans.ingest.cleaning import QUARANTINED_AWARDS
@@ -19,7 +20,21 @@ from laurelmart.sources.csv import write_csv
 from laurelmart.sources.inputs import Inputs
 from laurelmart.sources.service import RecordedService
 from laurelmart.sources.warehouse import Warehouse
-from tests.support import NOON, answer, awards, bag, breaking, call, calls, facts, frame, rows, values
+from tests.support import (
+    NOON,
+    answer,
+    awards,
+    bag,
+    breaking,
+    call,
+    calls,
+    facts,
+    frame,
+    plan_of,
+    recorded_writes,
+    rows,
+    values,
+)
 
 TOO_LONG = "é" * 129
 
@@ -78,7 +93,9 @@ def test_a_rebuild_takes_csv_and_stops_if_an_input_is_missing(spark, members, tm
     with pytest.raises(AnalysisException, match="players"):
         rebuild.fact_full_rebuild(spark, str(tmp_path))
     members.players.write.parquet(str(tmp_path / "players.parquet"))
-    assert rows(rebuild.fact_full_rebuild(spark, str(tmp_path)), "id", "description") == [(1, "a\nb")]
+    with recorded_writes() as written:
+        assert rows(rebuild.fact_full_rebuild(spark, str(tmp_path)), "id", "description") == [(1, "a\nb")]
+    assert sum("FileScan csv" in plan_of(table) for table in written) == 1
 
 
 def test_stored_and_refused_rows_share_one_run_of_ids(spark, warehouse, folders):
@@ -171,6 +188,28 @@ def test_a_stopped_backlog_shows_only_published_batches_and_resumes(spark, wareh
     ]
 
 
+def test_a_late_call_of_a_published_month_is_applied_unless_a_newer_one_was(spark, warehouse, members):
+    in_time = [call(1, 7, answer(("Owls", "january"))), call(2, 7, answer(("Owls", "february")), days=31)]
+    late = [call(3, 8, answer(("Owls", "late")), days=16), call(4, 7, answer(("Owls", "outdated")), days=16)]
+    backlog.work_off_backlog(warehouse, calls(spark, *in_time), members, NOON)
+    for published in (1, 0):
+        report = backlog.work_off_backlog(warehouse, calls(spark, *in_time, *late), members, NOON)
+        assert report["batches_published"] == published
+    assert rows(warehouse.read(FACTS), "player_id", "description") == [(7, "february"), (8, "late")]
+
+
+def test_recovered_awards_are_added_once_under_the_closest_team(spark, warehouse, members, stored):
+    warehouse.replace(FACTS, stored)
+    misspelled = [("7", "Owlz", "MVP"), ("07", "owl", "MVP"), ("8", "Owlz", None), ("x", "Foxe", "MVP")]
+    raw = awards(spark, *misspelled, ("7", "Owls", "listed"), ("7", "Somebody else", "MVP"), ("7", None, "MVP"))
+    added, report = recover_awards(warehouse, raw, members, NOON)
+    assert rows(added, "player_id", "team_id", "description", "award_rows") == [(7, 1, "MVP", 2), (8, 1, None, 1)]
+    assert report == {"rows_added": 2, "awards_without_team": 2}
+    assert rows(warehouse.read(TEAM_SPELLINGS), "team_text", "suggested_name") == [("OWL", "Owls"), ("OWLZ", "Owls")]
+    assert recover_awards(warehouse, raw, members, NOON)[1]["rows_added"] == 0
+    assert values(warehouse.read(FACTS), "id") == [1, 2, 3, 4, 5]
+
+
 @pytest.mark.parametrize(
     ("limits", "processed", "errors", "ids", "reason"),
     [

@@ -10,11 +10,11 @@ import pytest
 from laurelmart import schemas
 from laurelmart.plans.ingest import deliveries
 from laurelmart.plans.ingest.cleaning import TYPED_AWARDS, clean_awards
-from laurelmart.plans.ingest.export import AWARD_EXPORT, export_awards
+from laurelmart.plans.ingest.export import export_awards
 from laurelmart.plans.ingest.players import COMPLETED_PLAYERS, PLAYER_RECORDS, complete_players, ingest_player_records
 from laurelmart.sources.csv import read_awards_csv, read_csv_inferred
 from laurelmart.sources.records import SchemaMismatch, read_records
-from tests.support import awards, bag, frame, rows
+from tests.support import awards, bag, frame, rows, settings
 
 HEADER = ",".join(schemas.STANDARD_HEADER)
 
@@ -24,22 +24,31 @@ def text_file(tmp_path: Path, content: str) -> str:
     return str(tmp_path / "delivered")
 
 
-def test_any_text_survives_the_trip_through_csv(spark, warehouse):
+def test_any_text_survives_the_trip_through_csv(spark, tmp_path):
     random = Random(5)
     pieces = [*',"\\\n\r\t #\'a0é😀\0\x85', "\r\n", '""', "NULL", "\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}"]
     texts = [None, "", *pieces, *("".join(random.choices(pieces, k=random.randint(2, 5))) for _ in range(1500))]
     table = [(text,) * 14 for text in texts] + [random.choices(texts[:30], k=14) for _ in range(500)]
     table += [schemas.STANDARD_HEADER, ("x" * 3_000_000, *[None] * 13)]
     written = frame(spark, schemas.RAW_AWARDS, table)
-    assert bag(read_awards_csv(spark, export_awards(warehouse, written)["folder"])) == bag(written)
+    assert bag(read_awards_csv(spark, export_awards(written, str(tmp_path / "export"))["folder"])) == bag(written)
 
 
-def test_an_export_replaces_the_last_and_starts_with_the_header(spark, warehouse):
-    export_awards(warehouse, awards(spark, ("1", "Owls", "old")))
-    folder = export_awards(warehouse, awards(spark, ("2", "", 'a "b"')))["folder"]
-    (file,) = Path(folder.removeprefix("file:")).glob("*.csv")
+def test_an_export_takes_the_place_of_the_last_and_of_nothing_else(spark, tmp_path):
+    export_awards(awards(spark, ("1", "Owls", "old")), str(tmp_path / "export"))
+    report = export_awards(awards(spark, ("2", "", 'a "b"')), str(tmp_path / "export"))
+    (file,) = (tmp_path / "export").glob("*.csv")
     assert file.read_text() == f'{HEADER}\n2,,,"","a ""b""",,,,,,,,,\n'
-    assert rows(warehouse.read(AWARD_EXPORT), "person_id") == [("2",)]
+    assert rows(read_awards_csv(spark, report["earlier"]), "description") == [("old",)]
+    with pytest.raises(FileExistsError, match="not an earlier export"):
+        export_awards(awards(spark), str(tmp_path))
+
+
+def test_a_feed_without_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    path = text_file(tmp_path, HEADER + "".join(f'\n{number},"a,""b""",""{"," * 11}' for number in range(5000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        split, whole = read_awards_csv(spark, path, single_line=True), read_awards_csv(spark, path)
+        assert split.selectExpr("spark_partition_id()").distinct().count() > 4 and bag(split) == bag(whole)
 
 
 @pytest.mark.parametrize("opening", [HEADER, HEADER.lower(), "\N{BYTE ORDER MARK}" + HEADER])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 from io import BytesIO
 from pathlib import Path
 from urllib.error import HTTPError
@@ -37,7 +38,7 @@ class Script:
                 raise TimeoutError(f"nothing in {timeout} s")
             return 200, body
 
-        self.service = LiveService(request, timeout=3, tasks=2, max_attempts=3, first_wave=2)
+        self.service = LiveService(request, timeout=3, tasks=2, players_per_task=2)
 
     def requests(self) -> Counter:
         return Counter(int(path.name.split(".")[0]) for path in self.folder.glob("*.asked"))
@@ -74,12 +75,35 @@ def test_downloads_resume_without_asking_for_a_settled_player(store, players, tm
     assert script.requests() == {3: 1, 4: 1, 5: 2, 6: 1, 7: 1, 8: 1, 9: 1}
 
 
-def test_the_error_limit_ends_the_waves_and_discards_later_answers(store, players, tmp_path):
+def test_the_request_that_reaches_the_error_limit_is_the_last(store, players, tmp_path):
     script = Script(tmp_path, {4: [MVP], 6: [MVP], 7: [answer()], 9: [MVP]})
     fared, report = download(store, script.service, players, Limits(errors=2))
     assert rows(fared.dropna(), "player_id", "outcome") == [(3, "failed"), (4, "awards"), (5, "failed")]
     assert report["stop_reason"] == "error_limit" and saved(store) == (["01", "4"], [2])
-    assert 9 not in script.requests()
+    assert script.requests() == {3: 1, 4: 1, 5: 1}
+
+
+def test_a_dead_service_gets_as_many_requests_as_the_error_limit(spark, store, tmp_path):
+    script = Script(tmp_path, {})
+    download(store, replace(script.service, players_per_task=500), spark.range(3, 200), Limits(errors=10))
+    assert script.requests() == dict.fromkeys(range(3, 13), 1)
+
+
+@pytest.mark.parametrize("limits", [Limits(), Limits(players=50)])
+def test_a_run_stopped_after_a_wave_does_not_ask_for_its_players_again(store, players, tmp_path, monkeypatch, limits):
+    script, save = Script(tmp_path, dict.fromkeys(range(3, 10), [MVP])), HarvestStore.save
+
+    def save_and_stop(self, answers):
+        monkeypatch.undo()
+        save(self, answers)
+        raise OSError("stopped")
+
+    monkeypatch.setattr(HarvestStore, "save", save_and_stop)
+    with pytest.raises(OSError, match="stopped"):
+        download(store, script.service, players, limits)
+    assert 1 < len(saved(store)[0]) == 1 + len(script.requests()) < 8
+    download(store, script.service, players, limits)
+    assert len(saved(store)[0]) == 8 and script.requests() == dict.fromkeys(range(3, 10), 1)
 
 
 @pytest.mark.parametrize(("limits", "reason"), [(Limits(players=0), "player_limit"), (Limits(errors=0), "error_limit")])
@@ -94,17 +118,13 @@ def test_a_negative_limit_is_refused():
         Limits(players=-2)
 
 
-def test_failed_players_are_asked_again_until_the_service_gives_up(store, players, tmp_path):
-    script = Script(tmp_path, {3: [MVP], 4: [None, answer()], 5: [None, None, MVP]})
-    fared, report = download_until_done(store, script.service, players.where("id <= 6"))
-    assert rows(fared, "player_id", "attempts", "harvest_state") == [
-        (3, 1, "awards"),
-        (4, 2, "no_awards"),
-        (5, 3, "awards"),
-        (6, 3, "pending"),
-    ]
-    assert report["sweeps"] == [Sweeps(1, 1, 4, 1, 3), Sweeps(2, 2, 3, 1, 2), Sweeps(3, 3, 2, 1, 1)]
-    assert script.requests() == {3: 1, 4: 2, 5: 3, 6: 3}
+def test_failed_players_are_asked_again_until_a_sweep_settles_nobody(store, players, tmp_path):
+    script = Script(tmp_path, {player: [None] * (player - 3) + [answer()] for player in range(3, 9)})
+    fared, report = download_until_done(store, replace(script.service, players_per_task=4), players)
+    settled = [(player, player - 2, "no_awards") for player in range(3, 9)]
+    assert rows(fared, "player_id", "attempts", "harvest_state") == [*settled, (9, 7, "pending")]
+    assert report["sweeps"] == [*(Sweeps(n, n, 8 - n, 1, 7 - n) for n in range(1, 7)), Sweeps(7, 7, 1, 0, 1)]
+    assert script.requests() == {player: player - 2 for player in range(3, 10)}
 
 
 def test_a_stop_between_sweeps_loses_nothing(store, players, tmp_path):

@@ -15,7 +15,7 @@ from laurelmart.plans.ingest.cleaning import identified
 from laurelmart.plans.reports.awards import podiums
 from laurelmart.sources.answers import call_summaries, good_calls
 from laurelmart.sources.inputs import Inputs
-from tests.support import frame, plan_of, settings
+from tests.support import frame, plan_of, recorded_writes, settings, values
 
 
 @pytest.fixture
@@ -43,11 +43,22 @@ def test_only_the_needed_columns_are_read(spark, inputs, job, columns):
 
 @pytest.mark.parametrize(
     "job",
-    ["unmatched_team_suggestions", "api_failure_streaks", "fact_source_reconcile", "price_bar_checks", "refresh_queue"],
+    """unmatched_team_suggestions api_failure_streaks fact_source_reconcile price_bar_checks refresh_queue
+    fact_refresh_by_player fact_rebuild_per_occurrence harvest_resume""".split(),
 )
-def test_no_plan_pairs_all_rows_or_gathers_them_in_one_task(spark, inputs, job):
-    plan = plan_of(jobs()[job](spark, inputs.folder))
-    assert not re.findall("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan)
+def test_no_plan_staged_or_final_pairs_all_rows_or_gathers_them_in_one_task(spark, inputs, job):
+    with recorded_writes() as written:
+        result = jobs()[job](spark, inputs.folder)
+    for plan in map(plan_of, [*written, result]):
+        assert not re.findall("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan)
+
+
+@pytest.mark.parametrize("job", ["fact_rebuild_per_occurrence", "fact_load_rejects"])
+def test_a_large_player_list_is_joined_once_and_not_again_for_a_sample(spark, folders, as_if_large, job):
+    with recorded_writes() as written:
+        jobs()[job](spark, folders["awkward"])
+    (joining,) = [plan for plan in map(plan_of, written) if re.search(r"FileScan.*\bis_active", plan)]
+    assert "rangepartitioning" not in joining
 
 
 def test_a_payload_is_parsed_once_and_before_the_shuffle(inputs):
@@ -57,9 +68,12 @@ def test_a_payload_is_parsed_once_and_before_the_shuffle(inputs):
     assert "Exchange" in above_the_parse and "payload" not in above_the_parse
 
 
-@pytest.mark.parametrize(("size", "spread"), [(100, False), (10**6, True), (10**9, False)])
-def test_only_a_middling_table_is_shuffled_for_parsing(spark, size, spread):
-    assert ("Exchange" in plan_of(spread_for_parsing(spark.range(size)))) == spread
+@pytest.mark.parametrize(
+    ("size", "split", "spread"), [(100, "128m", False), (10**6, "128m", True), (10**6, "1m", False)]
+)
+def test_only_a_table_within_one_split_is_shuffled_for_parsing(spark, size, split, spread):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split}):
+        assert ("Exchange" in plan_of(spread_for_parsing(spark.range(size)))) == spread
 
 
 def test_awards_are_made_distinct_before_any_name_is_joined_on(inputs):
@@ -76,3 +90,8 @@ def test_each_task_keeps_only_its_own_leaders_before_the_shuffle(inputs):
 def test_the_range_of_a_batch_reaches_the_scan_of_a_large_table(spark, inputs, as_if_large):
     plan = plan_of(narrowed_to(inputs.stored_facts, frame(spark, "player_id bigint", [(7,), (9,)])))
     assert "GreaterThanOrEqual(player_id,7), LessThanOrEqual(player_id,9)" in plan
+
+
+def test_keys_too_many_to_broadcast_still_narrow_a_table_without_shuffling_it(spark, as_if_large):
+    narrowed = values(narrowed_to(spark.range(200_000), spark.range(0, 200_000, 100).selectExpr("int(id) id")), "id")
+    assert set(narrowed) >= set(range(0, 200_000, 100)) and len(narrowed) < 2_010

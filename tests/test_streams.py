@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from laurelmart import schemas
+from laurelmart import schemas, scratch
 from laurelmart.plans.calls.outcomes import ANSWERED_AWARDS, FAILED_CALLS
 from laurelmart.plans.facts.tables import FACTS
 from laurelmart.plans.ingest.cleaning import QUARANTINED_AWARDS
 from laurelmart.sources.inputs import Inputs
-from laurelmart.sources.warehouse import Change
+from laurelmart.sources.warehouse import Change, Warehouse
 from laurelmart.streaming import calls, facts, prices, run_log
 from laurelmart.streaming.replay import replay
 from laurelmart.streaming.runner import arriving, run_available
-from tests.support import NOON, answer, call, rows, values, write_inputs, write_parquet
+from tests.support import NOON, answer, call, rows, rows_shuffled, treated_as_large, values, write_inputs, write_parquet
 
 
 @pytest.fixture
@@ -80,8 +81,8 @@ def test_a_stream_that_lost_its_checkpoint_refuses_to_run(warehouse, deliver):
         deliver(run_log.group_failures, schemas.RUN_EVENTS, event(1, "load", 0, ""))
 
 
-@pytest.mark.parametrize(("files", "starts"), [(1, 3), (6, 1)])
-def test_a_replay_hands_over_every_row_in_several_batches(spark, warehouse, tmp_path, files, starts):
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_stops_and_resumes_however_many_files_the_table_has(spark, warehouse, tmp_path, files):
     inputs = Inputs(spark, write_inputs(tmp_path / "inputs", {"no_award_players": list(zip(range(60)))}, files))
     streams, batches = [], []
 
@@ -90,7 +91,7 @@ def test_a_replay_hands_over_every_row_in_several_batches(spark, warehouse, tmp_
         run_available(warehouse, "ids", stream, lambda change, batch: batches.append(values(batch, "id")))
 
     replay(inputs, "no_award_players", job)
-    assert (len(streams), len(batches)) == (starts, 3)
+    assert (len(streams), len(batches)) == (3, 3)
     assert sorted(number for batch in batches for number in batch) == list(range(60))
 
 
@@ -127,14 +128,37 @@ def test_a_late_failure_joins_two_incidents(warehouse, deliver):
     assert values(warehouse.read(run_log.INCIDENTS), "failures") == [1, 3]
 
 
-def test_a_promised_lateness_bounds_how_far_back_events_count(warehouse, deliver):
-    feed = partial(deliver, partial(run_log.digest_alerts, max_lateness=timedelta(hours=2)), schemas.RUN_EVENTS)
-    feed(event(1, "load", 0, ""), event(2, "load", 300, ""))
-    feed(event(1, "load", 0, ""), event(2, "load", 300, ""), event(3, "load", 200, ""), event(4, "load", 100, ""))
-    counted = [(NOON + timedelta(hours=hours), 1) for hours in (0, 3, 5)]
+def test_an_event_counts_however_late_it_comes(warehouse, deliver):
+    feed = partial(deliver, run_log.digest_alerts, schemas.RUN_EVENTS)
+    feed(event(1, "load", 600_000, ""))
+    feed(event(1, "load", 600_000, ""), event(2, "load", 0, ""))
+    counted = [(NOON + timedelta(hours=hours), 1) for hours in (0, 10_000)]
     assert rows(warehouse.read(run_log.ALERT_DIGEST), "hour_start", "alerts") == counted
 
 
+@pytest.mark.parametrize("stream", ["awards", "calls"])
+def test_a_batch_shuffles_no_more_after_a_longer_history_and_frees_its_files(spark, tmp_path, members, stream):
+    job, schema = calls.track_harvest, schemas.API_RESPONSES
+    if stream == "awards":
+        job, schema = partial(facts.append_from_stream, members=members, run_time=NOON), schemas.RAW_AWARDS
+
+    def arrival(number: int) -> dict:
+        return {"person_id": str(number), "team": "Owls", **call(number, number, None)}
+
+    def cost_after(history: int) -> int:
+        inbox, warehouse = tmp_path / f"inbox {history}", Warehouse(spark, str(tmp_path / f"tables {history}"))
+        write_parquet(inbox / "0.parquet", schema, map(arrival, range(history)))
+        job(warehouse, arriving(spark, str(inbox), schema))
+        write_parquet(inbox / "1.parquet", schema, map(arrival, [-1, 5, 50, 10**6]))
+        with treated_as_large(spark):
+            return rows_shuffled(spark, lambda: job(warehouse, arriving(spark, str(inbox), schema)))
+
+    staged = Path(scratch.temporary_folder(spark)).parent
+    before = set(staged.iterdir())
+    assert 0 < cost_after(10_000) <= cost_after(1_000) < 500
+    assert set(staged.iterdir()) == before
+
+
 def test_a_load_answers_a_delete_whichever_arrives_first(warehouse, deliver):
     feed = partial(deliver, run_log.watch_deadlines, schemas.RUN_EVENTS)
     feed(event(1, "delete", 3), event(2, "load", 3, run_id=2), event(3, "delete", 3, run_id=3))

@@ -4,14 +4,16 @@ from datetime import timedelta
 from pathlib import Path
 from urllib.parse import unquote, urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from laurelmart.plans.facts.refresh import refresh_players
 from laurelmart.plans.facts.tables import FACTS, copy_of_stored_facts
 from laurelmart.plans.upkeep import layout, repairs
 from laurelmart.schemas import FACT_COLUMNS
 from laurelmart.sources.inputs import Inputs
-from tests.support import NOON, bag, facts
+from tests.support import NOON, answer, bag, call, calls, facts, rows, values
 
 LATER = NOON + timedelta(days=1)
 
@@ -75,5 +77,36 @@ def test_a_season_is_read_without_the_others_and_with_rows_added_since(spark, wa
     assert layout.read_season(warehouse, None).count() == inputs.stored_facts.where("season IS NULL").count() + 1
 
 
+def test_a_small_refresh_writes_few_rows_and_leaves_the_layout(spark, folders, members):
+    inputs = Inputs(spark, folders["sample"])
+    warehouse = copy_of_stored_facts(inputs)
+    size = layout.lay_out_by_season(warehouse)["rows_written"]
+    laid_out = warehouse.change().paths_in_use()
+    players = sorted(bag(inputs.stored_facts, "player_id"))[::100] + [max(rows(inputs.stored_facts))[1:2]]
+    for _ in range(2):
+        responses = calls(spark, *(call(player, player, answer(("Owls", "MVP"))) for (player,) in players))
+        refresh_players(warehouse, responses, members, NOON)
+
+    added = [Path(path.removeprefix("file:")) for path in warehouse.change().paths_in_use() if path not in laid_out]
+    assert all(folder.is_dir() for folder in added) and len(added) == 5
+    assert sum(pq.read_table(folder).num_rows for folder in added) < size / 10
+    highest = max(row[0] for row in rows(inputs.stored_facts) if row[1:2] not in players)
+    new_ids = values(warehouse.read(FACTS).where(F.col("team") == "OWLS"), "id")
+    assert new_ids == list(range(highest + 1, highest + 1 + len(set(players))))
+
+    expected = bag(warehouse.read(FACTS).where("season IS NULL"))
+    # The other seasons' files are corrupted on purpose: opening one would fail the read.
+    for file in Path(warehouse.root.removeprefix("file:"), FACTS.name).rglob("*.parquet"):
+        if file.parent.name != "part=unknown":
+            file.write_bytes(b"not parquet")
+    assert bag(layout.read_season(warehouse, None)) == expected
+
+
+def test_repairs_keep_the_season_folders(warehouse):
+    layout.lay_out_by_season(warehouse)
+    repairs.compact_duplicates(warehouse)
+    assert all("/part=" in file for file in warehouse.read(FACTS).inputFiles())
+
+
 def test_the_spread_report_notices_an_unsorted_file(inputs):
     assert not all(row.files_sorted for row in layout.season_spread(inputs.stored_facts, 1).collect())

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from contextlib import suppress
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -79,17 +81,22 @@ def test_the_newest_of_many_versions_is_found(warehouse):
             change.bookmarks["count"] = count + 1
 
 
-def test_a_delete_rewrites_only_the_files_it_touches(spark, warehouse):
+def test_a_delete_rewrites_no_file_and_spares_rows_that_come_later(spark, warehouse):
     with warehouse.change() as change:
         change.append(NOTES, notes(spark, 1, 1, 2))
         change.append(NOTES, notes(spark, 3, None))
-    files = set(warehouse.read(NOTES).inputFiles())
+    before = change.paths_in_use()
     with warehouse.change() as change:
-        assert change.delete(NOTES, keys(spark, 9, None)) == 0
-        assert set(change.read(NOTES).inputFiles()) == files
-        assert change.delete(NOTES, keys(spark, 1)) == 2
-    assert len(files & set(warehouse.read(NOTES).inputFiles())) == 1
-    assert rows(warehouse.read(NOTES), "id") == [(None,), (2,), (3,)]
+        assert change.delete(NOTES, keys(spark, 9, None)) == 0 and change.paths_in_use() == before
+        assert change.delete(NOTES, keys(spark, 1)) == 2 and change.paths(NOTES) == before
+        assert change.delete(NOTES, keys(spark, 1)) == 0
+        assert change.delete(NOTES, frame(spark, "note string", [("note 3",), ("note 1",)])) == 1
+        change.append(NOTES, notes(spark, 1))
+    assert rows(warehouse.read(NOTES), "id") == [(None,), (1,), (2,)]
+
+    with warehouse.change() as change:
+        assert change.compact(NOTES) == 3
+    assert len(change.paths_in_use()) == 1 and rows(warehouse.read(NOTES), "id") == [(None,), (1,), (2,)]
 
 
 def test_deleting_every_row_leaves_an_empty_table(spark, warehouse):
@@ -127,6 +134,25 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scope_removes_just_what_was_staged_within_it(spark):
+    outside = scratch.stage(notes(spark, 1))
+    with scratch.scratch_scope():
+        inside = together(spark, lambda: scratch.temporary_folder(spark), lambda: scratch.temporary_folder(spark))
+        assert all(Path(folder).exists() for folder in inside)
+    assert not any(Path(folder).exists() for folder in inside) and outside.count() == 1
+
+
+def test_of_writers_who_publish_at_the_same_moment_just_one_succeeds(spark, warehouse):
+    def publish(change) -> bool:
+        with suppress(FileExistsError):
+            change.publish()
+            return True
+        return False
+
+    for _ in range(10):
+        assert sum(together(spark, *(partial(publish, warehouse.change()) for _ in range(8)))) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
