@@ -17,8 +17,23 @@ from pyspark.sql import functions as F
 # ``figures`` are a few numbers about the arrays that Spark can read without opening them.
 PARCELS = "slot int, name string, figures array<bigint>, arrays array<binary>"
 
+_END_OF_BLOCK = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+
 Arrays = list[np.ndarray]
-Work = Callable[[int, dict[str, Arrays], Iterator[Arrays]], Iterator[pa.RecordBatch]]
+
+
+class Held:
+    """The named parcels of a slot. They stay compressed, and each is opened when it is asked for."""
+
+    def __init__(self) -> None:
+        self.sealed: dict[str, list[bytes]] = {}
+
+    def array(self, name: str, place: int = 0) -> np.ndarray:
+        """One array of a parcel. It is empty if the slot has no parcel of that name."""
+        return _unpacked(self.sealed[name][place]) if name in self.sealed else np.zeros(0, np.int64)
+
+
+Work = Callable[[int, Held, Iterator[Arrays]], Iterator[pa.RecordBatch]]
 
 
 def parcel(slot: int, *arrays: np.ndarray, name: str | None = None, figures: Sequence[int] = ()) -> pa.RecordBatch:
@@ -37,37 +52,47 @@ def per_slot(parcels: DataFrame, slots: int, work: Work, schema: str = PARCELS)
     """Run ``work(slot, held, stream)`` for each slot that gets parcels without a name.
 
     Those are opened one by one through ``stream``, so a slot may get any number of them. The slot's
-    named parcels are ``held`` in memory by name.
+    named parcels are ``held`` in memory.
     """
 
     def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
-            (slot.as_py(), name.as_py(), [_unpacked(blob.as_py()) for blob in blobs])
+            [value.as_py() for value in row]
             for batch in batches
-            for slot, name, blobs in zip(batch["slot"], batch["name"], batch["arrays"])
+            for row in zip(batch["slot"], batch["name"], batch["arrays"])
         )
-        held = {}
-        for slot, name, arrays in rows:
+        held = Held()
+        for slot, name, blobs in rows:
             if name is None:
-                yield from work(slot, held, chain([arrays], (later for _, _, later in rows)))
+                stream = chain([blobs], (later for _, _, later in rows))
+                yield from work(slot, held, (list(map(_unpacked, sealed)) for sealed in stream))
             else:
-                held[name] = arrays
+                held.sealed[name] = blobs
 
     dealt = parcels.repartitionById(slots, "slot").sortWithinPartitions(F.col("name").isNull())
     return dealt.mapInArrow(deliver, schema)
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """The bytes per value, then all first bytes, all second bytes and so on, compressed."""
+    """All first bytes, all second bytes and so on, compressed. Of rising values, the steps are stored."""
+    is_rising = bool(np.all(values[1:] >= values[:-1]))
     unsigned = values.astype("<u8")
+    if is_rising:
+        unsigned[1:] = np.diff(unsigned)
     width = max((int(unsigned.max(initial=0)).bit_length() + 7) // 8, 1)
-    return bytes([width]) + zstandard.compress(unsigned.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes(), 1)
+    planes = unsigned.view(np.uint8).reshape(-1, 8).T[:width]
+    # Each plane is a block of its own, so that each gets the code that suits its bytes.
+    compressor = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
+    blocks = [compressor.compress(plane.tobytes()) + compressor.flush(_END_OF_BLOCK) for plane in planes]
+    return b"".join([bytes([width, is_rising]), *blocks, compressor.flush()])
 
 
 def _unpacked(blob: bytes) -> np.ndarray:
-    """The values as 32-bit integers if they are small, and else as 64-bit ones."""
-    planes = np.frombuffer(zstandard.decompress(blob[1:]), np.uint8).reshape(blob[0], -1)
-    octets = np.zeros((planes.shape[1], 4 if len(planes) < 4 else 8), np.uint8)
+    """The values as 32-bit integers if they are sure to be small, and else as 64-bit ones."""
+    width, is_rising = blob[:2]
+    planes = np.frombuffer(zstandard.decompress(blob[2:]), np.uint8).reshape(width, -1)
+    octets = np.zeros((planes.shape[1], 8 if is_rising or width > 3 else 4), np.uint8)
     for place, plane in enumerate(planes):
         octets[:, place] = plane
-    return octets.view(f"<i{octets.shape[1]}").ravel()
+    values = octets.view(f"<i{octets.shape[1]}").ravel()
+    return values.cumsum(out=values) if is_rising else values

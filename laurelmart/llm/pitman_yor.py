@@ -17,7 +17,8 @@ told apart by their 64-bit hashes.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -26,16 +27,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laurelmart.functions.literals import constant
 from laurelmart.llm.frames import CHUNK_BYTES
-from laurelmart.llm.parcels import PARCELS, Arrays, parcel, per_slot
+from laurelmart.llm.parcels import PARCELS, Arrays, Held, parcel, per_slot
 from laurelmart.llm.seating import Prior
 from laurelmart.llm.texts import chunks, groups_of, hashes_of, owners_of, places_in, split_words
 from laurelmart.operators.joins import lookup_join
 from laurelmart.scratch import shuffles_released, stage
+from laurelmart.session import configured
 
 # Text whose tokens are counted together before a shuffle, and text per cell of the grid.
 BLOCK_BYTES = 16 * 2**20
@@ -43,7 +45,7 @@ CELL_BYTES = 32 * 2**20
 LEAST_SIDE = 2
 
 # Counts that a task lets pile up before it merges them.
-PENDING_COUNTS = 2**20
+PENDING_COUNTS = 2**19
 
 # The key of the token that ends a text, and so of the context that starts the next.
 BOUNDARY = 0
@@ -51,6 +53,9 @@ BOUNDARY = 0
 # What the unigram baseline adds to each count.
 SMOOTHING = 0.1
 
+# What each cell adds up for a document: three counts, and two real numbers that travel as their bits.
+_SUMS = ("ends", "n_tokens", "n_known", "base_score", "score")
+
 
 @dataclass(frozen=True)
 class Sampler:
@@ -115,7 +120,7 @@ def fit_pitman_yor(docs: DataFrame, sampler: Sampler = Sampler(), cell_bytes: in
     side = max(math.isqrt(size // cell_bytes) + 1, LEAST_SIDE)
     named = F.col("name").isNotNull()
 
-    with shuffles_released(docs.sparkSession):
+    with _sparing(docs.sparkSession):
         word_counts = texts.mapInArrow(partial(_count_words, side=side), PARCELS)
         vocabulary, figures = _staged(per_slot(word_counts, side, _merge_words))
         summary = Summary(sampler, side, *figures)
@@ -132,12 +137,12 @@ def fit_pitman_yor(docs: DataFrame, sampler: Sampler = Sampler(), cell_bytes: in
             parent = Parent(*figures)
             if sweep > sampler.burn_in:
                 tables = seated.where(named).withColumn("name", F.lit(f"tables {len(parents)}"))
-                kept += [tables, _to_cells(totals, side, f"totals {len(parents)}")]
+                kept += [tables, _totals_to_cells(totals, side, f"totals {len(parents)}")]
                 parents.append(parent)
             if sweep < sweeps:
                 reseat = partial(_reseat_contexts, summary=summary, sweep=sweep, parent=parent)
                 dishes = pairs.withColumn("name", F.lit(None).cast("string"))
-                seated = stage(per_slot(dishes.union(_to_cells(totals, side, "totals")), side**2, reseat))
+                seated = stage(per_slot(dishes.union(_totals_to_cells(totals, side, "totals")), side**2, reseat))
     return Model(summary, parents, reduce(DataFrame.union, kept), _slots_of_heavy_cells(pairs, summary))
 
 
@@ -153,17 +158,15 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     requests = keyed.drop("doc_id").mapInArrow(partial(_request_scores, side=side, slots_of=slots_of), PARCELS)
     shared = F.try_element_at(constant(slots_of, "map<string,array<int>>"), F.col("slot").cast("string"))
     copied = model.parcels.withColumn("slot", F.explode(F.coalesce(shared, F.array("slot"))))
-    partial_sums = per_slot(
-        requests.union(copied),
-        side**2 + sum(len(slots) - 1 for slots in slots_of.values()),
-        partial(_score_cell, summary=model.summary, parents=model.parents),
-        "key bigint, ends int, n_tokens int, n_known int, base_score double, score double",
-    )
+    slots = side**2 + sum(len(sharing) - 1 for sharing in slots_of.values())
+    score_cell = partial(_score_cell, summary=model.summary, parents=model.parents)
+    by_cell = per_slot(requests.union(copied), slots, score_cell)
+    sums = per_slot(by_cell, side**2, _add_scores, ", ".join(["key bigint", *(f"{name} double" for name in _SUMS)]))
     # Copies of a row share its key, and each of them has one end.
     copies = F.sum("ends")
-    with shuffles_released(docs.sparkSession):
+    with _sparing(docs.sparkSession):
         scores = stage(
-            partial_sums.groupBy("key").agg(
+            sums.groupBy("key").agg(
                 *((F.sum(name) / copies).cast("bigint").alias(name) for name in ("n_tokens", "n_known")),
                 *((F.sum(name) / copies).alias(name) for name in ("base_score", "score")),
             )
@@ -172,6 +175,13 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
+@contextmanager
+def _sparing(spark: SparkSession) -> Iterator[None]:
+    """Hand tasks one block at a time, and drop each step's shuffle files when it ends."""
+    with shuffles_released(spark), configured(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BLOCK_BYTES)):
+        yield
+
+
 def _staged(parcels: DataFrame) -> tuple[DataFrame, list[int]]:
     """The staged ``parcels``, and the sums of their two figures."""
     staged = stage(parcels)
@@ -189,6 +199,12 @@ def _to_cells(shards: DataFrame, side: int, name: str) -> DataFrame:
     return shards.withColumn("other", others).select(F.inline(addresses), "figures", "arrays")
 
 
+def _totals_to_cells(totals: DataFrame, side: int, name: str) -> DataFrame:
+    """A row needs only the tables of its restaurants, and a column only its words' seating in the parent."""
+    needed = F.when(F.col("name").startswith("context"), F.slice("arrays", 1, 1)).otherwise(F.slice("arrays", 2, 2))
+    return _to_cells(totals, side, name).withColumn("arrays", needed)
+
+
 def _slots_of_heavy_cells(pairs: DataFrame, summary: Summary) -> dict[int, list[int]]:
     """A cell with a very frequent pair gets one task for each average cell's worth of tokens."""
     slots_of, free = {}, summary.side**2
@@ -201,7 +217,7 @@ def _slots_of_heavy_cells(pairs: DataFrame, summary: Summary) -> dict[int, list[
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Blocks of rows, each with the keys of all its tokens and the number of tokens in each row."""
-    for block in (batch[part] for batch in batches for part in chunks(batch["text"], BLOCK_BYTES)):
+    for block in batches:
         keys, counts = [], []
         for chunk in chunks(block["text"], CHUNK_BYTES):
             words = split_words(pc.ascii_lower(block["text"][chunk]))
@@ -231,7 +247,7 @@ def _as_runs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _summed(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of all parts of keys and counts, rising, with their total counts."""
+    """The distinct keys of all parts of keys and amounts, rising, each with its total."""
 
     def merge() -> None:
         keys, counts = map(np.concatenate, zip(*pending))
@@ -239,13 +255,13 @@ def _summed(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
         counts = counts[np.argsort(keys, kind="stable")]
         keys.sort(kind="stable")
         firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        pending.append((keys[firsts], np.add.reduceat(counts, firsts, dtype=np.int64)))
+        pending.append((keys[firsts], np.add.reduceat(counts, firsts)))
 
     pending: list[tuple[np.ndarray, np.ndarray]] = []
     waiting = 0
     for keys, counts in parts:
         pending.append((keys, counts))
-        waiting += len(keys)
+        waiting += counts.size
         if waiting > PENDING_COUNTS:
             merge()
             waiting = 0
@@ -260,7 +276,7 @@ def _count_words(batches: Iterator[pa.RecordBatch], side: int) -> Iterator[pa.Re
             yield parcel(shard, words[chosen], counts[chosen])
 
 
-def _merge_words(shard: int, _: dict, stream: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
+def _merge_words(shard: int, _: Held, stream: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
     words, counts = _summed(stream)
     yield parcel(shard, words, counts, figures=(len(words), counts.sum()))
 
@@ -272,16 +288,20 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], side: int) -> Iterator[pa.Re
             yield parcel(cell, contexts, words, *_as_runs(distinct), counts)
 
 
-def _renumbered(held: dict[str, Arrays], sent: Arrays) -> tuple[np.ndarray, np.ndarray]:
-    """The places in the cell's two shards of the context and the word of each pair sent, or -1 if unknown."""
-    contexts, words, runs, word_ids = sent
-    known_contexts, known_words = held["context vocabulary"][0], held["word vocabulary"][0]
-    return np.repeat(places_in(known_contexts, contexts), runs), places_in(known_words, words)[word_ids]
+def _renumbering(held: Held) -> Callable[..., tuple[np.ndarray, np.ndarray]]:
+    """What turns the pairs that a block sends into places in the cell's two shards, or -1 for an unknown token."""
+    known_contexts, known_words = held.array("context vocabulary"), held.array("word vocabulary")
 
+    def renumbered(contexts: np.ndarray, words: np.ndarray, runs: np.ndarray, word_ids: np.ndarray) -> tuple:
+        return np.repeat(places_in(known_contexts, contexts), runs), places_in(known_words, words)[word_ids]
 
-def _merge_pairs(cell: int, held: dict[str, Arrays], stream: Iterator[Arrays], side: int) -> Iterator[pa.RecordBatch]:
+    return renumbered
+
+
+def _merge_pairs(cell: int, held: Held, stream: Iterator[Arrays], side: int) -> Iterator[pa.RecordBatch]:
     """Count the cell's dishes, and start the chain with each at one table."""
-    pairs, customers = _summed((_paired(*_renumbered(held, sent)), counts) for *sent, counts in stream)
+    renumbered = _renumbering(held)
+    pairs, customers = _summed((_paired(*renumbered(*sent)), counts) for *sent, counts in stream)
     runs, words = _as_runs(pairs)
     yield parcel(cell, runs, words, customers, name="pairs", figures=[customers.sum()])
     yield from _report_tables(cell, side, pairs >> 32, words, None)
@@ -297,7 +317,7 @@ def _report_tables(
 
 
 def _reseat_parent(
-    shard: int, _: dict, stream: Iterator[Arrays], summary: Summary, sweep: int, before: Parent
+    shard: int, _: Held, stream: Iterator[Arrays], summary: Summary, sweep: int, before: Parent
 ) -> Iterator[pa.RecordBatch]:
     """Add up the cells' tables, and seat the customers that they send to the parent."""
 
@@ -313,15 +333,15 @@ def _reseat_parent(
 
 
 def _reseat_contexts(
-    cell: int, held: dict[str, Arrays], stream: Iterator[Arrays], summary: Summary, sweep: int, parent: Parent
+    cell: int, held: Held, stream: Iterator[Arrays], summary: Summary, sweep: int, parent: Parent
 ) -> Iterator[pa.RecordBatch]:
     """Reseat the cell's dishes. All cells of a row or column make the same draws for its shard.
 
     The weights of the parent's tables are drawn too; its total and its base's share are taken at their means.
     """
     sampler, (row, column) = summary.sampler, divmod(cell, summary.side)
-    unseated = sampler.contexts.draw_unseated(held["context totals"][0], sampler.random("row", sweep, row))
-    _, customers, tables = held["word totals"]
+    unseated = sampler.contexts.draw_unseated(held.array("context totals"), sampler.random("row", sweep, row))
+    customers, tables = held.array("word totals"), held.array("word totals", 1)
     weights = sampler.random("column", sweep, column).standard_gamma(customers - sampler.parent.discount * tables)
     in_parent = (weights + summary.unseated_share(parent)) / (sampler.parent.strength + parent.customers)
 
@@ -336,49 +356,53 @@ def _reseat_contexts(
 def _request_scores(
     batches: Iterator[pa.RecordBatch], side: int, slots_of: dict[int, list[int]]
 ) -> Iterator[pa.RecordBatch]:
+    """Send each token to its cell, and name the slot at which this task's documents are added up."""
+    task = TaskContext.get().partitionId()
+    home = np.array([task % side**2])
     for block, tokens, counts in _blocks(batches):
         owners, keys = owners_of(counts), np.asarray(block["key"])
         for cell, places, contexts, words, pairs in _by_cell(tokens, side):
             order = np.argsort(pairs, kind="stable")
             rows, row_ids = np.unique(owners[places], return_inverse=True)
             slots = slots_of.get(cell, [cell])
-            slot = slots[TaskContext.get().partitionId() % len(slots)]
-            yield parcel(slot, contexts, words, *_as_runs(pairs[order]), row_ids[order], keys[rows])
+            slot = slots[task % len(slots)]
+            yield parcel(slot, contexts, words, *_as_runs(pairs[order]), row_ids[order], keys[rows], home)
 
 
 def _score_cell(
-    _: int, held: dict[str, Arrays], stream: Iterator[Arrays], summary: Summary, parents: list[Parent]
+    _: int, held: Held, stream: Iterator[Arrays], summary: Summary, parents: list[Parent]
 ) -> Iterator[pa.RecordBatch]:
     """Sum, by document, the log probabilities of the tokens that fall into one cell."""
-    absent = [np.zeros(0, np.int64)] * 3
 
-    def taken(name: str) -> Arrays:
-        """Arrays of the model, each with a last entry of 0 for whatever is unknown."""
-        return [np.pad(values, (0, 1)) for values in held.pop(name, absent)]
+    def taken(name: str, place: int = 0) -> np.ndarray:
+        """An array of the model, with a last entry of 0 for whatever is unknown."""
+        return np.pad(held.array(name, place), (0, 1))
 
-    prior, top = summary.sampler.contexts, summary.sampler.parent
-    context_counts, word_counts = (
-        np.pad(held.setdefault(f"{role} vocabulary", absent)[1], (0, 1)) for role in ("context", "word")
-    )
-    runs, words, seated = taken("pairs")
-    pairs, seated, backoffs = _paired(owners_of(runs), words[:-1]), seated.astype(float), []
+    prior, top, renumbered = summary.sampler.contexts, summary.sampler.parent, _renumbering(held)
+    context_counts, word_counts = taken("context vocabulary", 1), taken("word vocabulary", 1)
+    pairs, seated = _paired(owners_of(held.array("pairs")), held.array("pairs", 1)), taken("pairs", 2).astype(float)
+    backoffs = []
     for sample, parent in enumerate(parents):
-        seated -= prior.discount / len(parents) * taken(f"tables {sample}")[0]
-        _, customers, tables = taken(f"word totals {sample}")
-        weights = customers - top.discount * tables + summary.unseated_share(parent)
-        unseated = prior.unseated(taken(f"context totals {sample}")[0])
-        backoffs.append((unseated, weights / (top.strength + parent.customers)))
-    base = np.log10((word_counts + SMOOTHING) / (summary.train_tokens + SMOOTHING * (summary.vocabulary_size + 1)))
-
-    for *sent, rows, keys in stream:
-        contexts, words = _renumbered(held, sent)
-        from_parent = np.mean([unseated[contexts] * in_parent[words] for unseated, in_parent in backoffs], axis=0)
-        weight = seated[places_in(pairs, _paired(contexts, words))] + from_parent
-        _, word_keys, _, word_ids = sent
-        counted = {"ends": word_keys[word_ids] == BOUNDARY, "n_tokens": None, "n_known": words >= 0}
-        summed = {"base_score": base[words], "score": np.log10(weight / (prior.strength + context_counts[contexts]))}
-        yield pa.record_batch(
-            {"key": keys.astype(np.int64)}
-            | {name: np.bincount(rows, flags).astype(np.int32) for name, flags in counted.items()}
-            | {name: np.bincount(rows, logs) for name, logs in summed.items()}
-        )
+        seated -= prior.discount / len(parents) * taken(f"tables {sample}")
+        weights = taken(f"word totals {sample}") - top.discount * taken(f"word totals {sample}", 1)
+        in_parent = (weights + summary.unseated_share(parent)) / (top.strength + parent.customers)
+        backoffs.append((taken(f"context totals {sample}"), in_parent))
+    smoothed_total = summary.train_tokens + SMOOTHING * (summary.vocabulary_size + 1)
+
+    for context_keys, word_keys, runs, word_ids, rows, keys, (home,) in stream:
+        contexts, words = renumbered(context_keys, word_keys, runs, word_ids)
+        from_parent = sum(prior.unseated(tables[contexts]) * in_parent[words] for tables, in_parent in backoffs)
+        weight = seated[places_in(pairs, _paired(contexts, words))] + from_parent / len(parents)
+        unigram = (word_counts[words] + SMOOTHING) / smoothed_total
+        chances = (unigram, weight / (prior.strength + context_counts[contexts]))
+        counts = (np.bincount(rows, flags) for flags in (word_keys[word_ids] == BOUNDARY, None, words >= 0))
+        logs = (np.bincount(rows, np.log10(chance)).view(np.int64) for chance in chances)
+        yield parcel(home, keys, *counts, *logs)
+
+
+def _add_scores(_: int, __: Held, stream: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
+    keys, sums = _summed(
+        (keys, np.column_stack([*counts, *(bits.astype(np.int64).view(float) for bits in (base, score))]))
+        for keys, *counts, base, score in stream
+    )
+    yield pa.record_batch([keys.astype(np.int64), *sums.T], ["key", *_SUMS])
