@@ -5,8 +5,8 @@ suffix of every benchmark item is then binary-searched in it, which gives all ve
 their lengths and places. Words are compared exactly, and the corpus is never shuffled.
 
 A word is a run of ASCII letters and digits and of any characters beyond ASCII, with A-Z in lower
-case. The benchmark (``item_id``, ``text``) goes to the tasks in blocks of bounded size; one that
-is larger than a block takes a pass over the corpus for each.
+case. The benchmark (an integer ``item_id``, ``text``) goes to the tasks in blocks of bounded size;
+one that is larger than a block takes a pass over the corpus for each.
 """
 
 from __future__ import annotations
@@ -116,7 +116,8 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BE
         schema = "item_id bigint, item_start bigint, words bigint, doc_id bigint, start bigint"
         texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text"))
         found = texts.mapInArrow(partial(best_of_shards, items=items), schema)
-        return stage(found.groupBy("item_id", "item_start").agg(F.max(F.struct("words", "doc_id", "start")).alias("at")))
+        longest = F.max(F.struct("words", "doc_id", "start"))
+        return stage(found.groupBy("item_id", "item_start").agg(longest.alias("at")))
 
     best = reduce(DataFrame.union, map(best_of_corpus, _blocks(benchmark, block_bytes)))
     return best.groupBy("item_id", "item_start").agg(F.max("at").alias("at")).select("item_id", "item_start", "at.*")

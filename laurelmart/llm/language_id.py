@@ -108,9 +108,11 @@ def fit_languages(labelled: DataFrame, order: int = 4, max_grams: int = 2_000_00
 
     texts = labelled.select("lang", "text").toDF("lang", "text").dropna()
     summed = F.sum("count").alias("count")
-    longest = texts.mapInArrow(count_grams, "lang string, gram bigint, count bigint").groupBy("lang", "gram").agg(summed)
     counted = stage(
-        longest.withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(order))))
+        texts.mapInArrow(count_grams, "lang string, gram bigint, count bigint")
+        .groupBy("lang", "gram")
+        .agg(summed)
+        .withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(order))))
         .withColumn("gram", F.expr("gram % shiftleft(256L, 8 * length) + shiftleft(256L, 8 * length)"))
         .groupBy("lang", "gram", "length")
         .agg(summed)

@@ -103,6 +103,9 @@ user=<l4-8>;
 SETTINGS_FILES = (".env", "settings.py", "config.yml", "app.json", "deploy.sh", "index.js", "setup.ini", None, None)
 PROSE_FILES = ("notes.txt", "README.md", "page.html", None, None)
 
+# An example has up to six pieces, and a piece of prose up to this many characters.
+PASSAGE_CHARS = 160
+
 
 def planted_examples(docs: DataFrame, examples: int = 3_000) -> DataFrame:
     """About so many labelled rows of ``text``, ``path`` and ``spans``, from at most as many sampled documents.
@@ -144,7 +147,7 @@ def _example(words: list[str], random: Random) -> tuple[str, str | None, list[Sp
     for _ in range(random.randint(1, 6)):
         if is_prose and random.random() < 0.6:
             start = random.randrange(len(words))
-            text += " ".join(word for word in words[start : start + random.randint(2, 16)] if len(word) < 200)
+            text += " ".join(words[start : start + random.randint(2, 16)])[:PASSAGE_CHARS]
         elif random.random() < 0.55:
             text += filled(random.choice(HARMLESS_LINES), random)
         else:

@@ -58,7 +58,9 @@ def surrogate_of(kind: str, value: str, attempt: int, key: bytes) -> str:
             widths = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
             return ".".join(str(choose(range(256) if extra else widths[len(octet)])) for octet in value.split("."))
         case "ipv6":
-            return re.sub("[^:]", lambda _: choose("0123456789abcdef"), value)
+            if extra:
+                return re.sub("[^:]+", lambda _: f"{choose(range(2**16)):x}", value)
+            return re.sub("[^:]", lambda old: choose(string.digits if old[0].isdigit() else "abcdef"), value)
         case "phone" | "ssn":
             return _scrambled(value + "0" * extra, choose)
     gender_and_script = (kind, _script(value[0]))
