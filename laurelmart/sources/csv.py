@@ -33,7 +33,11 @@ def write_csv(rows: DataFrame, folder: str, header: Sequence[str]) -> None:
 
 
 def read_csv(
-    spark: SparkSession, paths: str | Sequence[str], schema: StructType, header: Sequence[str], single_line: bool = False
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    schema: StructType,
+    header: Sequence[str],
+    single_line: bool = False,
 ) -> DataFrame:
     """Read files that start with ``header`` into ``schema``. Another header fails the read.
 
