@@ -13,6 +13,7 @@ import heapq
 import os
 from array import array
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -30,8 +31,11 @@ from laurelmart.llm.texts import bounds_of, bytes_of, groups_of, lists_of, strin
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 SHARD_BYTES = 10 * 2**20
+LISTS_AT_ONCE = 256
 NONE = -1
 
+OUTPUT_TYPES = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "binary"}
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -71,11 +75,24 @@ class Tokenizer:
         places = self.pairs.searchsorted(wanted)
         return np.where(self.pairs[places] == wanted, self.merged[places], NONE)
 
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        parts = [pa.array([], pa.binary())]
+        for some in (lists.slice(start, LISTS_AT_ONCE) for start in range(0, len(lists), LISTS_AT_ONCE)):
+            pieces = self.tokens.take(some.flatten())
+            if pieces.null_count:
+                raise ValueError("a token id is null or not in the vocabulary")
+            data, starts = bytes_of(pieces)
+            parts.append(texts_of(data, starts[bounds_of(some.value_lengths().fill_null(0))]).cast(pa.binary()))
+        return pa.concat_arrays(parts)
+
 
-def with_token_ids(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add ``token_ids``. Each match of the split pattern is encoded apart, and no token is special.
+def with_token_ids(docs: DataFrame, tokenizer: Tokenizer, outputs: Sequence[str] = ("token_ids",)) -> DataFrame:
+    """Encode each match of the split pattern apart, with no token being special, and add the named ``outputs``.
 
-    A null or empty text has no tokens. Every row is encoded, repeated or not.
+    They are the list ``token_ids``, the same as ``packed_ids`` in little-endian 32-bit integers, and
+    the bytes that the ids are ``decoded`` to again. A null or empty text has no tokens. Every row is
+    encoded, repeated or not.
     """
 
     def encode(texts: pa.Array) -> dict[str, pa.Array]:
@@ -84,22 +101,20 @@ def with_token_ids(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             word_ids.extend(map(numbers.__getitem__, words))
             word_counts.append(len(words))
         spelled = replay_merges(pa.array(list(numbers), pa.large_string()), tokenizer).take(np.asarray(word_ids))
-        return {"token_ids": pa.ListArray.from_arrays(spelled.offsets.take(bounds_of(word_counts)), spelled.values)}
+        lists = pa.ListArray.from_arrays(spelled.offsets.take(bounds_of(word_counts)), spelled.values)
+        makers = {"token_ids": lambda ids: ids, "packed_ids": _packed, "decoded": tokenizer.decode}
+        return {name: makers[name](lists) for name in outputs}
 
-    return with_computed(docs, encode, "token_ids array<int>", "text", chunk_bytes=SHARD_BYTES)
+    schema = ", ".join(f"{name} {OUTPUT_TYPES[name]}" for name in outputs)
+    return with_computed(docs, encode, schema, "text", chunk_bytes=SHARD_BYTES)
 
 
 def decoded(token_ids: Column | str, tokenizer: Tokenizer) -> Column:
     """The bytes that a list of ids stands for. A null list is empty; an id outside the vocabulary raises."""
-    tokens = tokenizer.tokens
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        pieces = tokens.take(lists.flatten())
-        if pieces.null_count:
-            raise ValueError("a token id is null or not in the vocabulary")
-        data, starts = bytes_of(pieces)
-        return texts_of(data, starts[bounds_of(lists.value_lengths().fill_null(0))]).cast(pa.binary())
+        return tokenizer.decode(lists)
 
     return decode(token_ids)
 
@@ -141,6 +156,11 @@ def replay_merges(words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
     return lists_of(tokens[tokens != NONE].astype(np.int32), sums_between(tokens[:-1] != NONE, bounds))
 
 
+def _packed(lists: pa.Array) -> pa.Array:
+    octets, bounds = np.asarray(lists.values, "<u4").view(np.uint8), 4 * np.asarray(lists.offsets, np.int64)
+    return texts_of(octets, bounds).cast(pa.binary())
+
+
 def _leftmost(places: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Of rising ``places`` whose pairs overlap, as in ``aaaa``, every second one from the left."""
     overlaps = after[places[:-1]] == places[1:]

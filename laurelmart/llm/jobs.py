@@ -7,10 +7,6 @@ lists, its job reports their lengths and digests, by which two runs can be compa
 
 from __future__ import annotations
 
-import hashlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,17 +131,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the bytes that they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(np.asarray(ids.values, "<u4")).hexdigest() for ids in lists], pa.string())
-
-    tokenizer = Tokenizer.from_file(RANK_FILE)
-    return with_token_ids(read_table(spark, data_dir, "documents"), tokenizer).select(
+    docs, tokenizer = read_table(spark, data_dir, "documents"), Tokenizer.from_file(RANK_FILE)
+    return with_token_ids(docs, tokenizer, ("packed_ids", "decoded")).select(
         "doc_id",
-        _count("token_ids").alias("n_tokens"),
-        ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2(decoded("token_ids", tokenizer), 256).alias("decoded_sha256"),
+        (F.octet_length("packed_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
