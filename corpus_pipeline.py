@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laurelmart.llm.bpe import Tokenizer, decoded, with_token_ids
+from laurelmart.llm.bpe import Tokenizer, with_token_ids
 from laurelmart.llm.decontamination import drop_contaminated
 from laurelmart.llm.jobs import RANK_FILE, read_table, surrogate_key
 from laurelmart.llm.pseudonyms import with_surrogates
@@ -46,13 +46,11 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, none for null, and whether they decode to exactly its text."""
-    tokenizer = Tokenizer.from_file(RANK_FILE)
-    texts = docs.select("doc_id", "text", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
-    return with_token_ids(texts, tokenizer).select(
+    return with_token_ids(docs, Tokenizer.from_file(RANK_FILE), ("token_ids", "decoded")).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         "token_ids",
-        (F.md5(decoded("token_ids", tokenizer)) == F.col("digest")).alias("round_trip"),
+        (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trip"),
     )
 
 
