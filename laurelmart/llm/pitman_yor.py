@@ -146,16 +146,28 @@ def fit_pitman_yor(docs: DataFrame, sampler: Sampler = Sampler(), cell_bytes: in
     return Model(summary, parents, reduce(DataFrame.union, kept), _slots_of_heavy_cells(pairs, summary))
 
 
-def score_documents(docs: DataFrame, model: Model) -> DataFrame:
+def score_documents(docs: DataFrame, model: Model, passes: int | None = None) -> DataFrame:
     """For each row of ``docs``, repeated or not, its ``doc_id`` and how well the model predicts its text.
 
     ``n_tokens`` includes the end, and ``n_known`` of them were seen in training. ``score`` is the
     text's log10 probability, and ``perplexity`` is 10 to the power of minus its mean per token.
     ``base_score`` is the log10 probability under smoothed unigram counts, for comparison.
+
+    A token takes from 7 bytes of shuffle on a small grid to 35 on a large one. The rows are therefore
+    scored in several ``passes``, by default up to six for a large grid, each of which frees its files.
     """
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text"), "text").toDF("doc_id", "key", "text")
+    passes = passes or min(model.summary.side // 8 + 1, 6)
+    with _sparing(docs.sparkSession):
+        shares = (keyed.where(F.pmod("key", F.lit(passes)) == number).drop("doc_id") for number in range(passes))
+        scores = reduce(DataFrame.union, [stage(_scores_by_key(share, model)) for share in shares])
+    scored = lookup_join(stage(keyed.drop("text")), scores, ["key"]).drop("key")
+    return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+
+
+def _scores_by_key(texts: DataFrame, model: Model) -> DataFrame:
     side, slots_of = model.summary.side, model.slots_of
-    requests = keyed.drop("doc_id").mapInArrow(partial(_request_scores, side=side, slots_of=slots_of), PARCELS)
+    requests = texts.mapInArrow(partial(_request_scores, side=side, slots_of=slots_of), PARCELS)
     shared = F.try_element_at(constant(slots_of, "map<string,array<int>>"), F.col("slot").cast("string"))
     copied = model.parcels.withColumn("slot", F.explode(F.coalesce(shared, F.array("slot"))))
     slots = side**2 + sum(len(sharing) - 1 for sharing in slots_of.values())
@@ -164,15 +176,10 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     sums = per_slot(by_cell, side**2, _add_scores, ", ".join(["key bigint", *(f"{name} double" for name in _SUMS)]))
     # Copies of a row share its key, and each of them has one end.
     copies = F.sum("ends")
-    with _sparing(docs.sparkSession):
-        scores = stage(
-            sums.groupBy("key").agg(
-                *((F.sum(name) / copies).cast("bigint").alias(name) for name in ("n_tokens", "n_known")),
-                *((F.sum(name) / copies).alias(name) for name in ("base_score", "score")),
-            )
-        )
-    scored = lookup_join(stage(keyed.drop("text")), scores, ["key"]).drop("key")
-    return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+    return sums.groupBy("key").agg(
+        *((F.sum(name) / copies).cast("bigint").alias(name) for name in ("n_tokens", "n_known")),
+        *((F.sum(name) / copies).alias(name) for name in ("base_score", "score")),
+    )
 
 
 @contextmanager

@@ -81,13 +81,13 @@ def test_every_context_predicts_a_distribution_even_if_one_pair_is_most_of_the_c
     assert chance[""] + all_longer == pytest.approx(1)
 
 
-def test_odd_rows_are_scored_whatever_their_partitions(odd_docs):
+def test_odd_rows_are_scored_whatever_their_partitions_and_passes(odd_docs):
     sampler = Sampler(burn_in=0, samples=1)
     scored = records(score_documents(odd_docs, fit_pitman_yor(odd_docs, sampler)))
     tokens = [(doc_id, len(plain_versions.words(text)) + 1) for doc_id, text in ODD_ROWS]
     assert Counter((row["doc_id"], row["n_tokens"]) for row in scored) == Counter(tokens)
     assert all(row["n_known"] == row["n_tokens"] and row["score"] < 0 for row in scored)
-    again = records(score_documents(odd_docs, fit_pitman_yor(odd_docs.repartition(5), sampler)))
+    again = records(score_documents(odd_docs, fit_pitman_yor(odd_docs.repartition(5), sampler), passes=2))
     assert sorted(row["score"] for row in again) == pytest.approx(sorted(row["score"] for row in scored))
 
 
