@@ -73,8 +73,11 @@ def _contract(links: DataFrame) -> DataFrame:
             pairs.append(np.stack([batch["high"].to_numpy(), batch["low"].to_numpy()]))
             held += batch.num_rows
             if held >= LINKS_AT_ONCE:
-                yield pa.record_batch(list(stars_of(pairs)), ["high", "low"])
-                pairs, held = [], 0
+                # The last node may have more links to come, so its own goes on to the next portion.
+                stars = stars_of(pairs)
+                carried = stars[0] == pairs[-1][0, -1]
+                yield pa.record_batch(list(stars[:, ~carried]), ["high", "low"])
+                pairs, held = [stars[:, carried]], 0
         if pairs:
             yield pa.record_batch(list(stars_of(pairs)), ["high", "low"])
 

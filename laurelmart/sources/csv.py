@@ -68,9 +68,9 @@ def parsed_once(rows: DataFrame) -> DataFrame:
     return stage(rows) if any(source.endswith(" csv") for source in sources) else rows
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, single_line: bool = False) -> DataFrame:
     """Read files of unknown layout: names from their header, types from all their values."""
-    return spark.read.options(**_DIALECT, multiLine=True, inferSchema=True, enforceSchema=False).csv(path)
+    return spark.read.options(**_DIALECT, multiLine=not single_line, inferSchema=True, enforceSchema=False).csv(path)
 
 
 def split_record(line: Column) -> Column:

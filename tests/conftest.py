@@ -24,8 +24,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
-            # The tests run the same plans again and again.
-            "spark.sql.codegen.cache.maxEntries": "5000",
             # A zone with summer time, which would show if any result depended on it.
             "spark.sql.session.timeZone": "America/New_York",
         },

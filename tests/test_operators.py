@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from laurelmart.operators import rates, spelling
 from laurelmart.operators.clusters import label_clusters, shared_key_links
-from laurelmart.operators.joins import lookup_join, narrowed_to, unknown_to
+from laurelmart.operators.joins import FILTER_WORDS, lookup_join, narrowed_to, unknown_to
 from laurelmart.operators.ordering import look_back, number_rows
 from laurelmart.operators.profiling import table_profile
 from laurelmart.operators.rates import OutcomeCounts, RateModel
@@ -49,7 +49,8 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
 
     assert "BroadcastHashJoin" in joined(10)
     assert "Broadcast" not in joined(10**9)
-    assert "Join" not in plan_of(narrowed_to(skewed(spark), spark.range(10**9).toDF("key")))
+    _, broadcast = plan_of(narrowed_to(skewed(spark), spark.range(10**9).toDF("key"))).split("BroadcastExchange")
+    assert "functions=[bit_or(" in broadcast and f", {FILTER_WORDS})" in broadcast
 
 
 def test_joins_that_would_repeat_lookup_rows_are_refused(spark):
@@ -103,13 +104,16 @@ def test_looking_back_equals_a_window_but_splits_large_groups(spark, as_if_large
         assert largest_task_share(found.where(F.col("sum") >= 0)) < 0.2
 
 
-def test_clusters_follow_long_chains_and_large_hubs(spark, as_if_large):
+@pytest.mark.parametrize("portion", [50, 10**6])
+def test_clusters_follow_long_chains_and_large_hubs(spark, as_if_large, monkeypatch, portion):
+    monkeypatch.setattr("laurelmart.operators.clusters.LINKS_AT_ONCE", portion)
     random = Random(3)
     nodes = random.sample(range(-(2**62), 2**61), 3000)
     chain, hub = list(pairwise(nodes[:1500])), [(max(nodes[1500:2400]), node) for node in nodes[1500:2400]]
     links = chain + hub + [tuple(random.sample(nodes[2400:], 2)) for _ in range(300)]
     table = frame(spark, "high bigint, low bigint", [(max(link), min(link)) for link in links])
-    found = label_clusters(frame(spark, "node bigint", zip(nodes)), "node", table)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        found = label_clusters(frame(spark, "node bigint", zip(nodes)), "node", table)
     assert bag(found) == Counter((node, min(cluster), len(cluster)) for node, cluster in clusters(nodes, links).items())
 
 
