@@ -43,8 +43,10 @@ class Layout:
         self._lines: list[str] = []
 
         headline = self._phrase(2, 12)
-        if self._chance(0.9):
+        if self._chance(0.84):
             body = self._furnished(self._article(headline))
+        elif self._chance(0.4):
+            body = self._tabled(self._line("h1 h2", headline) + self._paragraphs())
         elif self._chance(0.8):
             body = self._wrapped(self._some(0.6, lambda: self._line("h1", headline)) + self._paragraphs())
         else:
@@ -123,10 +125,11 @@ class Layout:
         insets = [self._form, self._sharing, self._related, *[self._advert] * 3 * self._named]
         insets += [self._sidebar] * self._semantic + [self._notice] * self._named
         tag, variety = self._random.choice(("p",) * 8 + ("div", "span")), self._random.choice((0, 0.15, 0.4))
+        frame = self._random.choice(["{}"] * 8 + ["<section>{}</section>", "<div>{}</div>", self._part("body", "{}")])
 
         def block() -> str:
             paragraph = self._line(tag, self._prose()) + self._some(variety, self._random.choice(extras))
-            return paragraph + self._some(0.08 * furnished, self._random.choice(insets))
+            return frame.format(paragraph) + self._some(0.08 * furnished, self._random.choice(insets))
 
         return self._several(1, self._random.choice((2, 6, 12, 24)), block)
 
@@ -160,6 +163,16 @@ class Layout:
         page = self._wrapped(above + self._some(0.2, self._advert, self._notice) + middle + below)
         return self._within("form", f"<input>{page}") if self._chance(0.03) else page
 
+    def _tabled(self, article: str) -> str:
+        """An old-fashioned page: one table, whose cells hold their text without any marking."""
+
+        def cell() -> str:
+            return self._within("td", self._links() if self._chance(0.4) else self._prose(14))
+
+        top, bottom = (self._some(0.8, lambda: self._within("tr", cell())) for _ in range(2))
+        middle = self._within("tr", self._some(0.7, cell) + self._within("td", article) + self._some(0.6, cell))
+        return self._within("table", top + middle + bottom)
+
     def _menu(self) -> str:
         return self._part("menu", self._links())
 

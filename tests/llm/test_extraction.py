@@ -37,6 +37,8 @@ HANDMADE = [
     """<div role="navigation"><ul>{links}</ul></div><div id="content"><h1 class="title">{0}</h1>
     <div class="entry-content"><p>{1}</p><blockquote>{2}</blockquote><p>{3}</p></div></div>
     <ol class="commentlist comments"><li><b>Reader</b><p>{4}</p><li><b>Other</b><p>{5}</p></ol>""",
+    """<nav><ul>{links}</ul></nav><article><h1>{0}</h1><section><p>{1}</section><section><p>{2}</section>
+    <section><p>{3}</section></article><aside><article><h3><a href=/>More</a></h3><p>{4}</article></aside>""",
     "<h1>{0}</h1><p>{1}<p>{2}<p>{3}",
 ]
 
