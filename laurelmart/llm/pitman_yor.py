@@ -30,12 +30,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laurelmart.functions.aggregates import total
 from laurelmart.functions.literals import constant
 from laurelmart.llm.frames import CHUNK_BYTES
 from laurelmart.llm.parcels import PARCELS, Arrays, Held, parcel, per_slot
 from laurelmart.llm.seating import Prior
 from laurelmart.llm.texts import chunks, groups_of, hashes_of, owners_of, places_in, split_words
 from laurelmart.operators.joins import lookup_join
+from laurelmart.operators.rows import observed
 from laurelmart.scratch import shuffles_released, stage
 from laurelmart.session import configured
 
@@ -191,8 +193,8 @@ def _sparing(spark: SparkSession) -> Iterator[None]:
 
 def _staged(parcels: DataFrame) -> tuple[DataFrame, list[int]]:
     """The staged ``parcels``, and the sums of their two figures."""
-    staged = stage(parcels)
-    return staged, list(staged.agg(*(F.zeroifnull(F.sum(F.col("figures")[place])) for place in (0, 1))).first())
+    counted, sums = observed(parcels, first=total(F.get("figures", 0)), second=total(F.get("figures", 1)))
+    return stage(counted), [sums.get["first"], sums.get["second"]]
 
 
 def _to_cells(shards: DataFrame, side: int, name: str) -> DataFrame:
@@ -328,9 +330,9 @@ def _reseat_parent(
 ) -> Iterator[pa.RecordBatch]:
     """Add up the cells' tables, and seat the customers that they send to the parent."""
 
-    def added(total: np.ndarray, more: np.ndarray) -> np.ndarray:
-        size = max(len(total), len(more))
-        return np.pad(total.astype(np.int64), (0, size - len(total))) + np.pad(more, (0, size - len(more)))
+    def added(so_far: np.ndarray, more: np.ndarray) -> np.ndarray:
+        size = max(len(so_far), len(more))
+        return np.pad(so_far.astype(np.int64), (0, size - len(so_far))) + np.pad(more, (0, size - len(more)))
 
     own_tables, customers = reduce(lambda totals, sent: list(map(added, totals, sent)), stream)
     sampler = summary.sampler
