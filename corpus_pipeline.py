@@ -20,7 +20,7 @@ from laurelmart.llm.jobs import RANK_FILE, read_table, surrogate_key
 from laurelmart.llm.pseudonyms import with_surrogates
 from laurelmart.llm.quality_classifier import drop_low_quality, fit_quality_model
 from laurelmart.llm.simhash import drop_near_duplicates
-from laurelmart.scratch import shuffles_released, stage
+from laurelmart.scratch import scratch_scope, shuffles_released, temporary_folder
 from laurelmart.session import open_session
 
 
@@ -66,9 +66,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tokens of the documents in the folder ``sf_dir`` that pass all ``STAGES``."""
     docs = read_table(spark, sf_dir, "documents")
-    with shuffles_released(spark):
-        for _, step in STAGES:
-            docs = stage(step(spark, docs, sf_dir))
+    for _, step in STAGES:
+        folder = temporary_folder(spark)
+        with scratch_scope(), shuffles_released(spark):
+            result = step(spark, docs, sf_dir)
+            result.write.mode("append").parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
 
 
