@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -44,8 +45,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     key_hash = F.xxhash64(*keys)
     is_hot, salts = key_hash.isin(*salts_by_hash), constant(salts_by_hash, "map<string,int>")[key_hash.cast("string")]
     # Unlike a random salt, this one is the same when a lost task is run again. The partition
-    # number in it separates even exact copies.
-    dice = F.xxhash64(F.spark_partition_id(), "*")
+    # number in it separates even exact copies. Spark cannot hash maps and variants.
+    hashable = (f"`{name}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind))
+    dice = F.xxhash64(F.spark_partition_id(), *hashable)
     dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(dice, salts).cast("int")).otherwise(0))
     typed = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     copied = typed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))

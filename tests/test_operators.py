@@ -43,6 +43,11 @@ def test_a_salted_join_spreads_a_hot_key_even_if_its_rows_are_copies(spark, as_i
         assert largest_task_share(lookup_join(copies, lookup, ["key"], "left")) < 0.15
 
 
+def test_rows_with_a_map_can_be_salted(spark, as_if_large):
+    with_map = skewed(spark).withColumn("notes", F.struct(F.create_map("id", "id")))
+    assert lookup_join(with_map, spark.range(10).toDF("key"), ["key"], "left").count() == 6000
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
     def joined(size):
         return plan_of(lookup_join(skewed(spark), spark.range(size).toDF("key"), ["key"], "left"))
