@@ -25,12 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laurelmart.llm.frames import with_computed
-from laurelmart.llm.texts import bounds_of, bytes_of, groups_of, lists_of, strings_of, sums_between, texts_of
+from laurelmart.llm.texts import Words, bounds_of, bytes_of, groups_of, lists_of, strings_of, sums_between, texts_of
 
 # The split pattern that goes with the public byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-SHARD_BYTES = 10 * 2**20
+SHARD_BYTES = 8 * 2**20
+PAIRS_AT_ONCE = 2**18
 LISTS_AT_ONCE = 256
 NONE = -1
 
@@ -96,12 +97,9 @@ def with_token_ids(docs: DataFrame, tokenizer: Tokenizer, outputs: Sequence[str]
     """
 
     def encode(texts: pa.Array) -> dict[str, pa.Array]:
-        numbers, word_ids, word_counts = defaultdict(count().__next__), array("i"), []
-        for words in map(regex.compile(tokenizer.pattern).findall, strings_of(texts)):
-            word_ids.extend(map(numbers.__getitem__, words))
-            word_counts.append(len(words))
-        spelled = replay_merges(pa.array(list(numbers), pa.large_string()), tokenizer).take(np.asarray(word_ids))
-        lists = pa.ListArray.from_arrays(spelled.offsets.take(bounds_of(word_counts)), spelled.values)
+        words = _split(texts, tokenizer.pattern)
+        spelled = replay_merges(words.vocabulary, tokenizer).take(words.ids)
+        lists = pa.ListArray.from_arrays(spelled.offsets.take(words.bounds), spelled.values)
         makers = {"token_ids": lambda ids: ids, "packed_ids": _packed, "decoded": tokenizer.decode}
         return {name: makers[name](lists) for name in outputs}
 
@@ -124,9 +122,10 @@ def replay_merges(words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
     data, bounds = bytes_of(words)
     whole = np.asarray(pc.index_in(words.cast(pa.large_binary()), tokenizer.tokens).fill_null(NONE))
     # One spare place at the end holds no token. The links NONE at the edges of words lead to it.
-    tokens = np.append(np.where(np.repeat(whole, np.diff(bounds)) == NONE, tokenizer.byte_ids[data], NONE), NONE)
+    tokens = np.append(tokenizer.byte_ids[data], np.int32(NONE))
+    tokens[:-1][np.repeat(whole != NONE, np.diff(bounds))] = NONE
     tokens[bounds[:-1][whole != NONE]] = whole[whole != NONE]
-    after, before = np.arange(1, len(tokens) + 1), np.arange(-1, len(tokens) - 1)
+    after, before = (np.arange(step, len(tokens) + step, dtype=np.int32) for step in (1, -1))
     after[bounds[1:] - 1] = before[bounds[:-1]] = after[NONE] = NONE
 
     merge_at = np.full(len(tokens), NONE, np.int32)
@@ -141,7 +140,8 @@ def replay_merges(words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
                 heapq.heappush(pending, rank)
             index.setdefault(rank, []).append(places[chosen])
 
-    index_pairs_at(np.flatnonzero(tokens != NONE))
+    for some in np.array_split(np.flatnonzero(tokens != NONE).astype(np.int32), len(tokens) // PAIRS_AT_ONCE + 1):
+        index_pairs_at(some)
     while pending:
         rank = heapq.heappop(pending)
         places = np.concatenate(index.pop(rank))
@@ -153,7 +153,15 @@ def replay_merges(words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
             before[after[lefts]] = lefts
             neighbours = before[lefts]
             index_pairs_at(np.concatenate([lefts, neighbours[:1], neighbours[1:][neighbours[1:] != lefts[:-1]]]))
-    return lists_of(tokens[tokens != NONE].astype(np.int32), sums_between(tokens[:-1] != NONE, bounds))
+    return lists_of(tokens[tokens != NONE], sums_between(tokens[:-1] != NONE, bounds))
+
+
+def _split(texts: pa.Array, pattern: str) -> Words:
+    numbers, ids, counts = defaultdict(count().__next__), array("i"), []
+    for words in map(regex.compile(pattern).findall, strings_of(texts)):
+        ids.extend(map(numbers.__getitem__, words))
+        counts.append(len(words))
+    return Words(np.asarray(ids), pa.array(list(numbers), pa.large_string()), bounds_of(counts))
 
 
 def _packed(lists: pa.Array) -> pa.Array:

@@ -40,7 +40,10 @@ def with_computed(
             for chunk in chunks(columns[0], chunk_bytes):
                 values = compute(*(column[chunk] for column in columns))
                 yield pa.StructArray.from_arrays([pa.array(values[f.name], f.type) for f in fields], fields=fields)
-        pa.default_memory_pool().release_unused()
+                # The allocators would otherwise keep their highest use for as long as the worker lives.
+                del values
+                pa.default_memory_pool().release_unused()
+                pa.system_memory_pool().release_unused()
 
     # Spark would evaluate a deterministic function once more for each filter on its result.
     once = F.arrow_udf(computed, result).asNondeterministic()
