@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laurelmart.functions.text import comma_listed
 from laurelmart.schemas import STANDARD_HEADER
 from laurelmart.sources.answers import good_calls
 from laurelmart.sources.inputs import Inputs
 
 
 def answer_layouts(responses: DataFrame) -> DataFrame:
-    """Per list of headers: when it was seen, how it differs from the standard, and its ragged entries."""
+    """Per list of headers: when it was seen, how it differs from the standard, and its ragged entries.
+
+    Order, case and repeated names matter. Lists are written as CSV lines, so no two share a ``layout``.
+    """
     width, standard = F.size("headers"), F.lit(list(STANDARD_HEADER))
     calls = good_calls(responses).select(
         "response_id",
@@ -20,19 +24,20 @@ def answer_layouts(responses: DataFrame) -> DataFrame:
         F.size(F.filter("entries", lambda entry: F.size(entry) < width)).alias("short"),
         F.size(F.filter("entries", lambda entry: F.size(entry) > width)).alias("long"),
     )
-    headers = F.min("headers")
     return (
         calls.distinct()
-        .groupBy(F.array_join("headers", ",").alias("layout"))
+        .groupBy("headers")
         .agg(
+            comma_listed(F.col("headers")).alias("layout"),
             F.count("*").alias("calls"),
             F.min("requested_at").alias("first_seen"),
             F.max("requested_at").alias("last_seen"),
-            F.array_join(F.array_except(standard, headers), ",").alias("missing_headers"),
-            F.array_join(F.sort_array(F.array_except(headers, standard)), ",").alias("extra_headers"),
+            comma_listed(F.array_except(standard, "headers")).alias("missing_headers"),
+            comma_listed(F.sort_array(F.array_except("headers", standard))).alias("extra_headers"),
             F.sum("short").alias("short_entries"),
             F.sum("long").alias("long_entries"),
         )
+        .drop("headers")
     )
 
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 from datetime import datetime, timedelta
 from random import Random
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from laurelmart import schemas
 from laurelmart.operators.rates import RateModel
 from laurelmart.plans.calls import failure_model
+from laurelmart.plans.calls.drift import answer_layouts
 from laurelmart.plans.calls.sessions import apply_limits
 from laurelmart.plans.harvest.limits import Limits
 from laurelmart.plans.prices.history import PRICE_HISTORY, load_history
@@ -27,6 +29,19 @@ def test_the_strict_check_names_column_and_value(spark):
         cast_violations(frame(spark, schemas.RAW_AWARDS, [{**clean, "award_week": "2/30/2011"}]), strict=True)
 
 
+def test_header_lists_that_join_to_the_same_text_are_different_layouts(spark):
+    lists = [[], [""], ["a", "b"], ["a,b"], ["z,", "TEAM", 'q"', "b", "b"]]
+    payloads = (json.dumps({"resultSets": [{"headers": headers, "rowSet": []}]}) for headers in lists)
+    answered = calls(spark, *(call(number, 7, payload) for number, payload in enumerate(payloads)))
+    assert rows(answer_layouts(answered), "layout", "calls", "extra_headers") == [
+        ("", 1, ""),
+        ('""', 1, '""'),
+        ('"a,b"', 1, '"a,b"'),
+        ('"z,",TEAM,"q""",b,b', 1, 'b,"q""","z,"'),
+        ("a,b", 1, "a,b"),
+    ]
+
+
 def test_ids_are_one_person_through_a_chain_of_shared_awards(spark):
     sightings = [("3", "ann", "1990"), ("02", "ANN", "1990"), ("2", "Ann", "1991"), ("1", "Ann", "1991")]
     sightings += [("4", "Ann ", "1990"), ("5", "", "1990"), ("6", "", "1990")]
