@@ -29,46 +29,81 @@ TITLES = {
     GIVEN: "Dr Prof".split(),
 }
 
-# Endings that show the gender of Slavic and Greek family names. They stay; the stem is the entity.
-GENDERED_ENDING = re.compile(r"(?<=..)(?:(?:ов|ев|ин)а?|ск(?:ий|ая)|ος|ης|ας|ου|η)$")
+# Phrases with which people introduce themselves, and words that announce a telephone or card number.
+INTRODUCTIONS = "my name is|mein Name ist|ich heiße|je m['’]appelle|me llamo|mi nombre es|меня зовут"
+PHONE_CUES = "tel|telephone|phone|mobile|fax|call|telefon|handy|tél|téléphone|teléfono|móvil|тел|телефон"
+CARD_CUES = "card|visa|mastercard|amex|kreditkarte|karte|carte|tarjeta"
 
-_KIND_OF_NAME = {name: kind for (kind, _), names in GIVEN_NAMES.items() for name in names}
+# The small words within family names. They stay.
+PARTICLES = "van der|van den|van|von|de la|del|de|du|da|di|bin"
+
+# Endings that show the gender and case of Slavic and Greek family names. They stay; the stem is the entity.
+GENDERED_ENDING = re.compile(
+    r"(?<=..)(?:(?:ов|ев|ин)(?:а|у|е|ым|ой)?|ск(?:ий|ого|ому|им|ом|ая|ой|ую)|ος|ης|ας|ου|η)$", re.IGNORECASE
+)
+
+KIND_OF_NAME = {name: kind for (kind, _), names in GIVEN_NAMES.items() for name in names}
 _KIND_AFTER_TITLE = {title: kind for kind, titles in TITLES.items() for title in titles}
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{L}\p{M}]*+(?:-\p{Lu}[\p{L}\p{M}]++)?"
+_IN_CAPITALS = r"\p{Lu}(?:['’]\p{Lu})?\p{Lu}++(?:-\p{Lu}++)?\b"
+_FAMILY = rf"(?:(?:{PARTICLES}) )?(?P<family>{_NAME})"
+_AFTER_GIVEN = rf"(?:\p{{Lu}}\. ){{0,2}}{_FAMILY}(?: (?!(?:\L<titles>|\L<names>)\b)(?P<family>{_NAME}))?"
 _PERSON = regex.compile(
-    rf"\b(?:(?P<title>\L<titles>)\.? (?:(?:Dr|Prof)\.? )*(?:(?P<given>{_NAME}) (?:\p{{Lu}}\. )?)?"
-    rf"|(?:(?P<given>\L<names>) ){{1,4}}(?:\p{{Lu}}\. )?)(?P<family>{_NAME})|(?P<family>\p{{Han}})(?=先生|女士|小姐)",
+    rf"\b(?P<title>\L<titles>)\.? (?:(?:Dr|Prof)\.? ){{0,3}}(?:(?P<given>{_NAME}) )?{_AFTER_GIVEN}"
+    rf"|\b(?:(?P<given>\L<names>) ){{1,4}}{_AFTER_GIVEN}"
+    rf"|\b(?i:{INTRODUCTIONS}) (?!\L<titles>\b)(?P<given>{_NAME})(?: {_AFTER_GIVEN})?"
+    r"|(?P<family>\p{Han})(?=先生|女士|小姐)",
     titles=list(_KIND_AFTER_TITLE),
-    names=list(_KIND_OF_NAME),
+    names=list(KIND_OF_NAME),
 )
-_CAPITALISED = regex.compile(rf"\b{_NAME}")
+_CAPITALISED = regex.compile(rf"\b(?:{_NAME}|{_IN_CAPITALS})")
 
 # RE2 patterns that every text with such an entity matches. Texts that do not are spared the slower search.
-MAY_HOLD_IDENTIFIER = r"@|[0-9][0-9 ().-]{4}|[0-9a-fA-F]:[0-9a-fA-F]*:|[A-Z]{2}[0-9]{2}"
-MAY_HOLD_NAME = rf"(?:{'|'.join([*_KIND_OF_NAME, *_KIND_AFTER_TITLE])})\.? \p{{Lu}}|先生|女士|小姐"
+MAY_HOLD_IDENTIFIER = r"@|[0-9][0-9 \xa0()./-]{4}|[0-9a-fA-F]:[0-9a-fA-F]*:|[A-Z]{2}[0-9]{2}"
+MAY_HOLD_NAME = (
+    rf"(?:{'|'.join([*KIND_OF_NAME, *_KIND_AFTER_TITLE])}|(?i:{INTRODUCTIONS}))\.? (?:(?:{PARTICLES}) )?\p{{Lu}}"
+    "|先生|女士|小姐"
+).replace(" ", r"[ \xa0]")
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _HEXTETS = r"[0-9a-fA-F]{1,4}(?::[0-9a-fA-F]{1,4})"
-_CARD_DIGITS = r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"
+_IPV6 = rf"{_HEXTETS}{{7}}|{_HEXTETS}{{1,5}}::{_HEXTETS}{{0,4}}|[0-9a-fA-F]{{4}}::{_HEXTETS}{{1,5}}"
+_CARD_DIGITS = r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"
+_SUBSCRIBER = r"\(?[0-9](?:[ .()-]{0,2}[0-9]){6,11}"
+_AFTER_TRUNK = r"[1-9][0-9]{0,3}\)?[ /.-][0-9]{2,8}(?:([ .-])[0-9]{2,4}(?:\2[0-9]{2,4}){0,2})?"
+_AFTER_CUE = r"(?i: number| no|nummer)?[ .:#]{1,3}"
+_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}\b|[0-9]{1,2}[.-][0-9]{1,2}[.-][0-9]{4}\b"
 
 # The first group of each pattern is the entity. Where two overlap, the one listed first wins.
+# A telephone number leaves out its country code or trunk zero, so that both spellings are one entity.
+# An entity in a lookahead is also tried where it overlaps a neighbour that failed its check.
 _IDENTIFIERS = [
     (kind, re.compile(pattern))
     for kind, pattern in [
         ("email", r"(?<![\w.%+-])[.%+-]*+(\w[\w.%+-]*+@(?:[^\W_][\w-]*+\.)+[^\W\d_]{2,})"),
-        ("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
+        ("iban", r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b)"),
+        ("card", rf"(?<![\w+])(?<![0-9]\.)(?=(?=[3-6])({_CARD_DIGITS})\b)"),
         ("card", rf"(?<![\w+])(?<![0-9]\.)({_CARD_DIGITS})\b"),
         ("ssn", r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])"),
         ("ipv4", rf"(?<!\w)(?<![0-9]\.)({_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.[0-9])"),
-        ("ipv6", rf"(?<![\w:])({_HEXTETS}{{7}}|{_HEXTETS}{{1,5}}::{_HEXTETS}{{0,4}})(?![\w:])"),
+        ("ipv6", rf"(?<![\w:])({_IPV6})(?![\w:])"),
         ("phone", r"(?<!\w)(\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}([.-])[0-9]{3}\2[0-9]{4})(?!\w|-[0-9])"),
-        ("phone", r"(?<![\w+])\+(?:[17]|[0-9]{2,3}(?=[ .(-])|[0-9]{2})[ .-]?(\(?[0-9](?:[ .()-]{0,2}[0-9]){6,11})\b"),
+        ("phone", rf"(?<![\w+])\+(?:[17]|[0-9]{{2,3}}(?=[ .(-])|[0-9]{{2}})[ .-]?(?:\(0\) ?)?({_SUBSCRIBER})\b"),
+        ("phone", rf"0(?<![\w.,/:+-]0)(?=(?:[ )./-]{{0,2}}[0-9]){{9}})({_AFTER_TRUNK})(?![\w:]|[ .,/-][0-9])"),
     ]
 ]
 
+# What a word announces needs no strict format or check digit: a mistyped number still gives its owner away.
+_ANNOUNCED = [
+    ("card", re.compile(rf"\b(?i:{CARD_CUES}){_AFTER_CUE}({_CARD_DIGITS})\b")),
+    ("phone", re.compile(rf"\b(?i:{PHONE_CUES}){_AFTER_CUE}(?!{_DATE})(?:\(?0)?({_SUBSCRIBER})\b")),
+]
+
 # Kinds whose separators are a matter of spelling, and so no part of the value.
 GROUPED_KINDS = ("iban", "card", "ssn", "phone")
 
+SHORTEST_ACCOUNT = 15
+
 
 class Mention(NamedTuple):
     """An entity at the code points from ``start`` to before ``end``."""
@@ -81,7 +116,7 @@ class Mention(NamedTuple):
 
 def find_mentions(text: str, identifiers: bool = True, names: bool = True) -> list[Mention]:
     """All mentions in ``text`` from left to right; no two overlap."""
-    taken, mentions = bytearray(len(text)), []
+    text, taken, mentions = text.replace("\N{NO-BREAK SPACE}", " "), bytearray(len(text)), []
     for mention in [*(_identifiers(text) if identifiers else ()), *(_names(text) if names else ())]:
         if taken.find(1, mention.start, mention.end) < 0:
             taken[mention.start : mention.end] = b"\1" * (mention.end - mention.start)
@@ -100,26 +135,45 @@ def iban_remainder(account: str) -> int:
 
 
 def _identifiers(text: str) -> Iterator[Mention]:
+    def mention(kind: str, start: int, written: str) -> Mention:
+        value = "".join(filter(str.isalnum, written)) if kind in GROUPED_KINDS else written
+        return Mention(start, start + len(written), kind, value.lower())
+
     for kind, pattern in _IDENTIFIERS:
         for match in pattern.finditer(text):
-            value = "".join(filter(str.isalnum, match[1])) if kind in GROUPED_KINDS else match[1]
-            if not (kind == "card" and luhn_remainder(value) or kind == "iban" and iban_remainder(value) != 1):
-                yield Mention(*match.span(1), kind, value.lower())
+            found = mention(kind, match.start(1), _valid_account(match[1]) if kind == "iban" else match[1])
+            if found.value and not (kind == "card" and luhn_remainder(found.value)):
+                yield found
+    for kind, pattern in _ANNOUNCED:
+        yield from (mention(kind, match.start(1), match[1]) for match in pattern.finditer(text))
+
+
+def _valid_account(groups: str) -> str:
+    """The longest valid account number that ``groups`` begin with, as the last may be a currency or the like."""
+    while len(account := groups.replace(" ", "")) >= SHORTEST_ACCOUNT:
+        if iban_remainder(account) == 1:
+            return groups
+        groups = groups.rpartition(" ")[0]
+    return ""
 
 
 def _names(text: str) -> Iterator[Mention]:
-    """Names after a title or a known given name, and every other place where one of their parts stands alone."""
+    """Names after a title, an introduction or a known given name, and their parts wherever else they stand."""
 
     def mention(start: int, word: str, kind: str) -> Mention:
         stem = GENDERED_ENDING.sub("", word) if kind == FAMILY else word
         return Mention(start, start + len(stem), kind, stem.lower())
 
     kinds: dict[str, str] = {}
+    stems: set[str] = set()
     for person in _PERSON.finditer(text):
         after_title = _KIND_AFTER_TITLE.get(person["title"], GIVEN)
         for start, word in zip(person.starts("given"), person.captures("given")):
-            yield mention(start, word, kinds.setdefault(word, _KIND_OF_NAME.get(word, after_title)))
-        kinds.setdefault(person["family"], FAMILY)
-        yield mention(person.start("family"), person["family"], FAMILY)
-    if kinds:
-        yield from (mention(w.start(), w[0], kinds[w[0]]) for w in _CAPITALISED.finditer(text) if w[0] in kinds)
+            yield mention(start, word, kinds.setdefault(word.lower(), KIND_OF_NAME.get(word, after_title)))
+        for start, word in zip(person.starts("family"), person.captures("family")):
+            yield (family := mention(start, word, FAMILY))
+            stems.add(family.value)
+    for word in _CAPITALISED.finditer(text) if kinds or stems else ():
+        again = mention(word.start(), word[0], kinds.get(word[0].lower(), FAMILY))
+        if again.kind != FAMILY or again.value in stems:
+            yield again

@@ -1,10 +1,10 @@
 """Personal data replaced by surrogates that are consistent and distinct across a whole corpus.
 
 The entities are e-mail addresses, telephone, card, bank account and social security numbers, IP
-addresses, and names after a title or a common given name. An entity's surrogate is a keyed function
-of its value and an attempt number. Spark finds, for the distinct entities, the first attempt that
-collides with nothing. Nearly always that is the first, so only the exceptions are joined back to
-the documents, and the table of all originals and surrogates never travels to the tasks.
+addresses, and names after a title, an introduction or a common given name. An entity's surrogate is
+a keyed function of its value and an attempt number. Spark finds, for the distinct entities, the first
+attempt that collides with nothing. Nearly always that is the first, so only the exceptions are joined
+back to the documents, and the table of all originals and surrogates never travels to the tasks.
 """
 
 from __future__ import annotations

@@ -11,7 +11,16 @@ from collections.abc import Callable, Sequence
 from itertools import chain, count, repeat
 from typing import Any
 
-from laurelmart.llm.entities import FEMALE, GIVEN_NAMES, GROUPED_KINDS, MALE, iban_remainder, luhn_remainder
+from laurelmart.llm.entities import (
+    FAMILY,
+    FEMALE,
+    GIVEN_NAMES,
+    GROUPED_KINDS,
+    KIND_OF_NAME,
+    MALE,
+    iban_remainder,
+    luhn_remainder,
+)
 
 # After this many collisions a value's format counts as crowded, and each further attempt may be longer.
 STRICT_ATTEMPTS = 6
@@ -40,14 +49,17 @@ def surrogate_of(kind: str, value: str, attempt: int, key: bytes) -> str:
     """The canonical value that this ``attempt`` proposes. Without the ``key``, it tells only the format of ``value``.
 
     Card and account numbers get valid check digits, and keep their network or country. Addresses
-    keep their top-level domain. Listed given names swap places within their gender and script.
+    keep their top-level domain. Listed given names swap places within their gender and script, and
+    a mailbox that spells a full name is first offered the surrogate of that name.
     """
     choose = _chooser(hmac.digest(key, f"{kind} {attempt} {value}".encode(), "sha256"))
     extra = max(attempt - STRICT_ATTEMPTS + 1, 0)
     match kind:
         case "email":
             address, top_level = value.rsplit(".", 1)
-            return f"{_scrambled(address + top_level[0] * extra, choose)}.{top_level}"
+            mailbox, host = _scrambled(address + top_level[0] * extra, choose).split("@")
+            renamed = _renamed_mailbox(address.split("@")[0], key, choose) if attempt == 0 else None
+            return f"{renamed or mailbox}@{host}.{top_level}"
         case "card":
             body = value[0] + _scrambled(value[1:-1], choose)
             return f"{body}{-luhn_remainder(body + '0') % 10}"
@@ -61,7 +73,9 @@ def surrogate_of(kind: str, value: str, attempt: int, key: bytes) -> str:
             if extra:
                 return re.sub("[^:]+", lambda _: f"{choose(range(2**16)):x}", value)
             return re.sub("[^:]", lambda old: choose(string.digits if old[0].isdigit() else "abcdef"), value)
-        case "phone" | "ssn":
+        case "phone":
+            return choose("0" if value[0] == "0" else "23456789") + _scrambled(value[1:] + "0" * extra, choose)
+        case "ssn":
             return _scrambled(value + "0" * extra, choose)
     gender_and_script = (kind, _script(value[0]))
     listed = [name.lower() for name in GIVEN_NAMES.get(gender_and_script, ())]
@@ -82,6 +96,19 @@ def spelled_like(mention: str, kind: str, surrogate: str) -> str:
     return "".join(new.upper() if capital else new for new, capital in zip(surrogate, capitals))
 
 
+def _renamed_mailbox(mailbox: str, key: bytes, choose: Choose) -> str | None:
+    """``mailbox`` with the surrogates of names for its words, if there are several and one is a listed name."""
+    pieces = re.split(r"([^\W\d_]{2,})", mailbox)
+    kinds = [KIND_OF_NAME.get(piece.title(), FAMILY) for piece in pieces]
+    if len(pieces[1::2]) < 2 or set(kinds) == {FAMILY}:
+        return None
+    renamed = "".join(
+        surrogate_of(kind, piece, 0, key) if place % 2 else _scrambled(piece, choose)
+        for place, (kind, piece) in enumerate(zip(kinds, pieces))
+    )
+    return unicodedata.normalize("NFKD", renamed).encode("ascii", "ignore").decode() if mailbox.isascii() else renamed
+
+
 def _chooser(seed: bytes) -> Choose:
     draws = (hashlib.blake2b(number.to_bytes(8), key=seed, digest_size=8).digest() for number in count())
     return lambda options: options[int.from_bytes(next(draws)) % len(options)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import pytest
 
@@ -20,14 +21,22 @@ IDENTIFIERS = {
     "+1 (504) 555-2652": "phone",
     "call 504.555.2653, please": "phone",
     "+49 30 1234567": "phone",
+    "020 7946 0958": "phone",
+    "au 01.99.00.12.34.": "phone",
+    "Phone: 504 555 2654": "phone",
+    "+33 1 99 00 56 78".replace(" ", "\N{NO-BREAK SPACE}"): "phone",
     "4111 1111 1111 1111": "card",
+    "mistyped card number: 4111 1111 1111 1112": "card",
     "card 378282246310005!": "card",
     "DE89 3704 0044 0532 0130 00": "iban",
     "078-05-1120": "ssn",
     "from 192.0.2.17.": "ipv4",
     "2001:db8::8a2e:370:7334": "ipv6",
+    "fe80::1ff:fe23:4567:890a": "ipv6",
 }
-HARMLESS = "Version 3.10.2 of 2024-01-15 at 12:30:45, order 4111111111111112, 999.1.1.1, std::add, The Apache License."
+HARMLESS = """Version 3.10.2 of 2024-01-15 at 12:30:45, order 4111111111111112, 999.1.1.1, std::add, The Apache License.
+    On 01.02.2024 12:30 or 01/02/2024 1230 we call 2024-01-15 a day. ISBN 0-306-40615-2, 1.0123456789,
+    and my name is long."""
 
 
 def rewritten(spark, texts, key=KEY) -> list[str]:
@@ -69,6 +78,39 @@ def test_names_keep_gender_and_script_and_all_spellings_stay_one_entity(spark):
     assert spellings.split()[1].isupper()
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("BE68 5390 0754 7034 BIC GEBA", ["BE68 5390 0754 7034"]),
+        ("BE68 5390 0754 7034 BE71 0961 2345 6769 EUR", ["BE68 5390 0754 7034", "BE71 0961 2345 6769"]),
+        ("paid in 2024 4111 1111 1111 1111", ["4111 1111 1111 1111"]),
+        ("Mr. Ludwig van Quill, or QUILL, LUDWIG, but no quill", ["Ludwig", "Quill", "QUILL", "LUDWIG"]),
+        ("Señor Juan Orvalo Tebra", ["Juan", "Orvalo", "Tebra"]),
+        ("Mary\N{NO-BREAK SPACE}Ann Quill Mr. J. Nord", ["Mary", "Ann", "Quill", "Nord"]),
+        ("My name is Wiebke Nord. Je m’appelle Odile.", ["Wiebke", "Nord", "Odile"]),
+        ("Иван Смирнов написал Смирновой", ["Иван", "Смирн", "Смирн"]),
+    ],
+)
+def test_entities_are_found_whole_whatever_stands_beside_them(text, expected):
+    assert [text[mention.start : mention.end] for mention in find_mentions(text)] == expected
+
+
+@pytest.mark.parametrize("piece", ["Dr. ", "Mary ", "A", "A-", "4111 ", "DE89 ", "a.", "a@", "01 ", "tel ", "ab:"])
+def test_hostile_text_takes_linear_time(piece):
+    start = time.process_time()
+    find_mentions(piece * 30_000)
+    assert time.process_time() - start < 5
+
+
+def test_a_mailbox_follows_its_owner_and_a_number_is_the_same_from_abroad(spark):
+    texts = ["Mary Quill <mary.quill7@example.org> QUILL", "+49 30 1234567, +49 (0)30 1234567, 030/1234567"]
+    signed, numbers, introduced = rewritten(spark, [*texts, "Ich heiße Wiebke von Nord"])
+    family = re.fullmatch(r"(?i)(\w{3})\w* (\w+) <\1\w*\.\2[0-9]@\w+\.org> \2", signed)[2]
+    assert family != "Quill" and signed.endswith(family.upper()) and "mary" not in signed.lower()
+    assert re.fullmatch(r"\+49 (\d\d) (?!1234567)(\d{7}), \+49 \(0\)\1 \2, 0\1/\2", numbers)
+    assert re.fullmatch(r"Ich heiße (?!Wiebke)\w+ von (?!Nord)\w+", introduced)
+
+
 def test_in_a_crowded_format_surrogates_stay_distinct_and_are_nobody_elses_value(spark, as_if_large):
     addresses = [".".join(f"{number:04}") for number in range(0, 10_000, 8)]
     new_texts = rewritten(spark, [f"{address} {addresses[0]} {address}" for address in addresses])
