@@ -5,8 +5,8 @@ suffix of every benchmark item is then binary-searched in it, which gives all ve
 their lengths and places. Words are compared exactly, and the corpus is never shuffled.
 
 A word is a run of ASCII letters and digits and of any characters beyond ASCII, with A-Z in lower
-case. The benchmark (an integer ``item_id``, ``text``) goes to the tasks in blocks of bounded size;
-one that is larger than a block takes a pass over the corpus for each.
+case. The benchmark (``text``, and an ``item_id`` that is a number or a text) goes to the tasks in
+blocks of bounded size; one that is larger than a block takes a pass over the corpus for each.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from laurelmart.llm.frames import with_computed
 from laurelmart.llm.suffix_arrays import Matches, search_suffixes, suffix_array
@@ -33,10 +34,11 @@ BENCHMARK_BLOCK_BYTES = 8 * 2**20
 # Turns A-Z into lower case, and every other ASCII character but letters and digits into a space.
 _FOLDED = np.array([ord(chr(b).lower() if chr(b).isalnum() else " ") if b < 128 else b for b in range(256)], np.uint8)
 
+# The columns that each block adds to, with the type of the benchmark's ids left open.
 _FINDINGS = {
     "hit_words": "array<int>",
-    "item_ids": "array<bigint>",
-    "longest_match": "struct<words: bigint, start: bigint, item_id: bigint, item_start: bigint>",
+    "item_ids": "array<{id}>",
+    "longest_match": "struct<words: bigint, start: bigint, item_id: {id}, item_start: bigint>",
 }
 
 
@@ -73,8 +75,9 @@ def with_contamination(
 
     A null text has no words and is clean. Every row is judged on its own, so repeated rows stay repeated.
     """
-    schema = ", ".join(f"{name} {kind}" for name, kind in {"n_words": "bigint", **_FINDINGS}.items())
-    earlier = [F.lit(None).cast(kind) for kind in _FINDINGS.values()]
+    findings = {name: kind.format(id=_id_type(benchmark)) for name, kind in _FINDINGS.items()}
+    schema = ", ".join(f"{name} {kind}" for name, kind in {"n_words": "bigint", **findings}.items())
+    earlier = [F.lit(None).cast(kind) for kind in findings.values()]
     for number, items in enumerate(_blocks(benchmark, block_bytes)):
         search = partial(_findings, items=items, window=window)
         docs = with_computed(stage(docs) if number else docs, search, schema, "text", *earlier, chunk_bytes=SHARD_BYTES)
@@ -113,7 +116,7 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BE
             )
 
     def best_of_corpus(items: _Items) -> DataFrame:
-        schema = "item_id bigint, item_start bigint, words bigint, doc_id bigint, start bigint"
+        schema = f"item_id {_id_type(benchmark)}, item_start bigint, words bigint, doc_id bigint, start bigint"
         texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text"))
         found = texts.mapInArrow(partial(best_of_shards, items=items), schema)
         longest = F.max(F.struct("words", "doc_id", "start"))
@@ -123,9 +126,13 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BE
     return best.groupBy("item_id", "item_start").agg(F.max("at").alias("at")).select("item_id", "item_start", "at.*")
 
 
+def _id_type(benchmark: DataFrame) -> str:
+    return "bigint" if isinstance(benchmark.select("item_id").schema[0].dataType, IntegralType) else "string"
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Items]:
     """The distinct items, dealt by hash into as many blocks of about ``block_bytes`` as their measured size needs."""
-    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").alias("text")).distinct()
+    items = benchmark.select(F.col("item_id").cast(_id_type(benchmark)), "text").toDF("item_id", "text").distinct()
     size = items.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 16)).first()[0] or 0
     blocks = size // block_bytes + 1
     for block in range(blocks):
@@ -176,7 +183,8 @@ def _findings(
     starts = np.flatnonzero(corpus.offsets == 0)
     is_hit = covered(lengths)
     is_hit[starts[pc.list_parent_indices(hit_words)] + np.asarray(hit_words.flatten())] = True
-    listed = pa.concat_tables(pairs).drop_null().to_pandas().drop_duplicates().sort_values(["doc", "item_id"])
+    distinct = pa.concat_tables(pairs).drop_null().group_by(["doc", "item_id"], use_threads=False).aggregate([])
+    listed = distinct.sort_by([("doc", "ascending"), ("item_id", "ascending")])
 
     matched, best = np.flatnonzero(lengths), longest.to_pylist()
     for doc, place in pd.Series(lengths[matched], matched).groupby(corpus.owners[matched]).idxmax().items():
@@ -190,7 +198,7 @@ def _findings(
     return {
         "n_words": np.bincount(corpus.owners) - 1,
         "hit_words": lists_of(corpus.offsets[is_hit], np.bincount(corpus.owners[is_hit], minlength=len(texts))),
-        "item_ids": lists_of(listed["item_id"].values, np.bincount(listed["doc"], minlength=len(texts))),
+        "item_ids": lists_of(listed["item_id"].combine_chunks(), np.bincount(listed["doc"], minlength=len(texts))),
         "longest_match": best,
     }
 

@@ -94,3 +94,12 @@ def test_empty_tables(spark, odd_docs):
     assert bag(drop_contaminated(odd_docs, benchmark(spark, []))) == bag(odd_docs)
     assert with_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).isEmpty()
     assert records(with_contamination(documents(spark, [None]), benchmark(spark, [(1, "a")])))[0]["n_words"] == 0
+
+
+def test_items_may_be_named_by_texts(spark):
+    items = frame(spark, "item_id string, text string", [("quiz/9", "b c"), ("quiz/10", "A b c"), (None, "z")])
+    docs = documents(spark, ["a b c d", "z", "nothing", None])
+    found = by_id(with_contamination(docs, items, block_bytes=30))
+    assert [found[doc_id]["item_ids"] for doc_id in range(4)] == [["quiz/10", "quiz/9"], [], [], []]
+    assert found[0]["longest_match"] == {"words": 3, "start": 0, "item_id": "quiz/10", "item_start": 0}
+    assert longest_matches(docs, items).where("item_id = 'quiz/9' AND item_start = 0").first()[2:] == (2, 0, 1)
