@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laurelmart.llm.bpe import Tokenizer, decoded, with_token_ids
+from laurelmart.llm.bpe import Tokenizer, with_token_ids
 from laurelmart.llm.decontamination import with_contamination
 from laurelmart.llm.extraction import fit_extractor, training_pages, with_main_text
 from laurelmart.llm.language_id import fit_languages, with_language
@@ -48,6 +48,7 @@ def pitman_yor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability and perplexity under a model of nine tenths of the documents."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=10)
     model = fit_pitman_yor(docs.where(~held_out))
+    report("language model priors", contexts=model.summary.sampler.contexts, parent=model.summary.sampler.parent)
     return score_documents(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

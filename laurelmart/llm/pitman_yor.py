@@ -2,8 +2,8 @@
 
 Each word has a restaurant, whose customers are the words that follow it. Every table there sends a
 customer to the parent that all these restaurants share, whose own base is uniform over the known
-tokens and one unknown. Gibbs sweeps reseat both levels, and a token's probability is the mean of
-its predictive probabilities in the last sweeps.
+tokens and one unknown. Gibbs sweeps reseat both levels, and the first ones also draw each level's
+discount and strength. A token's probability is the mean of its predictive probabilities in the rest.
 
 Neither the vocabulary nor the model is ever broadcast or collected. Words are hashed into ``side``
 shards, and the pair (context, word) lies in the cell (shard of context, shard of word) of a square
@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -34,7 +34,7 @@ from laurelmart.functions.aggregates import total
 from laurelmart.functions.literals import constant
 from laurelmart.llm.frames import CHUNK_BYTES
 from laurelmart.llm.parcels import PARCELS, Arrays, Held, parcel, per_slot
-from laurelmart.llm.seating import Prior
+from laurelmart.llm.seating import DISCOUNTS, Prior, dish_evidence, restaurant_evidence
 from laurelmart.llm.texts import chunks, groups_of, hashes_of, owners_of, places_in, split_words
 from laurelmart.operators.joins import lookup_join
 from laurelmart.operators.rows import observed
@@ -55,24 +55,37 @@ BOUNDARY = 0
 # What the unigram baseline adds to each count.
 SMOOTHING = 0.1
 
+# Log likelihoods travel as whole multiples of this, so that their sum is the same in any order.
+EVIDENCE_UNIT = 1e-3
+
 # What each cell adds up for a document: three counts, and two real numbers that travel as their bits.
 _SUMS = ("ends", "n_tokens", "n_known", "base_score", "score")
 
+_NOTHING = np.zeros(0)
+
 
 @dataclass(frozen=True)
 class Sampler:
-    """The priors of both levels, the sweeps that are discarded, and the sweeps that are averaged."""
+    """The priors of both levels, the sweeps that are discarded, and the sweeps that are averaged.
+
+    If it ``learns_priors``, they are drawn anew after each discarded sweep, and the last draw stays.
+    """
 
     contexts: Prior = Prior(discount=0.85, strength=10.0)
     parent: Prior = Prior(discount=0.7, strength=10.0)
     burn_in: int = 4
     samples: int = 4
     seed: int = 0
+    learns_priors: bool = True
 
     def __post_init__(self) -> None:
         if self.burn_in < 0 or self.samples < 1:
             raise ValueError("at least one sweep must be averaged")
 
+    def learns_from(self, sweep: int) -> bool:
+        """Whether the seating after so many sweeps decides on new priors."""
+        return self.learns_priors and 0 < sweep <= self.burn_in
+
     def random(self, purpose: str, sweep: int, slot: int = 0) -> np.random.Generator:
         """The same draws in every task that asks for them, and in every attempt of a task."""
         return np.random.default_rng([self.seed, int.from_bytes(purpose.encode()), sweep, slot])
@@ -130,13 +143,16 @@ def fit_pitman_yor(docs: DataFrame, sampler: Sampler = Sampler(), cell_bytes: in
         pair_counts = texts.mapInArrow(partial(_count_pairs, side=side), PARCELS)
         seated = stage(per_slot(pair_counts.union(shards), side**2, partial(_merge_pairs, side=side)))
         pairs = seated.where(named)
+        sizes = vocabulary.withColumns({"name": F.lit("customers"), "arrays": F.slice("arrays", 2, 1)})
 
         kept, parents, parent = [shards, pairs], [], Parent(0, summary.vocabulary_size)
         sweeps = sampler.burn_in + sampler.samples
         for sweep in range(sweeps + 1):
             reseat_parent = partial(_reseat_parent, summary=summary, sweep=sweep, before=parent)
-            totals, figures = _staged(per_slot(seated.where(~named), side, reseat_parent))
+            totals, figures = _staged(per_slot(seated.where(~named).union(sizes), side, reseat_parent))
             parent = Parent(*figures)
+            if sampler.learns_from(sweep) and parent.customers:
+                summary = replace(summary, sampler=_with_drawn_priors(sampler, totals, parent, sweep))
             if sweep > sampler.burn_in:
                 tables = seated.where(named).withColumn("name", F.lit(f"tables {len(parents)}"))
                 kept += [tables, _totals_to_cells(totals, side, f"totals {len(parents)}")]
@@ -197,6 +213,19 @@ def _staged(parcels: DataFrame) -> tuple[DataFrame, list[int]]:
     return stage(counted), [sums.get["first"], sums.get["second"]]
 
 
+def _with_drawn_priors(sampler: Sampler, totals: DataFrame, parent: Parent, sweep: int) -> Sampler:
+    """Add up the evidence that follows the first two figures of the shards' ``totals``, and draw from it."""
+    summed = totals.select(F.posexplode("figures")).where("pos >= 2").groupBy("pos").sum("col")
+    evidence = EVIDENCE_UNIT * np.array([value for _, value in sorted(summed.collect())]).reshape(len(DISCOUNTS), -1)
+    of_parent = evidence[:, -1:] + restaurant_evidence(np.array([parent.customers]), np.array([parent.tables]))
+    random = sampler.random("priors", sweep)
+    return replace(sampler, contexts=Prior.drawn(evidence[:, :-1], random), parent=Prior.drawn(of_parent, random))
+
+
+def _in_units(evidence: np.ndarray) -> np.ndarray:
+    return np.rint(evidence / EVIDENCE_UNIT).astype(np.int64)
+
+
 def _to_cells(shards: DataFrame, side: int, name: str) -> DataFrame:
     """Each shard's parcel for all cells of its row, as ``context <name>``, and of its column, as ``word <name>``."""
     shard, other = F.col("slot"), F.col("other")
@@ -320,25 +349,31 @@ def _report_tables(
     cell: int, side: int, contexts: np.ndarray, words: np.ndarray, tables: np.ndarray | None
 ) -> Iterator[pa.RecordBatch]:
     """Tell the cell's two shards how many of its tables stand in each restaurant, and serve each word."""
-    nothing = np.zeros(0)
-    yield parcel(cell // side, np.bincount(contexts, tables), nothing)
-    yield parcel(cell % side, nothing, np.bincount(words, tables))
+    yield parcel(cell // side, np.bincount(contexts, tables), _NOTHING, _NOTHING)
+    yield parcel(cell % side, _NOTHING, np.bincount(words, tables), _NOTHING)
 
 
 def _reseat_parent(
-    shard: int, _: Held, stream: Iterator[Arrays], summary: Summary, sweep: int, before: Parent
+    shard: int, held: Held, stream: Iterator[Arrays], summary: Summary, sweep: int, before: Parent
 ) -> Iterator[pa.RecordBatch]:
-    """Add up the cells' tables, and seat the customers that they send to the parent."""
+    """Add up the cells' tables, and seat the customers that they send to the parent.
+
+    The evidence has a row for each discount: the contexts' for each strength, then that of the parent's dishes.
+    """
 
     def added(so_far: np.ndarray, more: np.ndarray) -> np.ndarray:
         size = max(len(so_far), len(more))
         return np.pad(so_far.astype(np.int64), (0, size - len(so_far))) + np.pad(more, (0, size - len(more)))
 
-    own_tables, customers = reduce(lambda totals, sent: list(map(added, totals, sent)), stream)
+    own_tables, customers, of_dishes = reduce(lambda totals, sent: list(map(added, totals, sent)), stream)
     sampler = summary.sampler
     rate = sampler.parent.draw_unseated(before.tables, sampler.random("base", sweep)) / (summary.vocabulary_size + 1)
     tables = sampler.parent.draw_tables(customers, np.full(len(customers), rate), sampler.random("top", sweep, shard))
-    yield parcel(shard, own_tables, customers, tables, figures=(customers.sum(), tables.sum()))
+    figures = [customers.sum(), tables.sum()]
+    if sampler.learns_from(sweep):
+        of_contexts = _in_units(restaurant_evidence(held.array("customers"), own_tables)) + of_dishes[:, None]
+        figures += np.column_stack([of_contexts, _in_units(dish_evidence(customers, tables))]).ravel().tolist()
+    yield parcel(shard, own_tables, customers, tables, figures=figures)
 
 
 def _reseat_contexts(
@@ -360,6 +395,8 @@ def _reseat_contexts(
     tables = sampler.contexts.draw_tables(customers, rates, sampler.random("cell", sweep, cell))
     yield parcel(cell, tables, name="tables")
     yield from _report_tables(cell, summary.side, contexts, words, tables)
+    if sampler.learns_from(sweep + 1):
+        yield parcel(row, _NOTHING, _NOTHING, _in_units(dish_evidence(customers, tables)))
 
 
 def _request_scores(

@@ -5,10 +5,14 @@ what is drawn (Buntine and Hutter, 2010). Given one gamma variable per restauran
 probabilities, the dishes are independent: ``c`` customers sit at ``t`` tables with probability
 proportional to ``S(c, t) * rate ** t``, where the generalised Stirling number ``S`` sums over all
 ways to seat them. All customers of all dishes can therefore be reseated at once.
+
+Given the seating, a level's discount and strength are drawn in turn, on a grid (Ritter and Tanner,
+1992). Their log likelihood is a sum over restaurants and dishes, so each task contributes its part.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +22,10 @@ from laurelmart.llm.texts import groups_of
 # Stirling numbers are tabulated up to this many customers. Beyond, the conditional's normal limit is drawn from.
 TABULATED_CUSTOMERS = 256
 
+# The values that a level's parameters are drawn from, all equally likely beforehand.
+DISCOUNTS = np.arange(1, 20) / 20
+STRENGTHS = np.logspace(-2, 5, 15)
+
 
 @dataclass(frozen=True)
 class Prior:
@@ -30,6 +38,12 @@ class Prior:
         if not (0 < self.discount < 1 and self.strength > 0):
             raise ValueError("the discount must lie between 0 and 1, and the strength above 0")
 
+    @classmethod
+    def drawn(cls, evidence: np.ndarray, random: np.random.Generator) -> Prior:
+        """A draw from the posterior, given the log likelihood of each discount (rows) and strength (columns)."""
+        row, column = divmod((evidence + random.gumbel(size=evidence.shape)).argmax(), len(STRENGTHS))
+        return cls(float(DISCOUNTS[row]), float(STRENGTHS[column]))
+
     def unseated(self, tables: np.ndarray | int) -> np.ndarray | float:
         """The weight of a new table, against one for each customer, in a restaurant with so many ``tables``."""
         return self.strength + self.discount * tables
@@ -72,6 +86,41 @@ class Prior:
         return np.clip(np.rint(1 + random.normal(mean, np.sqrt(variance))), 1, customers)
 
 
+def restaurant_evidence(customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    """What restaurants of these sizes add to the log likelihood of each discount (rows) and strength (columns)."""
+
+    def log_rising(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        distinct, repeats = np.unique(lengths, return_counts=True)
+        return (_log_gamma(starts[..., None] + distinct) * repeats).sum(axis=-1) - len(lengths) * _log_gamma(starts)
+
+    discounts = DISCOUNTS[:, None]
+    openings = tables.sum() * np.log(discounts) + log_rising(STRENGTHS / discounts, tables)
+    return openings - log_rising(STRENGTHS, customers)
+
+
+def dish_evidence(customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    """What these dishes add to the log likelihood of each discount: the sum of ``log S(c, t)``, up to a constant.
+
+    For the few crowded dishes, that is taken at the saddle point of ``((1 - gap ** d) / d) ** t / (1 - gap) ** c``,
+    or, if the tables are so few that it gives less, from the seatings in which one of them has nearly everybody.
+    """
+    is_crowded, width = customers > TABULATED_CUSTOMERS, TABULATED_CUSTOMERS + 1
+    is_shared = (customers > 1) & ~is_crowded
+    seatings, repeats = np.unique(customers[is_shared] * width + tables[is_shared], return_counts=True)
+    tabulated = np.array([(log_stirling(discount).ravel()[seatings] * repeats).sum() for discount in DISCOUNTS])
+
+    d, customers, tables = DISCOUNTS[:, None], customers[is_crowded], tables[is_crowded]
+    low, high = np.full((len(d), len(tables)), -600.0), 0
+    for _ in range(40):
+        gap = np.exp(middle := (low + high) / 2)
+        too_many = tables * d * (1 - gap) * gap ** (d - 1) > customers * (1 - gap**d)
+        low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
+    variance = customers * np.clip(1 + (1 - d) * (1 - gap) / gap - customers / tables, 0, customers)
+    at_saddle = tables * np.log1p(-(gap**d)) - customers * np.log1p(-gap) - np.log1p(2 * np.pi * variance) / 2
+    at_one_table = np.log(tables * d) - (1 + d) * np.log(customers - tables + 1) - _log_gamma(1 - d)
+    return tabulated + (np.minimum(at_saddle, at_one_table) - tables * np.log(d)).sum(axis=1)
+
+
 def log_stirling(discount: float, customers: int = TABULATED_CUSTOMERS) -> np.ndarray:
     """``log S(c, t)``: customer ``c + 1`` either opens a table or joins one, with weight ``c - discount * t``."""
     logs = np.full((customers + 1, customers + 1), -np.inf)
@@ -81,3 +130,7 @@ def log_stirling(discount: float, customers: int = TABULATED_CUSTOMERS) -> np.nd
         joins = logs[seated, tables] + np.log(seated - discount * tables)
         logs[seated + 1, tables], logs[seated + 1, seated + 1] = np.logaddexp(logs[seated, tables - 1], joins), 0
     return logs
+
+
+def _log_gamma(values: np.ndarray) -> np.ndarray:
+    return np.vectorize(math.lgamma, otypes=[float])(values)

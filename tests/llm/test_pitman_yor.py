@@ -9,7 +9,7 @@ import pytest
 
 from laurelmart.llm import jobs
 from laurelmart.llm.pitman_yor import Sampler, fit_pitman_yor, score_documents
-from laurelmart.llm.seating import Prior, log_stirling
+from laurelmart.llm.seating import DISCOUNTS, STRENGTHS, Prior, dish_evidence, log_stirling, restaurant_evidence
 from tests.llm import plain_versions
 from tests.llm.corpora import ODD_ROWS, by_id, documents, records
 from tests.llm.statements import assert_as_stated
@@ -59,6 +59,39 @@ def test_a_crowded_dish_gets_about_the_tables_of_its_exact_conditional(discount,
     assert abs(drawn.mean() - mean) < 0.5 + 0.25 * spread and abs(drawn.std() - spread) < 0.5 + 0.2 * spread
 
 
+def test_the_evidence_for_priors_is_the_chance_of_all_seatings_with_those_tables():
+    customers, tables = np.array([5, 3, 1]), np.array([2, 3, 1])
+    evidence = restaurant_evidence(np.array([9]), np.array([6])) + dish_evidence(customers, tables)[:, None]
+    for (row, discount), (column, strength) in product(enumerate(DISCOUNTS), enumerate(STRENGTHS)):
+        chance = np.prod(strength + discount * np.arange(6)) / np.prod(strength + np.arange(9))
+        for seated, used in zip(customers, tables):
+            chance *= sum(weight_of(sizes, discount) for sizes in seatings(seated) if len(sizes) == used)
+        assert evidence[row, column] == pytest.approx(math.log(chance))
+
+
+@pytest.mark.parametrize("tables", [1, 40, 400, 899, 900])
+def test_a_crowded_dish_gives_about_its_exact_evidence(tables):
+    exact = np.array([log_stirling(discount, 900)[900, tables] for discount in DISCOUNTS])
+    assert np.ptp(dish_evidence(np.array([900]), np.array([tables])) - exact) < 3
+
+
+def test_the_priors_that_made_a_corpus_are_learned_from_it(spark):
+    made, random = Prior(0.4, 3.0), np.random.default_rng(6)
+    restaurants, words = [([], []) for _ in range(1_000)], [0]
+    for _ in range(60_000):
+        dishes, sizes = restaurants[words[-1]]
+        weights = np.cumsum([*(size - made.discount for size in sizes), made.unseated(len(sizes))])
+        table = np.searchsorted(weights, random.random() * weights[-1])
+        if table == len(sizes):
+            dishes.append(random.integers(1_000))
+            sizes.append(0)
+        sizes[table] += 1
+        words.append(dishes[table])
+    corpus = documents(spark, [" ".join(map(str, words))])
+    learned = fit_pitman_yor(corpus, Sampler(burn_in=3, samples=1)).summary.sampler.contexts
+    assert learned.discount == pytest.approx(made.discount, abs=0.051) and 1 < learned.strength < 10
+
+
 def test_the_sample_has_the_stated_counts_and_held_out_text_beats_the_unigrams(spark, sample_dir):
     result = jobs.pitman_yor_scores(spark, sample_dir).toArrow()
     assert_as_stated(result, "unigram_scores", sample_dir)
@@ -82,7 +115,7 @@ def test_every_context_predicts_a_distribution_even_if_one_pair_is_most_of_the_c
 
 
 def test_odd_rows_are_scored_whatever_their_partitions_and_passes(odd_docs):
-    sampler = Sampler(burn_in=0, samples=1)
+    sampler = Sampler(burn_in=1, samples=1)
     scored = records(score_documents(odd_docs, fit_pitman_yor(odd_docs, sampler)))
     tokens = [(doc_id, len(plain_versions.words(text)) + 1) for doc_id, text in ODD_ROWS]
     assert Counter((row["doc_id"], row["n_tokens"]) for row in scored) == Counter(tokens)
@@ -92,7 +125,7 @@ def test_odd_rows_are_scored_whatever_their_partitions_and_passes(odd_docs):
 
 
 def test_a_model_of_no_documents_knows_nothing(spark):
-    model = fit_pitman_yor(documents(spark, []), Sampler(burn_in=0, samples=1))
+    model = fit_pitman_yor(documents(spark, []), Sampler(burn_in=1, samples=1))
     (row,) = records(score_documents(documents(spark, ["some words"]), model))
     assert (row["n_tokens"], row["n_known"], row["score"], row["base_score"]) == (3, 0, 0, 0)
     assert score_documents(documents(spark, []), model).isEmpty()
