@@ -68,6 +68,7 @@ class Page:
 
     Inline elements melt into their block, a line break ends a run of text, and elements without
     visible text are left out. In a text, references are decoded and white space is single spaces.
+    A block that is the first thing in an inline element also gets that element's attributes.
     """
 
     def __init__(self, html: str) -> None:
@@ -77,6 +78,7 @@ class Page:
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = read = 0
+        self._wrapping = ""
         html = html.removeprefix("\N{BYTE ORDER MARK}")
         for markup in _MARKUP.finditer(html):
             if markup.start() > read:
@@ -97,6 +99,7 @@ class Page:
     def _add_text(self, text: str) -> None:
         if self._hidden_from is None:
             self._pieces.append(_decoded(text))
+            self._wrapping = self._wrapping if text.isspace() else ""
             if self._open_tags["a"]:
                 self._link_chars += len(self._pieces[-1].strip())
 
@@ -128,16 +131,17 @@ class Page:
         is_node = tag in BLOCKS and self._hidden_from is None
         if is_node:
             self._end_run()
-            self.nodes.append(Node(tag, attributes, self._block, block.depth + 1))
+            self.nodes.append(Node(tag, attributes + self._wrapping, self._block, block.depth + 1))
             self._block = len(self.nodes) - 1
         else:
             block.tags += 1
+        self._wrapping = "" if is_node else attributes
         self._open.append((tag, is_node))
         self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag`` and all that is still open within it. A stray end tag does nothing."""
-        closed = None
+        closed, self._wrapping = None, ""
         while closed != tag and self._open_tags[tag]:
             closed, is_node = self._open.pop()
             self._open_tags[closed] -= 1

@@ -9,6 +9,10 @@ import numpy as np
 from laurelmart.llm.dom import Page
 from laurelmart.llm.texts import bounds_of, groups_of, numbered, owners_of
 
+# An unknown token gets this share of the weight of a known one of these lengths that it begins or ends with.
+PART_SHARE = 0.9
+PART_LENGTHS = range(14, 2, -1)
+
 
 class Forest:
     """The ``nodes`` of several pages in a row. A root is its own parent."""
@@ -82,7 +86,7 @@ class Forest:
 
         names, name_ids = numbered(np.array([f"<{node.tag}>{node.attributes}" for node in self.nodes], object))
         examples = [self.nodes[first] for first in np.unique(name_ids, return_index=True)[1]]
-        token_weights = [[weights.get(token, 0) for token in node.tokens] or [0] for node in examples]
+        token_weights = [[_weight_of(token, weights) for token in node.tokens] or [0] for node in examples]
         tag = np.array([weights.get(f"<{node.tag}>", 0) for node in examples], float)[name_ids] * (self.depths > 0)
         worst, best = (np.array([*map(extreme, token_weights)], float)[name_ids] for extreme in (min, max))
         naming = [
@@ -106,8 +110,24 @@ class Forest:
         return np.array([*density, *position, *naming, *kin], np.float32)
 
 
+def _weight_of(token: str, weights: Mapping[str, float]) -> float:
+    """Sites run words together, as in ``usercomments``, so an unknown token is judged by its most telling end."""
+    if token in weights:
+        return weights[token]
+    starts, ends = (token[:length] for length in PART_LENGTHS), (token[-length:] for length in PART_LENGTHS)
+    known = [next((weights[part] for part in parts if part in weights), 0) for parts in (starts, ends)]
+    # Two letters, as in ``adbox``, tell something only if all the rest is a word too.
+    if token[2:] in weights:
+        known.append(weights.get(token[:2], 0))
+    return PART_SHARE * max(known, key=abs)
+
+
 def _headline(page: Page) -> int:
-    """The longest heading that the title quotes, or else the last ``h1``, or else the root."""
+    """The longest heading that the title quotes, or a block that is most of it, or the last ``h1``, or the root."""
+    title = page.title
     headings = [(place, node) for place, node in enumerate(page.nodes) if node.tag in ("h1", "h2") and node.text]
-    quoted = [(len(node.text), -place) for place, node in headings if node.text in page.title]
+    quoted = [(len(node.text), -place) for place, node in headings if node.text in title]
+    if not quoted:
+        plain = ((place, node.text) for place, node in enumerate(page.nodes) if not node.link_chars)
+        quoted = [(len(text), -place) for place, text in plain if 2 * len(text) > len(title) and text in title]
     return -max(quoted)[1] if quoted else max((place for place, node in headings if node.tag == "h1"), default=0)

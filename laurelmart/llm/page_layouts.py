@@ -15,7 +15,8 @@ PARTS = {
     "article": ("article", "article post entry story hentry blog-post"),
     "main": ("main", "main content main-content primary page-content"),
     "body": ("div", "article-body entry-content post-content story-body text prose articleBody"),
-    "wrapper": ("div", "container wrapper row page layout inner col site has-sidebar"),
+    "headline": ("h1", "title headline heading entry-title post-title topic"),
+    "wrapper": ("div", "container wrapper row page layout inner col site has-sidebar box block wrap"),
     "menu": ("nav", "nav navbar menu main-menu navigation breadcrumbs breadcrumb pagination toolbar topbar"),
     "header": ("header", "header site-header masthead branding top head"),
     "footer": ("footer", "footer site-footer colophon copyright legal bottom foot contentinfo"),
@@ -28,7 +29,10 @@ PARTS = {
     "comments": ("section", "comments comment-list comments-area discussion replies responses reader-comments"),
     "comment": ("div", "comment reply comment-body user-comment"),
 }
-CONTENT_PARTS = ("article", "main", "body", "wrapper")
+CONTENT_PARTS = ("article", "main", "body", "headline", "wrapper")
+
+# These parts may be one paragraph, which nothing but its class tells from the article's.
+BRIEF_PARTS = ("advert", "notice", "footer")
 
 
 class Layout:
@@ -39,6 +43,8 @@ class Layout:
         self._semantic, self._named = self._chance(0.5), self._chance(0.65)
         self._words = ["".join(random.choices(string.ascii_lowercase, k=random.randint(2, 9))) for _ in range(300)]
         self._classes = {part: self._class_name(names) for part, (_, names) in PARTS.items()}
+        # Publishing systems add a post's categories and states to its classes, and these may be any word.
+        self._classes["article"] += self._some(0.1, lambda: f" tag-{random.choice(list(self._classes.values()))}")
         self._paragraph_words = random.choice((8, 25, 60, 60, 150))
         self._lines: list[str] = []
 
@@ -89,11 +95,14 @@ class Layout:
 
     def _class_name(self, names: str) -> str:
         if self._named and self._chance(0.9):
-            return self._random.choice(names.split())
+            form = self._random.choice(["{0}"] * 8 + ["{0}{1}", "{1}{0}"])
+            return form.format(self._random.choice(names.split()), self._random.choice(self._words))
         return self._random.choice(self._words) * self._chance(0.7)
 
     def _part(self, part: str, content: str) -> str:
         tag = PARTS[part][0] if self._semantic or part == "form" else "div"
+        if part in BRIEF_PARTS and self._classes[part] in PARTS[part][1].split() and self._chance(0.25):
+            tag, content = "p", self._prose(16)
         return f'<{tag} class="{self._classes[part]}">{content}</{tag}>'
 
     def _wrapped(self, content: str) -> str:
@@ -134,9 +143,12 @@ class Layout:
         return self._several(1, self._random.choice((2, 6, 12, 24)), block)
 
     def _article(self, headline: str) -> str:
-        top = self._some(0.92, lambda: self._line("h1" if self._chance(0.85) else "h2", headline))
+        top = self._some(0.92, lambda: self._line("h1" if self._chance(0.8) else "h2 h2 div", headline))
+        if top.startswith("<div") or self._chance(0.3):
+            top = top.replace(">", f' class="{self._classes["headline"]}">', 1)
         if self._chance(0.2):
-            top = self._part("header" if self._semantic else "wrapper", top)
+            own_header = f'<header class="{self._classes["article"]}-header">{top}</header>'
+            top = own_header if self._chance(0.4) else self._part("header" if self._semantic else "wrapper", top)
         if self._chance(0.15):
             section = "<section>{}</section>" if self._semantic else self._part("body", "{}")
             body = self._several(2, 3, lambda: section.format(self._paragraphs(furnished=True)))
@@ -190,7 +202,7 @@ class Layout:
         return self._part("notice", text + "<button>OK</button>" * self._chance(0.6))
 
     def _advert(self) -> str:
-        return self._part("advert", self._within("span span p a", self._prose(14)))
+        return self._part("advert", self._within("span span p a div", self._prose(14)))
 
     def _form(self) -> str:
         pitch = self._some(0.5, lambda: self._within("p", self._prose(14)))

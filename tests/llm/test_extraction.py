@@ -40,6 +40,12 @@ HANDMADE = [
     """<nav><ul>{links}</ul></nav><article><h1>{0}</h1><section><p>{1}</section><section><p>{2}</section>
     <section><p>{3}</section></article><aside><article><h3><a href=/>More</a></h3><p>{4}</article></aside>""",
     "<h1>{0}</h1><p>{1}<p>{2}<p>{3}",
+    "<p class=notice>{4}<h1>{0}</h1><p>{1}<p class=sponsored>{5}<p>{2}<p>{3}<p class=copyright>{6}",
+    """<div class="topnav"><ul>{links}</ul></div><div class="cookiebar">{4}</div><div class="maincontent">
+    <h1 class="headline">{0}</h1><p>{1}</p><div class="adbox">{5}</div><p>{2}</p><div class="advertising">{6}</div>
+    <p>{3}</p><div class="usercomments"><p>{6}</p><p>{5}</p></div></div><div class="pagefooter">{4}</div>""",
+    """<title>{0}</title><header><h1>Daily</h1></header><div class="post"><div class="title">{0}</div><p>{1}</p>
+    <ins class="adsunit"> <div>{4}</div></ins><p>{2}</p><p>{3}</p></div><footer>{5}</footer>""",
 ]
 
 
