@@ -131,7 +131,7 @@ def filled(template: str, random: Random) -> str:
 def _plant(texts: pa.Array, seeds: pa.Array) -> dict[str, list]:
     made = [_example(text.split(), Random(seed)) for text, seed in zip(strings_of(texts), seeds.to_pylist())]
     new_texts, paths, planted = map(list, zip(*made))
-    for text, spans, found in zip(new_texts, planted, pattern_spans(pa.array(new_texts))):
+    for text, spans, found in zip(new_texts, planted, pattern_spans(pa.array(new_texts), values_only=True)):
         for span in found:
             secret = text[span.start : span.end]
             is_mixed = secret.isalnum() and not secret.isdigit() and not secret.isalpha()
