@@ -38,7 +38,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salts_by_hash = {} if is_small(rows) else _hot_keys(rows, keys)
+    salts_by_hash = {} if is_small(rows) else hot_keys(rows, keys)
     if not salts_by_hash:
         return rows.join(lookup, list(keys), how)
 
@@ -97,7 +97,7 @@ def unknown_to(rows: DataFrame, known: DataFrame) -> DataFrame:
     return marked.where(F.col("_known").isNull()).drop("_known")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the keys worth spreading, each with its number of salts."""
     counts = rows.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
     heaviest = dict(counts.orderBy(F.desc("count")).take(HOT_KEY_COUNT + 1))

@@ -1,4 +1,4 @@
-"""Profiles of any flat table, each from a single scan."""
+"""Profiles of any flat table, each from a single chain of aggregations."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from laurelmart import schemas
 from laurelmart.functions.aggregates import total
+from laurelmart.operators.grouping import counted_rows
 from laurelmart.session import literal_rows
 
 # The bytes that a non-null cell of each fixed-width type counts for; other cells count as UTF-8 text.
@@ -29,8 +30,7 @@ def table_profile(rows: DataFrame, key: str) -> DataFrame:
     ]
     filled = {f"_filled_{place}": name for place, name in enumerate(rows.columns)}
     per_key = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
+        counted_rows(rows, "_copies")
         .groupBy(key)
         .agg(
             F.sum("_copies").alias("_rows"),
