@@ -1,7 +1,7 @@
 """The steps from awards to fact rows, shared by all loads.
 
 Awards travel through the shuffles as their grain: two ids and six award columns. Names and places
-depend on the ids alone, so they are joined on last, after duplicates are gone.
+depend on the ids alone, so they are joined on last, or where a shuffle by player has put the rows.
 """
 
 from __future__ import annotations
@@ -66,10 +66,22 @@ def add_facts(change: Change, table: Table, facts: DataFrame) -> int:
     return added
 
 
+def player_columns(players: DataFrame) -> DataFrame:
+    """The ``players``, copies included, under the fact table's column names."""
+    columns = [F.col(listed).alias(name) for name, listed in PLAYER_LIST_NAMES.items()]
+    return players.select(F.col("id").alias("player_id"), *columns)
+
+
 def player_members(players: DataFrame) -> DataFrame:
     """One row per player, under the fact table's column names."""
-    columns = [F.col(listed).alias(name) for name, listed in PLAYER_LIST_NAMES.items()]
-    return players.select(F.col("id").alias("player_id"), *columns).distinct()
+    return player_columns(players).distinct()
+
+
+def players_for(rows: DataFrame, players: DataFrame) -> DataFrame:
+    """The ``players`` to join to ``rows``. A long list is narrowed for a few rows, so that it is not shuffled."""
+    if is_small(rows) and not is_small(players):
+        return narrowed_to(players, rows.select(F.col("player_id").alias("id")).distinct())
+    return players
 
 
 def team_members(teams: DataFrame, upper_case: bool = True) -> DataFrame:
@@ -118,24 +130,23 @@ def numbered_grains(awards: DataFrame, teams: DataFrame) -> tuple[DataFrame, int
 
 def with_player_columns(rows: DataFrame, players: DataFrame) -> DataFrame:
     """Add the names and the flag of each row's player, null for an unknown one. ``rows`` is read twice."""
-    if is_small(rows) and not is_small(players):
-        players = narrowed_to(players, rows.select(F.col("player_id").alias("id")).distinct())
-    return lookup_join(rows, player_members(players), ["player_id"], "left")
+    return lookup_join(rows, player_members(players_for(rows, players)), ["player_id"], "left")
 
 
 def describe(grains: DataFrame, members: Members, clustered: bool = False) -> DataFrame:
     """Complete staged ``grains`` to the 16 business columns, cut :func:`by_season` if ``clustered``.
 
     The cut follows the last join that shuffles, so that it moves the rows as narrow as it can. It
-    reads them twice, first for a sample, so the result of such a join is staged.
+    reads them twice, first for a sample, so the result of such a join is staged. Grains that
+    bring their player's columns along are not joined to the players again.
     """
-    teams = team_members(members.teams)
+    teams, named = team_members(members.teams), set(PLAYER_LIST_NAMES) <= set(grains.columns)
     steps = [
-        lambda rows: with_player_columns(rows, members.players),
+        lambda rows: rows if named else with_player_columns(rows, members.players),
         lambda rows: lookup_join(rows, teams, ["team_id"], "left"),
     ]
     if clustered:
-        shuffling_steps = 2 if not is_small(teams) else 1 if not is_small(members.players) else 0
+        shuffling_steps = 2 if not is_small(teams) else 0 if named or is_small(members.players) else 1
         steps[shuffling_steps:shuffling_steps] = [stage, by_season] if shuffling_steps else [by_season]
     return reduce(lambda rows, step: step(rows), steps, grains)
 

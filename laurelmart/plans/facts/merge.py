@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from laurelmart.functions.aggregates import total
 from laurelmart.functions.times import moment
+from laurelmart.operators.grouping import grouped_in_parts
+from laurelmart.operators.joins import lookup_join
 from laurelmart.operators.ordering import number_rows
 from laurelmart.operators.rows import observed, stacked
 from laurelmart.plans.facts import build
-from laurelmart.plans.facts.tables import FACTS, copy_of_stored_facts
+from laurelmart.plans.facts.tables import FACTS, PLAYER_LIST_NAMES, copy_of_stored_facts
 from laurelmart.plans.ingest.cleaning import identified
 from laurelmart.reporting import Report, report
 from laurelmart.schemas import FACT_COLUMNS, GRAIN, MEMBER_COLUMNS
@@ -21,20 +24,31 @@ from laurelmart.sources.inputs import DEFAULT_RUN_TIME, Inputs, Members
 from laurelmart.sources.warehouse import Warehouse
 
 
-def _by_grain(stored: DataFrame, awards: DataFrame, members: Members, *aggregates: Column) -> DataFrame:
+def _by_grain(
+    stored: DataFrame, awards: DataFrame, members: Members, *aggregates: Column, keep: Iterable[str] = ()
+) -> DataFrame:
     """One row per grain on either side: whether it is ``expected``, its ``stored_rows`` and the ``aggregates``.
 
     These see ``id``, ``fh_proceso`` and ``current``, which tells whether a stored row has today's
-    player and team columns; all are null for an award.
+    player and team columns; all are null for an award. One shuffle by player brings both sides and
+    the players together, and today's player columns that are named in ``keep`` stay.
     """
-    as_stored = stored.select(*GRAIN, "id", "fh_proceso", F.struct(*MEMBER_COLUMNS).alias("_as_stored"))
-    current = (F.col("_as_stored") == F.struct(*MEMBER_COLUMNS)).alias("current")
-    judged = build.describe(as_stored, members).select(*GRAIN, "id", "fh_proceso", current)
-    return (
-        stacked(judged, build.grains_of(identified(awards), members.teams))
-        .groupBy(*GRAIN)
-        .agg(F.bool_or(F.col("id").isNull()).alias("expected"), F.count("id").alias("stored_rows"), *aggregates)
-    )
+    player = F.struct(*PLAYER_LIST_NAMES)
+    team = F.struct(*(name for name in MEMBER_COLUMNS if name not in PLAYER_LIST_NAMES))
+    as_stored = stored.select(*GRAIN, "id", "fh_proceso", player.alias("_player"), team.alias("_team"))
+    with_teams = lookup_join(as_stored, build.team_members(members.teams), ["team_id"], "left")
+    judged = with_teams.select(*GRAIN, "id", "fh_proceso", "_player", (F.col("_team") == team).alias("current"))
+
+    def group(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("current", F.col("current") & (F.col("_player") == player))
+            .groupBy(*GRAIN, *keep)
+            .agg(F.bool_or(F.col("id").isNull()).alias("expected"), F.count("id").alias("stored_rows"), *aggregates)
+        )
+
+    sides = stacked(judged, build.grains_of(identified(awards), members.teams))
+    players = build.player_columns(members.players)
+    return grouped_in_parts(sides, ["player_id"], group, players, made_from=[stored, awards])
 
 
 def reconcile(stored: DataFrame, awards: DataFrame, members: Members) -> DataFrame:
@@ -66,7 +80,8 @@ def merge_facts(
     change = warehouse.change()
     # The lowest id wins; among its rows a current one; among those the last loaded.
     preference = F.struct(F.bitwise_not("id").alias("lowness"), "current", "fh_proceso", "id")
-    grains = _by_grain(change.read(FACTS), awards, members, F.max(preference).alias("best"), F.max("id").alias("top"))
+    best, top = F.max(preference).alias("best"), F.max("id").alias("top")
+    grains = _by_grain(change.read(FACTS), awards, members, best, top, keep=PLAYER_LIST_NAMES)
     action = F.when(F.col("stored_rows") == 0, "inserted").when(F.col("best.current"), "kept").otherwise("updated")
     grains, figures = observed(
         grains.withColumn("merge_action", F.when(F.col("expected"), action)),
@@ -75,11 +90,8 @@ def merge_facts(
         **{name: F.count_if(F.col("merge_action") == name) for name in ("inserted", "updated", "kept")},
     )
     load_time = F.when(F.col("merge_action") == "kept", F.col("best.fh_proceso")).otherwise(moment(run_time))
-    decided = stage(
-        grains.where("expected").select(
-            *GRAIN, load_time.alias("fh_proceso"), F.col("best.id").alias("previous_id"), "merge_action"
-        )
-    )
+    decision = [load_time.alias("fh_proceso"), F.col("best.id").alias("previous_id"), "merge_action"]
+    decided = stage(grains.where("expected").select(*GRAIN, *PLAYER_LIST_NAMES, *decision))
     counts = figures.get
     highest_id = counts.pop("highest_id")
     counts["deleted"] = counts.pop("rows_before") - counts["updated"] - counts["kept"]

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from laurelmart import schemas
+from laurelmart.operators import sizes
 from laurelmart.plans.facts import backlog, rebuild, refresh
 from laurelmart.plans.facts.default_team import load_with_default_team
 from laurelmart.plans.facts.merge import merge_facts, reconcile
@@ -33,6 +35,7 @@ from tests.support import (
     plan_of,
     recorded_writes,
     rows,
+    rows_shuffled,
     values,
 )
 
@@ -240,3 +243,15 @@ def test_a_merge_leaves_nothing_to_reconcile_or_merge(spark, warehouse, folders)
     _, counts = merge_facts(warehouse, inputs.raw_awards, inputs.members, NOON + timedelta(days=1))
     assert counts == {"inserted": 0, "updated": 0, "deleted": 0, "kept": table.total()}
     assert bag(warehouse.read(FACTS)) == table
+
+
+def test_a_merge_shuffles_an_award_once_to_match_it_and_once_to_store_it(spark, warehouse, members, as_if_large):
+    arrived, merged = awards(spark, *((str(number), "Owls", "MVP") for number in range(3_000))), []
+
+    def merge() -> None:
+        merged.extend(rows(merge_facts(warehouse, arrived, members, NOON)[0], "player_id", "player_fst_name"))
+
+    # Only the teams may be broadcast.
+    with patch.object(sizes, "estimated_bytes", lambda table: -1 if "team" in table.columns[:2] else 10**6):
+        assert rows_shuffled(spark, merge) < 2.2 * 3_000
+    assert merged == [(number, {7: "Ann", 8: "Bo", 9: "Cy"}.get(number)) for number in range(3_000)]
