@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from laurelmart import filesystem
 from laurelmart.session import configured, is_local
@@ -75,3 +76,21 @@ def stage(rows: DataFrame) -> DataFrame:
     folder = temporary_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def stage_in_turn(parts: Iterable[DataFrame], schema: StructType) -> DataFrame:
+    """Stage one or more ``parts``, one after another, as a single table with the columns of ``schema``."""
+    folder = None
+    for part in parts:
+        spark = part.sparkSession
+        folder = folder or temporary_folder(spark)
+        part.selectExpr(*schema.names).write.mode("append").parquet(folder)
+    return spark.read.schema(schema).parquet(folder)
+
+
+def stage_apart(rows: DataFrame, number: str, count: int) -> Iterator[DataFrame]:
+    """Stage ``rows`` in one pass as ``count`` tables, by a column ``number`` that runs from 0 without gaps."""
+    spark, schema = rows.sparkSession, rows.drop(number).schema
+    folder = temporary_folder(spark)
+    rows.write.mode("append").partitionBy(number).parquet(folder)
+    return (spark.read.schema(schema).parquet(f"{folder}/{number}={value}") for value in range(count))

@@ -21,7 +21,7 @@ from laurelmart import schemas
 from laurelmart.operators.joins import lookup_join, narrowed_to
 from laurelmart.operators.ordering import number_and_count
 from laurelmart.operators.rows import first_per_key, stacked
-from laurelmart.scratch import stage
+from laurelmart.scratch import stage, stage_apart, stage_in_turn
 from laurelmart.sources.answers import CALL_ORDER, good_calls, read_calls
 
 # Takes a player's id and a timeout in seconds; returns the HTTP status and the body, or raises.
@@ -137,14 +137,15 @@ class LiveService:
         def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bodies_in_memory = 64 * threads
             with ThreadPoolExecutor(threads) as pool:
+                each = pool.map if threads > 1 else map
                 for batch in batches:
                     for start in range(0, batch.num_rows, bodies_in_memory):
                         ids = batch["player_id"].slice(start, bodies_in_memory).to_pylist()
-                        yield pa.RecordBatch.from_pylist(list(pool.map(call, ids)), arrow_columns)
+                        yield pa.RecordBatch.from_pylist(list(each(call, ids)), arrow_columns)
 
         identity = {"response_id": F.xxhash64("player_id", "requested_at"), "session_id": F.lit(time.time_ns())}
         calls = (wave.mapInArrow(call_all, columns).withColumns(identity) for wave in self._waves(players))
-        return stacked(*(stage(wave.select(*schemas.API_RESPONSES.names)) for wave in calls))
+        return stage_in_turn(calls, schemas.API_RESPONSES)
 
     def ask(self, players: DataFrame) -> DataFrame:
         return stage(read_calls(self.responses_for(players)).select(*_ANSWER_COLUMNS))
@@ -161,13 +162,17 @@ class LiveService:
             players = stacked(*waves).where("failed")
 
     def _waves(self, players: DataFrame) -> Iterator[DataFrame]:
-        """The ``players`` in rising order, a wave at a time and in equal runs for its tasks."""
+        """The ``players`` in rising order, a wave at a time and in equal runs for its tasks.
+
+        The queue is filed by wave, so the cost of a wave does not grow with the length of the queue.
+        """
         queue, waiting = number_and_count(players.select("player_id"), "place", order=["player_id"], after=-1)
         size = self.wave_size(None)
-        for first in range(0, max(waiting, 1), size):
-            task = ((F.col("place") - first) * self.tasks / max(min(size, waiting - first), 1)).cast("int")
-            wave = queue.where(F.col("place").between(first, first + size - 1)).repartitionById(self.tasks, task)
-            yield wave.sortWithinPartitions("player_id").select("player_id")
+        number = F.floor(F.col("place") / size)
+        task = (F.col("place") % size * self.tasks / F.least(F.lit(size), waiting - number * size)).cast("int")
+        dealt = queue.select("player_id", task.alias("task"), number.alias("wave"))
+        for wave in stage_apart(dealt, "wave", -(-waiting // size)) if waiting > size else [dealt]:
+            yield wave.repartitionById(self.tasks, F.col("task")).select("player_id").sortWithinPartitions("player_id")
 
 
 def http_get(url_template: str) -> Request:

@@ -188,15 +188,20 @@ def recorded_writes() -> Iterator[list[DataFrame]]:
         yield written
 
 
-def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows the stages of ``action`` write to shuffles, by Spark's own task metrics."""
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's own metrics for each stage of ``action``."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     first = context.dagScheduler().nextJobId()
     action()
     context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
     stages = {stage for job in jobs if job for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the stages of ``action`` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
 
 
 def edit_distance(left: str, right: str) -> int:

@@ -19,7 +19,7 @@ from laurelmart.plans.harvest.limits import Limits
 from laurelmart.plans.harvest.store import HarvestStore
 from laurelmart.sources import service as service_module
 from laurelmart.sources.service import LiveService, RecordedService, http_get
-from tests.support import answer, awards, call, calls, frame, rows, values
+from tests.support import answer, awards, call, calls, frame, plan_of, rows, stages_of, values
 
 MVP = answer(("Owls", "MVP"))
 
@@ -176,6 +176,14 @@ def test_each_fetched_url_reaches_exactly_one_output(spark, warehouse, tmp_path)
     ]
 
 
+def test_a_wave_reads_only_its_own_players_and_all_waves_make_one_table(spark):
+    service, fetched = LiveService(lambda player_id, timeout: (200, "{}"), tasks=2, threads=1, players_per_task=10), []
+    stages = stages_of(spark, lambda: fetched.append(service.responses_for(spark.range(170).toDF("player_id"))))
+    assert sum(stage.inputRecords() for stage in stages) <= 5 * 170
+    assert values(fetched[0], "player_id") == list(range(170)) and plan_of(fetched[0]).count("FileScan") == 1
+    assert values(fetched[0].groupBy("_metadata.file_path").count(), "count") == [5] * 2 + [10] * 16
+
+
 def test_a_refusal_is_recorded_with_its_status(monkeypatch):
     def refuse(url, timeout):
         raise HTTPError(url, 429, "busy", {}, BytesIO(f"{url} {timeout}".encode()))
