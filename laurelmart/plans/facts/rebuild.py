@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laurelmart.operators.grouping import distinct_rows
 from laurelmart.operators.joins import lookup_join
 from laurelmart.operators.ordering import number_rows
 from laurelmart.plans.facts import build
@@ -73,7 +74,7 @@ def numbered_occurrences(awards: DataFrame, teams: DataFrame) -> DataFrame:
     """
     names = teams.select(F.upper("full_name").alias("_team"))
     with_team = lookup_join(awards.withColumn("_team", F.upper("team")), names, ["_team"], "left_semi")
-    occurrences = typed_awards(with_team).distinct().withColumnRenamed("person_id", "player_id")
+    occurrences = distinct_rows(typed_awards(with_team)).withColumnRenamed("person_id", "player_id")
     return number_rows(build.match_teams(occurrences, teams), "id")
 
 

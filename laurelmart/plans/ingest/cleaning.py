@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from laurelmart import schemas
 from laurelmart.functions.numbers import cleaned_rank, integer_or_null
 from laurelmart.functions.times import date_or_null
+from laurelmart.operators.grouping import distinct_rows
 from laurelmart.operators.rows import observed
 from laurelmart.reporting import Report, report
 from laurelmart.session import together
@@ -71,7 +72,7 @@ def clean_awards(warehouse: Warehouse, awards: DataFrame) -> Report:
         quarantined, written = together(
             warehouse.spark,
             lambda: change.replace(QUARANTINED_AWARDS, counted.where(~readable)),
-            lambda: change.replace(TYPED_AWARDS, typed_awards(awards).distinct()),
+            lambda: change.replace(TYPED_AWARDS, distinct_rows(typed_awards(awards))),
         )
     return report(
         "award cleaning",

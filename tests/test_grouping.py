@@ -51,3 +51,7 @@ def test_hot_and_other_keys_get_the_columns_of_a_lookup_with_copies(spark):
 
 def test_the_quality_report_shuffles_awards_before_it_groups_them(spark, folders):
     assert first_steps_of_whole_awards(spark, "source_quality_report", folders["awkward"]) == {"Exchange"}
+
+
+def test_the_cleaning_shuffles_awards_before_it_groups_them(spark, folders):
+    assert first_steps_of_whole_awards(spark, "clean_raw_awards", folders["awkward"]) == {"Exchange"}
