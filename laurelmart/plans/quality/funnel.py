@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from laurelmart.functions.aggregates import total
 from laurelmart.functions.numbers import cleaned_rank, integer_or_null
+from laurelmart.operators.grouping import counted_rows
 from laurelmart.operators.joins import lookup_join
 from laurelmart.plans.facts.build import teams_per_name
 from laurelmart.scratch import stage
@@ -19,8 +20,7 @@ def funnel(awards: DataFrame, members: Members) -> DataFrame:
     Counts travel up through ever coarser groups: distinct raw rows, distinct awards, players, seasons.
     """
     distinct_awards = (
-        awards.groupBy(*awards.columns)
-        .count()
+        counted_rows(awards, "count")
         .groupBy(
             "season",
             integer_or_null(F.col("person_id")).alias("player_id"),
