@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laurelmart.functions.aggregates import total
+from laurelmart.operators.grouping import distinct_rows
 from laurelmart.operators.ordering import number_rows
 from laurelmart.operators.rows import stacked
 from laurelmart.plans.facts.build import with_player_columns
@@ -20,7 +21,7 @@ def rank_players(awards: DataFrame) -> DataFrame:
     """Count the distinct raw awards per player and printed name, and rank the counts from 1."""
     person = ["player_id", "first_name", "last_name"]
     counts = (
-        identified(awards.dropna(subset=["first_name", "last_name"]).distinct())
+        identified(distinct_rows(awards.dropna(subset=["first_name", "last_name"])))
         .groupBy(*person)
         .agg(F.count("*").alias("award_count"))
     )

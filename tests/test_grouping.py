@@ -59,3 +59,7 @@ def test_the_cleaning_shuffles_awards_before_it_groups_them(spark, folders):
 
 def test_the_funnel_shuffles_awards_before_it_groups_them(spark, folders):
     assert first_steps_of_whole_awards(spark, "load_funnel", folders["awkward"]) == {"Exchange"}
+
+
+def test_the_player_ranking_shuffles_awards_before_it_groups_them(spark, folders):
+    assert first_steps_of_whole_awards(spark, "awards_per_player", folders["awkward"]) == {"Exchange"}
