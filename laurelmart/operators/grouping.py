@@ -8,13 +8,14 @@ shuffled first, into parts of a known size, and each part is grouped where it ar
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laurelmart.operators.joins import hot_keys, lookup_join
 from laurelmart.operators.sizes import estimated_bytes, is_small
-from laurelmart.session import shuffle_partitions
+from laurelmart.session import configured, shuffle_partitions
 
 # The stored bytes that one task groups: some 200,000 raw awards.
 BYTES_PER_PART = 2 * 2**20
@@ -65,6 +66,11 @@ def counted_rows(rows: DataFrame, name: str) -> DataFrame:
     return grouped_in_parts(rows, rows.columns, lambda part: part.groupBy(*rows.columns).agg(F.count("*").alias(name)))
 
 
+def scanned_in_parts(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give each staged part a task of its own in the block, where Spark would pack dozens into one to be sorted."""
+    return configured(spark, "spark.sql.files.maxPartitionBytes", str(2 * BYTES_PER_PART))
+
+
 def _part_count(tables: Sequence[DataFrame]) -> int:
     spark = tables[0].sparkSession
     wanted = sum(map(estimated_bytes, tables)) // BYTES_PER_PART

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from laurelmart.operators.grouping import grouped_in_parts
+
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], greatest: bool) -> DataFrame:
     choose, towards_winner = (F.max_by, F.asc) if greatest else (F.min_by, F.desc)
@@ -46,13 +48,21 @@ def stacked(*parts: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def distinct_except(rows: DataFrame, known: DataFrame) -> DataFrame:
+def distinct_except(
+    rows: DataFrame, known: DataFrame, lookup: DataFrame | None = None, on: Sequence[str] = ()
+) -> DataFrame:
     """The distinct ``rows`` that ``known`` lacks, nulls equal.
 
     SQL's EXCEPT joins first and removes copies afterwards, which sends all copies of a row to one task.
+    The distinct rows of a ``lookup`` are left-joined ``on`` some of the columns, in the same shuffle.
     """
+
+    def unknown(part: DataFrame) -> DataFrame:
+        counted = part.groupBy(*part.drop("_known").columns).agg(F.count("_known").alias("_known"))
+        return counted.where("_known = 0").drop("_known")
+
     marked = stacked(rows, known.select(*rows.columns, F.lit(True).alias("_known")))
-    return marked.groupBy(*rows.columns).agg(F.count("_known").alias("_known")).where("_known = 0").drop("_known")
+    return grouped_in_parts(marked, on or rows.columns, unknown, lookup)
 
 
 def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:

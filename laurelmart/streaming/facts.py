@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laurelmart import schemas
+from laurelmart.operators.grouping import scanned_in_parts
 from laurelmart.operators.joins import narrowed_to
 from laurelmart.operators.ordering import number_rows
 from laurelmart.operators.rows import distinct_except
@@ -51,16 +52,20 @@ def append_from_stream(warehouse: Warehouse, awards: DataFrame, members: Members
     """Append each award the first time that it arrives.
 
     The fact table itself is the memory of what came. Of its rows, only those that the batch repeats
-    are shuffled, and its highest id is noted from batch to batch.
+    are shuffled, and its highest id is noted from batch to batch. A single shuffle by player removes
+    the batch's copies and the awards already stored, and adds the players' names.
     """
 
     def load(change: Change, batch: DataFrame) -> None:
-        grains = stage(build.grains_of(identified(batch), members.teams).distinct())
+        grains = stage(build.grains_of(identified(batch), members.teams))
         digest = F.xxhash64(*schemas.GRAIN).alias("digest")
-        stored = narrowed_to(change.read(FACTS, schemas.GRAIN).select("*", digest), grains.select("player_id", digest))
-        numbered = number_rows(distinct_except(grains, stored), "id")
+        keys = grains.select("player_id", digest).distinct()
+        stored = stage(narrowed_to(change.read(FACTS, schemas.GRAIN).select("*", digest), keys).drop("digest"))
+        players = build.player_columns(build.players_for(grains, members.players))
+        numbered = number_rows(distinct_except(grains, stored, players, on=["player_id"]), "id")
         facts = build.new_facts(numbered, members, run_time, build.totals_of(change, FACTS).highest_id)
-        build.add_facts(change, FACTS, facts)
+        with scanned_in_parts(facts.sparkSession):
+            build.add_facts(change, FACTS, facts)
 
     def apply(change: Change, batch: DataFrame) -> None:
         together(

@@ -5,11 +5,13 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from laurelmart import schemas, scratch
+from laurelmart.operators import sizes
 from laurelmart.plans.calls.outcomes import ANSWERED_AWARDS, FAILED_CALLS
 from laurelmart.plans.facts.tables import FACTS
 from laurelmart.plans.ingest.cleaning import QUARANTINED_AWARDS
@@ -159,6 +161,17 @@ def test_a_batch_shuffles_no_more_after_a_longer_history_and_frees_its_files(spa
     assert set(staged.iterdir()) == before
 
 
+def test_an_arriving_award_is_shuffled_once_beside_its_bits_in_the_filter(spark, warehouse, members, deliver):
+    job = partial(facts.append_from_stream, members=members, run_time=NOON)
+    arrivals = [{"person_id": str(number), "team": "Owls"} for number in range(3_000)]
+    # Only the teams may be broadcast.
+    sized = patch.object(sizes, "estimated_bytes", lambda table: -1 if "team" in table.columns[:2] else 10**6)
+    with treated_as_large(spark), sized:
+        assert rows_shuffled(spark, lambda: deliver(job, schemas.RAW_AWARDS, *arrivals)) < 2.2 * 3_000
+    named = [(number, {7: "Ann", 8: "Bo", 9: "Cy"}.get(number)) for number in range(3_000)]
+    assert rows(warehouse.read(FACTS), "player_id", "player_fst_name") == named
+
+
 def test_a_load_answers_a_delete_whichever_arrives_first(warehouse, deliver):
     feed = partial(deliver, run_log.watch_deadlines, schemas.RUN_EVENTS)
     feed(event(1, "delete", 3), event(2, "load", 3, run_id=2), event(3, "delete", 3, run_id=3))
